@@ -7,10 +7,8 @@ from datetime import timedelta
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tonewire.columns import CLASSES, DATETIME
-from tonewire.functions import scores
+from tonewire.columns import DATETIME
 from tonewire.learning.classifiers import DEFAULT_MODELS, Models
 from tonewire.learning.store import ModelStore, ModelTables
 from tonewire.operators.prepare import stamp_datetime
@@ -55,9 +53,7 @@ class ModelSource:
         stop_words = self.stop_words
         if stop_words is None:
             stop_words = StopWordsRemover.loadDefaultStopWords("english")
-        labelled = self.read_training(spark)
-        _log_class_sizes(labelled)
-        return store.fit_or_load(labelled, stop_words, self.names, refit)[0]
+        return store.fit_or_load(self.read_training(spark), stop_words, self.names, refit)[0]
 
     def read_training(self, spark: SparkSession) -> DataFrame:
         if self.training_files is None or not storage.exists(spark, self.training_files):
@@ -67,13 +63,6 @@ class ModelSource:
         return read_training_files(spark, self.training_files, self.training_fields)
 
 
-def _log_class_sizes(labelled: DataFrame) -> None:
-    rows, *sizes = labelled.agg(F.count("*"), *map(scores.count_support, CLASSES)).first()
-    logger.info("Training rows by class: %s; left out: %d", dict(zip(CLASSES, sizes)), rows - sum(sizes))
-    if not all(sizes):
-        logger.warning("A class has no training rows, so no model will learn to predict it")
-
-
 def standard_sinks(output: OutputFolder, models: Models) -> list[Sink]:
     """The word counter, then the classifiers."""
     return [WordCounter(output, models.stop_words), PredictionWriter(output, models)]

@@ -1,6 +1,6 @@
 """Helpers that decide how Spark runs a job, not what it computes."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -19,6 +19,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks the session is set up to run after a shuffle."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps rows for the actions inside the block. Lost blocks are computed again."""
@@ -29,6 +35,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fills in the settings that the session leaves unset, for the duration of the block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` in which ``settings`` hold, without affecting anyone else's jobs."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - sibling.conf.getAll.items():
+        if key in settings or not key.startswith("spark.") or sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def fetch_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetches a table whose size is fixed by design, and fails if it is larger after all."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -45,11 +45,6 @@ def content_words(tokens: ColumnOrName, stop_words: Collection[str]) -> Column:
     return F.filter(tokens, lambda token: is_content_word(token, stop_words))
 
 
-def shifted(tokens: ColumnOrName, places: int) -> Column:
-    """The tokens that have at least ``places`` others before them."""
-    return F.slice(tokens, places + 1, F.size(tokens))
-
-
 def ngrams(tokens: ColumnOrName, n: int = 2) -> Column:
     """Every run of ``n`` adjacent tokens, joined by spaces.
 
@@ -57,12 +52,11 @@ def ngrams(tokens: ColumnOrName, n: int = 2) -> Column:
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
-    grams = shifted(tokens, n - 1)
-    count = F.size(grams)
+    count = F.greatest(F.size(tokens) - (n - 1), F.lit(0))
+    grams = F.slice(tokens, n, count)
     for start in range(n - 1, 0, -1):
-        grams = F.zip_with(
-            F.slice(tokens, start, count), grams, lambda head, tail: F.concat_ws(" ", head, tail)
-        )
+        heads = F.slice(tokens, start, count)
+        grams = F.zip_with(heads, grams, lambda head, tail: F.concat(head, F.lit(" "), tail))
     return grams
 
 

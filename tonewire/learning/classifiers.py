@@ -79,10 +79,10 @@ class Forest(Classifier):
     @cached_property
     def value(self) -> Column:
         split = itemgetter("feature", "threshold", "left_at", "right_at")
-        trees = [
-            ([split(node) for node in nodes], np.array([node["share_one"] or 0.0 for node in nodes]))
-            for nodes in map(itemgetter("nodes"), sorted(self.rows, key=itemgetter("tree_id")))
-        ]
+        trees = []
+        for tree in sorted(self.rows, key=itemgetter("tree_id")):
+            shares = np.array([node["share_one"] or 0.0 for node in tree["nodes"]])
+            trees.append(([split(node) for node in tree["nodes"]], shares))
         return _apply_kernel(kernels.forest_score, trees)
 
     def margin(self, value: Column) -> Column:
@@ -151,8 +151,6 @@ def naive_bayes_inputs() -> list[Column]:
 
 
 def classifier_type(name: str) -> type[Classifier]:
-    if name not in ALL_MODELS:
-        raise ValueError(f"unknown model {name!r}; choose from {', '.join(ALL_MODELS)}")
     return Forest if name == FOREST else Network
 
 

@@ -1,7 +1,7 @@
 """Turning messages into the mean vectors of their words and of their bigrams."""
 
 from collections.abc import Callable, Collection
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.columns import BIGRAM_DIMENSIONS, FEATURES, TEXT, WORD_DIMENSIONS
+from tonewire.execution import run_together, shuffle_width
 from tonewire.functions import scores
 from tonewire.functions.text import tokenize
 from tonewire.learning import kernels
-from tonewire.learning.skipgram import SkipGram
+from tonewire.learning.skipgram import SkipGram, learn_vectors
 from tonewire.operators import terms
 from tonewire.sources.storage import materialize
 
@@ -21,13 +22,22 @@ BLOCK_FEATURES = {terms.WORD: FEATURES[:WORD_DIMENSIONS], terms.BIGRAM: FEATURES
 BROADCAST_LIMIT_SETTING = "spark.tonewire.vectors.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
+# At worst every second byte of a text starts a word and a bigram, each a row of about 32 bytes.
+_TERM_BYTES_PER_TEXT_BYTE = 32.0
+
 
 def learn_word_vectors(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    return SkipGram(WORD_DIMENSIONS).fit(terms.word_sequences(messages, stop_words))
+    sequences_of = partial(terms.word_sequences, stop_words=stop_words)
+    return learn_vectors(messages.select(TEXT), sequences_of, SkipGram(WORD_DIMENSIONS))
 
 
 def learn_bigram_vectors(messages: DataFrame) -> DataFrame:
-    return SkipGram(BIGRAM_DIMENSIONS).fit(terms.bigram_sequences(messages))
+    return learn_vectors(messages.select(TEXT), terms.bigram_sequences, SkipGram(BIGRAM_DIMENSIONS))
+
+
+def _fits_broadcast(rows: DataFrame, bytes_per_row: Column) -> bool:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (rows.agg(F.sum(bytes_per_row)).first()[0] or 0) <= limit
 
 
 def _as_lookup(vectors: pa.Table, dimensions: int) -> kernels.Lookup:
@@ -48,15 +58,16 @@ class Embedding:
 
     @classmethod
     def learn(cls, messages: DataFrame, stop_words: Collection[str]) -> "Embedding":
-        vectors = learn_word_vectors(messages, stop_words).union(learn_bigram_vectors(messages))
-        return cls(materialize(vectors.drop("occurrences"), "vectors"), stop_words)
+        words, bigrams = run_together(
+            messages.sparkSession,
+            lambda: learn_word_vectors(messages, stop_words),
+            lambda: learn_bigram_vectors(messages),
+        )
+        return cls(materialize(words.union(bigrams).drop("occurrences"), "vectors"), stop_words)
 
     @cached_property
     def is_small(self) -> bool:
-        conf = self.vectors.sparkSession.conf
-        limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        size = self.vectors.agg(F.sum(F.octet_length("term") + 8 * (F.size("vector") + 1))).first()
-        return (size[0] or 0) <= limit
+        return _fits_broadcast(self.vectors, F.octet_length("term") + 8 * (F.size("vector") + 1))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         """Adds the unscaled ``f0`` to ``f8``.
@@ -110,22 +121,24 @@ class Embedding:
 
         return embed
 
-    def _with_vectors(self, slots: DataFrame, message_id: str) -> DataFrame:
+    def _with_vectors(self, slots: DataFrame, message_id: str, few: bool = False) -> DataFrame:
         """Adds each ``term``'s ``vector``, or null.
 
-        In the shuffled join a salt spreads a common term over all partitions. A vector is copied
-        only to the salts that ask for it, so the many rare terms are not multiplied.
+        With a large table, a salt spreads a common term over all partitions. A vector is copied
+        only to the salts that ask for it, so the many rare terms are not multiplied. If the slots
+        are ``few``, as in most micro-batches, they go to the table and spare it the shuffle.
         """
         if self.is_small:
             return slots.join(F.broadcast(self.vectors), "term", "left")
-        salts = 4 * int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = 4 * shuffle_width(slots.sparkSession)
         salted = slots.withColumn("salt", F.pmod(F.hash(message_id), salts))
-        wanted = salted.select("term", "salt").distinct().join(self.vectors.hint("merge"), "term")
-        return salted.join(wanted, ["term", "salt"], "left").drop("salt")
+        asked = salted.select("term", "salt").distinct().hint("broadcast" if few else "merge")
+        return salted.join(asked.join(self.vectors, "term"), ["term", "salt"], "left").drop("salt")
 
     def _transform_by_join(self, messages: DataFrame) -> DataFrame:
         # The numbers are written down, so that they stay the same if a task has to run again.
         numbered = materialize(messages.withColumn("_row", F.monotonically_increasing_id()), "rows")
+        few = _fits_broadcast(numbered, F.octet_length(TEXT) * _TERM_BYTES_PER_TEXT_BYTE)
         slots = terms.term_slots(numbered, self.stop_words, "_row").dropna(subset="term")
         means = []
         for block, names in BLOCK_FEATURES.items():
@@ -133,5 +146,5 @@ class Embedding:
             for axis, name in enumerate(names):
                 value = F.coalesce(F.get("vector", axis), F.lit(0.0))
                 means.append(F.avg(F.when(in_block, value)).alias(name))
-        embedded = self._with_vectors(slots, "_row").groupBy("_row").agg(*means)
+        embedded = self._with_vectors(slots, "_row", few).groupBy("_row").agg(*means)
         return numbered.join(embedded, "_row", "left").fillna(0.0, FEATURES).drop("_row")

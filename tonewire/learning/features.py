@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.columns import FEATURES
+from tonewire.columns import FEATURES, TEXT
 from tonewire.learning.embedding import Embedding
 from tonewire.sources.storage import materialize
 
@@ -59,6 +59,8 @@ def fit_features(
     Finding the ranges embeds the messages anyway, so their features are returned as well, with
     their ``keep`` columns.
     """
+    # Learning reads the messages several times, and parsing them may be costly.
+    messages = materialize(messages.select(TEXT, *keep), "training")
     embedding = Embedding.learn(messages, stop_words)
     embedded = materialize(embedding.transform(messages).select(*keep, *FEATURES), "embedded")
     ranges = Ranges.fit(embedded)

@@ -4,18 +4,18 @@ MLlib's ``Word2Vec`` holds the whole vocabulary on one machine and sends it to e
 every term gets a vector, and handles and links make the vocabulary grow with the data, so the
 work is arranged as a plain shuffle-and-aggregate job instead:
 
-1. The sequences are dealt out evenly and at random, which also spreads a viral message.
+1. The messages are dealt out evenly and at random, which also spreads a viral one.
 2. Each task trains on blocks of bounded size, holding only the terms of the block at hand
    (skip-gram with negative sampling, Mikolov et al. 2013; AdaGrad steps, Duchi et al. 2011).
-3. A solution is only fixed up to a rotation. All blocks start a term from the same hash-derived
-   vector and finally rotate their result onto those vectors, which puts them in one frame.
+3. A solution is only fixed up to a rotation. To put the blocks in one frame, each is rotated
+   onto an *anchor*: the vectors of the commonest terms from a trial on a small sample.
 4. A term's vector is the mean over the blocks, weighted by its occurrences in each.
 """
 
 import sys
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# This code travels with its tasks, so executors need not have the package installed.
+from tonewire.execution import shuffle_width
+
+# The classes here travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ANCHOR_TERMS = 2_000
+
 
 class _AdaGradVectors:
     """Vectors, one per column, whose steps shrink as their squared gradients add up."""
@@ -45,7 +49,7 @@ class _AdaGradVectors:
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Learns term vectors in one pass over sequences of terms."""
+    """The model's settings, and the training that one task does with them."""
 
     dimensions: int
     window: int = 5
@@ -56,60 +60,51 @@ class SkipGram:
     min_sequences_per_task: int = 3_500
     seed: int = 1
 
-    def fit(self, sequences: DataFrame) -> DataFrame:
-        """One row per distinct ``term`` of the arrays ``terms``: ``occurrences`` and ``vector``."""
-        axes = [f"axis_{axis}" for axis in range(self.dimensions)]
-        schema = ", ".join(["term string", "weight long", *[f"{axis} float" for axis in axes]])
-        blocks = (
-            sequences.select("terms")
-            .repartition(self._task_count(sequences))
-            .sortWithinPartitions(F.rand(self.seed))
-            .mapInArrow(self._train_blocks, schema)
-        )
-        weight = F.col("weight")
-        means = [F.sum(F.col(axis).cast("double") * weight) / F.sum(weight) for axis in axes]
-        return blocks.groupBy("term").agg(
-            F.sum(weight).alias("occurrences"), F.array(means).alias("vector")
-        )
-
-    def _task_count(self, sequences: DataFrame) -> int:
-        """As many tasks as the session allows, provided that each has enough to learn from."""
-        spark = sequences.sparkSession
-        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        allowed = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-        return max(1, min(allowed, sequences.count() // self.min_sequences_per_task))
-
-    def _train_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @property
+    def axes(self) -> list[str]:
+        return [f"axis_{axis}" for axis in range(self.dimensions)]
+
+    def train_blocks(
+        self, anchor: pa.Table | None, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Yields each block's terms with their vectors, and their occurrences as ``weight``.
+
+        A task that works alone takes its first block as the anchor for the others.
+        """
+        for sequences in self._blocks(batches):
+            encoded = sequences.flatten().dictionary_encode()
+            ids, terms = encoded.indices.to_numpy(), encoded.dictionary
+            random = np.random.default_rng([self.seed, len(ids), len(terms)])
+            pairs = self._context_pairs(ids, pc.list_parent_indices(sequences).to_numpy(), random)
+            vectors = self._optimize(len(terms), pairs, random)
+            if anchor is not None:
+                vectors = self._rotated_onto(anchor, terms, vectors)
+            columns = {"term": terms, "weight": np.bincount(ids)}
+            result = pa.record_batch(columns | dict(zip(self.axes, vectors.astype(float))))
+            if anchor is None:
+                anchor = pa.table(result)
+            yield result
+
+    def _blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray]:
         block, size = [], 0
         for batch in batches:
             if terms := len(batch["terms"].flatten()):
                 block.append(batch["terms"])
                 size += terms
             if size >= self.terms_per_block:
-                yield self._train_block(pa.concat_arrays(block))
+                yield pa.concat_arrays(block)
                 block, size = [], 0
         if block:
-            yield self._train_block(pa.concat_arrays(block))
-
-    def _train_block(self, sequences: pa.ListArray) -> pa.RecordBatch:
-        encoded = sequences.flatten().dictionary_encode()
-        ids, terms = encoded.indices.to_numpy(), encoded.dictionary
-        random = np.random.default_rng([self.seed, len(ids)])
-        pairs = self._context_pairs(ids, pc.list_parent_indices(sequences).to_numpy(), random)
-        start = self._starting_vectors(terms)
-        vectors = self._optimize(start, pairs, random)
-
-        weights = np.bincount(ids)
-        left, _, right = np.linalg.svd((start * weights) @ vectors.T)
-        aligned = (left @ right @ vectors).astype(np.float32)
-        axes = {f"axis_{axis}": values for axis, values in enumerate(aligned)}
-        return pa.record_batch({"term": terms, "weight": weights, **axes})
-
-    def _starting_vectors(self, terms: pa.Array) -> np.ndarray:
-        """Small vectors that look random but depend only on the term and the seed."""
-        hashes = np.array([zlib.crc32(term.encode()) for term in terms.to_pylist()], np.uint64)
-        factors = np.random.default_rng(self.seed).integers(2**64, size=self.dimensions, dtype="u8")
-        return (np.outer(factors | 1, hashes) / 2.0**64 - 0.5) / self.dimensions
+            yield pa.concat_arrays(block)
+
+    def _rotated_onto(self, anchor: pa.Table, terms: pa.Array, vectors: np.ndarray) -> np.ndarray:
+        """Solves the orthogonal Procrustes problem over the terms that both sides have."""
+        found = pc.index_in(anchor["term"], value_set=terms)
+        shared = anchor.filter(found.is_valid())
+        targets = np.array([shared[axis].to_numpy() for axis in self.axes])
+        own = vectors.take(found.drop_null().to_numpy(), axis=1)
+        left, _, right = np.linalg.svd((targets * shared["weight"].to_numpy()) @ own.T)
+        return left @ right @ vectors
 
     def _context_pairs(
         self, ids: np.ndarray, owners: np.ndarray, random: np.random.Generator
@@ -128,10 +123,9 @@ class SkipGram:
         pairs = np.hstack(found)
         return pairs.take(random.permutation(pairs.shape[1]), axis=1)
 
-    def _optimize(
-        self, start: np.ndarray, pairs: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
+    def _optimize(self, terms: int, pairs: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Learns to tell each pair's context from ``negatives`` contexts of random other pairs."""
+        start = random.uniform(-0.5, 0.5, (self.dimensions, terms)) / self.dimensions
         vectors = _AdaGradVectors(start, self.step_size)
         contexts = _AdaGradVectors(np.zeros_like(start), self.step_size)
         # Taking the prior odds out of the dot product keeps them from using up a dimension.
@@ -146,3 +140,31 @@ class SkipGram:
             vectors.ascend(centres, np.einsum("tp,dtp->dp", errors, other))
             contexts.ascend(targets.ravel(), (errors * own[:, None]).reshape(len(own), -1))
         return vectors.values
+
+
+def learn_vectors(
+    messages: DataFrame, sequences_of: Callable[[DataFrame], DataFrame], model: SkipGram
+) -> DataFrame:
+    """One row per distinct ``term`` of the messages, with its ``occurrences`` and ``vector``.
+
+    ``sequences_of`` turns messages into arrays named ``terms``. It is applied after the shuffle,
+    since a text is smaller than its terms. Every message is trained on exactly once; the trial
+    only decides how the result is turned.
+    """
+    schema = ", ".join(["term string", "weight long", *[f"{axis} double" for axis in model.axes]])
+
+    def train(rows: DataFrame, tasks: int, anchor: pa.Table | None = None) -> DataFrame:
+        dealt = rows.repartition(tasks).sortWithinPartitions(F.rand(model.seed))
+        return sequences_of(dealt).mapInArrow(partial(model.train_blocks, anchor), schema)
+
+    shares = messages.count() // model.min_sequences_per_task
+    if shares > 1:
+        trial = train(messages.sample(1 / shares, model.seed), 1)
+        anchor = trial.orderBy(F.desc("weight"), "term").limit(_ANCHOR_TERMS).toArrow()
+        blocks = train(messages, min(shares, shuffle_width(messages.sparkSession)), anchor)
+    else:
+        blocks = train(messages, 1)
+
+    weight = F.col("weight")
+    means = F.array([F.sum(F.col(axis) * weight) / F.sum(weight) for axis in model.axes])
+    return blocks.groupBy("term").agg(F.sum(weight).alias("occurrences"), means.alias("vector"))

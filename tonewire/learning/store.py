@@ -14,7 +14,7 @@ from tonewire.learning import classifiers
 from tonewire.learning.classifiers import ALL_MODELS, DEFAULT_MODELS, Classifier, Models
 from tonewire.learning.embedding import BLOCK_FEATURES, Embedding
 from tonewire.learning.features import Ranges, TextFeatures, fit_features
-from tonewire.learning.training import fit_classifiers
+from tonewire.learning.training import class_sizes, fit_classifiers
 from tonewire.operators.prepare import with_usable_label
 from tonewire.sources import storage
 from tonewire.sources.tables import SCHEMAS, Tables, small_table
@@ -76,6 +76,8 @@ class ModelStore:
         missing. ``refit`` learns new features in any case. With new features, every classifier in
         the store is fitted again, named or not.
         """
+        if unknown := set(names) - set(ALL_MODELS):
+            raise ValueError(f"unknown models {sorted(unknown)}; choose from {ALL_MODELS}")
         features_id, features = (None, None) if refit else self._load_features()
         present = self._load_classifiers(names, features_id) if features else {}
         missing = [name for name in names if name not in present]
@@ -93,7 +95,7 @@ class ModelStore:
             fitted = [FEATURES_ARTEFACT, *missing]
             usable = spread(with_usable_label(labelled))
             features, examples = fit_features(usable, stop_words, LABEL)
-        logger.info("Fitting %s for %s", ", ".join(missing), self.path)
+        logger.info("Fitting %s; training rows by class: %s", missing, class_sizes(examples))
         new = fit_classifiers(examples, missing)
 
         self._save_classifiers(new.values(), features_id or self._save_features(features))

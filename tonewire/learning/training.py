@@ -4,6 +4,7 @@ MLlib does the distributed optimisation. Its results are then turned into the pl
 ``tonewire.learning.classifiers``, so that trained and imported models are stored and applied alike.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -37,20 +38,33 @@ SVC_TOLERANCE = 1e-3
 MAX_ITERATIONS = 100
 SEED = 42
 
+_LINEAR_ROWS_PER_TASK = 200_000
+_NONLINEAR_ROWS_PER_TASK = 8_000
+
 # Stands in for the infinite intercept of a training set that has only one class.
 _CERTAIN_MARGIN = 50.0
 
 
-def _as_mllib_input(examples: DataFrame) -> DataFrame:
-    """Declaring both classes saves MLlib a scan, and holds even if one of them has no rows."""
+def _as_mllib_input(examples: DataFrame, min_rows_per_task: int) -> DataFrame:
+    """Each iteration is a Spark job, so tasks with too few rows to pay for their start are merged.
+
+    Declaring both classes saves MLlib a scan, and holds even if one of them has no rows.
+    """
+    rows = examples.count()
+    if rows == 0:
+        raise ValueError("there is no training row with the class 0 or 1")
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
     width = {"ml_attr": {"num_attrs": len(FEATURES)}}
-    return examples.select(
+    return examples.coalesce(math.ceil(rows / min_rows_per_task)).select(
         F.col(LABEL).alias(LABEL, metadata=two_classes),
         feature_vector().alias("features", metadata=width),
     )
 
 
+def class_sizes(examples: DataFrame) -> dict[float, int]:
+    return dict(zip(CLASSES, examples.agg(*map(scores.count_support, CLASSES)).first()))
+
+
 def forest_from_mllib(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
     """Python can reach a fitted forest's nodes only through the table that MLlib saves."""
     path = f"{scratch_folder(spark, 'forest')}/model"
@@ -88,16 +102,19 @@ def fit_forest(examples: DataFrame, trees: int = FOREST_TREES, depth: int = FORE
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=FOREST_BINS, impurity="gini", seed=SEED
     )
-    return forest_from_mllib(examples.sparkSession, estimator.fit(_as_mllib_input(examples)))
+    model = estimator.fit(_as_mllib_input(examples, _NONLINEAR_ROWS_PER_TASK))
+    return forest_from_mllib(examples.sparkSession, model)
 
 
 def fit_logistic(
     examples: DataFrame, max_iterations: int = MAX_ITERATIONS, tolerance: float = 1e-6
 ) -> Network:
     estimator = LogisticRegression(regParam=0.0, maxIter=max_iterations, tol=tolerance)
-    model = estimator.fit(_as_mllib_input(examples))
-    bias = np.nan_to_num([model.intercept], posinf=_CERTAIN_MARGIN, neginf=-_CERTAIN_MARGIN)
-    return Network.from_layers(classifiers.LOGISTIC, [(bias, [model.coefficients.toArray()])])
+    model = estimator.fit(_as_mllib_input(examples, _LINEAR_ROWS_PER_TASK))
+    bias = model.intercept
+    if math.isinf(bias):
+        bias = _CERTAIN_MARGIN if examples.first()[LABEL] == 1 else -_CERTAIN_MARGIN
+    return Network.from_layers(classifiers.LOGISTIC, [([bias], [model.coefficients.toArray()])])
 
 
 def fit_perceptron(
@@ -111,7 +128,7 @@ def fit_perceptron(
     It is fitted on standardised features, and the standardisation is folded into its first layer.
     """
     moments = [F.array([moment(name) for name in FEATURES]) for moment in (F.avg, F.stddev_pop)]
-    means, deviations = map(np.array, examples.agg(*moments).first())
+    means, deviations = np.nan_to_num(np.array(examples.agg(*moments).first(), float))
     deviations[deviations < 1e-12] = 1.0
     standardised = examples.withColumns(
         {
@@ -122,14 +139,16 @@ def fit_perceptron(
     estimator = MultilayerPerceptronClassifier(
         layers=[len(FEATURES), *hidden_layers, len(CLASSES)], maxIter=max_iterations, seed=SEED
     )
-    (biases, weights), *later = layers_from_mllib(estimator.fit(_as_mllib_input(standardised)))
+    model = estimator.fit(_as_mllib_input(standardised, _NONLINEAR_ROWS_PER_TASK))
+    (biases, weights), *later = layers_from_mllib(model)
     weights = weights / deviations
-    return Network.from_layers(classifiers.PERCEPTRON, [(biases - weights @ means, weights), *later])
+    first = (biases - weights @ means, weights)
+    return Network.from_layers(classifiers.PERCEPTRON, [first, *later])
 
 
 def fit_support_vector(examples: DataFrame, regularization: float = SVC_REGULARIZATION) -> Network:
     estimator = LinearSVC(regParam=regularization, tol=SVC_TOLERANCE, maxIter=MAX_ITERATIONS)
-    model = estimator.fit(_as_mllib_input(examples))
+    model = estimator.fit(_as_mllib_input(examples, _LINEAR_ROWS_PER_TASK))
     layer = ([model.intercept], [model.coefficients.toArray()])
     return Network.from_layers(classifiers.SUPPORT_VECTOR, [layer])
 
@@ -156,8 +175,6 @@ TRAINERS = {
 
 def fit_classifiers(examples: DataFrame, names: Sequence[str]) -> dict[str, Classifier]:
     """Fits the named classifiers side by side. Each reads ``examples``, so store them first."""
-    if set(names) - {classifiers.NAIVE_BAYES} and examples.isEmpty():
-        raise ValueError("there is no training row with the class 0 or 1")
     fitted = map_together(examples.sparkSession, lambda name: TRAINERS[name](examples), names)
     return dict(zip(names, fitted))
 

@@ -44,7 +44,7 @@ def measure_per_class(scored: DataFrame, **measures: Column) -> DataFrame:
     )
 
 
-def _including_models(counts: DataFrame, models: Sequence[str]) -> DataFrame:
+def including_models(counts: DataFrame, models: Sequence[str]) -> DataFrame:
     """Adds a count of zero for each of ``models``, so that a report lists them in any case."""
     if not models:
         return counts
@@ -78,7 +78,7 @@ def classification_report(
     """
     correct = scores.sum_if(scores.is_correct(), "messages")
     return _with_ratios(
-        _including_models(confusion_counts(scored), models)
+        including_models(confusion_counts(scored), models)
         .withColumn("class_label", F.explode(F.lit([float(label) for label in classes])))
         .groupBy("model", "class_label")
         .agg(
@@ -119,7 +119,7 @@ def threshold_sweep(
         F.count("*").alias("messages")
     )
     return _with_ratios(
-        _including_models(counts, models)
+        including_models(counts, models)
         .withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
         .withColumn(PREDICTION, (F.col("passed") >= F.col("threshold_pct")).cast("double"))
         .groupBy("model", "threshold_pct")

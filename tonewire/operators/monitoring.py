@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewire.columns import DATETIME, FEATURES, PREDICTION
 from tonewire.functions import scores, values
+from tonewire.operators.evaluation import including_models
 
 
 def reconcile_logs(
@@ -67,8 +68,8 @@ def delivery_outcomes(
     """
     saved_messages = F.count("is_saved")
     return (
-        sent.select(delivery)
-        .unionByName(saved.select(delivery, F.lit(True).alias("is_saved")), allowMissingColumns=True)
+        saved.select(delivery, F.lit(True).alias("is_saved"))
+        .unionByName(sent.select(delivery), allowMissingColumns=True)
         .unionByName(word_counts.select(delivery, "count"), allowMissingColumns=True)
         .groupBy(delivery)
         .agg(
@@ -116,6 +117,18 @@ def count_predictions(prediction_log: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def run_summary(word_counts: DataFrame, predictions: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The ``messages`` of every word and every model, told apart by ``kind`` and ``name``."""
+    per_word = word_counts.select(F.lit("word"), "word", "count", F.lit(None).cast("long"))
+    per_model = (
+        including_models(count_predictions(predictions), models)
+        .groupBy("model")
+        .agg(F.sum("messages"), F.coalesce(F.sum("predicted_one"), F.lit(0)))
+        .select(F.lit("model"), "*")
+    )
+    return per_word.union(per_model).toDF("kind", "name", "messages", "predicted_one")
+
+
 def with_logged_day(rows: DataFrame) -> DataFrame:
     """Adds the ``day`` of the text column ``datetime``; null where that is no real time."""
     return rows.withColumn("day", values.format_day(values.parse_time(DATETIME)))

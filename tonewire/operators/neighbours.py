@@ -26,7 +26,7 @@ def _dot(left: str, right: str, dimensions: int) -> Column:
 
 def _grid_index(coordinate: Column) -> Column:
     """The cell that a coordinate between -1 and 1 falls into at the row's ``level``."""
-    cells = F.pow(2, "level")
+    cells = F.call_function("shiftleft", F.lit(1), "level")
     return F.floor(F.greatest(F.lit(0.0), F.least((coordinate + 1) / 2 * cells, cells - 1)))
 
 
@@ -36,10 +36,8 @@ def _in_own_cell(points: DataFrame, axes: list[str]) -> DataFrame:
     )
 
 
-def _with_search_radius(
-    points: DataFrame, placed: DataFrame, axes: list[str], enough: int
-) -> DataFrame:
-    """Adds the ``level`` at which to search and a ``radius`` that holds ``enough`` terms."""
+def _with_bounds(points: DataFrame, placed: DataFrame, axes: list[str], enough: int) -> DataFrame:
+    """Adds the ``level`` at which to search, and a ``least_cosine`` that ``enough`` terms reach."""
     cell = ["level", *axes]
     cells = (
         top_per_group(placed, cell, ["term"], enough)
@@ -54,11 +52,10 @@ def _with_search_radius(
     )
     levelled = points.join(levels, "unit", "left").fillna({"level": _FINEST_LEVEL})
     cosines = F.transform("members", lambda member: _dot("unit", member, len(axes)))
-    farthest = F.sqrt(F.greatest(2 - 2 * F.array_min(cosines), F.lit(0.0)))
     return (
         _in_own_cell(levelled, axes)
         .join(cells, cell, "left")
-        .select("term", "unit", "level", (farthest + _RESOLUTION).alias("radius"))
+        .select("term", "unit", "level", F.array_min(cosines).alias("least_cosine"))
     )
 
 
@@ -77,7 +74,9 @@ def nearest_terms(vectors: DataFrame, dimensions: int, size: int = 5) -> DataFra
     every_level = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
     placed = _in_own_cell(eligible.withColumn("level", every_level), axes)
 
-    probes = _with_search_radius(points, placed, axes, size + 1)
+    distance = F.sqrt(F.greatest(2 - 2 * F.col("least_cosine"), F.lit(0.0)))
+    probes = _with_bounds(points, placed, axes, size + 1)
+    probes = probes.withColumn("radius", distance + _RESOLUTION)
     for axis, name in enumerate(axes):
         centre, radius = F.get("unit", axis), F.col("radius")
         reach = F.sequence(_grid_index(centre - radius), _grid_index(centre + radius))
@@ -86,8 +85,9 @@ def nearest_terms(vectors: DataFrame, dimensions: int, size: int = 5) -> DataFra
     others = placed.withColumnsRenamed({"term": "neighbour", "unit": "other"})
     pairs = (
         probes.join(others, ["level", *axes])
-        .where(F.col("term") != F.col("neighbour"))
-        .select("term", "neighbour", _dot("unit", "other", dimensions).alias("cosine"))
+        .withColumn("cosine", _dot("unit", "other", dimensions))
+        .where((F.col("cosine") >= F.col("least_cosine")) & (F.col("term") != F.col("neighbour")))
+        .select("term", "neighbour", "cosine")
     )
     nearest = top_per_group(pairs, ["term"], [F.desc("cosine"), "neighbour"], size)
     return nearest.select("term", "rank", "neighbour", "cosine")

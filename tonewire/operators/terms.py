@@ -42,11 +42,9 @@ def term_slots(messages: DataFrame, stop_words: Collection[str], *keep: str) ->
     return (
         messages.select(*keep, text.tokenize(TEXT).alias("tokens"))
         .select(*keep, "tokens", F.posexplode_outer("tokens").alias("position", "token"))
-        .select(
-            *keep,
-            F.coalesce("position", F.lit(0)).alias("position"),
-            F.stack(F.lit(2), F.lit(WORD), word, F.lit(BIGRAM), bigram).alias("block", "term"),
-        )
+        .select(*keep, "position", F.posexplode(F.array(word, bigram)).alias("block", "term"))
+        .withColumn("block", F.when(F.col("block") == 0, WORD).otherwise(BIGRAM))
+        .fillna({"position": 0})
     )
 
 

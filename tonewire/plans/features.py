@@ -59,7 +59,8 @@ def embed_messages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 EMBED_MESSAGES_SQL = f"""
-SELECT message_id, {sql.spread_list("e", _EMBEDDING_COLUMNS)} FROM {sql.embedded("feed_messages")}"""
+SELECT message_id, {sql.spread_list("e", _EMBEDDING_COLUMNS)}
+FROM {sql.embedded("feed_messages")}"""
 
 
 def minmax_scale(spark: SparkSession, table_dir: str) -> DataFrame:

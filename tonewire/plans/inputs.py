@@ -12,6 +12,8 @@ from tonewire.sources import streams
 from tonewire.sources.output import OutputFolder
 from tonewire.sources.storage import scratch_folder
 from tonewire.sources.tables import Tables
+from tonewire.streaming.fanout import FanOut
+from tonewire.streaming.sinks import Sink
 
 
 def feed(tables: Tables) -> DataFrame:
@@ -32,6 +34,11 @@ def feed_stream(tables: Tables) -> DataFrame:
     return stamped(streams.table_rows(tables, "feed_messages"))
 
 
+def stream_feed_into(output: OutputFolder, tables: Tables, *sinks: Sink) -> None:
+    """Streams the whole feed through ``sinks``; a batch that fails fails the job."""
+    FanOut(feed_stream(tables), output, sinks, carry_on=False).run()
+
+
 def train_messages(tables: Tables) -> DataFrame:
     return prepare.normalize_input(tables.read("train_messages"), "sentiment_text", "sentiment")
 

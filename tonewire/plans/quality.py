@@ -1,4 +1,4 @@
-"""Jobs that judge models by the hand-labelled messages."""
+"""Jobs that measure the models' quality on the hand-labelled messages."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +57,8 @@ def confusion_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 CONFUSION_COUNTS_SQL = f"""
-SELECT model, label, prediction, count(*) AS messages FROM {sql.LABELLED_PREDICTIONS} GROUP BY ALL"""
+SELECT model, label, prediction, count(*) AS messages
+FROM {sql.LABELLED_PREDICTIONS} GROUP BY ALL"""
 
 
 def fbeta_scores(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from tonewire.columns import FEATURES
 
 
 def tokens(text: str) -> str:
-    return f"regexp_extract_all(lower(coalesce({text}, '')), '[a-z0-9_]+(-[a-z0-9_]+)?', 0)"
+    """Unicode lower-cases the dotted capital I to i and a combining dot, which DuckDB omits."""
+    lowered = f"lower(replace(coalesce({text}, ''), chr(304), 'i' || chr(775)))"
+    return f"regexp_extract_all({lowered}, '[a-z0-9_]+(-[a-z0-9_]+)?', 0)"
 
 
 def bigrams(token_list: str) -> str:
@@ -16,7 +18,7 @@ def bigrams(token_list: str) -> str:
 def number(value: str) -> str:
     numeral = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     cast = f"TRY_CAST(trim({value}) AS DOUBLE)"
-    return f"(CASE WHEN regexp_full_match({value}, '{numeral}') AND isfinite({cast}) THEN {cast} END)"
+    return f"if(regexp_full_match({value}, '{numeral}') AND isfinite({cast}), {cast}, NULL)"
 
 
 def time_text(time: str) -> str:
@@ -85,7 +87,8 @@ def embedded(source: str) -> str:
 def featured(source: str) -> str:
     """The rows of ``source``, with the nine saved features of ``sentences`` as the list ``f``."""
     return f"""(
-        SELECT * EXCLUDE (low, high), [(e[i] - low[i]) / (high[i] - low[i]) FOR i IN range(1, 10)] AS f
+        SELECT * EXCLUDE (low, high),
+            [(e[i] - low[i]) / (high[i] - low[i]) FOR i IN range(1, 10)] AS f
         FROM (
             SELECT *,
                 (SELECT flatten(list(low ORDER BY block DESC)) FROM saved_ranges) AS low,

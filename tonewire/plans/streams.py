@@ -72,7 +72,7 @@ def stamp_datetime(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_word_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Logs the stream's content words and, once it stops, writes the ranked vocabulary."""
     tables, output = Tables(spark, table_dir), inputs.new_output(spark)
-    FanOut(inputs.feed_stream(tables), output, [WordCounter(output, tables.stop_words())]).run()
+    inputs.stream_feed_into(output, tables, WordCounter(output, tables.stop_words()))
     output.write_word_report()
     return output.word_report()
 
@@ -83,7 +83,7 @@ STREAM_WORD_REPORT_SQL = WORD_FREQUENCY_SQL
 def stream_word_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
     """The word counts that the stream logs for each delivery, before they are consolidated."""
     tables, output = Tables(spark, table_dir), inputs.new_output(spark, [DELIVERY])
-    FanOut(inputs.feed_stream(tables), output, [WordCounter(output, tables.stop_words())]).run()
+    inputs.stream_feed_into(output, tables, WordCounter(output, tables.stop_words()))
     return words.sum_counts(_logged_counts(output), DELIVERY)
 
 
@@ -95,8 +95,8 @@ def stream_classify(spark: SparkSession, table_dir: str) -> DataFrame:
     """Classifies the stream with each saved model and returns the models' merged outputs."""
     tables, output = Tables(spark, table_dir), inputs.new_output(spark)
     models = ModelTables(tables).load()
-    FanOut(inputs.feed_stream(tables), output, [PredictionWriter(output, models)]).run()
-    output.consolidate(models.names)
+    inputs.stream_feed_into(output, tables, PredictionWriter(output, models))
+    output.merge_predictions(models.names)
     return output.merged_predictions().withColumns(
         {TEXT: text_or_empty(TEXT), PREDICTION: F.col(PREDICTION).cast("double")}
     )
@@ -112,7 +112,7 @@ def stream_fanout(spark: SparkSession, table_dir: str) -> DataFrame:
     """Feeds one stream to the word counter and the classifiers, and accounts for each delivery."""
     tables, output = Tables(spark, table_dir), inputs.new_output(spark, [DELIVERY])
     models = ModelTables(tables).load()
-    FanOut(inputs.feed_stream(tables), output, app.standard_sinks(output, models)).run()
+    inputs.stream_feed_into(output, tables, *app.standard_sinks(output, models))
     predictions = _with_delivery(output.logged_predictions())
     return monitoring.delivery_totals(_logged_counts(output), predictions, DELIVERY, models.names)
 

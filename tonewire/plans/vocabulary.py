@@ -64,7 +64,8 @@ WITH train AS {sql.USABLE_TRAIN_MESSAGES}
 SELECT word, count(*) FILTER (label = 0) AS zero_messages,
     count(*) FILTER (label = 1) AS one_messages,
     ((count(*) FILTER (label = 1) + 1) / (SELECT count(*) + 2 FROM train WHERE label = 1))
-    / ((count(*) FILTER (label = 0) + 1) / (SELECT count(*) + 2 FROM train WHERE label = 0)) AS ratio
+    / ((count(*) FILTER (label = 0) + 1) / (SELECT count(*) + 2 FROM train WHERE label = 0))
+    AS ratio
 FROM {sql.message_words("train")} GROUP BY word"""
 
 

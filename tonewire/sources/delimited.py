@@ -11,9 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewire.execution import sibling_session
 from tonewire.functions import ColumnOrName
 from tonewire.functions.fields import field_value, split_fields
 
+_NEVER_SPLIT = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
+
 
 def parse_records(
     lines: DataFrame, columns: Sequence[str], header: bool = False, sep: str = ","
@@ -114,10 +120,17 @@ class Dialect:
             raise ValueError(f"{path} holds more than one file")
         return records.select((F.monotonically_increasing_id() + 1).alias("record_no"), "*")
 
-    def write_merged(self, rows: DataFrame, path: str, files: int = 1) -> None:
-        """Replaces the folder ``path`` by ``files`` files; only more files need a shuffle."""
-        fewer = files <= rows.rdd.getNumPartitions()
-        self.write(rows.coalesce(files) if fewer else rows.repartition(files), path)
+
+def merge_files(spark: SparkSession, source: str, target: str, files: int = 1) -> None:
+    """Replaces ``target`` by ``files`` files that hold the headerless files below ``source``.
+
+    Lines are copied without being parsed or shuffled, so no record changes, however garbled. No
+    source file is split, which keeps the lines of a record together; the result therefore never
+    has more files than the source.
+    """
+    whole_files = sibling_session(spark, _NEVER_SPLIT)
+    lines = whole_files.read.text(source, lineSep="\n", recursiveFileLookup=True)
+    lines.coalesce(files).write.mode("overwrite").text(target, lineSep="\n")
 
 
 PLAIN_CSV = Dialect()

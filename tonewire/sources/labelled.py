@@ -10,7 +10,8 @@ from tonewire.columns import LABEL, PREDICTION
 from tonewire.functions.fields import field_value, split_fields
 from tonewire.functions.values import parse_number
 from tonewire.operators.prepare import normalize_input
-from tonewire.sources.delimited import HEADED_CSV, parse_records, read_records
+from tonewire.sources.delimited import parse_records, read_records
+from tonewire.sources.tables import empty_table
 
 # The header of a training file: the supplier's id, the class and the message.
 ID_FIELD = "ItemID"
@@ -68,10 +69,10 @@ def read_labelled_predictions(spark: SparkSession, paths: Mapping[str, str]) ->
 
     Each file needs the last two columns; its other columns and their order do not matter.
     """
+    reader = spark.read.options(header=True, multiLine=True, mode="DROPMALFORMED")
     tables = (
-        HEADED_CSV.read(spark, path, mode="DROPMALFORMED").select(
-            F.lit(model).alias("model"), LABEL, PREDICTION
-        )
+        reader.csv(path).select(F.lit(model).alias("model"), LABEL, PREDICTION)
         for model, path in paths.items()
     )
-    return reduce(DataFrame.unionByName, tables)
+    nothing = empty_table(spark, f"model string, {LABEL} string, {PREDICTION} string")
+    return reduce(DataFrame.union, tables, nothing)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tonewire.columns import DATETIME, PREDICTION, TEXT
 from tonewire.operators import words
 from tonewire.sources import storage
-from tonewire.sources.delimited import HEADED_TSV, PLAIN_CSV, Dialect
+from tonewire.sources.delimited import HEADED_TSV, PLAIN_CSV, Dialect, merge_files
 from tonewire.sources.tables import empty_table
 
 WORD_COUNTS_SCHEMA = "word string, count long"
@@ -23,6 +23,10 @@ MAX_ROWS_PER_FILE = 2_000_000
 MERGED_FILE_BYTES = 256 * 1024**2
 
 
+def text_schema(*columns: str) -> str:
+    return ", ".join(f"`{name}` string" for name in columns)
+
+
 class DelimitedLog:
     """A log whose rows hold the log's own ``fields``, followed by the caller's ``tags``."""
 
@@ -35,7 +39,7 @@ class DelimitedLog:
         self.path = path
         self.tags = tuple(tags)
         self.columns = (*self.fields, *self.tags)
-        self.schema = ", ".join(f"`{name}` string" for name in self.columns)
+        self.schema = text_schema(*self.columns)
 
     def write(self, rows: DataFrame, slot: str) -> None:
         self.dialect.write(
@@ -109,7 +113,11 @@ class PredictionLog(DelimitedLog):
         """Replaces ``path`` by the same rows in ``files`` files. The log itself is kept."""
         if storage.overlap(self.spark, path, self.path):
             raise ValueError(f"the merged output {path} must lie apart from its log")
-        self.dialect.write_merged(self.read(), path, files)
+        storage.make_folder(self.spark, self.path)
+        if files == 1 or files <= len(self.read().inputFiles()):
+            merge_files(self.spark, self.path, path, files)
+        else:
+            self.dialect.write(self.read().repartition(files), path)
         return PredictionLog(self.spark, path, self.tags)
 
     def files_needed(self) -> int:

@@ -1,27 +1,28 @@
 """The output folder, which collects the results of all runs.
 
-    words/log                    partial word counts, one slot per micro-batch
-    words/report                 the vocabulary, descending by count
-    predictions/<model>/log      time, text and predicted class, one slot per micro-batch
-    predictions/<model>/merged   the same rows in as few files as is practical
-    errors/messages              the messages of batches that failed
-    errors/traces                why they failed
-    errors/rejected              lines of error files from which no message can be recovered
-    checkpoints/run=<run>        each run's progress
+    words/log                         partial word counts, one slot per micro-batch
+    words/report                      the vocabulary, descending by count
+    predictions/model=<name>/log      time, text and predicted class, one slot per micro-batch
+    predictions/model=<name>/merged   the same rows in as few files as is practical
+    errors/messages                   the messages of batches that failed
+    errors/traces                     why they failed
+    errors/rejected                   lines of error files that hold no whole message
+    checkpoints/run=<number>          each run's progress
 """
 
 import traceback
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.execution import run_together
-from tonewire.operators.monitoring import count_predictions
+from tonewire.execution import map_together, run_together
+from tonewire.operators.monitoring import run_summary
 from tonewire.sources import storage
 from tonewire.sources.delimited import HEADED_TSV
-from tonewire.sources.logs import WORD_COUNTS_SCHEMA, PredictionLog, WordLog
+from tonewire.sources.logs import WORD_COUNTS_SCHEMA, PredictionLog, WordLog, text_schema
 from tonewire.sources.tables import empty_table, small_table
 
 TRACE_SCHEMA = "slot string, step string, error string, trace string"
@@ -75,13 +76,14 @@ class OutputFolder:
         self.errors = ErrorStore(spark, f"{path}/errors")
 
     def prediction_log(self, model: str) -> PredictionLog:
-        return PredictionLog(self.spark, f"{self.path}/predictions/{model}/log", self.tags)
+        return PredictionLog(self.spark, f"{self._model_folder(model)}/log", self.tags)
 
     def merged_output(self, model: str) -> PredictionLog:
-        return PredictionLog(self.spark, f"{self.path}/predictions/{model}/merged", self.tags)
+        return PredictionLog(self.spark, f"{self._model_folder(model)}/merged", self.tags)
 
     def model_names(self) -> list[str]:
-        return storage.child_names(self.spark, f"{self.path}/predictions")
+        folders = storage.child_values(self.spark, f"{self.path}/predictions", "model")
+        return [unquote(name) for name in folders]
 
     def checkpoint(self, run: int | str) -> str:
         return f"{self.path}/checkpoints/run={run}"
@@ -101,46 +103,53 @@ class OutputFolder:
     def write_word_report(self, files: int = 1) -> None:
         self.word_log.export_report(self.word_report_path, files)
 
-    def merge_predictions(self, model: str) -> None:
-        log = self.prediction_log(model)
-        log.merge_into(self.merged_output(model).path, log.files_needed())
+    def merge_predictions(self, models: Sequence[str] = (), files: int | None = None) -> None:
+        """Rebuilds every model's merged output; the ``models`` named get one even without a log.
 
-    def consolidate(self, models: Sequence[str] = (), word_files: int = 1) -> None:
-        """Rebuilds the word report and every merged output from the logs, which are kept.
-
-        The ``models`` named get an output even if they have logged nothing.
+        Unless a number of ``files`` is chosen, an output is one file until it outgrows that.
         """
-        merges = [partial(self.merge_predictions, name) for name in {*models, *self.model_names()}]
-        run_together(self.spark, partial(self.write_word_report, word_files), *merges)
+
+        def merge(model: str) -> None:
+            log = self.prediction_log(model)
+            log.merge_into(self.merged_output(model).path, files or log.files_needed())
+
+        map_together(self.spark, merge, {*models, *self.model_names()})
+
+    def consolidate(self, models: Sequence[str] = (), files: int | None = None) -> None:
+        """Rebuilds the word report and the merged outputs from the logs, which are kept."""
+        run_together(
+            self.spark,
+            partial(self.write_word_report, files or 1),
+            partial(self.merge_predictions, models, files),
+        )
 
     def word_report(self) -> DataFrame:
         return HEADED_TSV.read(self.spark, self.word_report_path, WORD_COUNTS_SCHEMA)
 
     def logged_predictions(self) -> DataFrame:
         """The rows of all prediction logs, as text, each with its ``model``."""
-        return self._by_model({name: self.prediction_log(name) for name in self.model_names()})
+        return self._by_model(self.prediction_log)
 
     def merged_predictions(self) -> DataFrame:
         """The rows of all merged outputs, as text, each with its ``model``."""
-        return self._by_model({name: self.merged_output(name) for name in self.model_names()})
+        return self._by_model(self.merged_output)
 
     def summary(self) -> DataFrame:
-        """What the word report and the merged outputs hold, by ``kind`` and ``name``."""
-        return _summarize(self.word_report(), self.merged_predictions())
+        """What the word report and the merged outputs hold."""
+        return run_summary(self.word_report(), self.merged_predictions(), self.model_names())
 
     def log_summary(self) -> DataFrame:
         """``summary`` straight from the logs, without consolidating them."""
-        return _summarize(self.word_log.totals(), self.logged_predictions())
-
-    def _by_model(self, logs: dict[str, PredictionLog]) -> DataFrame:
-        if not logs:
-            columns = ("model", *PredictionLog.fields, *self.tags)
-            return empty_table(self.spark, ", ".join(f"`{name}` string" for name in columns))
-        tables = (log.read().select(F.lit(name).alias("model"), "*") for name, log in logs.items())
+        return run_summary(self.word_log.totals(), self.logged_predictions(), self.model_names())
+
+    def _model_folder(self, model: str) -> str:
+        return f"{self.path}/predictions/model={quote(model, safe='')}"
+
+    def _by_model(self, files_of: Callable[[str], PredictionLog]) -> DataFrame:
+        tables = [
+            files_of(name).read().select(F.lit(name).alias("model"), "*")
+            for name in self.model_names()
+        ]
+        if not tables:
+            return empty_table(self.spark, text_schema("model", *PredictionLog.fields, *self.tags))
         return reduce(DataFrame.union, tables)
-
-
-def _summarize(word_counts: DataFrame, predictions: DataFrame) -> DataFrame:
-    words = word_counts.select(F.lit("word"), "word", "count", F.lit(None).cast("long"))
-    models = count_predictions(predictions).select(F.lit("model"), "*")
-    return words.union(models).toDF("kind", "name", "messages", "predicted_one")

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,19 +40,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly below ``folder``, without hidden ones; none if it is missing."""
+def child_values(spark: SparkSession, folder: str, key: str) -> list[str]:
+    """The sorted values of the subfolders named ``<key>=<value>``. A missing folder has none."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}="))
 
 
 def child_numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
-    """The numbers of the subfolders named ``<key>=<number>``, ascending."""
-    parts = (name.partition("=") for name in child_names(spark, folder))
-    return sorted(int(number) for name, _, number in parts if name == key and number.isdecimal())
+    """The numbers among the ``child_values``, ascending."""
+    return sorted(int(value) for value in child_values(spark, folder, key) if value.isdecimal())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -85,10 +87,27 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Removes the scratch folders made inside the block at its end, so that none pile up."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Makes a new folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Makes a new folder below ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
     folder = OwnedFolder(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.remove_at_exit()
+    if (removals := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        removals.callback(folder.remove)
     return folder.path
 
 

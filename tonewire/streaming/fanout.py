@@ -1,7 +1,8 @@
-"""One stream feeding several sinks, so that each message ends up in all logs or among the errors."""
+"""One stream feeding several sinks: each message ends up in all logs or among the errors."""
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +10,26 @@ from pyspark.sql import functions as F
 from tonewire.execution import cached, spread
 from tonewire.sources.output import OutputFolder
 from tonewire.streaming.runner import WHEN_DRAINED, StopRule, StreamRun
-from tonewire.streaming.sinks import Sink
+from tonewire.streaming.sinks import BadMessages, Sink
 
 logger = logging.getLogger(__name__)
 
+MAX_LISTED_DELIVERIES = 1_000
+
+
+class _Failure(NamedTuple):
+    step: str
+    error: Exception
+
 
 class FanOut:
     """Hands each micro-batch of ``stream`` to the ``sinks``, in order.
 
     If a sink fails, the batch is taken back from all of them and saved with its error, and the
     stream carries on. ``delivery`` may name an integer column, never null, whose values arrive
-    whole: a failed batch is then halved until only the deliveries at fault are left over.
+    whole: then only the deliveries at fault are saved, and the batch's others go through.
 
+    Without ``carry_on`` a failure ends the run instead, as befits a backfill that must be complete.
     Without a ``run`` number, the latest run of the output folder is resumed.
     """
 
@@ -31,11 +40,13 @@ class FanOut:
         sinks: Sequence[Sink],
         run: int | str | None = None,
         delivery: str | None = None,
+        carry_on: bool = True,
     ):
         self._output = output
         self._sinks = sinks
         self._run = output.current_run() if run is None else run
         self._delivery = delivery
+        self._carry_on = carry_on
         self._stream_run = StreamRun(stream, output.checkpoint(self._run))
 
     def run(self, stop: StopRule = WHEN_DRAINED) -> None:
@@ -55,30 +66,47 @@ class FanOut:
             return
         for sink in self._sinks:
             sink.retract(slot)
-        halves = self._halves(messages)
-        for low, high in halves:
-            half = messages.where(F.col(self._delivery).between(low, high))
-            self._deliver(half, f"{slot}/{low}to{high}")
-        if not halves:
-            step, error = failure
-            logger.warning("Setting %s aside: %s raised %s", slot, step, type(error).__name__)
-            self._output.errors.save(messages, slot, step, error)
-
-    def _write(self, messages: DataFrame, slot: str) -> tuple[str, Exception] | None:
-        """Returns the sink that failed, with its error. An interruption is no failure."""
+        if self._delivery is None:
+            self._set_aside(messages, slot, failure)
+        else:
+            self._isolate(messages, slot, failure)
+
+    def _write(self, messages: DataFrame, slot: str) -> _Failure | None:
         for sink in self._sinks:
             try:
                 sink.write(messages, slot)
             except Exception as error:
-                if isinstance(error, InterruptedError) or self._stream_run.is_stopping():
+                # An interrupted batch has not failed: the next run takes it up again.
+                interrupted = isinstance(error, InterruptedError) or self._stream_run.is_stopping()
+                if interrupted or not self._carry_on:
                     raise
-                return type(sink).__name__, error
+                return _Failure(type(sink).__name__, error)
         return None
 
-    def _halves(self, messages: DataFrame) -> list[tuple[int, int]]:
-        """Two ranges that divide the deliveries between them; none if there is only one."""
-        if self._delivery is None:
-            return []
-        low, high = messages.agg(F.min(self._delivery), F.max(self._delivery)).first()
+    def _isolate(self, messages: DataFrame, slot: str, failure: _Failure) -> None:
+        """Sets only the deliveries at fault aside. If the error does not tell, halves are tried."""
+        delivery = F.col(self._delivery)
+        if at_fault := self._named_by(failure.error, messages):
+            self._set_aside(messages.where(delivery.isin(at_fault)), f"{slot}/bad", failure)
+            if not (others := messages.where(~delivery.isin(at_fault))).isEmpty():
+                self._deliver(others, f"{slot}/rest")
+            return
+        low, high = messages.agg(F.min(delivery), F.max(delivery)).first()
+        if low == high:
+            self._set_aside(messages, slot, failure)
+            return
         middle = (low + high) // 2
-        return [(low, middle), (middle + 1, high)] if low < high else []
+        for first, last in ((low, middle), (middle + 1, high)):
+            self._deliver(messages.where(delivery.between(first, last)), f"{slot}/{first}to{last}")
+
+    def _named_by(self, error: Exception, messages: DataFrame) -> list[int]:
+        """The deliveries that an error points at, unless there are too many to list."""
+        if not isinstance(error, BadMessages):
+            return []
+        at_fault = messages.where(error.condition).select(self._delivery).distinct()
+        listed = [row[0] for row in at_fault.take(MAX_LISTED_DELIVERIES + 1)]
+        return listed if len(listed) <= MAX_LISTED_DELIVERIES else []
+
+    def _set_aside(self, messages: DataFrame, slot: str, failure: _Failure) -> None:
+        logger.warning("Setting %s aside: %s raised %r", slot, *failure)
+        self._output.errors.save(messages, slot, *failure)

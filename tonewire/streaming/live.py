@@ -5,7 +5,7 @@ There are no watermarks here: a late message counts in its own hour, however lat
 
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,15 @@ from tonewire.streaming.runner import WHEN_DRAINED, StopRule, StreamRun
 
 RECEIVED_AT = "received_at"
 
+# For state that grows with the vocabulary and would outgrow the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class LiveTable(ABC):
     """A Parquet table with one version per micro-batch.
@@ -36,6 +45,7 @@ class LiveTable(ABC):
 
     schema: str
     output_mode = "append"
+    defaults: Mapping[str, str] | None = None
     kept_versions = 3
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -56,7 +66,8 @@ class LiveTable(ABC):
         return self.stored()
 
     def consume(self, stream: DataFrame, stop: StopRule = WHEN_DRAINED) -> None:
-        run = StreamRun(self.prepare(stream), f"{self.folder}/checkpoint", self.output_mode)
+        checkpoint = f"{self.folder}/checkpoint"
+        run = StreamRun(self.prepare(stream), checkpoint, self.output_mode, self.defaults)
         run.run(self.merge, stop)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -145,6 +156,7 @@ class HourlyTopWords(LiveTable):
 
     schema = "hour_start string, rank int, word string, count long"
     output_mode = "update"
+    defaults = STATE_ON_DISK
 
     def __init__(
         self, spark: SparkSession, folder: str, stop_words: Collection[str], size: int = 10

@@ -1,12 +1,13 @@
 """Repairing what earlier runs left behind: failed batches and outdated predictions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.columns import DATETIME, PREDICTION, TEXT
-from tonewire.execution import map_together, spread
+from tonewire.execution import map_together, run_together, spread
 from tonewire.functions.values import parse_time
 from tonewire.learning.classifiers import Models
 from tonewire.sources import storage, streams
@@ -78,11 +79,9 @@ def rescore_predictions(logged: DataFrame, models: Models, target: OutputFolder)
     Times and texts stay as they are. The result replaces that of an earlier call in the logs of
     ``target``; to keep the old prediction beside the new one, give ``target`` the tag ``previous``.
     """
-
-    def rescore(model: str) -> None:
+    writes = []
+    for model in models.names:
         own = logged.where(F.col("model") == model).withColumnRenamed(PREDICTION, "previous")
         rows = models.only(model).predict(spread(own)).withColumnRenamed(model.lower(), PREDICTION)
-        target.prediction_log(model).write(rows, "rescored")
-
-    for model in models.names:
-        rescore(model)
+        writes.append(partial(target.prediction_log(model).write, rows, "rescored"))
+    run_together(target.spark, *writes)

@@ -1,17 +1,23 @@
 """Running a checkpointed stream until it is drained or its time is up."""
 
+import math
 import threading
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tonewire.execution import default_settings
 from tonewire.sources import storage
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_POLL_SECONDS = 0.1
+
 
 @dataclass(frozen=True)
 class StopRule:
@@ -25,7 +31,7 @@ class StopRule:
     follow: bool = False
 
     def __post_init__(self):
-        if self.time_limit is not None and self.time_limit < timedelta(milliseconds=1):
+        if self.time_limit is not None and self.time_limit <= timedelta(0):
             raise ValueError(f"the time limit must be positive, got {self.time_limit}")
 
 
@@ -33,44 +39,95 @@ WHEN_DRAINED = StopRule()
 
 
 class StreamRun:
-    """A stream with its checkpoint. Running it again resumes after the last finished batch."""
+    """One run of a stream. A later run on the same checkpoint resumes where this one ended.
 
-    def __init__(self, stream: DataFrame, checkpoint: str, output_mode: str = "append"):
-        self._stream = stream
-        self._checkpoint = checkpoint
-        self._output_mode = output_mode
-        self._query: StreamingQuery | None = None
+    ``defaults`` are Spark settings for this stream, used where the session does not set them.
+    """
 
-    def is_stopping(self) -> bool:
-        """Lets a handler tell its own failure from being cancelled."""
-        return self._query is not None and not self._query.isActive
+    def __init__(
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        output_mode: str = "append",
+        defaults: Mapping[str, str] | None = None,
+    ):
+        self._spark = stream.sparkSession
+        self._defaults = defaults or {}
+        self._writer = (
+            stream.writeStream.queryName(f"tonewire {checkpoint}")
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+        )
+        self._query: StreamingQuery | None = None
+        self._gate = threading.Lock()
+        self._finishing = False
+        self._last_admitted: int | None = None
+        self._cut_short = False
 
     def run(self, handle: BatchHandler, stop: StopRule = WHEN_DRAINED) -> None:
-        """Hands every micro-batch to ``handle``, at least once, and returns when the run ends."""
-        busy, time_is_up = threading.Lock(), threading.Event()
-
-        def handle_in_time(batch: DataFrame, batch_id: int) -> None:
-            with busy:
-                if time_is_up.is_set():
-                    raise InterruptedError(f"time is up; micro-batch {batch_id} is left for later")
-                handle(batch, batch_id)
-
-        writer = (
-            self._stream.writeStream.queryName(f"tonewire {self._checkpoint}")
-            .outputMode(self._output_mode)
-            .option("checkpointLocation", self._checkpoint)
-            .foreachBatch(handle_in_time)
-        )
-        with busy:
-            self._query = (writer if stop.follow else writer.trigger(availableNow=True)).start()
+        """Hands every micro-batch to ``handle``, at least once, and returns when the run ends.
+
+        An error of the handler ends the run and is raised. Being stopped from outside is no error.
+        """
+
+        def admit_and_handle(batch: DataFrame, batch_id: int) -> None:
+            self._admit(batch_id)
+            try:
+                with storage.scratch_scope():
+                    handle(batch, batch_id)
+            finally:
+                self._cut_short = self.is_stopping()
+
+        writer = self._writer if stop.follow else self._writer.trigger(availableNow=True)
+        with self._gate, default_settings(self._spark, self._defaults):
+            self._query = writer.foreachBatch(admit_and_handle).start()
+        seconds = stop.time_limit.total_seconds() if stop.time_limit else math.inf
         try:
-            self._query.awaitTermination(stop.time_limit and stop.time_limit.total_seconds())
-            time_is_up.set()
-            with busy:
-                pass
+            self._await_end(time.monotonic() + seconds)
+        except StreamingQueryException:
+            if not self._cut_short:
+                raise
         finally:
             self._query.stop()
 
+    def finish(self) -> None:
+        """Ends the run, from any thread, as soon as the micro-batch under way is committed."""
+        with self._gate:
+            self._finishing = True
+
+    def is_stopping(self) -> bool:
+        """Lets a handler tell its own failure from being cancelled."""
+        return self._query is not None and not self._query.isActive
+
+    def _admit(self, batch_id: int) -> None:
+        """Spark cannot stop between two batches, so the next one is refused before it is read."""
+        with self._gate:
+            if self._finishing:
+                self._cut_short = True
+                raise InterruptedError(f"the run is over; micro-batch {batch_id} is left for later")
+            self._last_admitted = batch_id
+
+    def _await_end(self, deadline: float) -> None:
+        while not self._query.awaitTermination(_POLL_SECONDS):
+            if time.monotonic() >= deadline and self._has_begun():
+                self.finish()
+            if self._finishing and self._all_committed():
+                return
+
+    def _has_begun(self) -> bool:
+        """However short its time, a run looks at its source once."""
+        return self._last_admitted is not None or self._query.lastProgress is not None
+
+    def _all_committed(self) -> bool:
+        if self._last_admitted is None:
+            return True
+        progress = self._query.lastProgress
+        if progress is None:
+            return False
+        # An idle query reports the number of the batch that it is still waiting for.
+        ran = "addBatch" in progress.durationMs
+        return progress.batchId - (0 if ran else 1) >= self._last_admitted
+
 
 def archive(stream: DataFrame, folder: str, stop: StopRule = WHEN_DRAINED) -> DataFrame:
     """Stores each row of a stream exactly once, as Parquet, and returns all rows stored so far."""

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.columns import DATETIME, PREDICTION, TEXT
@@ -14,6 +14,14 @@ from tonewire.operators.words import count_words
 from tonewire.sources.output import OutputFolder
 
 
+class BadMessages(ValueError):
+    """A failure for which the sink can name the cause: the messages that meet ``condition``."""
+
+    def __init__(self, reason: str, condition: Column):
+        super().__init__(reason)
+        self.condition = condition
+
+
 class Sink(Protocol):
     def write(self, messages: DataFrame, slot: str) -> None:
         """Replaces whatever was written to ``slot`` before."""
@@ -35,7 +43,7 @@ class WordCounter:
 
     def write(self, messages: DataFrame, slot: str) -> None:
         if self.require_text and (missing := messages.where(F.isnull(TEXT)).count()):
-            raise ValueError(f"{missing} message(s) without text")
+            raise BadMessages(f"{missing} message(s) without text", F.isnull(TEXT))
         self.output.word_log.write(count_words(messages, self.stop_words, *self.output.tags), slot)
 
     def retract(self, slot: str) -> None:
@@ -56,8 +64,11 @@ class PredictionWriter:
             rows = predicted.withColumnRenamed(model.lower(), PREDICTION)
             self.output.prediction_log(model).write(rows, slot)
 
+        # The first write fills the cache, so that no message is scored twice.
+        first, *others = self.models.names
         with cached(predicted):
-            map_together(messages.sparkSession, write_log, self.models.names)
+            write_log(first)
+            map_together(messages.sparkSession, write_log, others)
 
     def retract(self, slot: str) -> None:
         for model in self.models.names:
