@@ -8,6 +8,9 @@ from tonewire.learning.classifiers import Models
 from tonewire.learning.store import ModelTables
 from tonewire.sources.tables import Tables
 
+# On small tables, the JVM's optimising compiler costs more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -16,6 +19,7 @@ def spark() -> SparkSession:
         .appName("tonewire-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -33,7 +33,7 @@ def test_time_limit_must_be_positive_whole_minutes(capsys, minutes):
 @pytest.mark.parametrize("minutes", [0, -1, 1.5, "1", True, None])
 def test_library_refuses_such_limits_too(minutes):
     with pytest.raises(ValueError, match="positive whole number"):
-        app.run_application(None, minutes, app.ModelSource("models"), "output")
+        app.run_application(None, minutes, app.ModelSource("models"), None)
 
 
 @pytest.mark.parametrize("feed", [[], ["--socket", "9000"], ["--socket", "a:1", "--inbox", "b"]])
@@ -98,6 +98,23 @@ def test_logs_can_be_compacted_and_consolidated_on_their_own(spark, tmp_path):
         assert read_output(tmp_path / folder, delimiter="\t") == [["word", "count"], ["sun", "2"]]
 
 
+def test_error_files_are_replayed_once_and_can_be_rescored(spark, tmp_path, small_dir):
+    noon = "2024-02-28 12:00:00"
+    for number, text in enumerate(FEED[:2]):
+        failure = tmp_path / "errors" / f"failure{number}"
+        failure.mkdir(parents=True)
+        # Made up for the test: a whole line, a line that was cut off, and a trace.
+        (failure / "batch.csv").write_text(f"{text},{noon}\n{text},2024-\n")
+        (failure / "trace.txt").write_text(f"not a message,{noon}\n")
+    options = [f"--output={tmp_path / 'output'}", f"--models={small_dir}", "--classifiers", "LR"]
+    for _ in range(2):
+        main(["replay", str(tmp_path / "errors"), "1", *options])
+    main(["rescore", str(tmp_path / "rescored"), *options])
+    for folder in ("output", "rescored"):
+        merged = read_output(tmp_path / folder / "predictions/model=LR/merged")
+        assert sorted(merged) == [[noon, FEED[0], "1.0"], [noon, FEED[1], "0.0"]]
+
+
 def test_job_is_run_by_name(spark, small_dir, capsys):
     main(["job", "row_count", small_dir])
     assert "ANN" in capsys.readouterr().out

@@ -104,7 +104,7 @@ def test_labelled_predictions_may_differ_in_layout(spark, tmp_path):
     (tmp_path / "a.csv").write_text('label,sentences,prediction\n1,"two\nlines",0.0\n')
     (tmp_path / "b.csv").write_bytes(b"prediction,label\r\n1.0,1\r\n")
     paths = {name: str(tmp_path / f"{name}.csv") for name in "ab"}
-    result = labelled.read_labelled_predictions(spark, paths)
+    result = labelled.read_labelled_predictions(spark, paths, multi_line=True)
     assert set(rows(result)) == {("a", "1", "0.0"), ("b", "1", "1.0")}
 
 

@@ -85,19 +85,29 @@ def test_word_climbs_into_the_top_of_a_long_past_hour(spark, inbox, folder):
     assert sorted(rows(top.read()))[0] == ("2024-02-01 09:00:00", 1, "wind", 3)
 
 
-def test_scores_survive_a_crash_between_version_and_checkpoint(spark, tmp_path, folder):
-    class Crashing(live.RunningScores):
+def test_state_survives_a_crash_between_version_and_checkpoint(spark, inbox, folder):
+    class Crashing(live.HourlyTopWords):
         def merge(self, batch, batch_id):
             super().merge(batch, batch_id)
             raise RuntimeError("lost before the checkpoint was written")
 
-    inbox = Inbox(spark, tmp_path / "labelled", "model string, label string, prediction string")
-    inbox.deliver(("m", "1", "1.0"))
-    inbox.deliver(("m", "0", "1"), ("m", "1", "?"), ("m", None, None))
+    inbox.deliver((LATE, "sun"))
+    inbox.deliver((LATE, "sun"))
     with pytest.raises(StreamingQueryException):
-        Crashing(spark, folder).consume(inbox.stream)
+        Crashing(spark, folder, STOP_WORDS).consume(inbox.stream)
+    top = live.HourlyTopWords(spark, folder, STOP_WORDS)
+    assert rows(top.read().select("word", "count")) == [("sun", 1)]
+    top.consume(inbox.stream)
+    assert rows(top.read().select("word", "count")) == [("sun", 2)]
+
+
+def test_scores_are_over_all_rows_and_not_means_of_batches(spark, tmp_path, folder):
+    inbox = Inbox(spark, tmp_path / "labelled", "model string, label string, prediction string")
     running = live.RunningScores(spark, folder)
+    inbox.deliver(("m", "1", "1.0"))
+    running.consume(inbox.stream)
     assert rows(running.read()) == [("m", 1, 1, 100.0, None, 1.0)]
+    inbox.deliver(("m", "0", "1"), ("m", "1", "?"), ("m", None, None))
     running.consume(inbox.stream)
     assert rows(running.read()) == [("m", 4, 1, 25.0, None, approx(0.5))]
 

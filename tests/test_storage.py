@@ -77,3 +77,9 @@ def test_sibling_session_inherits_settings_and_keeps_its_own(spark, set_option):
     sibling = execution.sibling_session(spark, {"spark.sql.shuffle.partitions": "3"})
     assert sibling.conf.get("fs.example.endpoint") == "storage.example"
     assert [s.conf.get("spark.sql.shuffle.partitions") for s in (sibling, spark)] == ["3", "8"]
+
+
+def test_tables_are_marked_complete_whatever_the_session_says(spark, tmp_path, set_option):
+    set_option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    storage.replace_table(spark.range(1), str(tmp_path))
+    assert storage.is_complete(spark, str(tmp_path))

@@ -94,3 +94,10 @@ def test_models_survive_the_store_and_an_export(spark, tmp_path, saved_models):
     store.save(saved_models)
     exported.save(store.load())
     assert scores(spark, exported.load()) == scores(spark, saved_models)
+
+
+def test_models_are_never_saved_over_the_vectors_that_they_read(spark, copy_of_store):
+    store = copy_of_store()
+    with pytest.raises(ValueError, match="apart"):
+        store.save(store.load(NAMES))
+    assert terms_of(store.load(NAMES))

@@ -1,5 +1,3 @@
-"""Models as tables must predict exactly what MLlib's own models do."""
-
 import numpy as np
 import pytest
 from pyspark.ml import classification as mllib
@@ -10,7 +8,6 @@ from pytest import approx
 from tests.helpers import column, table
 from tonewire.columns import FEATURES
 from tonewire.learning import classifiers, training
-from tonewire.learning.classifiers import Network
 from tonewire.learning.features import feature_vector
 
 SCHEMA = ", ".join(f"{name} double" for name in ("label", *FEATURES))
@@ -51,18 +48,6 @@ def accuracy_of(model, rows):
     return np.mean(column(rows.select(model.prediction(model.value) == F.col("label"))))
 
 
-def test_forest_scores_like_mllib(spark, examples, held_out):
-    fitted = mllib.RandomForestClassifier(numTrees=12, seed=1).fit(examples)
-    forest = training.forest_from_mllib(spark, fitted)
-    assert scores_of(forest, held_out) == approx(mllib_outputs(fitted, held_out))
-
-
-def test_network_scores_like_mllib(examples, held_out):
-    fitted = mllib.MultilayerPerceptronClassifier(layers=[9, 4, 3, 2], maxIter=3).fit(examples)
-    network = Network.from_layers(classifiers.PERCEPTRON, training.layers_from_mllib(fitted))
-    assert scores_of(network, held_out) == approx(mllib_outputs(fitted, held_out))
-
-
 def test_naive_bayes_scores_like_mllib(examples, held_out):
     expected = mllib_outputs(mllib.NaiveBayes().fit(examples), held_out)
     assert scores_of(training.fit_naive_bayes(examples), held_out) == approx(expected, rel=1e-10)

@@ -88,10 +88,10 @@ def run_application(
     feed: DataFrame,
     minutes: int,
     models: ModelSource,
-    output_folder: str,
+    output: OutputFolder,
     follow: bool = True,
     new_run: bool = False,
-) -> OutputFolder:
+) -> None:
     """Trains or loads the models, then processes ``feed`` for ``minutes``.
 
     The time counts from the start of the stream. Without ``follow`` the run also ends as soon as
@@ -99,7 +99,5 @@ def run_application(
     """
     if isinstance(minutes, bool) or not isinstance(minutes, int) or minutes <= 0:
         raise ValueError(f"the time limit must be a positive whole number of minutes: {minutes!r}")
-    output = OutputFolder(feed.sparkSession, output_folder)
     stop = StopRule(timedelta(minutes=minutes), follow)
     process_feed(feed, models.open(feed.sparkSession), output, stop, new_run)
-    return output

@@ -9,16 +9,17 @@ from pathlib import Path, PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewire import app
+from tonewire.learning import mllib
 from tonewire.learning.classifiers import ALL_MODELS, DEFAULT_MODELS
-from tonewire.learning.store import ModelTables
+from tonewire.learning.store import ModelStore, ModelTables
 from tonewire.operators import evaluation
 from tonewire.operators.prepare import with_numeric_classes
 from tonewire.plans.catalogue import all_jobs
-from tonewire.sources import streams
+from tonewire.sources import storage, streams
 from tonewire.sources.labelled import read_labelled_predictions
 from tonewire.sources.output import OutputFolder
 from tonewire.sources.tables import Tables
-from tonewire.streaming.recovery import retry_failed_batches
+from tonewire.streaming import recovery
 
 SHOWN_ROWS = 100
 
@@ -30,6 +31,10 @@ def _model_source(options: argparse.Namespace) -> app.ModelSource:
     )
 
 
+def _output(spark: SparkSession, options: argparse.Namespace) -> OutputFolder:
+    return OutputFolder(spark, options.output, files=options.files)
+
+
 def _deliver(result: DataFrame, target: str | None) -> None:
     if target is None:
         result.show(SHOWN_ROWS, truncate=80)
@@ -47,7 +52,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         feed,
         options.minutes,
         _model_source(options),
-        options.output,
+        _output(spark, options),
         follow=not options.until_drained,
         new_run=options.new_run or options.socket is not None,
     )
@@ -65,13 +70,13 @@ def evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = {PurePosixPath(path).stem: path for path in options.files}
     if len(paths) < len(options.files):
         raise ValueError("each file's name stands for its model, so the names must differ")
-    scored = with_numeric_classes(read_labelled_predictions(spark, paths))
+    scored = with_numeric_classes(read_labelled_predictions(spark, paths, options.multi_line))
     _deliver(evaluation.model_comparison(scored).orderBy("model", "class_label"), options.to)
 
 
 def consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the word report and the merged predictions from the logs."""
-    OutputFolder(spark, options.output).consolidate(files=options.files)
+    _output(spark, options).consolidate()
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,11 +86,35 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def retry(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the batches that were set aside once more, and consolidate."""
-    output, models = OutputFolder(spark, options.output), _model_source(options).open(spark)
-    retry_failed_batches(output, app.standard_sinks(output, models))
+    output, models = _output(spark, options), _model_source(options).open(spark)
+    recovery.retry_failed_batches(output, app.standard_sinks(output, models))
     output.consolidate(models.names)
 
 
+def replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Classify the messages of unquoted error files under their original times."""
+    output, models = _output(spark, options), _model_source(options).open(spark)
+    lines = recovery.read_error_files(spark, options.errors, options.run_id)
+    recovery.replay_failed_lines(lines, models, output).groupBy("status").count().show()
+    output.merge_predictions()
+
+
+def rescore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Classify all logged messages again with the current models, into another output folder."""
+    storage.check_apart(spark, options.target, options.output)
+    logged = OutputFolder(spark, options.output).logged_predictions()
+    target = OutputFolder(spark, options.target, files=options.files)
+    recovery.rescore_predictions(logged, _model_source(options).open(spark), target)
+    target.merge_predictions()
+
+
+def convert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill the model store from feature stages and classifiers that were saved by MLlib."""
+    storage.check_apart(spark, options.models, options.folder)
+    models = mllib.load_saved(spark, options.stages, options.folder, options.classifiers)
+    ModelStore(spark, options.models).save(models)
+
+
 def job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made jobs over a folder of Parquet tables."""
     _deliver(all_jobs()[options.name](spark, options.tables), options.to)
@@ -119,6 +148,10 @@ def _add_output_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", default="output", help="output folder (default: %(default)s)")
 
 
+def _add_files_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--files", type=_positive_whole, help="number of files in each output")
+
+
 def _add_target_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--to", help="new Parquet folder for the result, instead of showing it")
 
@@ -135,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(command)
         return command
 
-    command = add(run, _add_model_options, _add_output_option)
+    command = add(run, _add_model_options, _add_output_option, _add_files_option)
     command.add_argument("minutes", type=_positive_whole, help="how long to consume the feed")
     feed = command.add_mutually_exclusive_group(required=True)
     feed.add_argument("--inbox", help="folder in which text files arrive, one message per line")
@@ -149,12 +182,24 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(evaluate, _add_target_option)
     command.add_argument("files", nargs="+", help="one headed CSV per model, named after it")
+    command.add_argument("--multi-line", action="store_true", help="quoted texts may span lines")
 
-    command = add(consolidate, _add_output_option)
-    command.add_argument("--files", type=_positive_whole, help="number of files in each output")
-
+    add(consolidate, _add_output_option, _add_files_option)
     add(compact, _add_output_option).add_argument("target", help="folder to replace")
-    add(retry, _add_model_options, _add_output_option)
+    add(retry, _add_model_options, _add_output_option, _add_files_option)
+
+    command = add(replay, _add_model_options, _add_output_option, _add_files_option)
+    command.add_argument("errors", help="folder with one numbered subfolder per failure")
+    command.add_argument("run_id", type=int, help="number that tells this run's errors from others")
+
+    command = add(rescore, _add_model_options, _add_output_option, _add_files_option)
+    command.add_argument("target", help="output folder for the new predictions")
+
+    command = add(convert)
+    command.add_argument("stages", help="the saved PipelineModel that computes the features")
+    command.add_argument("folder", help="folder with one saved classifier per name, such as RF")
+    command.add_argument("models", help="model store to fill")
+    command.add_argument("--classifiers", nargs="+", choices=ALL_MODELS, default=DEFAULT_MODELS)
 
     jobs = all_jobs()
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(jobs[name])}" for name in jobs)

@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Shares a scan with too few splits among all cores. Large inputs pass through as they are."""
+    """Shares a scan among all cores if half of them would idle. Large inputs pass through."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 

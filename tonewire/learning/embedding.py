@@ -136,6 +136,8 @@ class Embedding:
         return salted.join(asked.join(self.vectors, "term"), ["term", "salt"], "left").drop("salt")
 
     def _transform_by_join(self, messages: DataFrame) -> DataFrame:
+        if messages.isStreaming:
+            raise ValueError("the vectors are too large to broadcast: embed each micro-batch")
         # The numbers are written down, so that they stay the same if a task has to run again.
         numbered = materialize(messages.withColumn("_row", F.monotonically_increasing_id()), "rows")
         few = _fits_broadcast(numbered, F.octet_length(TEXT) * _TERM_BYTES_PER_TEXT_BYTE)

@@ -98,7 +98,10 @@ class ModelStore:
         logger.info("Fitting %s; training rows by class: %s", missing, class_sizes(examples))
         new = fit_classifiers(examples, missing)
 
-        self._save_classifiers(new.values(), features_id or self._save_features(features))
+        # Nothing in the store is replaced before all fits have succeeded.
+        if features_id is None:
+            features_id = self._save_features(features)
+        self._save_classifiers(new.values(), features_id)
         return Models(features, {name: (present | new)[name] for name in names}), fitted
 
     def _load_features(self) -> tuple[str, TextFeatures] | tuple[None, None]:
@@ -113,9 +116,10 @@ class ModelStore:
 
     def _save_features(self, features: TextFeatures) -> str:
         """The manifest is blank while the vectors change, and is written last."""
+        storage.check_not_read_from(features.embedding.vectors, self._vectors)
         if storage.exists(self.spark, self._manifest):
             self._write_rows([], _MANIFEST_SCHEMA, self._manifest)
-        features.embedding.vectors.write.mode("overwrite").parquet(self._vectors)
+        storage.replace_table(features.embedding.vectors, self._vectors)
         manifest = {
             "features_id": uuid.uuid4().hex,
             "stop_words": features.embedding.stop_words,
@@ -145,7 +149,7 @@ class ModelStore:
         map_together(self.spark, save, models)
 
     def _write_rows(self, rows: list[dict], schema: str, path: str) -> None:
-        small_table(self.spark, rows, schema).write.mode("overwrite").parquet(path)
+        storage.replace_table(small_table(self.spark, rows, schema), path)
 
 
 class ModelTables:
@@ -202,6 +206,10 @@ class ModelTables:
         }
         for name, model in models.classifiers.items():
             rows["saved_trees" if name == classifiers.FOREST else "saved_weights"] += model.rows
-        tables = {name: small_table(self.tables.spark, rows[name], SCHEMAS[name]) for name in rows}
-        for name, table in (tables | {"saved_vectors": models.features.embedding.vectors}).items():
-            table.write.mode("overwrite").parquet(self.tables.path(name))
+
+        vectors, vectors_path = models.features.embedding.vectors, self.tables.path("saved_vectors")
+        storage.check_not_read_from(vectors, vectors_path)
+        storage.replace_table(vectors, vectors_path)
+        for name, listed in rows.items():
+            table = small_table(self.tables.spark, listed, SCHEMAS[name])
+            storage.replace_table(table, self.tables.path(name))

@@ -6,27 +6,25 @@ MLlib does the distributed optimisation. Its results are then turned into the pl
 
 import math
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
-    RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.columns import CLASSES, FEATURES, LABEL
-from tonewire.execution import fetch_small, map_together
+from tonewire.execution import map_together
 from tonewire.functions import scores
-from tonewire.learning import classifiers, kernels
+from tonewire.learning import classifiers
 from tonewire.learning.classifiers import Classifier, Forest, Network
 from tonewire.learning.features import feature_vector
-from tonewire.sources.storage import scratch_folder
+from tonewire.learning.mllib import convert_classifier
 
 # The classifiers' default settings.
 FOREST_TREES = 200
@@ -38,83 +36,51 @@ SVC_TOLERANCE = 1e-3
 MAX_ITERATIONS = 100
 SEED = 42
 
-_LINEAR_ROWS_PER_TASK = 200_000
-_NONLINEAR_ROWS_PER_TASK = 8_000
+# The fewest rows that are worth a task in each kind of training.
+_FOREST_ROWS_PER_TASK = 4_000
+_PERCEPTRON_ROWS_PER_TASK = 6_000
+_LINEAR_ROWS_PER_TASK = 100_000
 
 # Stands in for the infinite intercept of a training set that has only one class.
 _CERTAIN_MARGIN = 50.0
 
 
-def _as_mllib_input(examples: DataFrame, min_rows_per_task: int) -> DataFrame:
-    """Each iteration is a Spark job, so tasks with too few rows to pay for their start are merged.
-
-    Declaring both classes saves MLlib a scan, and holds even if one of them has no rows.
-    """
+def _fit(estimator: Estimator, examples: DataFrame, min_rows_per_task: int) -> Classifier:
     rows = examples.count()
     if rows == 0:
         raise ValueError("there is no training row with the class 0 or 1")
+    # Declaring both classes saves MLlib a scan, and holds even if one of them has no rows.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
     width = {"ml_attr": {"num_attrs": len(FEATURES)}}
-    return examples.coalesce(math.ceil(rows / min_rows_per_task)).select(
+    # Each iteration is a Spark job, so tasks too small to pay for their start are merged.
+    prepared = examples.coalesce(math.ceil(rows / min_rows_per_task)).select(
         F.col(LABEL).alias(LABEL, metadata=two_classes),
         feature_vector().alias("features", metadata=width),
     )
+    return convert_classifier(examples.sparkSession, estimator.fit(prepared))
 
 
 def class_sizes(examples: DataFrame) -> dict[float, int]:
     return dict(zip(CLASSES, examples.agg(*map(scores.count_support, CLASSES)).first()))
 
 
-def forest_from_mllib(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
-    """Python can reach a fitted forest's nodes only through the table that MLlib saves."""
-    path = f"{scratch_folder(spark, 'forest')}/model"
-    model.save(path)
-    inner = F.col("leftChild") >= 0
-    zeros, ones = F.get("impurityStats", 0), F.get("impurityStats", 1)
-    node = F.struct(
-        F.when(inner, F.col("split.featureIndex")).alias("feature"),
-        F.when(inner, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.when(inner, F.col("leftChild")).alias("left_at"),
-        F.when(inner, F.col("rightChild")).alias("right_at"),
-        F.when(~inner, F.coalesce(F.try_divide(ones, zeros + ones), F.lit(0.5))).alias("share_one"),
-    )
-    trees = (
-        spark.read.parquet(f"{path}/data")
-        .select(F.col("treeID").cast("long").alias("tree_id"), "nodeData.*")
-        .groupBy("tree_id")
-        .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node")))).alias("numbered"))
-        .select("tree_id", F.col("numbered.node").alias("nodes"))
-    )
-    rows = fetch_small(trees, classifiers.MAX_PARAMETER_ROWS, "forest").to_pylist()
-    return Forest(classifiers.FOREST, rows)
-
-
-def layers_from_mllib(model: MultilayerPerceptronClassificationModel) -> list[kernels.Layer]:
-    """MLlib lists each layer's weights input by input, followed by the layer's biases."""
-    layers, remaining = [], model.weights.toArray()
-    for inputs, units in pairwise(model.getLayers()):
-        weights, biases, remaining = np.split(remaining, [inputs * units, (inputs + 1) * units])
-        layers.append((biases, weights.reshape(inputs, units).T))
-    return layers
-
-
 def fit_forest(examples: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Forest:
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=FOREST_BINS, impurity="gini", seed=SEED
     )
-    model = estimator.fit(_as_mllib_input(examples, _NONLINEAR_ROWS_PER_TASK))
-    return forest_from_mllib(examples.sparkSession, model)
+    return _fit(estimator, examples, _FOREST_ROWS_PER_TASK)
 
 
 def fit_logistic(
     examples: DataFrame, max_iterations: int = MAX_ITERATIONS, tolerance: float = 1e-6
 ) -> Network:
     estimator = LogisticRegression(regParam=0.0, maxIter=max_iterations, tol=tolerance)
-    model = estimator.fit(_as_mllib_input(examples, _LINEAR_ROWS_PER_TASK))
-    bias = model.intercept
-    if math.isinf(bias):
-        bias = _CERTAIN_MARGIN if examples.first()[LABEL] == 1 else -_CERTAIN_MARGIN
-    return Network.from_layers(classifiers.LOGISTIC, [([bias], [model.coefficients.toArray()])])
+    model = _fit(estimator, examples, _LINEAR_ROWS_PER_TASK)
+    ((biases, weights),) = model.layers
+    if np.isfinite(biases).all():
+        return model
+    bias = _CERTAIN_MARGIN if examples.first()[LABEL] == 1 else -_CERTAIN_MARGIN
+    return Network.from_layers(model.name, [([bias], weights)])
 
 
 def fit_perceptron(
@@ -124,7 +90,7 @@ def fit_perceptron(
 ) -> Network:
     """Fits a network with sigmoid hidden layers.
 
-    Features crowd around the middle of their range, where such a network barely starts to learn.
+    Features crowd around the middle of their range, where such a network is slow to start learning.
     It is fitted on standardised features, and the standardisation is folded into its first layer.
     """
     moments = [F.array([moment(name) for name in FEATURES]) for moment in (F.avg, F.stddev_pop)]
@@ -139,18 +105,15 @@ def fit_perceptron(
     estimator = MultilayerPerceptronClassifier(
         layers=[len(FEATURES), *hidden_layers, len(CLASSES)], maxIter=max_iterations, seed=SEED
     )
-    model = estimator.fit(_as_mllib_input(standardised, _NONLINEAR_ROWS_PER_TASK))
-    (biases, weights), *later = layers_from_mllib(model)
+    model = _fit(estimator, standardised, _PERCEPTRON_ROWS_PER_TASK)
+    (biases, weights), *later = model.layers
     weights = weights / deviations
-    first = (biases - weights @ means, weights)
-    return Network.from_layers(classifiers.PERCEPTRON, [first, *later])
+    return Network.from_layers(model.name, [(biases - weights @ means, weights), *later])
 
 
 def fit_support_vector(examples: DataFrame, regularization: float = SVC_REGULARIZATION) -> Network:
     estimator = LinearSVC(regParam=regularization, tol=SVC_TOLERANCE, maxIter=MAX_ITERATIONS)
-    model = estimator.fit(_as_mllib_input(examples, _LINEAR_ROWS_PER_TASK))
-    layer = ([model.intercept], [model.coefficients.toArray()])
-    return Network.from_layers(classifiers.SUPPORT_VECTOR, [layer])
+    return _fit(estimator, examples, _LINEAR_ROWS_PER_TASK)
 
 
 def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> Network:

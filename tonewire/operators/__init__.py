@@ -1 +1 @@
-"""Transformations from DataFrame to DataFrame. They are lazy and read or write nothing."""
+"""Transformations from DataFrame to DataFrame. They know nothing of paths or files."""

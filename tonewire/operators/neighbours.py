@@ -17,7 +17,10 @@ from tonewire.operators.ranking import top_per_group
 
 # Cosines in double precision cannot tell distances below this apart.
 _RESOLUTION = 1e-7
-_FINEST_LEVEL = 24
+_MAX_LEVEL = 24
+
+# Grids need not get finer once no cell holds more terms than this.
+_CELL_CAPACITY = 128
 
 
 def _dot(left: str, right: str, dimensions: int) -> Column:
@@ -36,7 +39,17 @@ def _in_own_cell(points: DataFrame, axes: list[str]) -> DataFrame:
     )
 
 
-def _with_bounds(points: DataFrame, placed: DataFrame, axes: list[str], enough: int) -> DataFrame:
+def _finest_level(points: DataFrame, axes: list[str]) -> int:
+    """Tries every third level, since each level that is left out saves a copy of the terms."""
+    tried = F.explode(F.lit(list(range(0, _MAX_LEVEL, 3))))
+    sizes = _in_own_cell(points.withColumn("level", tried), axes).groupBy("level", *axes).count()
+    (crowded,) = sizes.where(F.col("count") > _CELL_CAPACITY).agg(F.max("level")).first()
+    return 0 if crowded is None else crowded + 3
+
+
+def _with_bounds(
+    points: DataFrame, placed: DataFrame, axes: list[str], finest: int, enough: int
+) -> DataFrame:
     """Adds the ``level`` at which to search, and a ``least_cosine`` that ``enough`` terms reach."""
     cell = ["level", *axes]
     cells = (
@@ -50,7 +63,7 @@ def _with_bounds(points: DataFrame, placed: DataFrame, axes: list[str], enough:
         .groupBy("unit")
         .agg(F.greatest(F.min("level") - 1, F.lit(0)).alias("level"))
     )
-    levelled = points.join(levels, "unit", "left").fillna({"level": _FINEST_LEVEL})
+    levelled = points.join(levels, "unit", "left").fillna({"level": finest})
     cosines = F.transform("members", lambda member: _dot("unit", member, len(axes)))
     return (
         _in_own_cell(levelled, axes)
@@ -71,11 +84,12 @@ def nearest_terms(vectors: DataFrame, dimensions: int, size: int = 5) -> DataFra
 
     # Terms of one direction tie for everyone, so only the first few can ever be chosen.
     eligible = top_per_group(points, ["unit"], ["term"], size + 1).drop("rank")
-    every_level = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
+    finest = _finest_level(eligible, axes)
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(finest)))
     placed = _in_own_cell(eligible.withColumn("level", every_level), axes)
 
     distance = F.sqrt(F.greatest(2 - 2 * F.col("least_cosine"), F.lit(0.0)))
-    probes = _with_bounds(points, placed, axes, size + 1)
+    probes = _with_bounds(points, placed, axes, finest, size + 1)
     probes = probes.withColumn("radius", distance + _RESOLUTION)
     for axis, name in enumerate(axes):
         centre, radius = F.get("unit", axis), F.col("radius")

@@ -35,6 +35,7 @@ def term_frequencies(sequences: DataFrame) -> DataFrame:
     one shuffle, with no need for a message id.
     """
     first = F.col("position") < F.col("different")
+    # For an inner explode Spark would add a filter that computes the arrays a second time.
     return (
         sequences.select("terms", F.array_distinct("terms").alias("once"))
         .select(F.size("once").alias("different"), F.concat("once", "terms").alias("listed"))

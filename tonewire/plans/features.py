@@ -143,7 +143,7 @@ def approx_feature_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def similar_words(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every saved word's five nearest words by cosine, for inspecting the embedding."""
-    words = Tables(spark, table_dir).read("saved_vectors").where(~is_bigram("term"))
+    words = Tables(spark, table_dir).read_spread("saved_vectors").where(~is_bigram("term"))
     return nearest_terms(words, WORD_DIMENSIONS).withColumnRenamed("term", "word")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.columns import LABEL, TEXT
+from tonewire.columns import DATETIME, LABEL, TEXT
 from tonewire.execution import spread
 from tonewire.operators import prepare
 from tonewire.sources import streams
@@ -25,18 +25,18 @@ def day_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.col("day").cast("string"))
 
 
-def stamped(messages: DataFrame) -> DataFrame:
-    """Replayed messages keep the time at which they were first received."""
-    return prepare.stamp_datetime(messages, "received_at")
+def stamped(messages: DataFrame, *keep: str) -> DataFrame:
+    """The text of replayed messages, with the time at which they were first received."""
+    return prepare.stamp_datetime(messages, "received_at").select(*keep, DATETIME, TEXT)
 
 
-def feed_stream(tables: Tables) -> DataFrame:
-    return stamped(streams.table_rows(tables, "feed_messages"))
+def feed_stream(tables: Tables, *keep: str) -> DataFrame:
+    return stamped(streams.table_rows(tables, "feed_messages"), *keep)
 
 
 def stream_feed_into(output: OutputFolder, tables: Tables, *sinks: Sink) -> None:
     """Streams the whole feed through ``sinks``; a batch that fails fails the job."""
-    FanOut(feed_stream(tables), output, sinks, carry_on=False).run()
+    FanOut(feed_stream(tables, *output.tags), output, sinks, carry_on=False).run()
 
 
 def train_messages(tables: Tables) -> DataFrame:

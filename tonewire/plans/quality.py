@@ -29,7 +29,7 @@ _USABLE_HAND_LABELLED = f"(SELECT * FROM {sql.HAND_LABELLED} WHERE label IN (0,
 def _report_sql(scored: str) -> str:
     return f"""
     SELECT model, class_label, {_CLASS_COUNTS},
-        {sql.percent("count(*) FILTER (label = prediction)", "count(*)")} AS accuracy,
+        {sql.percent("count(*) FILTER (label = prediction)", "count(row_id)")} AS accuracy,
         {_PRECISION_AND_RECALL}, {sql.f1()} AS f1
     FROM (SELECT *, unnest([0, 1])::DOUBLE AS class_label FROM {scored})
     GROUP BY model, class_label"""
@@ -127,7 +127,7 @@ def evaluate_saved_models(spark: SparkSession, table_dir: str) -> DataFrame:
     return evaluation.classification_report(scored, models=models.names)
 
 
-EVALUATE_SAVED_MODELS_SQL = _report_sql(sql.scored(_USABLE_HAND_LABELLED, ALL_MODELS))
+EVALUATE_SAVED_MODELS_SQL = _report_sql(sql.including_models(_USABLE_HAND_LABELLED, ALL_MODELS))
 
 
 def threshold_sweep(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ SELECT model, threshold_pct, count(*) FILTER (label = 1) AS support,
     {_PRECISION_AND_RECALL}, {sql.f1()} AS f1
 FROM (
     SELECT *, unnest(range(5, 100, 5))::INTEGER AS threshold_pct
-    FROM {sql.scored(_USABLE_HAND_LABELLED)})
+    FROM {sql.including_models(_USABLE_HAND_LABELLED)})
 GROUP BY model, threshold_pct"""
 
 

@@ -146,14 +146,20 @@ def predicted(source: str, models: Sequence[str] = ("RF", "LR", "ANN")) -> str:
         FROM {scored(source, models)} GROUP BY ALL)"""
 
 
+def including_models(source: str, models: Sequence[str] = ("RF", "LR", "ANN")) -> str:
+    """``scored``, with one more row per model in which all else is null."""
+    names = f"SELECT unnest({list(models)}) AS model"
+    return f"(SELECT * FROM {scored(source, models)} UNION ALL BY NAME {names})"
+
+
 def run_summary(models: Sequence[str]) -> str:
     """The words and predictions that a complete run over the feed has logged."""
     return f"""
     SELECT 'word' AS kind, word AS name, count(*) AS messages, NULL::BIGINT AS predicted_one
     FROM {message_words("feed_messages")} GROUP BY word
     UNION ALL
-    SELECT 'model', model, count(*), count(*) FILTER (prediction = 1)
-    FROM {scored("feed_messages", models)} GROUP BY model"""
+    SELECT 'model', model, count(prediction), count(*) FILTER (prediction = 1)
+    FROM {including_models("feed_messages", models)} GROUP BY model"""
 
 
 def field_value(field: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewire import app
 from tonewire.columns import DATETIME, PREDICTION, TEXT
+from tonewire.execution import default_settings
 from tonewire.functions.text import text_or_empty
 from tonewire.learning.store import ModelTables
 from tonewire.operators import monitoring, prepare, words
@@ -46,9 +47,9 @@ def _logged_counts(output: OutputFolder) -> DataFrame:
 
 def sentiment_app_saved_run(spark: SparkSession, table_dir: str) -> DataFrame:
     """Runs the whole application with the saved models and summarises its final files."""
-    feed = inputs.feed_stream(Tables(spark, table_dir))
-    models, folder = app.ModelSource(table_dir), scratch_folder(spark, "output")
-    return app.run_application(feed, REPLAY_MINUTES, models, folder, follow=False).summary()
+    feed, output = inputs.feed_stream(Tables(spark, table_dir)), inputs.new_output(spark)
+    app.run_application(feed, REPLAY_MINUTES, app.ModelSource(table_dir), output, follow=False)
+    return output.summary()
 
 
 SENTIMENT_APP_SAVED_RUN_SQL = sql.run_summary(["RF", "LR", "ANN"])
@@ -64,8 +65,8 @@ def stream_timed_run(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stamp_datetime(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stamps each streamed message with the receiver's clock and with its processing time."""
-    feed = prepare.stamp_datetime(inputs.feed_stream(Tables(spark, table_dir)), name="processed_at")
-    stamps = feed.select("message_id", DATETIME, "processed_at")
+    feed = inputs.feed_stream(Tables(spark, table_dir), "message_id").drop(TEXT)
+    stamps = prepare.stamp_datetime(feed, name="processed_at")
     return archive(stamps, scratch_folder(spark, "stamps"))
 
 
@@ -130,7 +131,7 @@ def _count_words_strictly(tables: Tables) -> OutputFolder:
     output = inputs.new_output(tables.spark, [DELIVERY])
     counter = WordCounter(output, tables.stop_words(), require_text=True)
     for stream in replay_in_order(tables.read("feed_messages"), DELIVERY):
-        FanOut(inputs.stamped(stream), output, [counter], delivery=DELIVERY).run()
+        FanOut(inputs.stamped(stream, DELIVERY), output, [counter], delivery=DELIVERY).run()
     return output
 
 
@@ -199,7 +200,10 @@ def stream_hourly_top_words(spark: SparkSession, table_dir: str) -> DataFrame:
     """Keeps each hour's ten most widespread content words current, late messages included."""
     tables = Tables(spark, table_dir)
     top = live.HourlyTopWords(spark, scratch_folder(spark, "top-words"), tables.stop_words())
-    return _replay_into(top, tables.read("feed_messages"), DELIVERY)
+    # State partitions are never merged at run time, so Spark's default of 200 may not fit.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, one_per_core):
+        return _replay_into(top, tables.read("feed_messages"), DELIVERY)
 
 
 STREAM_HOURLY_TOP_WORDS_SQL = f"""

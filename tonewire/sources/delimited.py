@@ -15,11 +15,6 @@ from tonewire.execution import sibling_session
 from tonewire.functions import ColumnOrName
 from tonewire.functions.fields import field_value, split_fields
 
-_NEVER_SPLIT = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-}
-
 
 def parse_records(
     lines: DataFrame, columns: Sequence[str], header: bool = False, sep: str = ","
@@ -121,16 +116,23 @@ class Dialect:
         return records.select((F.monotonically_increasing_id() + 1).alias("record_no"), "*")
 
 
-def merge_files(spark: SparkSession, source: str, target: str, files: int = 1) -> None:
-    """Replaces ``target`` by ``files`` files that hold the headerless files below ``source``.
+def read_unsplit_lines(spark: SparkSession, folder: str, partitions: int) -> DataFrame:
+    """The raw lines of all files below ``folder``, in about ``partitions`` equal partitions.
 
-    Lines are copied without being parsed or shuffled, so no record changes, however garbled. No
-    source file is split, which keeps the lines of a record together; the result therefore never
-    has more files than the source.
+    No file is split, so the lines of a record that spans several stay together and in order.
     """
-    whole_files = sibling_session(spark, _NEVER_SPLIT)
-    lines = whole_files.read.text(source, lineSep="\n", recursiveFileLookup=True)
-    lines.coalesce(files).write.mode("overwrite").text(target, lineSep="\n")
+    partition_bytes = 2**60
+    if partitions > 1:
+        listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        largest, total = listing.agg(F.max("length"), F.sum("length")).first()
+        partition_bytes = max(largest or 1, (total or 0) // partitions)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    reader = sibling_session(spark, settings).read
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True)
 
 
 PLAIN_CSV = Dialect()

@@ -64,12 +64,15 @@ def audit_training_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_labelled_predictions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_labelled_predictions(
+    spark: SparkSession, paths: Mapping[str, str], multi_line: bool = False
+) -> DataFrame:
     """Reads one headed CSV per model into ``model``, ``label`` and ``prediction``, as text.
 
-    Each file needs the last two columns; its other columns and their order do not matter.
+    Each file needs the last two columns; its other columns and their order do not matter. With
+    ``multi_line`` a quoted text may span lines, but a file can no longer be shared among tasks.
     """
-    reader = spark.read.options(header=True, multiLine=True, mode="DROPMALFORMED")
+    reader = spark.read.options(header=True, multiLine=multi_line, mode="DROPMALFORMED")
     tables = (
         reader.csv(path).select(F.lit(model).alias("model"), LABEL, PREDICTION)
         for model, path in paths.items()

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tonewire.columns import DATETIME, PREDICTION, TEXT
 from tonewire.operators import words
 from tonewire.sources import storage
-from tonewire.sources.delimited import HEADED_TSV, PLAIN_CSV, Dialect, merge_files
+from tonewire.sources.delimited import HEADED_TSV, PLAIN_CSV, Dialect, read_unsplit_lines
 from tonewire.sources.tables import empty_table
 
 WORD_COUNTS_SCHEMA = "word string, count long"
 
-MAX_ROWS_PER_FILE = 2_000_000
+MAX_ROWS_PER_FILE = 1_000_000
 MERGED_FILE_BYTES = 256 * 1024**2
 
 
@@ -86,12 +86,12 @@ class WordLog(DelimitedLog):
 
     def export_report(self, path: str, files: int = 1) -> None:
         """Replaces ``path`` by the whole vocabulary, descending by count."""
+        storage.check_apart(self.spark, path, self.path)
         self.dialect.export_sorted(self.totals(), path, words.report_order(), files)
 
     def compact_into(self, path: str) -> "WordLog":
         """Replaces ``path`` by a log with the same totals and one row per run and word."""
-        if storage.overlap(self.spark, path, self.path):
-            raise ValueError(f"the compacted log {path} must lie apart from its source")
+        storage.check_apart(self.spark, path, self.path)
         counts = words.sum_counts(words.usable_counts(self.read_with_runs()), "run")
         self.dialect.write(
             words.within_32_bits(counts),
@@ -110,12 +110,16 @@ class PredictionLog(DelimitedLog):
     fields = (DATETIME, TEXT, PREDICTION)
 
     def merge_into(self, path: str, files: int = 1) -> "PredictionLog":
-        """Replaces ``path`` by the same rows in ``files`` files. The log itself is kept."""
-        if storage.overlap(self.spark, path, self.path):
-            raise ValueError(f"the merged output {path} must lie apart from its log")
+        """Replaces ``path`` by the same rows in ``files`` files. The log itself is kept.
+
+        Whole files are copied line by line, without a shuffle and however garbled they are. Rows
+        are parsed only if files have to be divided to reach the number asked for.
+        """
+        storage.check_apart(self.spark, path, self.path)
         storage.make_folder(self.spark, self.path)
-        if files == 1 or files <= len(self.read().inputFiles()):
-            merge_files(self.spark, self.path, path, files)
+        lines = read_unsplit_lines(self.spark, self.path, files)
+        if files == 1 or files <= lines.rdd.getNumPartitions():
+            lines.coalesce(files).write.mode("overwrite").text(path, lineSep="\n")
         else:
             self.dialect.write(self.read().repartition(files), path)
         return PredictionLog(self.spark, path, self.tags)

@@ -65,12 +65,20 @@ class ErrorStore:
 
 
 class OutputFolder:
-    """``tags`` name columns of the messages that all logs carry along, such as a delivery id."""
+    """The logs and final files below ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, tags: Sequence[str] = ()):
+    ``tags`` name columns of the messages that all logs carry along, such as a delivery id.
+    ``files`` is the number of files in each final output. Without it the word report is one file,
+    and so is a merged output until it grows too large for that.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, tags: Sequence[str] = (), files: int | None = None
+    ):
         self.spark = spark
         self.path = path
         self.tags = tuple(tags)
+        self.files = files
         self.word_log = WordLog(spark, f"{path}/words/log", tags)
         self.word_report_path = f"{path}/words/report"
         self.errors = ErrorStore(spark, f"{path}/errors")
@@ -100,28 +108,21 @@ class OutputFolder:
         resumable = storage.child_numbers(self.spark, f"{self.path}/checkpoints", "run")
         return resumable[-1] if resumable else self.new_run()
 
-    def write_word_report(self, files: int = 1) -> None:
-        self.word_log.export_report(self.word_report_path, files)
-
-    def merge_predictions(self, models: Sequence[str] = (), files: int | None = None) -> None:
-        """Rebuilds every model's merged output; the ``models`` named get one even without a log.
+    def write_word_report(self) -> None:
+        self.word_log.export_report(self.word_report_path, self.files or 1)
 
-        Unless a number of ``files`` is chosen, an output is one file until it outgrows that.
-        """
+    def merge_predictions(self, models: Sequence[str] = ()) -> None:
+        """Rebuilds every model's merged output; the ``models`` named get one even without a log."""
 
         def merge(model: str) -> None:
             log = self.prediction_log(model)
-            log.merge_into(self.merged_output(model).path, files or log.files_needed())
+            log.merge_into(self.merged_output(model).path, self.files or log.files_needed())
 
         map_together(self.spark, merge, {*models, *self.model_names()})
 
-    def consolidate(self, models: Sequence[str] = (), files: int | None = None) -> None:
+    def consolidate(self, models: Sequence[str] = ()) -> None:
         """Rebuilds the word report and the merged outputs from the logs, which are kept."""
-        run_together(
-            self.spark,
-            partial(self.write_word_report, files or 1),
-            partial(self.merge_predictions, models, files),
-        )
+        run_together(self.spark, self.write_word_report, partial(self.merge_predictions, models))
 
     def word_report(self) -> DataFrame:
         return HEADED_TSV.read(self.spark, self.word_report_path, WORD_COUNTS_SCHEMA)

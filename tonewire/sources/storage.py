@@ -1,10 +1,12 @@
 """Paths on whatever file system the session uses, and scratch space that all executors share."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +24,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark job that wrote ``folder`` finished."""
+    """Whether a ``replace_table`` into ``folder`` has finished."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same or one lies inside the other."""
-    located = (_locate(spark, path) for path in (first, second))
-    outer, inner = sorted(f"{system.makeQualified(path).toString()}/" for system, path in located)
-    return inner.startswith(outer)
+def check_apart(spark: SparkSession, target: str, source: str) -> None:
+    """Refuses a target that is its source, holds it or lies in it: Spark empties it first."""
+    located = (_locate(spark, path) for path in (target, source))
+    outer, inner = sorted(
+        system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located
+    )
+    if inner.startswith(outer):
+        raise ValueError(f"{target} must lie apart from {source}, from which it is made")
+
+
+def check_not_read_from(rows: DataFrame, target: str) -> None:
+    for source in {posixpath.dirname(unquote(file)) for file in rows.inputFiles()}:
+        check_apart(rows.sparkSession, target, source)
+
+
+def replace_table(rows: DataFrame, folder: str) -> None:
+    """Writes Parquet with the mark that ``is_complete`` looks for, which clusters may turn off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("overwrite").parquet(folder)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

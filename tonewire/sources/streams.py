@@ -24,15 +24,19 @@ def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStream
 
 
 def file_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """One message per line of the UTF-8 text files that are in ``folder`` or arrive there."""
+    """One message per line of the UTF-8 text files that are in ``folder`` or arrive there.
+
+    Files must appear whole, by a rename. Spark skips those that arrive with a modification time
+    more than a week before that of the newest file it has read.
+    """
     return _file_reader(spark, files_per_batch).text(folder).toDF(TEXT)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """One message per line that ``host`` sends over TCP.
 
-    A socket cannot send a line again, so a run on it cannot be resumed: start a new run each
-    time. It is also a single connection; feeds that need more should deliver files.
+    A socket cannot send a line again. A run on it cannot be resumed, and lines that arrive during
+    its last micro-batch are lost. Feeds that need more than that should deliver files.
     """
     return spark.readStream.format("socket").options(host=host, port=port).load().toDF(TEXT)
 

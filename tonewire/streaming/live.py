@@ -94,11 +94,17 @@ class LiveTable(ABC):
         path = self._path(version)
         if not storage.exists(self.spark, path):
             self._written.append(storage.OwnedFolder(self.spark, path))
-        rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(path)
+        storage.replace_table(rows.to(StructType.fromDDL(self.schema)), path)
         while len(self._written) > self.kept_versions:
             self._written.popleft().remove()
 
 
+def _added_up(stored: DataFrame, added: DataFrame, *keys: str) -> DataFrame:
+    """Adds the counts in ``added`` to the ``stored`` counts of the same name."""
+    sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
+    return stored.select(added.columns).union(added).groupBy(*keys).agg(*sums)
+
+
 class WordTotals(LiveTable):
     """Each content word's ``count`` so far, and the time of the latest message that had it."""
 
@@ -136,14 +142,12 @@ class HourlySentiment(LiveTable):
 
     def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         hourly = spread(batch).withColumn("hour_start", format_hour(RECEIVED_AT))
-        added = self.models.score(hourly, "hour_start").select(
-            "model", "hour_start", F.lit(1), scores.is_predicted(1.0).cast("long")
-        )
-        return (
-            stored.union(added)
+        added = (
+            self.models.score(hourly, "hour_start")
             .groupBy("model", "hour_start")
-            .agg(*[F.sum(name).alias(name) for name in ("messages", "predicted_one")])
+            .agg(F.count("*").alias("messages"), scores.count_predicted(1.0).alias("predicted_one"))
         )
+        return _added_up(stored, added, "model", "hour_start")
 
 
 class HourlyTopWords(LiveTable):
@@ -178,29 +182,35 @@ class HourlyTopWords(LiveTable):
 
 
 class RunningScores(LiveTable):
-    """Each model's accuracy and F1 over all labelled predictions so far."""
+    """Each model's accuracy and F1 over all labelled predictions so far.
+
+    The counts are stored beside the scores, since scores of batches cannot be averaged.
+    """
 
+    _classes = dict(zip(("zero", "one"), CLASSES))
     schema = (
-        "model string, messages long, correct long, accuracy double, f1_zero double, f1_one double"
+        "model string, messages long, correct long, accuracy double, f1_zero double, f1_one double,"
+        " hits_zero long, support_zero long, predicted_zero long,"
+        " hits_one long, support_one long, predicted_one long"
     )
-    output_mode = "complete"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        zero, one = CLASSES
-        return (
-            with_numeric_classes(stream)
-            .groupBy("model")
-            .agg(
-                scores.count_rows().alias("messages"),
-                scores.count_correct().alias("correct"),
-                scores.accuracy().alias("accuracy"),
-                scores.fscore(zero).alias("f1_zero"),
-                scores.fscore(one).alias("f1_one"),
-            )
-        )
 
     def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return batch
+        counts = {"messages": scores.count_rows(), "correct": scores.count_correct()}
+        measures = {"accuracy": scores.percent("correct", "messages")}
+        for name, label in self._classes.items():
+            of_class = {
+                f"hits_{name}": scores.count_hits(label),
+                f"support_{name}": scores.count_support(label),
+                f"predicted_{name}": scores.count_predicted(label),
+            }
+            counts |= of_class
+            measures[f"f1_{name}"] = scores.fscore_from_counts(*of_class)
+        by_model = with_numeric_classes(batch).groupBy("model")
+        added = by_model.agg(*[count.alias(name) for name, count in counts.items()])
+        return _added_up(stored, added, "model").withColumns(measures)
+
+    def read(self) -> DataFrame:
+        return self.stored().select("model", "messages", "correct", "accuracy", "f1_zero", "f1_one")
 
 
 class FrequentWords(LiveTable):

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.columns import DATETIME, PREDICTION, TEXT
-from tonewire.execution import map_together, run_together, spread
+from tonewire.execution import run_together, spread
 from tonewire.functions.values import parse_time
 from tonewire.learning.classifiers import Models
 from tonewire.sources import storage, streams
@@ -33,6 +33,13 @@ def retry_failed_batches(output: OutputFolder, sinks: Sequence[Sink]) -> None:
         FanOut(streams.parquet_rows(spark, path, schema), output, sinks, run="retry").run()
 
 
+def read_error_files(spark: SparkSession, folder: str, run_id: int) -> DataFrame:
+    """The lines of one run's unquoted error files: ``*.csv`` in one numbered folder per failure."""
+    lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    number = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]*$", 1).try_cast("int")
+    return lines.select(F.lit(run_id).cast("long"), number, "value").toDF(*FAILURE_KEY, "line")
+
+
 def parse_failed_lines(lines: DataFrame) -> DataFrame:
     """Adds ``status``, ``datetime`` and ``sentences`` to lines of unquoted error files.
 
@@ -66,10 +73,13 @@ def replay_failed_lines(lines: DataFrame, models: Models, output: OutputFolder)
         rows = outcome.where(replayed).withColumnRenamed(model.lower(), PREDICTION)
         output.prediction_log(model).write_slots(rows, REPLAYED, FAILURE_KEY)
 
-    map_together(output.spark, append_to_log, models.names)
-    rejected = outcome.where(~replayed).select(lines.columns).hint("rebalance", *FAILURE_KEY)
-    writer = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*FAILURE_KEY).parquet(output.errors.rejected_path)
+    def keep_rejected() -> None:
+        rejected = outcome.where(~replayed).select(lines.columns).hint("rebalance", *FAILURE_KEY)
+        writer = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*FAILURE_KEY).parquet(output.errors.rejected_path)
+
+    appends = [partial(append_to_log, model) for model in models.names]
+    run_together(output.spark, keep_rejected, *appends)
     return outcome
 
 
