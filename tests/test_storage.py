@@ -48,6 +48,15 @@ def test_well_split_input_is_not_shuffled(spark):
     assert execution.spread(rows) is rows
 
 
+def test_micro_batch_gets_no_more_tasks_than_it_can_fill(spark):
+    for size in (0, 1, 2 * execution.MIN_MESSAGES_PER_TASK - 1):
+        batch = spark.range(size, numPartitions=1)
+        assert execution.spread_batch(batch) is batch
+    batch = spark.range(2 * execution.MIN_MESSAGES_PER_TASK, numPartitions=1)
+    tasks = min(2, spark.sparkContext.defaultParallelism)
+    assert execution.spread_batch(batch).rdd.getNumPartitions() == tasks
+
+
 def test_all_actions_end_before_an_error_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

@@ -49,7 +49,7 @@ class ModelSource:
             try:
                 return store.load(self.names)
             except FileNotFoundError as missing:
-                logger.info("%s", missing)
+                logger.info("Training is needed: %s", missing)
         stop_words = self.stop_words
         if stop_words is None:
             stop_words = StopWordsRemover.loadDefaultStopWords("english")

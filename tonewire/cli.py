@@ -210,8 +210,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _log_progress() -> None:
+    logger = logging.getLogger("tonewire")
+    if not logger.hasHandlers():
+        handler = logging.StreamHandler()
+        handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(name)s: %(message)s"))
+        logger.addHandler(handler)
+    logger.setLevel(logging.INFO)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tonewire").setLevel(logging.INFO)
+    _log_progress()
     options.action(SparkSession.builder.appName("tonewire").getOrCreate(), options)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MIN_MESSAGES_PER_TASK = 4_000
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Shares a scan among all cores if half of them would idle. Large inputs pass through."""
@@ -19,6 +21,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """``spread`` for a micro-batch, which may be too small to give each core a file to write."""
+    cores, splits = batch.sparkSession.sparkContext.defaultParallelism, batch.rdd.getNumPartitions()
+    if 2 * splits > cores:
+        return batch
+    tasks = min(cores, batch.count() // MIN_MESSAGES_PER_TASK)
+    return batch.repartition(tasks) if tasks >= 2 * splits > 0 else batch
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session is set up to run after a shuffle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

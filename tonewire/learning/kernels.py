@@ -41,12 +41,18 @@ def embed(tokens: pa.ListArray, stop_words: pa.Array, words: Lookup, bigrams: Lo
     )
 
 
-def _leaf_reached(features: np.ndarray, nodes: Sequence[tuple], at: int = 0) -> np.ndarray:
-    feature, threshold, left_at, right_at = nodes[at]
-    if feature is None:
-        return np.int16(at)
-    left, right = _leaf_reached(features, nodes, left_at), _leaf_reached(features, nodes, right_at)
-    return right + (features[feature] <= threshold) * (left - right)
+def _leaf_reached(features: np.ndarray, nodes: Sequence[tuple]) -> np.ndarray:
+    # The narrower the integers, the more rows each vector instruction handles.
+    position = np.min_scalar_type(-len(nodes)).type
+
+    def below(at: int) -> np.ndarray:
+        feature, threshold, left_at, right_at = nodes[at]
+        if feature is None:
+            return position(at)
+        left, right = below(left_at), below(right_at)
+        return right + (features[feature] <= threshold).view(np.int8) * (left - right)
+
+    return below(0)
 
 
 def forest_score(features: np.ndarray, trees: Sequence[tuple]) -> np.ndarray:

@@ -33,18 +33,25 @@ _ANCHOR_TERMS = 2_000
 
 
 class _AdaGradVectors:
-    """Vectors, one per column, whose steps shrink as their squared gradients add up."""
+    """Vectors whose steps shrink as their squared gradients add up.
 
-    def __init__(self, values: np.ndarray, step_size: float):
-        self.values = values.astype(np.float32)
-        self._squares = np.ones(values.shape[1], np.float32)
+    They are passed in and out with one column per term. Inside, a term's values and its sum of
+    squares lie side by side, so that touching a term costs one cache miss.
+    """
+
+    def __init__(self, start: np.ndarray, step_size: float):
+        self._rows = np.vstack([start, np.ones(start.shape[1])]).T.astype(np.float32, order="C")
         self._step_size = step_size
 
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(self._rows.take(terms, axis=0).T[:-1])
+
     def ascend(self, terms: np.ndarray, gradients: np.ndarray) -> None:
-        np.add.at(self._squares, terms, np.einsum("dp,dp->p", gradients, gradients))
-        steps = gradients * (self._step_size / np.sqrt(self._squares[terms]))
-        for row, step in zip(self.values, steps):
-            np.add.at(row, terms, step)
+        width, cells = self._rows.shape[1], self._rows.reshape(-1)
+        places = terms.astype(np.intp) * width + np.arange(width)[:, None]
+        np.add.at(cells, places[-1], np.einsum("dp,dp->p", gradients, gradients))
+        steps = gradients * (self._step_size / np.sqrt(cells[places[-1]]))
+        np.add.at(cells, places[:-1].ravel(), steps.ravel())
 
 
 @dataclass(frozen=True)
@@ -124,22 +131,28 @@ class SkipGram:
         return pairs.take(random.permutation(pairs.shape[1]), axis=1)
 
     def _optimize(self, terms: int, pairs: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Learns to tell each pair's context from ``negatives`` contexts of random other pairs."""
+        """Learns to tell each pair's context from those of ``negatives`` other pairs.
+
+        The pairs are in random order, so a pair's predecessors serve as its random others.
+        """
         start = random.uniform(-0.5, 0.5, (self.dimensions, terms)) / self.dimensions
         vectors = _AdaGradVectors(start, self.step_size)
         contexts = _AdaGradVectors(np.zeros_like(start), self.step_size)
         # Taking the prior odds out of the dot product keeps them from using up a dimension.
         prior = float(-np.log(self.negatives))
         for first in range(0, pairs.shape[1], self.pairs_per_step):
-            centres, observed = pairs[:, first : first + self.pairs_per_step]
-            drawn = random.integers(pairs.shape[1], size=(self.negatives, len(centres)))
-            targets = np.vstack([observed, pairs[1].take(drawn)])
-            own, other = vectors.values.take(centres, 1), contexts.values.take(targets, 1)
-            errors = -0.5 - 0.5 * np.tanh(0.5 * (np.einsum("dp,dtp->tp", own, other) + prior))
-            errors[0] += 1
-            vectors.ascend(centres, np.einsum("tp,dtp->dp", errors, other))
-            contexts.ascend(targets.ravel(), (errors * own[:, None]).reshape(len(own), -1))
-        return vectors.values
+            centre_ids, context_ids = pairs[:, first : first + self.pairs_per_step]
+            centre, context = vectors.of(centre_ids), contexts.of(context_ids)
+            centre_gradient, context_gradient = np.zeros_like(centre), np.zeros_like(context)
+            for shift in range(self.negatives + 1):
+                partner = np.roll(context, shift, axis=1)
+                odds = np.einsum("dp,dp->p", centre, partner) + prior
+                error = (shift == 0) - (0.5 + 0.5 * np.tanh(0.5 * odds))
+                centre_gradient += error * partner
+                context_gradient += np.roll(error * centre, -shift, axis=1)
+            vectors.ascend(centre_ids, centre_gradient)
+            contexts.ascend(context_ids, context_gradient)
+        return vectors.of(np.arange(terms))
 
 
 def learn_vectors(

@@ -85,7 +85,7 @@ class ModelStore:
             return Models(features, present), []
         if labelled is None:
             lacking = ", ".join(missing) if features else FEATURES_ARTEFACT
-            raise FileNotFoundError(f"{self.path} lacks {lacking}, and no training data is given")
+            raise FileNotFoundError(f"the model store {self.path} lacks {lacking}")
 
         if features:
             fitted, examples = missing, stored_examples(features, labelled)

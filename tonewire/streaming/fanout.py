@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.execution import cached, spread
+from tonewire.execution import cached, spread_batch
 from tonewire.sources.output import OutputFolder
 from tonewire.streaming.runner import WHEN_DRAINED, StopRule, StreamRun
 from tonewire.streaming.sinks import BadMessages, Sink
@@ -55,7 +55,7 @@ class FanOut:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Processing a micro-batch again replaces what it wrote before, errors included."""
         slot = f"run={self._run}/batch={batch_id}"
-        with cached(spread(batch)) as messages:
+        with cached(spread_batch(batch)) as messages:
             if not messages.isEmpty():
                 self._output.errors.retract(messages, slot)
                 self._deliver(messages, slot)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewire.columns import CLASSES
-from tonewire.execution import spread
+from tonewire.execution import spread_batch
 from tonewire.functions import scores
 from tonewire.functions.values import format_hour, format_time
 from tonewire.learning.classifiers import Models
@@ -120,7 +120,7 @@ class WordTotals(LiveTable):
             self._write_version(words.sum_counts(counts), 0)
 
     def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        seen = words.distinct_words(spread(batch), self.stop_words, RECEIVED_AT)
+        seen = words.distinct_words(spread_batch(batch), self.stop_words, RECEIVED_AT)
         return (
             stored.union(seen.select("word", F.lit(1), F.col(RECEIVED_AT).cast("timestamp_ntz")))
             .groupBy("word")
@@ -141,7 +141,7 @@ class HourlySentiment(LiveTable):
         self.models = models
 
     def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        hourly = spread(batch).withColumn("hour_start", format_hour(RECEIVED_AT))
+        hourly = spread_batch(batch).withColumn("hour_start", format_hour(RECEIVED_AT))
         added = (
             self.models.score(hourly, "hour_start")
             .groupBy("model", "hour_start")
@@ -240,7 +240,7 @@ class FrequentWords(LiveTable):
 
     def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         # The total travels as the counter of the null word, so the batch is read only once.
-        added = words.distinct_words(spread(batch), self.stop_words).rollup("word").count()
+        added = words.distinct_words(spread_batch(batch), self.stop_words).rollup("word").count()
         largest = (
             stored.select("word", "estimate")
             .union(stored.agg(F.lit(None), F.max("total")))

@@ -4,9 +4,12 @@ import math
 import threading
 import time
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,10 @@ from tonewire.sources import storage
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.1
+_STOP_SECONDS = 10
+
+# By default an idle query lists its folder almost without a break, and is never seen to be idle.
+_IDLE_PAUSE = {"spark.sql.streaming.pollingDelay": "250ms"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,7 @@ class StreamRun:
         defaults: Mapping[str, str] | None = None,
     ):
         self._spark = stream.sparkSession
-        self._defaults = defaults or {}
+        self._defaults = {**_IDLE_PAUSE, **(defaults or {})}
         self._writer = (
             stream.writeStream.queryName(f"tonewire {checkpoint}")
             .outputMode(output_mode)
@@ -60,73 +67,72 @@ class StreamRun:
         )
         self._query: StreamingQuery | None = None
         self._gate = threading.Lock()
+        self._has_batch = False
         self._finishing = False
-        self._last_admitted: int | None = None
-        self._cut_short = False
+        self._closed = False
 
     def run(self, handle: BatchHandler, stop: StopRule = WHEN_DRAINED) -> None:
         """Hands every micro-batch to ``handle``, at least once, and returns when the run ends.
 
         An error of the handler ends the run and is raised. Being stopped from outside is no error.
         """
-
-        def admit_and_handle(batch: DataFrame, batch_id: int) -> None:
-            self._admit(batch_id)
-            try:
-                with storage.scratch_scope():
-                    handle(batch, batch_id)
-            finally:
-                self._cut_short = self.is_stopping()
-
         writer = self._writer if stop.follow else self._writer.trigger(availableNow=True)
         with self._gate, default_settings(self._spark, self._defaults):
-            self._query = writer.foreachBatch(admit_and_handle).start()
+            self._query = writer.foreachBatch(partial(self._on_batch, handle)).start()
         seconds = stop.time_limit.total_seconds() if stop.time_limit else math.inf
+        deadline = time.monotonic() + seconds
         try:
-            self._await_end(time.monotonic() + seconds)
+            while not (self._closed or self._query.awaitTermination(_POLL_SECONDS)):
+                if time.monotonic() >= deadline and self._has_begun():
+                    self.finish()
+                if self._finishing:
+                    self._close_if_idle()
         except StreamingQueryException:
-            if not self._cut_short:
+            if not self._closed:
                 raise
         finally:
             self._query.stop()
 
     def finish(self) -> None:
-        """Ends the run, from any thread, as soon as the micro-batch under way is committed."""
-        with self._gate:
-            self._finishing = True
+        """Ends the run, from any thread, as soon as the micro-batch under way is done."""
+        self._finishing = True
 
     def is_stopping(self) -> bool:
         """Lets a handler tell its own failure from being cancelled."""
         return self._query is not None and not self._query.isActive
 
-    def _admit(self, batch_id: int) -> None:
-        """Spark cannot stop between two batches, so the next one is refused before it is read."""
+    def _on_batch(self, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
         with self._gate:
-            if self._finishing:
-                self._cut_short = True
+            if self._closed:
                 raise InterruptedError(f"the run is over; micro-batch {batch_id} is left for later")
-            self._last_admitted = batch_id
+            self._has_batch = True
+        try:
+            with storage.scratch_scope():
+                handle(batch, batch_id)
+        finally:
+            self._closed = self.is_stopping()
+        if self._finishing and not self._closed:
+            self._close_after(batch)
+
+    def _close_after(self, batch: DataFrame) -> None:
+        """Waits inside the JVM for the interrupt by which Spark stops a query.
 
-    def _await_end(self, deadline: float) -> None:
-        while not self._query.awaitTermination(_POLL_SECONDS):
-            if time.monotonic() >= deadline and self._has_begun():
-                self.finish()
-            if self._finishing and self._all_committed():
-                return
+        With the interrupt spent here, Spark commits the batch undisturbed and starts no other.
+        """
+        streams = batch.sparkSession.streams
+        self._closed = True
+        with suppress(Py4JJavaError):
+            streams.awaitAnyTermination(_STOP_SECONDS)
+
+    def _close_if_idle(self) -> None:
+        with self._gate:
+            status = self._query.status
+            if not (status["isTriggerActive"] or status["isDataAvailable"]):
+                self._closed = True
 
     def _has_begun(self) -> bool:
         """However short its time, a run looks at its source once."""
-        return self._last_admitted is not None or self._query.lastProgress is not None
-
-    def _all_committed(self) -> bool:
-        if self._last_admitted is None:
-            return True
-        progress = self._query.lastProgress
-        if progress is None:
-            return False
-        # An idle query reports the number of the batch that it is still waiting for.
-        ran = "addBatch" in progress.durationMs
-        return progress.batchId - (0 if ran else 1) >= self._last_admitted
+        return self._has_batch or self._query.lastProgress is not None
 
 
 def archive(stream: DataFrame, folder: str, stop: StopRule = WHEN_DRAINED) -> DataFrame:
