@@ -55,7 +55,7 @@ def test_equal_rows_stay_apart_and_an_empty_vocabulary_gives_zeros(spark, embedd
 
 def test_coverage(spark, embedding_of):
     feed = messages(spark, "not good", "new new good", "new old", "the", None)
-    coverage = embedding_of(VECTORS).coverage(feed, "message_id")
+    coverage = embedding_of(VECTORS).coverage(feed)
     assert sorted(rows(coverage)) == [("bigram", 4, 3, 3, 4), ("word", 6, 4, 2, 3)]
 
 
@@ -63,8 +63,8 @@ def test_large_vocabulary_is_never_broadcast(spark, small_dir, set_option):
     set_option(BROADCAST_LIMIT_SETTING, "1000")
     embedding = Embedding(spark.read.parquet(f"{small_dir}/saved_vectors.parquet"), STOP_WORDS)
     feed = spark.read.parquet(f"{small_dir}/feed_messages.parquet")
-    for result in (embedding.transform(feed), embedding.coverage(feed, "message_id")):
-        assert "Broadcast" not in plan_of(result) and "Python" not in plan_of(result)
+    for result in (embedding.transform(feed), embedding.coverage(feed)):
+        assert "Broadcast" not in plan_of(result) and "ArrowEvalPython" not in plan_of(result)
 
 
 def test_small_batch_goes_to_a_large_vocabulary(spark, small_dir, set_option, saved_models):
@@ -73,8 +73,8 @@ def test_small_batch_goes_to_a_large_vocabulary(spark, small_dir, set_option, sa
     set_option(BROADCAST_LIMIT_SETTING, "100000")
     vectors = spark.read.parquet(f"{small_dir}/saved_vectors.parquet")
     result = Embedding(vectors, saved_models.stop_words).transform(batch)
-    assert "Python" not in plan_of(result) and "BroadcastHashJoin" in plan_of(result)
-    assert sorted(rows(result)) == [approx(row) for row in expected]
+    assert "ArrowEvalPython" not in plan_of(result) and "BroadcastHashJoin" in plan_of(result)
+    assert sorted(rows(result)) == expected
 
 
 def test_scaling_does_not_clip_and_centres_a_constant_feature(spark):

@@ -30,7 +30,7 @@ def test_scoring_does_not_shuffle_and_runs_each_model_once(feed, saved_models):
     for result in (saved_models.predict(feed), saved_models.score(feed, "message_id")):
         plan = plan_of(result)
         assert "Exchange" not in plan and "BatchEvalPython" not in plan
-        assert (plan.count("embed("), plan.count("classify(")) == (1, 2)
+        assert (plan.count("look_up("), plan.count("classify(")) == (1, 2)
 
 
 @pytest.mark.parametrize(

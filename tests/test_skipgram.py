@@ -59,7 +59,7 @@ def test_terms_of_one_topic_end_up_together_despite_a_viral_sequence(spark, set_
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    code = [SkipGram(3).train_blocks, kernels.embed, kernels.forest_score, kernels.network_margin]
+    code = [SkipGram(3), kernels.Vocabulary, kernels.forest_score, kernels.network_margin]
     script = "import pickle, sys; sys.modules['tonewire'] = None; pickle.load(sys.stdin.buffer)"
     command = [sys.executable, "-c", script]
     subprocess.run(command, input=cloudpickle.dumps(code), cwd=tmp_path, check=True)

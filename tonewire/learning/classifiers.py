@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.columns import FEATURES, PREDICTION
+from tonewire.columns import FEATURES, PREDICTION, TEXT
 from tonewire.learning import kernels
 from tonewire.learning.features import TextFeatures
 from tonewire.sources.tables import SCHEMAS
@@ -191,5 +191,6 @@ class Models:
             )
             for model, value in zip(self.classifiers.values(), map(F.col, values))
         ]
-        valued = self.features.transform(messages).withColumns(values)
+        needed = messages.select(*dict.fromkeys([*keep, TEXT]))
+        valued = self.features.transform(needed).withColumns(values)
         return valued.select(*keep, F.inline(F.array(results)))

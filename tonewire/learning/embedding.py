@@ -4,15 +4,15 @@ from collections.abc import Callable, Collection
 from functools import cached_property, partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tonewire.columns import BIGRAM_DIMENSIONS, FEATURES, TEXT, WORD_DIMENSIONS
-from tonewire.execution import run_together, shuffle_width
-from tonewire.functions import scores
+from tonewire.execution import run_together
 from tonewire.functions.text import tokenize
-from tonewire.learning import kernels
+from tonewire.learning.kernels import Vocabulary
 from tonewire.learning.skipgram import SkipGram, learn_vectors
 from tonewire.operators import terms
 from tonewire.sources.storage import materialize
@@ -22,6 +22,9 @@ BLOCK_FEATURES = {terms.WORD: FEATURES[:WORD_DIMENSIONS], terms.BIGRAM: FEATURES
 BROADCAST_LIMIT_SETTING = "spark.tonewire.vectors.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
+# A chunk is a stretch of 2^15 consecutive messages of one partition.
+_CHUNK_BITS = 15
+
 # At worst every second byte of a text starts a word and a bigram, each a row of about 32 bytes.
 _TERM_BYTES_PER_TEXT_BYTE = 32.0
 
@@ -40,16 +43,12 @@ def _fits_broadcast(rows: DataFrame, bytes_per_row: Column) -> bool:
     return (rows.agg(F.sum(bytes_per_row)).first()[0] or 0) <= limit
 
 
-def _as_lookup(vectors: pa.Table, dimensions: int) -> kernels.Lookup:
-    matrix = pc.list_flatten(vectors["vector"]).to_numpy().reshape(len(vectors), dimensions)
-    return vectors["term"].combine_chunks(), matrix.T.copy()
-
-
 class Embedding:
     """A table of ``term`` and ``vector``, with the stop list that it was learned with.
 
     The table's size is measured once. A small one is sent to every executor, and messages are
-    embedded where they lie. A larger one stays distributed and is joined to the messages' terms.
+    embedded where they lie. A larger one stays distributed, and a join brings each chunk of
+    messages just the vectors that it needs.
     """
 
     def __init__(self, vectors: DataFrame, stop_words: Collection[str]):
@@ -75,78 +74,69 @@ class Embedding:
         An unknown term adds nothing to the sum but counts in the divisor, and a block without
         terms is all zeros. With a large table, call this on a stream's micro-batches.
         """
-        if not self.is_small:
-            return self._transform_by_join(messages)
-        embedded = messages.withColumn("_embedding", self._embed_in_place(tokenize(TEXT)))
-        return embedded.select("*", "_embedding.*").drop("_embedding")
+        return self._look_up(messages, Vocabulary.embed, [f"{name} double" for name in FEATURES])
 
-    def coverage(self, messages: DataFrame, message_id: str, *by: str) -> DataFrame:
+    def coverage(self, messages: DataFrame, *by: str) -> DataFrame:
         """Per ``block``, how many terms are unknown, and how many messages have no known term."""
-        known = F.col("vector").isNotNull()
-        slots = terms.term_slots(messages, self.stop_words, message_id, *by)
-        # One grouping lists both the messages with a known term and the different unknown terms.
-        groups = (
-            self._with_vectors(slots, message_id)
-            .groupBy(
-                *by,
-                "block",
-                F.when(known, F.col(message_id)).alias("covered_message"),
-                F.when(~known, F.col("term")).alias("unknown_term"),
-            )
-            .agg(F.count("term").alias("terms"), F.count_if(F.col("position") == 0).alias("starts"))
-        )
-        return groups.groupBy(*by, "block").agg(
-            F.sum("terms").alias("terms"),
-            scores.sum_if(F.col("unknown_term").isNotNull(), "terms").alias("unknown_terms"),
-            F.count("unknown_term").alias("distinct_unknown"),
-            (F.sum("starts") - F.count("covered_message")).alias("blind_messages"),
-        )
-
-    @cached_property
-    def _embed_in_place(self) -> Callable[[Column], Column]:
-        vectors = self.vectors.toArrow()
-        is_bigram = pc.match_substring(vectors["term"], " ")
-        shared = self.vectors.sparkSession.sparkContext.broadcast(
-            (
-                pa.array(self.stop_words, pa.string()),
-                _as_lookup(vectors.filter(pc.invert(is_bigram)), WORD_DIMENSIONS),
-                _as_lookup(vectors.filter(is_bigram), BIGRAM_DIMENSIONS),
-            )
-        )
-
-        @F.arrow_udf(", ".join(f"{name} double" for name in FEATURES))
-        def embed(tokens: pa.Array) -> pa.Array:
-            values = kernels.embed(tokens, *shared.value)
-            return pa.StructArray.from_arrays(list(values), names=FEATURES)
-
-        return embed
-
-    def _with_vectors(self, slots: DataFrame, message_id: str, few: bool = False) -> DataFrame:
-        """Adds each ``term``'s ``vector``, or null.
-
-        With a large table, a salt spreads a common term over all partitions. A vector is copied
-        only to the salts that ask for it, so the many rare terms are not multiplied. If the slots
-        are ``few``, as in most micro-batches, they go to the table and spare it the shuffle.
-        """
+        fields, blocks = [], []
+        for block in BLOCK_FEATURES:
+            fields += [f"{block}_terms long", f"{block}_unknown array<string>"]
+            blocks += [F.lit(block), f"{block}_terms", f"{block}_unknown"]
+        found = self._look_up(messages.select(*by, TEXT), Vocabulary.find_unknown, fields)
+        stacked = F.stack(F.lit(len(BLOCK_FEATURES)), *blocks).alias("block", "terms", "unknown")
+        return terms.unknown_totals(found.select(*by, stacked), *by, "block")
+
+    def _look_up(self, messages: DataFrame, method: Callable, fields: list[str]) -> DataFrame:
+        """Adds the columns that a ``method`` of ``Vocabulary`` makes from the messages' tokens."""
+        added = StructType.fromDDL(", ".join(fields))
         if self.is_small:
-            return slots.join(F.broadcast(self.vectors), "term", "left")
-        salts = 4 * shuffle_width(slots.sparkSession)
-        salted = slots.withColumn("salt", F.pmod(F.hash(message_id), salts))
-        asked = salted.select("term", "salt").distinct().hint("broadcast" if few else "merge")
-        return salted.join(asked.join(self.vectors, "term"), ["term", "salt"], "left").drop("salt")
-
-    def _transform_by_join(self, messages: DataFrame) -> DataFrame:
+            return self._look_up_in_place(messages, method, added)
         if messages.isStreaming:
             raise ValueError("the vectors are too large to broadcast: embed each micro-batch")
-        # The numbers are written down, so that they stay the same if a task has to run again.
-        numbered = materialize(messages.withColumn("_row", F.monotonically_increasing_id()), "rows")
-        few = _fits_broadcast(numbered, F.octet_length(TEXT) * _TERM_BYTES_PER_TEXT_BYTE)
-        slots = terms.term_slots(numbered, self.stop_words, "_row").dropna(subset="term")
-        means = []
-        for block, names in BLOCK_FEATURES.items():
-            in_block = F.col("block") == block
-            for axis, name in enumerate(names):
-                value = F.coalesce(F.get("vector", axis), F.lit(0.0))
-                means.append(F.avg(F.when(in_block, value)).alias(name))
-        embedded = self._with_vectors(slots, "_row", few).groupBy("_row").agg(*means)
-        return numbered.join(embedded, "_row", "left").fillna(0.0, FEATURES).drop("_row")
+        return self._look_up_by_join(messages, method, added)
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        vocabulary = Vocabulary.of(self.vectors.toArrow(), self.stop_words)
+        # A plain tuple can be unpickled on executors that do not have this package.
+        return self.vectors.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def _look_up_in_place(
+        self, messages: DataFrame, method: Callable, added: StructType
+    ) -> DataFrame:
+        shared = self._broadcast
+
+        @F.arrow_udf(added)
+        def look_up(tokens: pa.Array) -> pa.Array:
+            found = method(Vocabulary(*shared.value), tokens)
+            return pa.StructArray.from_arrays(found, added.names)
+
+        found = messages.withColumn("_found", look_up(tokenize(TEXT)))
+        return found.select("*", "_found.*").drop("_found")
+
+    def _look_up_by_join(
+        self, messages: DataFrame, method: Callable, added: StructType
+    ) -> DataFrame:
+        """A chunk asks for each term once, so common words and viral messages cause no skew."""
+        stop_words, kept = self.stop_words, messages.columns
+
+        def look_up(chunk: pa.Table, vectors: pa.Table) -> pa.Table:
+            found = method(Vocabulary.of(vectors, stop_words), chunk["_tokens"].combine_chunks())
+            return pa.table([*chunk.select(kept).columns, *found], [*kept, *added.names])
+
+        # The chunks are written down, so that they stay the same if a task has to run again.
+        chunk = F.shiftright(F.monotonically_increasing_id(), _CHUNK_BITS)
+        chunked = materialize(messages.withColumn("_chunk", chunk), "chunks")
+        slots = terms.term_slots(chunked, stop_words, "_chunk")
+        asked = slots.select(F.col("_chunk").alias("asked_by"), "term").distinct()
+        # The few terms of a micro-batch go to the table, which spares it the shuffle.
+        few = _fits_broadcast(chunked, F.octet_length(TEXT) * _TERM_BYTES_PER_TEXT_BYTE)
+        answers = asked.hint("broadcast" if few else "merge").join(self.vectors, "term")
+        return (
+            chunked.repartition("_chunk")
+            .sortWithinPartitions("_chunk")
+            .withColumn("_tokens", tokenize(TEXT))
+            .groupBy("_chunk")
+            .cogroup(answers.groupBy("asked_by"))
+            .applyInArrow(look_up, StructType([*chunked.select(kept).schema, *added]))
+        )

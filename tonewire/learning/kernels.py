@@ -4,41 +4,68 @@ Matrices have one row per dimension and one column per term or message.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-# These functions travel with their tasks, so executors need not have the package installed.
+from tonewire.columns import BIGRAM_DIMENSIONS, WORD_DIMENSIONS
+
+# This code travels with its tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Lookup = tuple[pa.Array, np.ndarray]
 Layer = tuple[np.ndarray, np.ndarray]
 
 
-def _mean_vectors(terms: pa.Array, owners: np.ndarray, messages: int, lookup: Lookup) -> np.ndarray:
-    known_terms, vectors = lookup
-    found = pc.index_in(terms, value_set=known_terms).fill_null(-1).to_numpy()
-    known_owners, found = owners[found >= 0], found[found >= 0]
-    sums = np.array([np.bincount(known_owners, row[found], messages) for row in vectors])
-    return sums / np.maximum(np.bincount(owners, minlength=messages), 1)
-
-
-def embed(tokens: pa.ListArray, stop_words: pa.Array, words: Lookup, bigrams: Lookup) -> np.ndarray:
-    """Each message's mean word vector, stacked on its mean bigram vector."""
-    flat, owners = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
-    kept = ~pc.is_in(flat, value_set=stop_words).to_numpy(zero_copy_only=False)
-    starts = np.flatnonzero(owners[:-1] == owners[1:])
-    space = pa.scalar(" ", flat.type)
-    pairs = pc.binary_join_element_wise(flat.take(starts), flat.take(starts + 1), space)
-    return np.vstack(
-        [
-            _mean_vectors(flat.filter(kept), owners[kept], len(tokens), words),
-            _mean_vectors(pairs, owners[starts], len(tokens), bigrams),
+class Vocabulary(NamedTuple):
+    """A stop list, with the known terms and their vectors: first of words, then of bigrams."""
+
+    stop_words: pa.Array
+    terms: list[pa.Array]
+    vectors: list[np.ndarray]
+
+    @classmethod
+    def of(cls, table: pa.Table, stop_words: Sequence[str]) -> "Vocabulary":
+        is_bigram = pc.match_substring(table["term"], " ")
+        blocks = [table.filter(pc.invert(is_bigram)), table.filter(is_bigram)]
+        terms = [block["term"].combine_chunks() for block in blocks]
+        vectors = [
+            pc.list_flatten(block["vector"]).to_numpy().reshape(len(block), dimensions).T.copy()
+            for block, dimensions in zip(blocks, (WORD_DIMENSIONS, BIGRAM_DIMENSIONS))
         ]
-    )
+        return cls(pa.array(stop_words, pa.string()), terms, vectors)
+
+    def embed(self, tokens: pa.ListArray) -> list[np.ndarray]:
+        """The dimensions of each message's mean word vector, then those of its bigram vector."""
+        means = []
+        for (_, owners, found), vectors in zip(self._look_up(tokens), self.vectors):
+            divisor = np.maximum(np.bincount(owners, minlength=len(tokens)), 1)
+            owners, found = owners[found >= 0], found[found >= 0]
+            means += [np.bincount(owners, row[found], len(tokens)) / divisor for row in vectors]
+        return means
+
+    def find_unknown(self, tokens: pa.ListArray) -> list[np.ndarray | pa.ListArray]:
+        """Each message's number of words and its unknown words, then the same for its bigrams."""
+        columns = []
+        for terms, owners, found in self._look_up(tokens):
+            starts = np.searchsorted(owners[found < 0], np.arange(len(tokens) + 1))
+            columns.append(np.bincount(owners, minlength=len(tokens)))
+            columns.append(pa.ListArray.from_arrays(starts, terms.filter(found < 0)))
+        return columns
+
+    def _look_up(self, tokens: pa.ListArray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For words and then bigrams: the terms, their messages, and their places here or -1."""
+        flat, owners = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
+        kept = ~pc.is_in(flat, value_set=self.stop_words).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(owners[:-1] == owners[1:])
+        space = pa.scalar(" ", flat.type)
+        bigrams = pc.binary_join_element_wise(flat.take(starts), flat.take(starts + 1), space)
+        blocks = [(flat.filter(kept), owners[kept]), (bigrams, owners[starts])]
+        for (terms, messages), known in zip(blocks, self.terms):
+            yield terms, messages, pc.index_in(terms, value_set=known).fill_null(-1).to_numpy()
 
 
 def _leaf_reached(features: np.ndarray, nodes: Sequence[tuple]) -> np.ndarray:

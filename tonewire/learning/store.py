@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.columns import FEATURES, LABEL
+from tonewire.columns import FEATURES, LABEL, TEXT
 from tonewire.execution import fetch_small, map_together, run_together, spread
 from tonewire.learning import classifiers
 from tonewire.learning.classifiers import ALL_MODELS, DEFAULT_MODELS, Classifier, Models
@@ -34,7 +34,7 @@ def _parameter_rows(table: DataFrame, name: str) -> list[dict]:
 
 def stored_examples(features: TextFeatures, labelled: DataFrame) -> DataFrame:
     """The label and features of all usable rows, computed once for the passes of training."""
-    examples = features.transform(spread(with_usable_label(labelled)))
+    examples = features.transform(spread(with_usable_label(labelled).select(TEXT, LABEL)))
     return storage.materialize(examples.select(LABEL, *FEATURES), "examples")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.columns import TEXT
-from tonewire.functions import text
+from tonewire.functions import scores, text
 
 WORD = "word"
 BIGRAM = "bigram"
@@ -70,3 +70,24 @@ def vocabulary_size(messages: DataFrame, stop_words: Collection[str], period: st
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_terms"),
         )
     )
+
+
+def unknown_totals(messages: DataFrame, *by: str) -> DataFrame:
+    """Sums up rows that give a message's number of ``terms`` and its ``unknown`` ones."""
+    first = F.coalesce("position", F.lit(0)) == 0
+    per_term = (
+        messages.withColumn("blind", F.size("unknown") == F.col("terms"))
+        .select(*by, "terms", "blind", F.posexplode_outer("unknown").alias("position", "term"))
+        .groupBy(*by, "term")
+        .agg(
+            scores.sum_if(first, "terms").alias("terms"),
+            F.count("term").alias("unknown"),
+            F.count_if(first & F.col("blind")).alias("blind"),
+        )
+    )
+    return per_term.groupBy(*by).agg(
+        F.sum("terms").alias("terms"),
+        F.sum("unknown").alias("unknown_terms"),
+        F.count("term").alias("distinct_unknown"),
+        F.sum("blind").alias("blind_messages"),
+    )

@@ -103,7 +103,7 @@ def vocabulary_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much of each day's feed the saved vocabulary does not know: the cue to retrain."""
     tables = Tables(spark, table_dir)
     saved = ModelTables(tables).embedding()
-    return inputs.day_as_text(saved.coverage(inputs.feed(tables), "message_id", "day"))
+    return inputs.day_as_text(saved.coverage(inputs.feed(tables), "day"))
 
 
 VOCABULARY_COVERAGE_SQL = f"""
