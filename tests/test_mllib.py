@@ -27,8 +27,8 @@ def feature_stages():
     stages[0].setGaps(False)
     for block, size in (("word", 3), ("bigram", 6)):
         mean, scaled = f"{block}_mean", f"{block}_scaled"
-        stages.append(feature.Word2Vec(inputCol=block, outputCol=mean, vectorSize=size, minCount=0))
-        stages.append(feature.MinMaxScaler(inputCol=mean, outputCol=scaled))
+        vectors = feature.Word2Vec(inputCol=block, outputCol=mean, vectorSize=size, minCount=0)
+        stages += [vectors.setSeed(1), feature.MinMaxScaler(inputCol=mean, outputCol=scaled)]
     blocks = ["word_scaled", "bigram_scaled"]
     return [*stages, feature.VectorAssembler(inputCols=blocks, outputCol="features")]
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import Inbox, column, table
+from tests.helpers import Inbox, bag, column, table
 from tonewire.sources import streams
 from tonewire.sources.tables import Tables
 from tonewire.streaming.runner import StopRule, StreamRun, archive
@@ -27,11 +27,12 @@ def test_socket_feed_is_a_stream_of_sentences(spark):
     assert feed.isStreaming and feed.dtypes == [("sentences", "string")]
 
 
-def test_table_is_streamed_whether_it_is_a_file_or_a_folder(spark, tmp_path, small_dir, odd_dir):
-    for number, folder in enumerate((small_dir, odd_dir)):
-        tables = Tables(spark, folder)
+def test_table_is_streamed_whatever_its_layout(spark, tmp_path, small_dir, odd_dir):
+    one_file, partitioned = Tables(spark, small_dir), Tables(spark, str(tmp_path))
+    one_file.read("failed_lines").write.parquet(partitioned.path("failed_lines"), None, "run_id")
+    for number, tables in enumerate((one_file, Tables(spark, odd_dir), partitioned)):
         stored = archive(streams.table_rows(tables, "failed_lines"), str(tmp_path / str(number)))
-        assert sorted(column(stored)) == sorted(column(tables.read("failed_lines")))
+        assert bag(stored) == bag(tables.read("failed_lines"))
 
 
 @pytest.mark.parametrize(

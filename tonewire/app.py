@@ -53,7 +53,10 @@ class ModelSource:
         stop_words = self.stop_words
         if stop_words is None:
             stop_words = StopWordsRemover.loadDefaultStopWords("english")
-        return store.fit_or_load(self.read_training(spark), stop_words, self.names, refit)[0]
+        # Training's intermediate tables are as large as its input, and a run may last for days.
+        with storage.scratch_scope():
+            store.fit_or_load(self.read_training(spark), stop_words, self.names, refit)
+        return store.load(self.names)
 
     def read_training(self, spark: SparkSession) -> DataFrame:
         if self.training_files is None or not storage.exists(spark, self.training_files):

@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a ``replace_table`` into ``folder`` has finished."""
     return exists(spark, f"{folder}/_SUCCESS")

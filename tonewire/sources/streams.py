@@ -15,12 +15,11 @@ from tonewire.sources.tables import SCHEMAS, Tables
 BATCH_BYTES_PER_CORE = 128 * 1024**2
 
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def _file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     if files_per_batch is not None:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
 
 
 def file_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,7 +28,7 @@ def file_lines(spark: SparkSession, folder: str, files_per_batch: int | None = N
     Files must appear whole, by a rename. Spark skips those that arrive with a modification time
     more than a week before that of the newest file it has read.
     """
-    return _file_reader(spark, files_per_batch).text(folder).toDF(TEXT)
+    return _file_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True).toDF(TEXT)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -45,13 +44,17 @@ def parquet_rows(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that are in ``folder`` or arrive there."""
-    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
+    reader = _file_reader(spark, files_per_batch).schema(schema)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def table_rows(tables: Tables, name: str) -> DataFrame:
     """A stored table as a stream, read in place."""
-    # A file stream accepts a single file only through a pattern; this one matches just the table.
-    return parquet_rows(tables.spark, tables.path(f"{{{name}}}"), SCHEMAS[name])
+    path = tables.path(name)
+    if not storage.is_folder(tables.spark, path):
+        # A file stream accepts a single file only as a pattern, which the empty group makes it.
+        path += "{}"
+    return _file_reader(tables.spark).schema(SCHEMAS[name]).parquet(path)
 
 
 def replay_in_order(table: DataFrame, key: str, steps: int = 3) -> Iterator[DataFrame]:
