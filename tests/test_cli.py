@@ -8,6 +8,9 @@ from pytest import approx
 from tests.helpers import data_files, rows, stored_rows, stored_stop_words, word_counts
 from tonewire import app
 from tonewire.cli import main
+from tonewire.sources.output import OutputFolder
+from tonewire.sources.streams import file_lines
+from tonewire.streaming.runner import WHEN_DRAINED
 
 FEED = ["So very happy today, love it so much", "so very sad today", "", "so very sad today"]
 
@@ -75,6 +78,16 @@ def test_run_without_messages_ends_with_empty_outputs(spark, tmp_path, small_dir
         assert read_output(tmp_path / f"predictions/model={model}/merged") == []
 
 
+def test_run_that_cannot_be_resumed_leaves_other_runs_alone(spark, tmp_path, saved_models, inbox):
+    (inbox / "a.txt").write_text("sun\n")
+    feed, output = file_lines(spark, str(inbox)), OutputFolder(spark, str(tmp_path / "output"))
+    counts = []
+    for start in (app.Start.ONCE, app.Start.RESUME, app.Start.RESUME, app.Start.ANEW):
+        app.process_feed(feed, saved_models.only("LR"), output, WHEN_DRAINED, start)
+        counts.append(output.word_report().first()["count"])
+    assert counts == [1, 2, 2, 3]
+
+
 def test_training_needs_its_files(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no training files"):
         main(["train", f"--models={tmp_path}", f"--training={tmp_path / 'gone.csv'}"])

@@ -1,4 +1,6 @@
-from tests.helpers import bag, rows, table
+from pathlib import Path
+
+from tests.helpers import bag, data_files, rows, table
 from tonewire.sources.output import OutputFolder
 from tonewire.streaming import recovery
 
@@ -29,7 +31,26 @@ def test_replaying_again_adds_no_duplicates_and_keeps_other_rows(spark, tmp_path
         recovery.replay_failed_lines(table(spark, LINES, *lines), models, output)
     logged = bag(log.read().drop("prediction"))
     assert logged == {(NOON, "live"): 1, (NOON, "same"): 2, (NOON, "later"): 1}
-    assert rows(spark.read.parquet(output.errors.rejected_path)) == [("cut of", 1, 0)]
+    rejected = spark.read.parquet(output.errors.rejected_path)
+    assert rows(rejected.drop("replay")) == [(1, 0, "cut of")]
+
+
+def test_replay_that_died_before_its_ledger_is_taken_over(spark, tmp_path, saved_models):
+    output, models = OutputFolder(spark, str(tmp_path)), saved_models.only("LR")
+    log = output.prediction_log("LR")
+    log.write(table(spark, log.schema, (NOON, "text", "1.0")), "replay=1")
+    Path(output.errors.ledger_path, "replay=1").mkdir(parents=True)
+    recovery.replay_failed_lines(table(spark, LINES, (1, 0, f"text,{NOON}")), models, output)
+    assert log.read().count() == 1
+
+
+def test_many_failures_do_not_become_many_files(spark, tmp_path, saved_models):
+    output = OutputFolder(spark, str(tmp_path))
+    lines = table(spark, LINES, *[(1, number, f"text,{NOON}") for number in range(1000)])
+    recovery.replay_failed_lines(lines, saved_models.only("LR"), output)
+    log = output.prediction_log("LR")
+    assert log.read().count() == 1000
+    assert len(data_files(log.path)) <= spark.sparkContext.defaultParallelism
 
 
 def test_rescoring_again_replaces_the_result(spark, tmp_path, saved_models):

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from enum import Enum
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,14 @@ from tonewire.streaming.sinks import PredictionWriter, Sink, WordCounter
 logger = logging.getLogger(__name__)
 
 
+class Start(Enum):
+    """Where a run begins. In each case its results add to those of earlier runs."""
+
+    RESUME = "where the latest run stopped"
+    ANEW = "at the feed's start"
+    ONCE = "with whatever comes next, on a feed that cannot be resumed"
+
+
 @dataclass(frozen=True)
 class ModelSource:
     """Where the models are, and how to train those that are missing.
@@ -72,18 +81,22 @@ def standard_sinks(output: OutputFolder, models: Models) -> list[Sink]:
 
 
 def process_feed(
-    feed: DataFrame, models: Models, output: OutputFolder, stop: StopRule, new_run: bool = False
+    feed: DataFrame,
+    models: Models,
+    output: OutputFolder,
+    stop: StopRule,
+    start: Start = Start.RESUME,
 ) -> None:
     """Logs the words and classes of a stream of ``sentences``, then consolidates all logs.
 
-    Messages that bring no ``datetime`` are stamped with their processing time. The latest run is
-    resumed unless a ``new_run`` is asked for, which reads the feed from its start.
+    Messages that bring no ``datetime`` are stamped with their processing time.
     """
     if DATETIME not in feed.columns:
         feed = stamp_datetime(feed)
-    run = output.new_run() if new_run else output.current_run()
+    run = output.current_run() if start is Start.RESUME else output.new_run()
+    checkpoint = storage.scratch_folder(output.spark, "progress") if start is Start.ONCE else None
     logger.info("Consuming the feed as run %d of %s", run, output.path)
-    FanOut(feed, output, standard_sinks(output, models), run).run(stop)
+    FanOut(feed, output, standard_sinks(output, models), run, checkpoint=checkpoint).run(stop)
     output.consolidate(models.names)
 
 
@@ -93,7 +106,7 @@ def run_application(
     models: ModelSource,
     output: OutputFolder,
     follow: bool = True,
-    new_run: bool = False,
+    start: Start = Start.RESUME,
 ) -> None:
     """Trains or loads the models, then processes ``feed`` for ``minutes``.
 
@@ -103,4 +116,4 @@ def run_application(
     if isinstance(minutes, bool) or not isinstance(minutes, int) or minutes <= 0:
         raise ValueError(f"the time limit must be a positive whole number of minutes: {minutes!r}")
     stop = StopRule(timedelta(minutes=minutes), follow)
-    process_feed(feed, models.open(feed.sparkSession), output, stop, new_run)
+    process_feed(feed, models.open(feed.sparkSession), output, stop, start)

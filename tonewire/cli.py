@@ -45,17 +45,13 @@ def _deliver(result: DataFrame, target: str | None) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train or load the models, count and classify a feed for some minutes, and consolidate."""
     if options.socket:
-        feed = streams.socket_lines(spark, *options.socket)
+        feed, start = streams.socket_lines(spark, *options.socket), app.Start.ONCE
     else:
         feed = streams.file_lines(spark, options.inbox)
-    app.run_application(
-        feed,
-        options.minutes,
-        _model_source(options),
-        _output(spark, options),
-        follow=not options.until_drained,
-        new_run=options.new_run or options.socket is not None,
-    )
+        start = app.Start.ANEW if options.new_run else app.Start.RESUME
+    models, output = _model_source(options), _output(spark, options)
+    follow = not options.until_drained
+    app.run_application(feed, options.minutes, models, output, follow, start)
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -46,16 +46,6 @@ class DelimitedLog:
             rows.select(*self.columns), f"{self.path}/{slot}", maxRecordsPerFile=MAX_ROWS_PER_FILE
         )
 
-    def write_slots(self, rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
-        """Writes one slot below ``folder`` per value of ``keys``, and leaves the others alone."""
-        self.dialect.write(
-            rows.select(*keys, *self.columns).hint("rebalance", *keys),
-            f"{self.path}/{folder}",
-            partition_by=keys,
-            partitionOverwriteMode="dynamic",
-            maxRecordsPerFile=MAX_ROWS_PER_FILE,
-        )
-
     def retract(self, slot: str) -> None:
         """Takes a write back by replacing it with no rows."""
         if storage.exists(self.spark, f"{self.path}/{slot}"):

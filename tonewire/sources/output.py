@@ -7,6 +7,7 @@
     errors/messages                   the messages of batches that failed
     errors/traces                     why they failed
     errors/rejected                   lines of error files that hold no whole message
+    errors/replayed                   the ledger of error files that were replayed
     checkpoints/run=<number>          each run's progress
 """
 
@@ -36,6 +37,7 @@ class ErrorStore:
         self.messages_path = f"{path}/messages"
         self.traces_path = f"{path}/traces"
         self.rejected_path = f"{path}/rejected"
+        self.ledger_path = f"{path}/replayed"
 
     def save(self, messages: DataFrame, slot: str, step: str, error: Exception) -> None:
         trace = "".join(traceback.format_exception(error))

@@ -75,6 +75,12 @@ def child_numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
     return sorted(int(value) for value in child_values(spark, folder, key) if value.isdecimal())
 
 
+def complete_numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The ``child_numbers`` whose tables are complete."""
+    numbers = child_numbers(spark, folder, key)
+    return [number for number in numbers if is_complete(spark, f"{folder}/{key}={number}")]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)

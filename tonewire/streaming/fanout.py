@@ -30,7 +30,8 @@ class FanOut:
     whole: then only the deliveries at fault are saved, and the batch's others go through.
 
     Without ``carry_on`` a failure ends the run instead, as befits a backfill that must be complete.
-    Without a ``run`` number, the latest run of the output folder is resumed.
+    Without a ``run`` number, the latest run of the output folder is resumed. Its progress is kept
+    there unless another ``checkpoint`` is given.
     """
 
     def __init__(
@@ -41,13 +42,14 @@ class FanOut:
         run: int | str | None = None,
         delivery: str | None = None,
         carry_on: bool = True,
+        checkpoint: str | None = None,
     ):
         self._output = output
         self._sinks = sinks
         self._run = output.current_run() if run is None else run
         self._delivery = delivery
         self._carry_on = carry_on
-        self._stream_run = StreamRun(stream, output.checkpoint(self._run))
+        self._stream_run = StreamRun(stream, checkpoint or output.checkpoint(self._run))
 
     def run(self, stop: StopRule = WHEN_DRAINED) -> None:
         self._stream_run.run(self.process, stop)

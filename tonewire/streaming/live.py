@@ -87,8 +87,7 @@ class LiveTable(ABC):
         return f"{self.folder}/version={version}"
 
     def _latest_version(self) -> int:
-        versions = reversed(storage.child_numbers(self.spark, self.folder, "version"))
-        return next((v for v in versions if storage.is_complete(self.spark, self._path(v))), -1)
+        return max(storage.complete_numbers(self.spark, self.folder, "version"), default=-1)
 
     def _write_version(self, rows: DataFrame, version: int) -> None:
         path = self._path(version)

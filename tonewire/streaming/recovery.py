@@ -36,7 +36,11 @@ def retry_failed_batches(output: OutputFolder, sinks: Sequence[Sink]) -> None:
 def read_error_files(spark: SparkSession, folder: str, run_id: int) -> DataFrame:
     """The lines of one run's unquoted error files: ``*.csv`` in one numbered folder per failure."""
     lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    number = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]*$", 1).try_cast("int")
+    path = F.col("_metadata.file_path")
+    number = F.coalesce(
+        F.regexp_extract(path, r"(\d+)/[^/]*$", 1).try_cast("int"),
+        F.raise_error(F.concat(path, F.lit(" lies in no numbered folder"))),
+    )
     return lines.select(F.lit(run_id).cast("long"), number, "value").toDF(*FAILURE_KEY, "line")
 
 
@@ -59,8 +63,8 @@ def parse_failed_lines(lines: DataFrame) -> DataFrame:
 def replay_failed_lines(lines: DataFrame, models: Models, output: OutputFolder) -> DataFrame:
     """Classifies the messages of unquoted error files and logs them under their original times.
 
-    ``lines`` holds whole failures, each named by its ``run_id`` and ``error_no``. A failure has a
-    slot of its own in every log, so replaying it again adds no duplicates. Returns all lines with
+    ``lines`` holds whole failures, each named by its ``run_id`` and ``error_no``. A ledger lists
+    the failures that were replayed before, and those are not logged again. Returns all lines with
     their ``status`` and, unless rejected, each model's prediction.
     """
     replayed = F.col("status") == REPLAYED
@@ -69,17 +73,24 @@ def replay_failed_lines(lines: DataFrame, models: Models, output: OutputFolder)
     )
     outcome = storage.materialize(predicted, "replay")
 
+    spark, ledger = output.spark, output.errors.ledger_path
+    done = storage.complete_numbers(spark, ledger, "replay")
+    slot, new = f"replay={max(done, default=0) + 1}", outcome
+    if done:
+        listed = spark.read.parquet(*[f"{ledger}/replay={number}" for number in done])
+        new = outcome.join(listed, list(FAILURE_KEY), "anti")
+
     def append_to_log(model: str) -> None:
-        rows = outcome.where(replayed).withColumnRenamed(model.lower(), PREDICTION)
-        output.prediction_log(model).write_slots(rows, REPLAYED, FAILURE_KEY)
+        rows = new.where(replayed).withColumnRenamed(model.lower(), PREDICTION)
+        output.prediction_log(model).write(rows, slot)
 
     def keep_rejected() -> None:
-        rejected = outcome.where(~replayed).select(lines.columns).hint("rebalance", *FAILURE_KEY)
-        writer = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*FAILURE_KEY).parquet(output.errors.rejected_path)
+        rejected = new.where(~replayed).select(lines.columns)
+        storage.replace_table(rejected, f"{output.errors.rejected_path}/{slot}")
 
-    appends = [partial(append_to_log, model) for model in models.names]
-    run_together(output.spark, keep_rejected, *appends)
+    run_together(spark, keep_rejected, *[partial(append_to_log, model) for model in models.names])
+    # The ledger comes last, so that the next replay takes over the slot of one that died.
+    storage.replace_table(new.select(*FAILURE_KEY).distinct(), f"{ledger}/{slot}")
     return outcome
 
 
