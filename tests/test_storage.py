@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag
 from tonewire import execution
 from tonewire.sources import storage
+from tonewire.sources.tables import Tables
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -48,6 +49,13 @@ def test_well_split_input_is_not_shuffled(spark):
     assert execution.spread(rows) is rows
 
 
+def test_file_of_one_row_group_is_shared_among_the_cores(spark, small_dir, set_option):
+    set_option("spark.sql.files.openCostInBytes", "1")
+    rows = Tables(spark, small_dir).read_spread("documents")
+    filled = rows.select(F.spark_partition_id()).distinct().count()
+    assert filled == spark.sparkContext.defaultParallelism
+
+
 def test_micro_batch_gets_no_more_tasks_than_it_can_fill(spark):
     for size in (0, 1, 2 * execution.MIN_MESSAGES_PER_TASK - 1):
         batch = spark.range(size, numPartitions=1)

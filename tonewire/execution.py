@@ -15,10 +15,14 @@ Result = TypeVar("Result")
 MIN_MESSAGES_PER_TASK = 4_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Shares a scan among all cores if half of them would idle. Large inputs pass through."""
+def spread(rows: DataFrame, splits: int | None = None) -> DataFrame:
+    """Shares a scan among all cores if its ``splits`` would leave half of them idle.
+
+    Large inputs have splits enough, and pass through without a shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    splits = rows.rdd.getNumPartitions() if splits is None else splits
+    return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
 def spread_batch(batch: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,7 +69,12 @@ class Tables:
 
     def read_spread(self, name: str) -> DataFrame:
         """Reads a table for costly work on each row, such as tokenizing or scoring."""
-        return spread(self.read(name))
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        splits = rows.rdd.getNumPartitions()
+        if cores / 2 < splits <= 4 * cores:
+            # A row group is never divided, so a file with huge ones leaves most splits empty.
+            splits = rows.select(F.spark_partition_id()).distinct().count()
+        return spread(rows, splits)
 
     def stop_words(self) -> list[str]:
         return fetch_small(self.read("stop_words"), MAX_STOP_WORDS, "stop list")["word"].to_pylist()
