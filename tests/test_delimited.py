@@ -125,9 +125,13 @@ def test_save_modes(spark, tmp_path):
     assert bag(result) == {(2**40, "null"): 2, (None, "x"): 2}
 
 
-def test_export_is_one_ordered_file_and_replaces_the_last(spark, tmp_path):
+@pytest.mark.parametrize("small", [True, False])
+def test_export_is_one_ordered_file_and_replaces_the_last(spark, tmp_path, set_option, small):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_option("spark.sql.shuffle.partitions", "13")
     for size in (500, 300):
-        HEADED_TSV.export_sorted(spark.range(size).repartition(5), str(tmp_path), [F.desc("id")])
+        shuffled = spark.range(size).repartition(5)
+        HEADED_TSV.export_sorted(shuffled, str(tmp_path), [F.desc("id")], small=small)
     (file,) = data_files(tmp_path)
     assert file.read_text().split() == ["id", *map(str, reversed(range(300)))]
     numbered = HEADED_TSV.read_numbered(spark, str(tmp_path), "id long")

@@ -48,6 +48,21 @@ def test_report_from_a_flat_folder_of_dirty_files(output):
     assert report.read_text() == "word\tcount\nrain\t3\nSun\t1\nsun\t1\n"
 
 
+@pytest.mark.parametrize(("odd_word", "divided"), [(" é ", True), ("two\nlines", False)])
+def test_large_report_is_ordered_and_read_back_whole(
+    spark, output, monkeypatch, set_option, odd_word, divided
+):
+    monkeypatch.setattr(logs, "SMALL_LOG_BYTES", 100)
+    set_option("spark.sql.files.maxPartitionBytes", "500")
+    amounts = {f"word{number}": number for number in range(300)} | {odd_word: 7}
+    output.word_log.write(counts(spark, **amounts), "run=1/batch=0")
+    output.write_word_report()
+    (file,) = data_files(output.word_report_path)
+    assert file.read_text().startswith("word\tcount\nword299\t299\nword298\t298\n")
+    assert sorted(rows(output.word_report())) == sorted(amounts.items())
+    assert (output.word_report().rdd.getNumPartitions() > 1) == divided
+
+
 def test_compaction_keeps_runs_and_totals_beyond_32_bits(spark, tmp_path, output):
     for slot in ("run=1/batch=0", "run=1/batch=1", "run=7/batch=0", "imported"):
         output.word_log.write(counts(spark, huge=2**31 - 1, sun=1), slot)

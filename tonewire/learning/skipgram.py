@@ -162,7 +162,8 @@ def learn_vectors(
 
     ``sequences_of`` turns messages into arrays named ``terms``. It is applied after the shuffle,
     since a text is smaller than its terms. Every message is trained on exactly once; the trial
-    only decides how the result is turned.
+    only decides how the result is turned. The counts are exact, but the vectors depend on the order
+    in which rows reach the tasks, so store them rather than learning them twice.
     """
     schema = ", ".join(["term string", "weight long", *[f"{axis} double" for axis in model.axes]])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tonewire.execution import sibling_session
 from tonewire.functions import ColumnOrName
 from tonewire.functions.fields import field_value, split_fields
+from tonewire.sources import storage
 
 
 def parse_records(
@@ -80,8 +81,8 @@ class Dialect:
     ) -> DataFrame:
         """Reads a file, or all files below a folder.
 
-        A text may span lines, so each file is read by one task. Writers keep files of a
-        moderate size for that reason.
+        A text may span lines, so each file is read by one task. Logs limit the size of
+        their files for that reason.
         """
         reader = spark.read.options(multiLine=True, recursiveFileLookup=True, **self._options)
         return reader.options(**options).csv(path, schema=schema)
@@ -99,14 +100,23 @@ class Dialect:
         writer.options(**self._options, **options).csv(path)
 
     def export_sorted(
-        self, rows: DataFrame, path: str, order: Sequence[ColumnOrName], files: int = 1
+        self,
+        rows: DataFrame,
+        path: str,
+        order: Sequence[ColumnOrName],
+        files: int = 1,
+        small: bool = False,
     ) -> None:
         """Replaces the folder ``path`` by ``files`` files that, by name, hold the rows in order.
 
-        Everything before the final sort stays parallel, but each file has one writer. Ask for
-        several files when the export is too large for that.
+        A single file has a single writer. Unless the caller knows the rows to be ``small``, they
+        are sorted in parallel first, and that writer only copies the sorted ranges one by one.
         """
-        self.write(rows.repartitionByRange(files, *order).sortWithinPartitions(*order), path)
+        if files == 1 and not small:
+            ordered = storage.checkpoint(rows.orderBy(*order)).coalesce(1)
+        else:
+            ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+        self.write(ordered, path)
 
     def read_numbered(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """Reads an export of one file, with each record's place in it as ``record_no``."""

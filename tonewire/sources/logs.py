@@ -21,6 +21,7 @@ WORD_COUNTS_SCHEMA = "word string, count long"
 
 MAX_ROWS_PER_FILE = 1_000_000
 MERGED_FILE_BYTES = 256 * 1024**2
+SMALL_LOG_BYTES = 16 * 1024**2
 
 
 def text_schema(*columns: str) -> str:
@@ -77,7 +78,8 @@ class WordLog(DelimitedLog):
     def export_report(self, path: str, files: int = 1) -> None:
         """Replaces ``path`` by the whole vocabulary, descending by count."""
         storage.check_apart(self.spark, path, self.path)
-        self.dialect.export_sorted(self.totals(), path, words.report_order(), files)
+        small = storage.size_in_bytes(self.spark, self.path) <= SMALL_LOG_BYTES
+        self.dialect.export_sorted(self.totals(), path, words.report_order(), files, small)
 
     def compact_into(self, path: str) -> "WordLog":
         """Replaces ``path`` by a log with the same totals and one row per run and word."""
@@ -93,6 +95,13 @@ class WordLog(DelimitedLog):
         return WordLog(self.spark, path)
 
 
+def read_word_report(spark: SparkSession, path: str) -> DataFrame:
+    """A large report is shared among tasks, unless it quotes a word that might span lines."""
+    large = storage.size_in_bytes(spark, path) > SMALL_LOG_BYTES
+    divisible = large and spark.read.text(path).where(F.col("value").contains('"')).isEmpty()
+    return HEADED_TSV.read(spark, path, WORD_COUNTS_SCHEMA, multiLine=not divisible)
+
+
 class PredictionLog(DelimitedLog):
     """One model's predictions, as CSV files without a header."""
 

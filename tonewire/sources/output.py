@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from tonewire.execution import map_together, run_together
 from tonewire.operators.monitoring import run_summary
 from tonewire.sources import storage
-from tonewire.sources.delimited import HEADED_TSV
-from tonewire.sources.logs import WORD_COUNTS_SCHEMA, PredictionLog, WordLog, text_schema
+from tonewire.sources.logs import PredictionLog, WordLog, read_word_report, text_schema
 from tonewire.sources.tables import empty_table, small_table
 
 TRACE_SCHEMA = "slot string, step string, error string, trace string"
@@ -127,7 +126,7 @@ class OutputFolder:
         run_together(self.spark, self.write_word_report, partial(self.merge_predictions, models))
 
     def word_report(self) -> DataFrame:
-        return HEADED_TSV.read(self.spark, self.word_report_path, WORD_COUNTS_SCHEMA)
+        return read_word_report(self.spark, self.word_report_path)
 
     def logged_predictions(self) -> DataFrame:
         """The rows of all prediction logs, as text, each with its ``model``."""
