@@ -28,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, for libraries that do not know the session's file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a ``replace_table`` into ``folder`` has finished."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -86,6 +92,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename_parts(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Gives the text files that Spark has just written to ``folder`` the suffix of their format."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        if (name := status.getPath().getName()).endswith(".txt"):
+            _, target = _locate(spark, f"{folder}/{name.removesuffix('.txt')}{suffix}")
+            if not file_system.rename(status.getPath(), target):
+                raise OSError(f"could not rename {name} in {folder}")
+
+
 class OwnedFolder:
     """A folder that this process made. It is the only kind that the library removes."""
 
