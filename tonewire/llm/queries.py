@@ -7,7 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.execution import spread
-from tonewire.llm import bpe, decontamination, simhash
+from tonewire.llm import bpe, decontamination, licences, lines, quality, simhash, substrings, warc
+from tonewire.llm.language_model import LanguageModel
+from tonewire.llm.toxicity import PositiveUnlabelledLearner
+from tonewire.llm.warc_format import PAGE_ID_FIELD
+from tonewire.sources import storage
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -37,6 +41,49 @@ def token_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of a held-out fifth.
+
+    Of the other labels, only the toxic ones mark examples; the rest just set the class prior.
+    """
+    documents, held_out = _documents(spark, table_dir), _in_fold(5, 0)
+    labels = read_table(spark, table_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = PositiveUnlabelledLearner().fit(documents.where(~held_out), labels.where("toxic = 1"), prior)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the fixed rules and is no outlier."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.judge_quality(_documents(spark, table_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Writes the pages as web archives, and reports each capture as it is read back from them."""
+    folder = f"{storage.scratch_folder(spark, 'archives')}/warc"
+    warc.write_archives(spread(read_table(spark, table_dir, "pages")), folder)
+    captures = warc.assemble_captures(warc.read_records(spark, folder, payloads=False))
+
+    def page_id(metadata: str) -> Column:
+        return F.get(metadata, 0)["fields"][PAGE_ID_FIELD].cast("long")
+
+    def of_full_payload(name: str) -> Column:
+        return F.coalesce(f"original.response.{name}", f"response.{name}").alias(name)
+
+    return warc.resolve_revisits(captures).select(
+        page_id("metadata").alias("page_id"),
+        of_full_payload("payload_bytes"),
+        of_full_payload("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+        "response.target_uri",
+        F.get("requests", 0)["start_line"].alias("request_line"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document's fingerprint, its group of near duplicates, and whether it stands for it."""
     found = simhash.find_near_duplicates(_documents(spark, table_dir))
@@ -44,6 +91,17 @@ def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     return found.select("doc_id", digits, "component_id", "kept")
 
 
+def repeated_substrings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of what is left."""
+    return substrings.remove_repeated_substrings(_documents(spark, table_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and where it stands."""
     benchmark = read_table(spark, table_dir, "benchmark")
@@ -56,3 +114,38 @@ def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
         "contaminated",
         F.to_json("spans").alias("spans"),
     )
+
+
+def repeated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones, and which those were."""
+    near = F.filter("removed_lines", lambda line: line.edits > 0)
+    return lines.remove_repeated_lines(_documents(spark, table_dir)).select(
+        "doc_id",
+        "n_lines",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        F.size(near).cast("long").alias("n_near_copies"),
+        F.to_json("removed_lines").alias("removed_lines"),
+        "text",
+    )
+
+
+def stated_licences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document's canonical digest, and the known licences that it is or states."""
+    return licences.scan_licences(_documents(spark, table_dir)).select(
+        "doc_id", "canonical_digest", "licence", F.array_join("licences", ",").alias("licences")
+    )
+
+
+def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document's log probability under models that never see a held-out seventh."""
+    documents, held_out = _documents(spark, table_dir), _in_fold(7, 2)
+    model = LanguageModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
