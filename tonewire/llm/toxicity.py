@@ -12,6 +12,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ from tonewire.sources import storage
 
 _STEM_LENGTHS = range(3, 9)
 _TRIMMED = string.punctuation + "¡¿«»‘’“”„…"
+_SIDES = ("toxic", "unlabelled")
+
+# Rates are per this many words. Texts count as a little longer, so that tiny ones are not extreme.
+_RATE_PER, _PADDING_WORDS = 300, 50
 
 
 def _forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
@@ -39,8 +44,19 @@ def _forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
     return rows, codes, pa.LargeListArray.from_arrays(arrays.offsets_of(sizes), values)
 
 
-def _occurrences(texts: pa.Array, cues: pa.Array | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a row and a cue in it, sorted; without ``cues``, all forms are cues."""
+class Features(NamedTuple):
+    """A sparse matrix: for each pair of a text and a cue in it, the root of the cue's rate there."""
+
+    rows: np.ndarray
+    cues: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray, texts: int) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.cues], texts)
+
+
+def _features(texts: pa.Array, cues: pa.Array | None) -> tuple[Features, pa.Array]:
+    """Without ``cues``, every form counts as one. Returns the cues along with their features."""
     rows, codes, forms = _forms(texts)
     cues = pc.unique(forms.values) if cues is None else cues
     found = pc.index_in(forms.values, cues)
@@ -48,25 +64,25 @@ def _occurrences(texts: pa.Array, cues: pa.Array | None) -> tuple[np.ndarray, np
     sizes = np.bincount(owners, minlength=len(forms))
     word, step = arrays.expand(sizes[codes])
     cue = found.drop_null().to_numpy()[arrays.offsets_of(sizes)[codes[word]] + step]
-    pairs = np.sort(rows[word] << 32 | cue)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, cues
+    pairs, counts = np.unique(rows[word] << 32 | cue, return_counts=True)
+    lengths = np.bincount(rows)[pairs >> 32] + _PADDING_WORDS
+    return Features(pairs >> 32, pairs & 0xFFFFFFFF, np.sqrt(_RATE_PER * counts / lengths)), cues
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks_of(batches):
-        rows, found, cues = _occurrences(chunk["text"], None)
+        found, cues = _features(chunk["text"], None)
         counts = {
-            side: np.bincount(found[chunk[side].to_numpy(False)[rows]], minlength=len(cues))
-            for side in ("toxic", "unlabelled")
+            side: np.bincount(found.cues[chunk[side].to_numpy(False)[found.rows]], minlength=len(cues))
+            for side in _SIDES
         }
         yield pa.record_batch({"cue": cues, **counts})
 
 
-def _cue_lists(cues: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    rows, found, _ = _occurrences(texts, cues)
-    offsets = arrays.offsets_of(np.bincount(rows, minlength=len(texts)))
-    return [pa.ListArray.from_arrays(offsets.astype(np.int32), found.astype(np.int32))]
+def _feature_lists(cues: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    found, _ = _features(texts, cues)
+    offsets = arrays.offsets_of(np.bincount(found.rows, minlength=len(texts))).astype(np.int32)
+    return [pa.ListArray.from_arrays(offsets, column) for column in (found.cues, found.values)]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -75,15 +91,15 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model on the presence of ``cues``. A cue that ends in a space is a whole word."""
+    """A logistic model on the rates of ``cues``. A cue that ends in a space is a whole word."""
 
     cues: pa.Array
     weights: np.ndarray
     bias: float
 
     def _scores(self, texts: pa.Array) -> list[np.ndarray]:
-        rows, found, _ = _occurrences(texts, self.cues)
-        return [_sigmoid(self.bias + np.bincount(rows, self.weights[found], len(texts)))]
+        features, _ = _features(texts, self.cues)
+        return [_sigmoid(self.bias + features.times(self.weights, len(texts)))]
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Adds ``score``, from 0 to 1, which depends on the whole text and nothing else.
@@ -98,16 +114,16 @@ class PositiveUnlabelledLearner:
     """Fits a ``ToxicityModel`` on at most ``max_toxic`` and ``max_unlabelled`` texts.
 
     Both samples are drawn by a hash of ``doc_id``. At most ``max_cues`` cues are weighed, each with
-    a log-likelihood ratio of ``min_evidence`` or more. ``penalty`` is the L1 cost of a unit of
-    weight, measured in misjudged toxic examples.
+    a log-likelihood ratio of ``min_evidence`` or more. ``penalty`` is the strength of weight decay,
+    relative to the loss of one toxic example.
     """
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
-    max_cues: int = 500
-    min_evidence: float = 4.0
-    penalty: float = 0.5
-    steps: int = 600
+    max_cues: int = 1_000
+    min_evidence: float = 5.0
+    penalty: float = 0.03
+    steps: int = 300
     learning_rate: float = 0.1
 
     def fit(self, documents: DataFrame, toxic_ids: DataFrame, class_prior: float) -> ToxicityModel:
@@ -123,10 +139,13 @@ class PositiveUnlabelledLearner:
         with storage.scratch_scope():
             sample = store(self._sample(documents, toxic_ids), "sample")
             cues = self._select_cues(sample, prior)
-            listed = with_computed(sample, "text", partial(_cue_lists, cues), "cues array<int>")
+            schema = "cues array<long>, values array<double>"
+            listed = with_computed(sample, "text", partial(_feature_lists, cues), schema)
             examples = listed.drop("text").toArrow().sort_by("doc_id")
-        sides = (examples[side].to_numpy() for side in ("toxic", "unlabelled"))
-        weights, bias = self.minimise_risk(examples["cues"].combine_chunks(), len(cues), *sides, prior)
+        rows, _ = arrays.expand(arrays.sizes_of(examples["cues"]))
+        features = Features(rows, *[pc.list_flatten(examples[c]).to_numpy() for c in ("cues", "values")])
+        sides = (examples[side].to_numpy() for side in _SIDES)
+        weights, bias = self.minimise_risk(features, len(cues), *sides, prior)
         return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
 
     def _sample(self, documents: DataFrame, toxic_ids: DataFrame) -> DataFrame:
@@ -156,29 +175,26 @@ class PositiveUnlabelledLearner:
         return best.limit(self.max_cues).toArrow()["cue"].combine_chunks()
 
     def minimise_risk(
-        self, cue_lists: pa.Array, n_cues: int, toxic: np.ndarray, unlabelled: np.ndarray, prior: float
+        self, features: Features, n_cues: int, toxic: np.ndarray, unlabelled: np.ndarray, prior: float
     ) -> tuple[np.ndarray, float]:
-        """Non-negative weights and a bias, by Adam on the non-negative risk with logistic loss."""
-        rows, _ = arrays.expand(arrays.sizes_of(cue_lists))
-        found = pc.list_flatten(cue_lists).to_numpy()
+        """Weights of zero or more and a bias, by Adam on the non-negative risk with sigmoid loss."""
         model = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
-        if not toxic.any():
+        if not toxic.any() or not n_cues:
             return model[:-1], float(model[-1])
         as_toxic = prior * toxic / toxic.sum()
         as_harmless = unlabelled / unlabelled.sum() - as_toxic
-        cost = self.penalty * as_toxic.max()
+        one_example = as_toxic.max()
         mean, square = np.zeros_like(model), np.zeros_like(model)
         for step in range(1, self.steps + 1):
-            margins = model[-1] + np.bincount(rows, model[found], len(toxic))
-            scores = _sigmoid(margins)
-            if as_harmless @ np.logaddexp(0, margins) >= 0:
-                slopes = as_harmless * scores + as_toxic * (scores - 1)
-            else:
-                slopes = -as_harmless * scores
-            gradient = np.append(np.bincount(found, slopes[rows], n_cues) + cost, slopes.sum())
+            scores = _sigmoid(model[-1] + features.times(model, len(toxic)))
+            # While the risk on harmless texts is estimated below zero, the step only undoes that.
+            shares = as_harmless - as_toxic if as_harmless @ scores >= 0 else -as_harmless
+            slopes = shares * scores * (1 - scores)
+            pulls = np.bincount(features.cues, features.values * slopes[features.rows], n_cues)
+            gradient = np.append(pulls + self.penalty * one_example * model[:-1], slopes.sum())
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            scale = np.sqrt(square / (1 - 0.99**step)) + as_toxic.max()
+            scale = np.sqrt(square / (1 - 0.99**step)) + one_example
             model -= self.learning_rate * mean / (1 - 0.9**step) / scale
             model[:-1] = np.maximum(model[:-1], 0)
         return model[:-1], float(model[-1])
