@@ -1,3 +1,4 @@
+import os
 import threading
 import time
 from collections import Counter
@@ -22,6 +23,16 @@ def test_lines_arrive_unchanged_and_only_once(spark, tmp_path):
     assert Counter(column(stored)) == Counter(lines * 2)
 
 
+def test_a_backfill_of_old_files_is_read(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = streams.file_lines(spark, str(tmp_path / "inbox"))
+    for name, days in (("new", 0), ("old", 31)):
+        (file := tmp_path / "inbox" / name).write_text(f"\ufeff\ufeff{name}\n", "utf-8")
+        os.utime(file, (time.time() - days * 86_400,) * 2)
+        stored = archive(stream, str(tmp_path / "archive"))
+    assert sorted(column(stored)) == ["\ufeffnew", "\ufeffold"]
+
+
 def test_socket_feed_is_a_stream_of_sentences(spark):
     feed = streams.socket_lines(spark, "feed.example", 9)
     assert feed.isStreaming and feed.dtypes == [("sentences", "string")]

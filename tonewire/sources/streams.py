@@ -14,19 +14,23 @@ from tonewire.sources.tables import SCHEMAS, Tables
 # A backlog of files is worked off in micro-batches of this much input per core.
 BATCH_BYTES_PER_CORE = 128 * 1024**2
 
+# By default Spark skips files that are a week older than the newest, which would lose a backfill.
+_NEVER = "365000d"
+
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _NEVER)
     if files_per_batch is not None:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
 
 
 def file_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """One message per line of the UTF-8 text files that are in ``folder`` or arrive there.
 
-    Files must appear whole, by a rename. Spark skips those that arrive with a modification time
-    more than a week before that of the newest file it has read.
+    Files must appear whole, by a rename, and are read however old they are. A byte-order mark at
+    the start of a file is no part of its first message.
     """
     return _file_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True).toDF(TEXT)
 
