@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import STOP_WORDS, Inbox, bag, column, data_files, rows, word_counts
+from tests.helpers import STOP_WORDS, Inbox, bag, column, data_files, rows, table, word_counts
 from tonewire.sources.output import OutputFolder
 from tonewire.streaming import fanout
 from tonewire.streaming.fanout import FanOut
@@ -71,6 +71,14 @@ def test_empty_batch_writes_nothing(inbox, output, counter):
     assert [slot.name for slot in Path(output.word_log.path, "run=1").iterdir()] == ["batch=1"]
 
 
+def test_a_batch_count_beyond_32_bits_reaches_the_report(spark, output, counter, monkeypatch):
+    counted = table(spark, "word string, count long", ("sun", 2**31 + 5))
+    monkeypatch.setattr("tonewire.streaming.sinks.count_words", lambda *_: counted)
+    counter.write(table(spark, SCHEMA), "run=1/batch=0")
+    output.write_word_report()
+    assert rows(output.word_report()) == [("sun", 2**31 + 5)]
+
+
 def test_resumed_run_skips_finished_batches_and_a_new_run_adds_to_them(inbox, output, counter):
     probe = Probe()
     for text in ("sun rain", "sun"):

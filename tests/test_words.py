@@ -59,8 +59,9 @@ def test_top_words_break_ties_by_code_point(spark):
 def test_large_counts_are_spread_over_rows_that_fit(spark):
     totals = {"small": 7, "zero": 0, "edge": 2**31 - 1, "large": 2**33, "negative": -(2**32)}
     spread = words.within_32_bits(table(spark, "word string, count long", *totals.items()))
-    assert spread.where(F.abs("count") >= 2**31).isEmpty()
-    assert spread.where("word in ('small', 'zero')").count() == 2
+    assert spread.where(~F.col("count").between(-(2**31), 2**31 - 1)).isEmpty()
+    fewest = {"small": 1, "zero": 1, "edge": 1, "large": 5, "negative": 2}
+    assert dict(rows(spread.groupBy("word").count())) == fewest
     assert dict(rows(words.sum_counts(spread))) == totals
 
 

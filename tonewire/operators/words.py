@@ -65,11 +65,12 @@ def sum_counts(counts: DataFrame, *by: str) -> DataFrame:
 
 
 def within_32_bits(counts: DataFrame) -> DataFrame:
-    """Spreads a ``count`` too large for one row of a word log over several rows."""
+    """Spreads a ``count`` too large for one row of a word log over as few rows as hold it."""
     count = F.col("count")
-    full_rows = F.call_function("div", F.abs(count), F.lit(_INT_MAX)).cast("int")
-    full = F.array_repeat(F.signum(count).cast("long") * _INT_MAX, full_rows)
-    return counts.withColumn("count", F.explode(F.array_append(full, count % _INT_MAX)))
+    most = F.when(count < 0, -_INT_MAX - 1).otherwise(_INT_MAX).cast("long")
+    full_rows = F.call_function("div", F.abs(count) - 1, F.abs(most)).cast("int")
+    parts = F.array_append(F.array_repeat(most, full_rows), count - full_rows * most)
+    return counts.withColumn("count", F.explode(parts))
 
 
 def report_order() -> list[Column]:

@@ -72,9 +72,18 @@ class WordLog(DelimitedLog):
     fields = ("word", "count")
     parse_mode = "DROPMALFORMED"
 
+    def write_counts(self, counts: DataFrame, slot: str) -> None:
+        """Logs counts of any size in rows that are usable when they are read back."""
+        self.write(words.within_32_bits(counts), slot)
+
     def totals(self) -> DataFrame:
         return words.sum_counts(words.usable_counts(self.read()))
 
+    def totals_by_run(self) -> DataFrame:
+        """Each ``run`` and ``word``, with its ``count`` and the ``log_rows`` that hold it."""
+        by_run = words.usable_counts(self.read_with_runs()).groupBy("run", "word")
+        return by_run.agg(F.sum("count").alias("count"), F.count("*").alias("log_rows"))
+
     def export_report(self, path: str, files: int = 1) -> None:
         """Replaces ``path`` by the whole vocabulary, descending by count."""
         storage.check_apart(self.spark, path, self.path)
@@ -82,7 +91,7 @@ class WordLog(DelimitedLog):
         self.dialect.export_sorted(self.totals(), path, words.report_order(), files, small)
 
     def compact_into(self, path: str) -> "WordLog":
-        """Replaces ``path`` by a log with the same totals and one row per run and word."""
+        """Replaces ``path`` by a log with the same totals in the fewest rows per run and word."""
         storage.check_apart(self.spark, path, self.path)
         counts = words.sum_counts(words.usable_counts(self.read_with_runs()), "run")
         self.dialect.write(

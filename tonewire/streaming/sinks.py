@@ -44,7 +44,8 @@ class WordCounter:
     def write(self, messages: DataFrame, slot: str) -> None:
         if self.require_text and (missing := messages.where(F.isnull(TEXT)).count()):
             raise BadMessages(f"{missing} message(s) without text", F.isnull(TEXT))
-        self.output.word_log.write(count_words(messages, self.stop_words, *self.output.tags), slot)
+        counts = count_words(messages, self.stop_words, *self.output.tags)
+        self.output.word_log.write_counts(counts, slot)
 
     def retract(self, slot: str) -> None:
         self.output.word_log.retract(slot)
