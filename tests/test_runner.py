@@ -92,6 +92,14 @@ def test_batch_under_way_is_finished_and_the_rest_is_left_for_later(spark, tmp_p
     assert seen == [0, 1, 2]
 
 
+def test_run_that_catches_up_works_off_a_backlog_of_many_batches(spark, tmp_path):
+    inbox, stop = Inbox(spark, tmp_path / "inbox", "id long"), timedelta(milliseconds=1)
+    for number in range(8):
+        inbox.deliver((number,))
+    stored = archive(inbox.stream, str(tmp_path), StopRule(stop, follow=True, catch_up=True))
+    assert sorted(column(stored)) == list(range(8)) and not spark.streams.active
+
+
 def test_idle_feed_ends_at_the_time_limit(spark, tmp_path):
     inbox, started = Inbox(spark, tmp_path / "inbox", "id long"), time.monotonic()
     stored = archive(inbox.stream, str(tmp_path / "archive"), StopRule(timedelta(seconds=1), True))

@@ -107,13 +107,14 @@ def run_application(
     output: OutputFolder,
     follow: bool = True,
     start: Start = Start.RESUME,
+    catch_up: bool = False,
 ) -> None:
     """Trains or loads the models, then processes ``feed`` for ``minutes``.
 
     The time counts from the start of the stream. Without ``follow`` the run also ends as soon as
-    the feed is drained.
+    the feed is drained. With ``catch_up`` it first works off all that has arrived in time.
     """
     if isinstance(minutes, bool) or not isinstance(minutes, int) or minutes <= 0:
         raise ValueError(f"the time limit must be a positive whole number of minutes: {minutes!r}")
-    stop = StopRule(timedelta(minutes=minutes), follow)
+    stop = StopRule(timedelta(minutes=minutes), follow, catch_up)
     process_feed(feed, models.open(feed.sparkSession), output, stop, start)

@@ -44,6 +44,8 @@ def _deliver(result: DataFrame, target: str | None) -> None:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train or load the models, count and classify a feed for some minutes, and consolidate."""
+    if options.socket and options.catch_up:
+        raise ValueError("a socket keeps no backlog to catch up on")
     if options.socket:
         feed, start = streams.socket_lines(spark, *options.socket), app.Start.ONCE
     else:
@@ -51,7 +53,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         start = app.Start.ANEW if options.new_run else app.Start.RESUME
     models, output = _model_source(options), _output(spark, options)
     follow = not options.until_drained
-    app.run_application(feed, options.minutes, models, output, follow, start)
+    app.run_application(feed, options.minutes, models, output, follow, start, options.catch_up)
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -170,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("--inbox", help="folder in which text files arrive, one message per line")
     feed.add_argument("--socket", type=_host_and_port, metavar="HOST:PORT", help="TCP feed")
     command.add_argument("--until-drained", action="store_true", help="do not wait for new files")
+    command.add_argument("--catch-up", action="store_true", help="finish the backlog at the end")
     command.add_argument("--new-run", action="store_true", help="read the inbox from its start")
 
     command = add(train, _add_model_options)

@@ -1,7 +1,5 @@
 """Jobs that replay a table as a stream and return what the stream has written."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +26,6 @@ DELIVERY = "batch_id"
 # A replay ends when it is drained; its time limit only guards against one that hangs.
 REPLAY_MINUTES = 7 * 24 * 60
 
-TIMED_RUN_MINUTES = 0.05
-
 
 def _replay_into(table: live.LiveTable, rows: DataFrame, key: str) -> DataFrame:
     for stream in replay_in_order(rows, key):
@@ -55,11 +51,10 @@ def sentiment_app_saved_run(spark: SparkSession, table_dir: str) -> DataFrame:
 SENTIMENT_APP_SAVED_RUN_SQL = sql.run_summary(["RF", "LR", "ANN"])
 
 
-def stream_timed_run(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Follows the feed until the time is up, finishes the batch under way and consolidates."""
-    tables, output = Tables(spark, table_dir), inputs.new_output(spark)
-    stop = StopRule(timedelta(minutes=TIMED_RUN_MINUTES), follow=True)
-    app.process_feed(inputs.feed_stream(tables), ModelTables(tables).load(), output, stop)
+def stream_timed_run(spark: SparkSession, table_dir: str, minutes: int = 1) -> DataFrame:
+    """Follows the feed for some minutes, works off all that has arrived and consolidates it."""
+    feed, output = inputs.feed_stream(Tables(spark, table_dir)), inputs.new_output(spark)
+    app.run_application(feed, minutes, app.ModelSource(table_dir), output, catch_up=True)
     return output.summary()
 
 

@@ -31,11 +31,13 @@ class StopRule:
     """When a run ends.
 
     A run that does not ``follow`` its source ends once it has processed what was there at the
-    start. Any run ends at its ``time_limit``, after finishing the micro-batch under way.
+    start. Any run ends at its ``time_limit``, after finishing the micro-batch under way. A backlog
+    is left for the next run, unless this one is to ``catch_up`` on all that has arrived by then.
     """
 
     time_limit: timedelta | None = None
     follow: bool = False
+    catch_up: bool = False
 
     def __post_init__(self):
         if self.time_limit is not None and self.time_limit <= timedelta(0):
@@ -76,6 +78,12 @@ class StreamRun:
 
         An error of the handler ends the run and is raised. Being stopped from outside is no error.
         """
+        self._run_query(handle, stop)
+        if stop.catch_up and self._finishing:
+            self._finishing = self._closed = False
+            self._run_query(handle, WHEN_DRAINED)
+
+    def _run_query(self, handle: BatchHandler, stop: StopRule) -> None:
         writer = self._writer if stop.follow else self._writer.trigger(availableNow=True)
         with self._gate, default_settings(self._spark, self._defaults):
             self._query = writer.foreachBatch(partial(self._on_batch, handle)).start()
