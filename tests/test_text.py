@@ -21,6 +21,18 @@ def test_tokens_are_lower_case_ascii_with_at_most_one_hyphen(spark):
     ]
 
 
+@pytest.mark.parametrize("language", ["tr-TR", "lt-LT"])
+def test_tokens_do_not_depend_on_the_locale(spark, language):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        result = column(tokenized(spark, "I LIKE IT café Ìx İy \u212a"))
+    finally:
+        locales.setDefault(before)
+    assert result == [["i", "like", "it", "caf", "x", "i", "y", "k"]]
+
+
 def test_tokens_of_odd_texts(spark):
     assert column(tokenized(spark, *TEXTS)) == [tokens_of(value) for value in TEXTS]
 

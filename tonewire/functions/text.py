@@ -18,9 +18,14 @@ def text_or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def lower_case(text: Column) -> Column:
+    """Lower-cases by Unicode's own rules. Without the collation, the JVM's locale would decide."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def tokenize(text: ColumnOrName, pattern: str = TOKEN_PATTERN) -> Column:
     """The matches of ``pattern`` in the lower-cased text, in order. Null text has none."""
-    return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(pattern), 0)
+    return F.regexp_extract_all(lower_case(text_or_empty(text)), F.lit(pattern), 0)
 
 
 def is_stop_word(token: ColumnOrName, stop_words: Collection[str]) -> Column:
