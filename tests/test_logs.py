@@ -86,11 +86,22 @@ def test_merge_changes_no_row_and_keeps_the_log(spark, tmp_path, output, files):
     assert data_files(log.path) == source_files
 
 
-def test_large_log_is_merged_into_several_files(spark, output, monkeypatch):
+def test_merged_output_is_one_file_unless_more_are_asked_for(spark, output):
     filled_log(spark, output)
-    monkeypatch.setattr(logs, "MERGED_FILE_BYTES", 50_000)
-    output.consolidate()
-    assert len(data_files(output.merged_output("LR").path)) == 2
+    for folder, files in ((output, 1), (OutputFolder(spark, output.path, files=2), 2)):
+        folder.consolidate()
+        assert len(data_files(output.merged_output("LR").path)) == files
+
+
+def test_file_that_is_cut_off_inside_quotes_swallows_no_other(tmp_path, output):
+    log = output.prediction_log("LR")
+    Path(log.path).mkdir(parents=True)
+    # Made up for the test: files that a crash has cut off, among whole ones.
+    endings = ['t,"cut off, here', "", 't,"two\nlines, cut\n', 't,"closed, \\"x\\"",0.0']
+    for number, ending in enumerate(endings):
+        Path(log.path, f"{number}.csv").write_text("t,text,1.0\n" * (100 - 9 * number) + ending)
+    merged = bag(log.merge_into(str(tmp_path / "merged")).read())
+    assert merged == bag(log.read()) and merged.total() == 349
 
 
 def test_a_log_is_never_replaced_by_its_own_result(output):

@@ -27,6 +27,13 @@ def split_fields(line: ColumnOrName, sep: str = ",") -> Column:
     return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field), 1)
 
 
+def ends_inside_quotes(line: Column, sep: str = ",") -> Column:
+    """Whether the line's last field is still open, so that a CSV reader would take in the next."""
+    mark = re.escape(sep)
+    closed_fields = f'(?:(?:"{_QUOTED_BODY})?+[^{mark}]*+{mark})*+'
+    return line.contains('"') & line.rlike(f'(?s)\\A{closed_fields}"{_QUOTED_BODY}\\z')
+
+
 def field_value(field: Column) -> Column:
     """A field without its enclosing quotes and escapes. An empty field is null."""
     body = F.regexp_replace(field, f'(?s)\\A"({_QUOTED_BODY})"?', "$1")

@@ -8,14 +8,16 @@ malformed lines. Files that this library writes may hold any text, line breaks i
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.execution import sibling_session
 from tonewire.functions import ColumnOrName
-from tonewire.functions.fields import field_value, split_fields
+from tonewire.functions.fields import ends_inside_quotes, field_value, split_fields
 from tonewire.sources import storage
 
+FILE_PATH = "_metadata.file_path"
+
 
 def parse_records(
     lines: DataFrame, columns: Sequence[str], header: bool = False, sep: str = ","
@@ -40,24 +42,40 @@ def read_records(
     header: bool = False,
     sep: str = ",",
     columns: Sequence[str] | None = None,
+    naming: Sequence[str] = (),
 ) -> DataFrame:
     """Reads a file or folder with one record per line as strings, dropping malformed lines.
 
     Without ``columns`` the first line decides: it gives the names if it is a header, and
-    otherwise the number of columns, which are then called ``_c0``, ``_c1`` and so on.
+    otherwise the number of columns, which are then called ``_c0``, ``_c1`` and so on. With
+    ``naming``, the header is any line with those fields, and ``columns`` stand in if there is none.
     """
     lines = spark.read.text(path).toDF("line")
-    if columns is None:
-        values = F.transform(split_fields("line", sep), field_value).alias("values")
-        first = lines.where(F.trim("line") != "").select("line", values).first()
-        if first is None:
+    if columns is None or naming:
+        values = F.transform(split_fields("line", sep), field_value)
+        fitting = lines.where(F.trim("line") != "")
+        for name in naming:
+            fitting = fitting.where(F.col("line").contains(name) & F.array_contains(values, name))
+        if first := fitting.select("line", values).first():
+            columns = [(header and name) or f"_c{at}" for at, name in enumerate(first[1])]
+            lines = lines.where(F.col("line") != first["line"]) if header else lines
+        elif columns is None:
             raise ValueError(f"{path} has no line to take the columns from")
-        columns = [(header and name) or f"_c{at}" for at, name in enumerate(first["values"])]
-        if header:
-            lines = lines.where(F.col("line") != first["line"])
     return parse_records(lines, columns, header, sep)
 
 
+def files_with_open_records(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files below ``path`` in which a record spans lines or is cut off inside quotes.
+
+    All others can be divided, and joined, at any line end. The search is shared among tasks.
+    """
+    line = F.col("value")
+    lone_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    files = lines.where(ends_inside_quotes(line) | lone_return).select(FILE_PATH).distinct()
+    return [row[0] for row in files.collect()]
+
+
 @dataclass(frozen=True)
 class Dialect:
     """UTF-8 files in which any text survives. Null and the empty string both come back as null."""
@@ -99,6 +117,11 @@ class Dialect:
         writer = rows.write.mode(mode).partitionBy(*partition_by)
         writer.options(**self._options, **options).csv(path)
 
+    def record(self, *columns: str) -> Column:
+        """The text that ``write`` would give a row with these columns."""
+        options = {name: str(value) for name, value in self._options.items()}
+        return F.to_csv(F.struct(*columns), options)
+
     def export_sorted(
         self,
         rows: DataFrame,

@@ -5,7 +5,6 @@ slot. A micro-batch that is repeated after a crash therefore leaves no duplicate
 all files below the log, so a flat folder of part files is a valid log too.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +13,19 @@ from pyspark.sql import functions as F
 from tonewire.columns import DATETIME, PREDICTION, TEXT
 from tonewire.operators import words
 from tonewire.sources import storage
-from tonewire.sources.delimited import HEADED_TSV, PLAIN_CSV, Dialect, read_unsplit_lines
+from tonewire.sources.delimited import (
+    FILE_PATH,
+    HEADED_TSV,
+    PLAIN_CSV,
+    Dialect,
+    files_with_open_records,
+    read_unsplit_lines,
+)
 from tonewire.sources.tables import empty_table
 
 WORD_COUNTS_SCHEMA = "word string, count long"
 
 MAX_ROWS_PER_FILE = 1_000_000
-MERGED_FILE_BYTES = 256 * 1024**2
 SMALL_LOG_BYTES = 16 * 1024**2
 
 
@@ -120,18 +125,18 @@ class PredictionLog(DelimitedLog):
     def merge_into(self, path: str, files: int = 1) -> "PredictionLog":
         """Replaces ``path`` by the same rows in ``files`` files. The log itself is kept.
 
-        Whole files are copied line by line, without a shuffle and however garbled they are. Rows
-        are parsed only if files have to be divided to reach the number asked for.
+        Whole files are copied line by line, without a shuffle and however garbled they are. A file
+        with an open quote could swallow the next, so its records are parsed and written anew.
         """
         storage.check_apart(self.spark, path, self.path)
         storage.make_folder(self.spark, self.path)
         lines = read_unsplit_lines(self.spark, self.path, files)
+        if open_files := files_with_open_records(self.spark, self.path):
+            is_open = F.col(FILE_PATH).isin(open_files)
+            parsed = self.dialect.read(lines.sparkSession, self.path, self.schema).where(is_open)
+            lines = lines.where(~is_open).union(parsed.select(self.dialect.record(*self.columns)))
         if files == 1 or files <= lines.rdd.getNumPartitions():
             lines.coalesce(files).write.mode("overwrite").text(path, lineSep="\n")
         else:
             self.dialect.write(self.read().repartition(files), path)
         return PredictionLog(self.spark, path, self.tags)
-
-    def files_needed(self) -> int:
-        """How many merged files keep each of them, and the task that writes it, moderate."""
-        return max(1, math.ceil(storage.size_in_bytes(self.spark, self.path) / MERGED_FILE_BYTES))

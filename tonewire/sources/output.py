@@ -3,7 +3,7 @@
     words/log                         partial word counts, one slot per micro-batch
     words/report                      the vocabulary, descending by count
     predictions/model=<name>/log      time, text and predicted class, one slot per micro-batch
-    predictions/model=<name>/merged   the same rows in as few files as is practical
+    predictions/model=<name>/merged   the same rows in one file, or as many as were asked for
     errors/messages                   the messages of batches that failed
     errors/traces                     why they failed
     errors/rejected                   lines of error files that hold no whole message
@@ -69,13 +69,11 @@ class OutputFolder:
     """The logs and final files below ``path``.
 
     ``tags`` name columns of the messages that all logs carry along, such as a delivery id.
-    ``files`` is the number of files in each final output. Without it the word report is one file,
-    and so is a merged output until it grows too large for that.
+    ``files`` is the number of files in each final output. One file has one writer, so ask for more
+    where the outputs are large.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, tags: Sequence[str] = (), files: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, tags: Sequence[str] = (), files: int = 1):
         self.spark = spark
         self.path = path
         self.tags = tuple(tags)
@@ -110,14 +108,13 @@ class OutputFolder:
         return resumable[-1] if resumable else self.new_run()
 
     def write_word_report(self) -> None:
-        self.word_log.export_report(self.word_report_path, self.files or 1)
+        self.word_log.export_report(self.word_report_path, self.files)
 
     def merge_predictions(self, models: Sequence[str] = ()) -> None:
         """Rebuilds every model's merged output; the ``models`` named get one even without a log."""
 
         def merge(model: str) -> None:
-            log = self.prediction_log(model)
-            log.merge_into(self.merged_output(model).path, self.files or log.files_needed())
+            self.prediction_log(model).merge_into(self.merged_output(model).path, self.files)
 
         map_together(self.spark, merge, {*models, *self.model_names()})
 
