@@ -102,6 +102,21 @@ def test_evaluation_needs_only_the_labelled_files(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("text", ["one line", '"two\nlines"'])
+def test_evaluation_counts_records_alike_whether_or_not_they_span_lines(spark, tmp_path, text):
+    # Made up for the test: after a whole record, one with a field too many and one cut short.
+    records = f"sentences,prediction,label\n{text},1.0,1\nb,0.0,0,extra\nc,1.0\nd,0,0\n"
+    (tmp_path / "RF.csv").write_text(records)
+    main(["evaluate", str(tmp_path / "RF.csv"), f"--to={tmp_path / 'report'}"])
+    assert {row.accuracy for row in spark.read.parquet(str(tmp_path / "report")).collect()} == {75}
+
+
+def test_training_files_without_a_usable_row_give_an_empty_report(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("1,maybe,text\n")
+    source = app.ModelSource(str(tmp_path / "models"), training_files=str(tmp_path / "train.csv"))
+    assert source.training_fit(spark).collect() == [] and not (tmp_path / "models").exists()
+
+
 def test_logs_can_be_compacted_and_consolidated_on_their_own(spark, tmp_path):
     (tmp_path / "words/log").mkdir(parents=True)
     (tmp_path / "words/log/old.csv").write_text("word\tcount\nsun\t1\nsun\t1\n")

@@ -84,8 +84,8 @@ def test_unusable_separator_is_refused(sep):
 
 def test_training_file_without_header_loses_no_record(spark, tmp_path):
     (tmp_path / "a.csv").write_text(TRAINING_CSV)
-    (tmp_path / "b.csv").write_text("7,0,first line\n")
-    result = labelled.read_training_files(spark, str(tmp_path), labelled.TRAINING_FIELDS)
+    (tmp_path / "b.csv").write_text("7,0,first line\n" * 100)
+    result = labelled.read_training_files(spark, str(tmp_path))
     assert set(rows(result)) == {
         ("good phone", 1.0),
         ("bad, very bad", 0.0),
@@ -104,10 +104,18 @@ def test_labelled_predictions_may_differ_in_layout(spark, tmp_path):
     (tmp_path / "a.csv").write_text('label,sentences,prediction\n1,"two\nlines",0.0\n')
     (tmp_path / "b.csv").write_bytes(b"prediction,label\r\n1.0,1\r\n")
     paths = {name: str(tmp_path / f"{name}.csv") for name in "ab"}
-    result = labelled.read_labelled_predictions(spark, paths, multi_line=True)
+    result = labelled.read_labelled_predictions(spark, paths)
     assert set(rows(result)) == {("a", "1", "0.0"), ("b", "1", "1.0")}
 
 
+def test_one_large_labelled_file_is_shared_among_tasks(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "a.csv").write_text("sentences,prediction,label\n" + '"a, \\"b",1.0,1\n' * 1000)
+    result = labelled.read_labelled_predictions(spark, {"a": str(tmp_path / "a.csv")})
+    assert bag(result) == {("a", "1", "1.0"): 1000}
+    assert result.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 @pytest.mark.parametrize("dialect", [PLAIN_CSV, HEADED_TSV])
 def test_any_text_survives_writing_and_reading(spark, tmp_path, dialect):
     texts = [*TEXTS, *strings_over('a"\\,\t\n\r #', 3)]

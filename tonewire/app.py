@@ -9,14 +9,16 @@ from enum import Enum
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewire.columns import DATETIME
+from tonewire.columns import DATETIME, LABEL
+from tonewire.execution import spread
 from tonewire.learning.classifiers import DEFAULT_MODELS, Models
 from tonewire.learning.store import ModelStore, ModelTables
-from tonewire.operators.prepare import stamp_datetime
+from tonewire.operators import evaluation
+from tonewire.operators.prepare import stamp_datetime, with_usable_label
 from tonewire.sources import storage
 from tonewire.sources.labelled import read_training_files
 from tonewire.sources.output import OutputFolder
-from tonewire.sources.tables import Tables
+from tonewire.sources.tables import Tables, empty_table
 from tonewire.streaming.fanout import FanOut
 from tonewire.streaming.runner import StopRule
 from tonewire.streaming.sinks import PredictionWriter, Sink, WordCounter
@@ -43,7 +45,6 @@ class ModelSource:
     folder: str
     names: Sequence[str] = DEFAULT_MODELS
     training_files: str | None = None
-    training_fields: Sequence[str] | None = None
     stop_words: Collection[str] | None = None
 
     def open(self, spark: SparkSession, refit: bool = False) -> Models:
@@ -72,7 +73,14 @@ class ModelSource:
             raise FileNotFoundError(
                 f"models must be trained, but there are no training files at {self.training_files}"
             )
-        return read_training_files(spark, self.training_files, self.training_fields)
+        return read_training_files(spark, self.training_files)
+
+    def training_fit(self, spark: SparkSession) -> DataFrame:
+        """How the models fit each class of the training files. Without usable rows, none is made."""
+        train = spread(with_usable_label(self.read_training(spark)))
+        if train.isEmpty():
+            return empty_table(spark, "model string, label double, train_rows long, correct long")
+        return evaluation.training_fit(self.open(spark).score(train, LABEL), LABEL)
 
 
 def standard_sinks(output: OutputFolder, models: Models) -> list[Sink]:

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.columns import LABEL, PREDICTION
+from tonewire.execution import map_together
 from tonewire.functions.fields import field_value, split_fields
 from tonewire.functions.values import parse_number
 from tonewire.operators.prepare import normalize_input
-from tonewire.sources.delimited import parse_records, read_records
+from tonewire.sources.delimited import (
+    FILE_PATH,
+    files_with_open_records,
+    parse_records,
+    read_records,
+)
 from tonewire.sources.tables import empty_table
 
 # The header of a training file: the supplier's id, the class and the message.
@@ -26,14 +32,19 @@ def _labelled_messages(records: DataFrame) -> DataFrame:
     return normalize_input(records.select(TEXT_FIELD, CLASS_FIELD), TEXT_FIELD, CLASS_FIELD)
 
 
-def read_training_files(
-    spark: SparkSession, path: str, fields: Sequence[str] | None = None
-) -> DataFrame:
-    """Reads headed training CSV as ``sentences`` and ``label``, dropping malformed lines.
+def read_training_records(spark: SparkSession, path: str) -> DataFrame:
+    """Reads training CSV as strings, dropping malformed lines.
 
-    The files' ``fields`` are taken from the first line unless they are given.
+    The header is a line, in any file, that names the class and the text. Without such a line, the
+    fields are the ``TRAINING_FIELDS``.
     """
-    return _labelled_messages(read_records(spark, path, header=True, columns=fields))
+    needed = (CLASS_FIELD, TEXT_FIELD)
+    return read_records(spark, path, header=True, columns=TRAINING_FIELDS, naming=needed)
+
+
+def read_training_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``read_training_records`` as ``sentences`` and ``label``."""
+    return _labelled_messages(read_training_records(spark, path))
 
 
 def parse_training_lines(lines: DataFrame) -> DataFrame:
@@ -64,18 +75,24 @@ def audit_training_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_labelled_predictions(
-    spark: SparkSession, paths: Mapping[str, str], multi_line: bool = False
-) -> DataFrame:
+def read_labelled_predictions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Reads one headed CSV per model into ``model``, ``label`` and ``prediction``, as text.
 
-    Each file needs the last two columns; its other columns and their order do not matter. With
-    ``multi_line`` a quoted text may span lines, but a file can no longer be shared among tasks.
+    Each file needs the last two columns; its other columns and their order do not matter. Every
+    record counts, and fields that it lacks are null. A quoted text may span lines; only a file in
+    which one does is read by a single task.
     """
-    reader = spark.read.options(header=True, multiLine=multi_line, mode="DROPMALFORMED")
-    tables = (
-        reader.csv(path).select(F.lit(model).alias("model"), LABEL, PREDICTION)
-        for model, path in paths.items()
-    )
+
+    def read(model: str) -> DataFrame:
+        path = paths[model]
+        open_files = files_with_open_records(spark, path)
+        is_open = F.col(FILE_PATH).isin(open_files)
+        records = spark.read.csv(path, header=True)
+        if open_files:
+            whole = spark.read.csv(path, records.schema, header=True, multiLine=True)
+            records = records.where(~is_open).union(whole.where(is_open))
+        return records.select(F.lit(model).alias("model"), LABEL, PREDICTION)
+
+    tables = map_together(spark, read, paths)
     nothing = empty_table(spark, f"model string, {LABEL} string, {PREDICTION} string")
     return reduce(DataFrame.union, tables, nothing)
