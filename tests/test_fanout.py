@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.helpers import STOP_WORDS, Inbox, bag, column, data_files, rows, table, word_counts
 from tonewire.sources.output import OutputFolder
-from tonewire.streaming import fanout
 from tonewire.streaming.fanout import FanOut
 from tonewire.streaming.recovery import retry_failed_batches
 from tonewire.streaming.sinks import PredictionWriter, WordCounter
@@ -118,9 +117,20 @@ def test_unknown_culprit_is_found_among_the_deliveries_of_a_batch(inbox, output,
     assert saved_texts(output) == ["poison", "poison", "rain"]
 
 
-@pytest.mark.parametrize("max_listed", [1_000, 1])
-def test_null_text_fails_only_its_own_delivery(inbox, output, monkeypatch, max_listed):
-    monkeypatch.setattr(fanout, "MAX_LISTED_DELIVERIES", max_listed)
+def test_thousands_of_bad_deliveries_take_no_more_jobs_than_a_few(spark, inbox, output):
+    strict, context, jobs = WordCounter(output, STOP_WORDS, True), spark.sparkContext, []
+    for bad in (5, 5_000):
+        batch = table(spark, SCHEMA, *[(n, NOON, None if n < bad else "sun") for n in range(5_001)])
+        context.setLocalProperty("spark.jobGroup.id", f"{bad} bad")
+        FanOut(inbox.stream, output, [strict], run=bad, delivery="delivery").process(batch, 0)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{bad} bad")))
+    assert jobs[0] == jobs[1] and logged_words(output) == {"sun": 4_997}
+    assert (len(saved_texts(output)), output.errors.traces().count()) == (5_005, 2)
+
+
+def test_null_text_fails_only_its_own_delivery(inbox, output):
     texts = {1: [None, "rain"], 2: ["", "sun"], 3: [None]}
     inbox.deliver(*[(number, NOON, text) for number in texts for text in texts[number]])
     strict = WordCounter(output, STOP_WORDS, require_text=True)

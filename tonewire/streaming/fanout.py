@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tonewire.execution import cached, spread_batch
 from tonewire.sources.output import OutputFolder
+from tonewire.sources.storage import materialize
 from tonewire.streaming.runner import WHEN_DRAINED, StopRule, StreamRun
 from tonewire.streaming.sinks import BadMessages, Sink
 
 logger = logging.getLogger(__name__)
 
-MAX_LISTED_DELIVERIES = 1_000
-
 
 class _Failure(NamedTuple):
     step: str
@@ -88,9 +87,9 @@ class FanOut:
     def _isolate(self, messages: DataFrame, slot: str, failure: _Failure) -> None:
         """Sets only the deliveries at fault aside. If the error does not tell, halves are tried."""
         delivery = F.col(self._delivery)
-        if at_fault := self._named_by(failure.error, messages):
-            self._set_aside(messages.where(delivery.isin(at_fault)), f"{slot}/bad", failure)
-            if not (others := messages.where(~delivery.isin(at_fault))).isEmpty():
+        if (at_fault := self._named_by(failure.error, messages)) is not None:
+            self._set_aside(messages.join(at_fault, self._delivery, "semi"), f"{slot}/bad", failure)
+            if not (others := messages.join(at_fault, self._delivery, "anti")).isEmpty():
                 self._deliver(others, f"{slot}/rest")
             return
         low, high = messages.agg(F.min(delivery), F.max(delivery)).first()
@@ -101,13 +100,12 @@ class FanOut:
         for first, last in ((low, middle), (middle + 1, high)):
             self._deliver(messages.where(delivery.between(first, last)), f"{slot}/{first}to{last}")
 
-    def _named_by(self, error: Exception, messages: DataFrame) -> list[int]:
-        """The deliveries that an error points at, unless there are too many to list."""
+    def _named_by(self, error: Exception, messages: DataFrame) -> DataFrame | None:
+        """The deliveries that an error points at, if any. Storing them tells Spark their size."""
         if not isinstance(error, BadMessages):
-            return []
-        at_fault = messages.where(error.condition).select(self._delivery).distinct()
-        listed = [row[0] for row in at_fault.take(MAX_LISTED_DELIVERIES + 1)]
-        return listed if len(listed) <= MAX_LISTED_DELIVERIES else []
+            return None
+        named = messages.where(error.condition).select(self._delivery).distinct()
+        return None if (at_fault := materialize(named, "faulty")).isEmpty() else at_fault
 
     def _set_aside(self, messages: DataFrame, slot: str, failure: _Failure) -> None:
         logger.warning("Setting %s aside: %s raised %r", slot, *failure)
