@@ -62,6 +62,12 @@ def test_training_lines_are_split_once(spark, small_dir):
     assert plan_of(parsed.where("label = 1")).count("regexp_extract_all") == 1
 
 
+def test_ranking_never_shuffles_the_vocabulary_by_count(spark, small_dir, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(vocabulary.word_ranking(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_top_words_are_cut_before_they_are_shuffled_by_day(spark, small_dir):
     assert "20, Partial" in plan_of(vocabulary.trending_words(spark, small_dir))
 

@@ -24,9 +24,10 @@ def rank_by_count(counts: DataFrame) -> DataFrame:
     """Adds ``rank``: 1 plus the number of rows with a higher ``count``.
 
     Only the distinct counts are put in order. Counts that add up to ``n`` have fewer than
-    ``sqrt(2n)`` distinct values, however many rows there are.
+    ``sqrt(2n)`` distinct values, however many rows there are. They are broadcast, since most rows
+    share the lowest counts and would crowd into a few tasks.
     """
     ties = counts.groupBy("count").agg(F.count("*").alias("ties"))
     at_least_as_high = F.sum("ties").over(Window.orderBy(F.desc("count")))
     ranks = ties.select("count", (at_least_as_high - F.col("ties") + 1).alias("rank"))
-    return counts.join(ranks, "count", "left").select(*counts.columns, "rank")
+    return counts.join(F.broadcast(ranks), "count", "left").select(*counts.columns, "rank")
