@@ -6,8 +6,7 @@ from tests.helpers import STOP_WORDS, Inbox, bigrams_of, messages, plan_of, rows
 from tests.odd_rows import TEXTS
 from tonewire.columns import FEATURES
 from tonewire.learning.embedding import BROADCAST_LIMIT_SETTING, Embedding
-from tonewire.learning.features import Ranges, feature_vector
-from tonewire.streaming.runner import archive
+from tonewire.learning.features import Ranges, TextFeatures, feature_vector
 
 VECTORS = {
     "good": [1.0, 2.0, 4.0],
@@ -92,11 +91,13 @@ def test_vector_holds_the_features_in_order(spark):
     assert list(vector) == list(range(9))
 
 
-def test_features_of_a_stream_equal_those_of_a_table(spark, tmp_path, saved_models):
+def test_features_of_a_stream_equal_those_of_a_table(spark, tmp_path, embedding_of):
+    features = TextFeatures(embedding_of(VECTORS), Ranges((-1.0,) * 9, (3.0,) * 9))
     inbox = Inbox(spark, tmp_path / "inbox", "message_id long, sentences string")
     numbered = list(enumerate(TEXTS))
     inbox.deliver(*numbered[:7])
     inbox.deliver(*numbered[7:])
-    streamed = archive(saved_models.features.transform(inbox.stream), str(tmp_path / "archive"))
-    at_once = saved_models.features.transform(messages(spark, *TEXTS))
-    assert sorted(rows(streamed)) == rows(at_once)
+    streamed = features.transform_stream(inbox.stream, str(tmp_path / "features"))
+    assert sorted(rows(streamed)) == sorted(rows(features.transform(messages(spark, *TEXTS))))
+    with pytest.raises(ValueError, match="transform_stream"):
+        features.transform(inbox.stream)

@@ -72,7 +72,7 @@ class Embedding:
         """Adds the unscaled ``f0`` to ``f8``.
 
         An unknown term adds nothing to the sum but counts in the divisor, and a block without
-        terms is all zeros. With a large table, call this on a stream's micro-batches.
+        terms is all zeros. For a stream, call this on its micro-batches.
         """
         return self._look_up(messages, Vocabulary.embed, [f"{name} double" for name in FEATURES])
 
@@ -89,10 +89,10 @@ class Embedding:
     def _look_up(self, messages: DataFrame, method: Callable, fields: list[str]) -> DataFrame:
         """Adds the columns that a ``method`` of ``Vocabulary`` makes from the messages' tokens."""
         added = StructType.fromDDL(", ".join(fields))
+        if messages.isStreaming:
+            raise ValueError("embed each micro-batch, as TextFeatures.transform_stream does")
         if self.is_small:
             return self._look_up_in_place(messages, method, added)
-        if messages.isStreaming:
-            raise ValueError("the vectors are too large to broadcast: embed each micro-batch")
         return self._look_up_by_join(messages, method, added)
 
     @cached_property
@@ -126,17 +126,15 @@ class Embedding:
 
         # The chunks are written down, so that they stay the same if a task has to run again.
         chunk = F.shiftright(F.monotonically_increasing_id(), _CHUNK_BITS)
-        chunked = materialize(messages.withColumn("_chunk", chunk), "chunks")
-        slots = terms.term_slots(chunked, stop_words, "_chunk")
+        tokenized = messages.withColumns({"_chunk": chunk, "_tokens": tokenize(TEXT)})
+        chunked = materialize(tokenized, "chunks")
+        slots = terms.term_slots(chunked, F.col("_tokens"), stop_words, "_chunk")
         asked = slots.select(F.col("_chunk").alias("asked_by"), "term").distinct()
         # The few terms of a micro-batch go to the table, which spares it the shuffle.
         few = _fits_broadcast(chunked, F.octet_length(TEXT) * _TERM_BYTES_PER_TEXT_BYTE)
         answers = asked.hint("broadcast" if few else "merge").join(self.vectors, "term")
         return (
-            chunked.repartition("_chunk")
-            .sortWithinPartitions("_chunk")
-            .withColumn("_tokens", tokenize(TEXT))
-            .groupBy("_chunk")
+            chunked.groupBy("_chunk")
             .cogroup(answers.groupBy("asked_by"))
             .applyInArrow(look_up, StructType([*chunked.select(kept).schema, *added]))
         )

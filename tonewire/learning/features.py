@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tonewire.columns import FEATURES, TEXT
 from tonewire.learning.embedding import Embedding
 from tonewire.sources.storage import materialize
+from tonewire.streaming.runner import WHEN_DRAINED, StopRule, archive
 
 
 def feature_vector() -> Column:
@@ -50,6 +51,12 @@ class TextFeatures:
         """Adds the scaled features ``f0`` to ``f8`` of ``sentences``."""
         return self.ranges.transform(self.embedding.transform(messages))
 
+    def transform_stream(
+        self, messages: DataFrame, folder: str, stop: StopRule = WHEN_DRAINED
+    ) -> DataFrame:
+        """Stores a stream's rows with their features in ``folder``, and returns all rows there."""
+        return archive(messages, folder, stop, self.transform)
+
 
 def fit_features(
     messages: DataFrame, stop_words: Collection[str], *keep: str

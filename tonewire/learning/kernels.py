@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -21,17 +22,20 @@ Layer = tuple[np.ndarray, np.ndarray]
 
 
 class Vocabulary(NamedTuple):
-    """A stop list, with the known terms and their vectors: first of words, then of bigrams."""
+    """A stop list, with the known terms and their vectors: first of words, then of bigrams.
+
+    An index hashes its terms when it is first used, so a worker pays for that once, not per batch.
+    """
 
     stop_words: pa.Array
-    terms: list[pa.Array]
+    terms: list[pd.Index]
     vectors: list[np.ndarray]
 
     @classmethod
     def of(cls, table: pa.Table, stop_words: Sequence[str]) -> "Vocabulary":
         is_bigram = pc.match_substring(table["term"], " ")
         blocks = [table.filter(pc.invert(is_bigram)), table.filter(is_bigram)]
-        terms = [block["term"].combine_chunks() for block in blocks]
+        terms = [pd.Index(block["term"].to_numpy(), object) for block in blocks]
         vectors = [
             pc.list_flatten(block["vector"]).to_numpy().reshape(len(block), dimensions).T.copy()
             for block, dimensions in zip(blocks, (WORD_DIMENSIONS, BIGRAM_DIMENSIONS))
@@ -65,7 +69,9 @@ class Vocabulary(NamedTuple):
         bigrams = pc.binary_join_element_wise(flat.take(starts), flat.take(starts + 1), space)
         blocks = [(flat.filter(kept), owners[kept]), (bigrams, owners[starts])]
         for (terms, messages), known in zip(blocks, self.terms):
-            yield terms, messages, pc.index_in(terms, value_set=known).fill_null(-1).to_numpy()
+            coded = terms.dictionary_encode()
+            places = known.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+            yield terms, messages, places[coded.indices.to_numpy()]
 
 
 def _leaf_reached(features: np.ndarray, nodes: Sequence[tuple]) -> np.ndarray:

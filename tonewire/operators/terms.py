@@ -6,7 +6,7 @@ stop words included, so that a negation such as "not good" survives.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.columns import TEXT
@@ -30,7 +30,9 @@ def bigram_sequences(messages: DataFrame) -> DataFrame:
     return tokenized.select(text.ngrams("tokens").alias("terms"))
 
 
-def term_slots(messages: DataFrame, stop_words: Collection[str], *keep: str) -> DataFrame:
+def term_slots(
+    messages: DataFrame, tokens: Column, stop_words: Collection[str], *keep: str
+) -> DataFrame:
     """One row per message, token ``position`` and ``block``, with the ``term`` that starts there.
 
     ``term`` is null where none starts: at a stop word, or at the last token for bigrams. Every
@@ -40,7 +42,7 @@ def term_slots(messages: DataFrame, stop_words: Collection[str], *keep: str) ->
     word = F.when(~text.is_stop_word(token, stop_words), token)
     bigram = F.concat(token, F.lit(" "), F.get("tokens", F.col("position") + 1))
     return (
-        messages.select(*keep, text.tokenize(TEXT).alias("tokens"))
+        messages.select(*keep, tokens.alias("tokens"))
         .select(*keep, "tokens", F.posexplode_outer("tokens").alias("position", "token"))
         .select(*keep, "position", F.posexplode(F.array(word, bigram)).alias("block", "term"))
         .withColumn("block", F.when(F.col("block") == 0, WORD).otherwise(BIGRAM))
@@ -55,7 +57,7 @@ def vocabulary_size(messages: DataFrame, stop_words: Collection[str], period: st
     period, ``all``, so the messages are read once and no term is shuffled.
     """
     sketches = (
-        term_slots(messages, stop_words, period)
+        term_slots(messages, text.tokenize(TEXT), stop_words, period)
         .groupBy(period, "block")
         .agg(
             F.count("term").alias("occurrences"),

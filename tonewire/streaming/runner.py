@@ -143,13 +143,23 @@ class StreamRun:
         return self._has_batch or self._query.lastProgress is not None
 
 
-def archive(stream: DataFrame, folder: str, stop: StopRule = WHEN_DRAINED) -> DataFrame:
-    """Stores each row of a stream exactly once, as Parquet, and returns all rows stored so far."""
+def archive(
+    stream: DataFrame,
+    folder: str,
+    stop: StopRule = WHEN_DRAINED,
+    step: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Stores each row of a stream exactly once, as Parquet, and returns all rows stored so far.
+
+    Each micro-batch first goes through ``step``, which may do anything that a table allows.
+    """
     spark, rows = stream.sparkSession, f"{folder}/rows"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows}/batch={batch_id}")
+        step(batch).write.mode("overwrite").parquet(f"{rows}/batch={batch_id}")
 
+    with storage.scratch_scope():
+        schema = step(spark.createDataFrame([], stream.schema).limit(0)).schema
     storage.make_folder(spark, rows)
     StreamRun(stream, f"{folder}/checkpoint").run(store, stop)
-    return spark.read.schema(stream.schema).parquet(rows, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(rows, recursiveFileLookup=True)
