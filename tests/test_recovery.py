@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pytest
+
 from tests.helpers import bag, data_files, rows, table
 from tonewire.sources.output import OutputFolder
 from tonewire.streaming import recovery
@@ -35,6 +37,15 @@ def test_replaying_again_adds_no_duplicates_and_keeps_other_rows(spark, tmp_path
     assert rows(rejected.drop("replay")) == [(1, 0, "cut of")]
 
 
+def test_failure_that_has_gained_a_line_since_its_replay_is_refused(spark, tmp_path, saved_models):
+    output, models = OutputFolder(spark, str(tmp_path)), saved_models.only("LR")
+    lines = [(1, 0, f"first,{NOON}"), (1, 0, f"added,{NOON}")]
+    recovery.replay_failed_lines(table(spark, LINES, lines[0]), models, output)
+    with pytest.raises(ValueError, match="other lines"):
+        recovery.replay_failed_lines(table(spark, LINES, *lines), models, output)
+    assert output.prediction_log("LR").read().count() == 1
+
+
 def test_replay_that_died_before_its_ledger_is_taken_over(spark, tmp_path, saved_models):
     output, models = OutputFolder(spark, str(tmp_path)), saved_models.only("LR")
     log = output.prediction_log("LR")

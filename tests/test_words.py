@@ -13,6 +13,7 @@ from tests.helpers import (
     words_of,
 )
 from tests.odd_rows import TEXTS
+from tonewire.functions.text import tokenize
 from tonewire.operators import terms, words
 from tonewire.operators.ranking import rank_by_count, top_per_group
 
@@ -34,7 +35,8 @@ def test_overlapping_bigrams_each_occur(spark):
 
 
 def test_term_slots_hold_every_term_and_every_message(spark):
-    slots = terms.term_slots(messages(spark, *TEXTS), STOP_WORDS, "message_id").collect()
+    feed, tokens = messages(spark, *TEXTS), tokenize("sentences")
+    slots = terms.term_slots(feed, tokens, STOP_WORDS, "message_id").collect()
     for block, terms_of in ((terms.WORD, words_of), (terms.BIGRAM, bigrams_of)):
         own = [slot for slot in slots if slot.block == block]
         assert Counter((slot.message_id, slot.term) for slot in own if slot.term) == Counter(

@@ -60,12 +60,20 @@ def parse_failed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _ledger_entries(lines: DataFrame) -> DataFrame:
+    """Each failure, with the number and a checksum of its lines as its ``content``."""
+    checksum = F.sum(F.xxhash64("line").cast("decimal(28)")).alias("checksum")
+    content = F.struct(F.count("*").alias("lines"), checksum)
+    return lines.groupBy(*FAILURE_KEY).agg(content.alias("content"))
+
+
 def replay_failed_lines(lines: DataFrame, models: Models, output: OutputFolder) -> DataFrame:
     """Classifies the messages of unquoted error files and logs them under their original times.
 
     ``lines`` holds whole failures, each named by its ``run_id`` and ``error_no``. A ledger lists
-    the failures that were replayed before, and those are not logged again. Returns all lines with
-    their ``status`` and, unless rejected, each model's prediction.
+    the failures that were replayed before, and those are not logged again; one that comes back
+    with other lines than before is refused. Returns all lines with their ``status`` and, unless
+    rejected, each model's prediction.
     """
     replayed = F.col("status") == REPLAYED
     predicted = models.predict(parse_failed_lines(spread(lines))).withColumns(
@@ -78,6 +86,9 @@ def replay_failed_lines(lines: DataFrame, models: Models, output: OutputFolder)
     slot, new = f"replay={max(done, default=0) + 1}", outcome
     if done:
         listed = spark.read.parquet(*[f"{ledger}/replay={number}" for number in done])
+        known = _ledger_entries(outcome).toDF(*FAILURE_KEY, "given").join(listed, list(FAILURE_KEY))
+        if changed := known.where(F.col("given") != F.col("content")).select(*FAILURE_KEY).first():
+            raise ValueError(f"the failure {changed.asDict()} was replayed before with other lines")
         new = outcome.join(listed, list(FAILURE_KEY), "anti")
 
     def append_to_log(model: str) -> None:
@@ -90,7 +101,7 @@ def replay_failed_lines(lines: DataFrame, models: Models, output: OutputFolder)
 
     run_together(spark, keep_rejected, *[partial(append_to_log, model) for model in models.names])
     # The ledger comes last, so that the next replay takes over the slot of one that died.
-    storage.replace_table(new.select(*FAILURE_KEY).distinct(), f"{ledger}/{slot}")
+    storage.replace_table(_ledger_entries(new), f"{ledger}/{slot}")
     return outcome
 
 
