@@ -15,7 +15,7 @@ from tonewire.learning.skipgram import SkipGram, learn_vectors
 
 def fitted(spark, sequences, **settings):
     given = table(spark, "terms array<string>", *zip(sequences))
-    learned = learn_vectors(given, lambda rows: rows, SkipGram(**{"dimensions": 3} | settings))
+    learned = learn_vectors(given, SkipGram(**{"dimensions": 3} | settings))
     return {row.term: row for row in learned.collect()}
 
 
@@ -40,15 +40,19 @@ def test_nothing_to_learn_from(spark, sequences):
     assert set(fitted(spark, sequences)) == {term for terms in sequences for term in terms}
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [{}, {"min_sequences_per_task": 500}, {"terms_per_block": 6_000}],
-    ids=["one block", "many tasks", "many blocks"],
-)
-def test_terms_of_one_topic_end_up_together_despite_a_viral_sequence(spark, set_option, settings):
-    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
+def test_vectors_depend_on_neither_the_order_of_rows_nor_the_session(spark, set_option):
+    sequences, results = topic_sequences(900), []
+    for partitions, given in (("3", sequences), ("11", sequences[::-1])):
+        set_option("spark.sql.shuffle.partitions", partitions)
+        vectors = fitted(spark, given, terms_per_block=600)
+        results.append([vectors[term].vector for term in sorted(vectors)])
+    assert np.allclose(*results)
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 7, 50])
+def test_terms_of_one_topic_end_up_together_despite_a_viral_sequence(spark, blocks):
     viral = [["a0", "a1", "a2", "a3"]] * 2000
-    vectors = fitted(spark, topic_sequences(4000) + viral, **settings)
+    vectors = fitted(spark, topic_sequences(4000) + viral, terms_per_block=40_000 // blocks + 1)
     assert sum(row.occurrences for row in vectors.values()) == 4000 * 8 + 2000 * 4
     units = {term: row.vector / np.linalg.norm(row.vector) for term, row in vectors.items()}
     cosines = {True: [], False: []}

@@ -1,7 +1,7 @@
 """Turning messages into the mean vectors of their words and of their bigrams."""
 
 from collections.abc import Callable, Collection
-from functools import cached_property, partial
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -30,12 +30,11 @@ _TERM_BYTES_PER_TEXT_BYTE = 32.0
 
 
 def learn_word_vectors(messages: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    sequences_of = partial(terms.word_sequences, stop_words=stop_words)
-    return learn_vectors(messages.select(TEXT), sequences_of, SkipGram(WORD_DIMENSIONS))
+    return learn_vectors(terms.word_sequences(messages, stop_words), SkipGram(WORD_DIMENSIONS))
 
 
 def learn_bigram_vectors(messages: DataFrame) -> DataFrame:
-    return learn_vectors(messages.select(TEXT), terms.bigram_sequences, SkipGram(BIGRAM_DIMENSIONS))
+    return learn_vectors(terms.bigram_sequences(messages), SkipGram(BIGRAM_DIMENSIONS))
 
 
 def _fits_broadcast(rows: DataFrame, bytes_per_row: Column) -> bool:

@@ -4,33 +4,34 @@ MLlib's ``Word2Vec`` holds the whole vocabulary on one machine and sends it to e
 every term gets a vector, and handles and links make the vocabulary grow with the data, so the
 work is arranged as a plain shuffle-and-aggregate job instead:
 
-1. The messages are dealt out evenly and at random, which also spreads a viral one.
-2. Each task trains on blocks of bounded size, holding only the terms of the block at hand
-   (skip-gram with negative sampling, Mikolov et al. 2013; AdaGrad steps, Duchi et al. 2011).
-3. A solution is only fixed up to a rotation. To put the blocks in one frame, each is rotated
-   onto an *anchor*: the vectors of the commonest terms from a trial on a small sample.
+1. The sequences are dealt into blocks of bounded size by a hash of their terms. Copies go to
+   successive blocks, which spreads a viral message. The data alone decides what each block holds.
+2. Each block is trained by itself, with only its own terms in memory (skip-gram with negative
+   sampling, Mikolov et al. 2013; AdaGrad steps, Duchi et al. 2011). A term starts from the same
+   vector in every block.
+3. A solution is only fixed up to a rotation. To put the blocks in one frame, each is rotated onto
+   its start vectors, and then onto the mean of all blocks (generalised Procrustes analysis).
 4. A term's vector is the mean over the blocks, weighted by its occurrences in each.
 """
 
+import math
 import sys
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.execution import shuffle_width
+from tonewire.sources.storage import materialize
 
 # The classes here travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ANCHOR_TERMS = 2_000
-
 
 class _AdaGradVectors:
     """Vectors whose steps shrink as their squared gradients add up.
@@ -63,55 +64,39 @@ class SkipGram:
     negatives: int = 2
     step_size: float = 0.5
     pairs_per_step: int = 1024
-    terms_per_block: int = 500_000
-    min_sequences_per_task: int = 3_500
+    terms_per_block: int = 100_000
     seed: int = 1
 
     @property
     def axes(self) -> list[str]:
         return [f"axis_{axis}" for axis in range(self.dimensions)]
 
-    def train_blocks(
-        self, anchor: pa.Table | None, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Yields each block's terms with their vectors, and their occurrences as ``weight``.
-
-        A task that works alone takes its first block as the anchor for the others.
-        """
-        for sequences in self._blocks(batches):
-            encoded = sequences.flatten().dictionary_encode()
-            ids, terms = encoded.indices.to_numpy(), encoded.dictionary
-            random = np.random.default_rng([self.seed, len(ids), len(terms)])
-            pairs = self._context_pairs(ids, pc.list_parent_indices(sequences).to_numpy(), random)
-            vectors = self._optimize(len(terms), pairs, random)
-            if anchor is not None:
-                vectors = self._rotated_onto(anchor, terms, vectors)
-            columns = {"term": terms, "weight": np.bincount(ids)}
-            result = pa.record_batch(columns | dict(zip(self.axes, vectors.astype(float))))
-            if anchor is None:
-                anchor = pa.table(result)
-            yield result
-
-    def _blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray]:
-        block, size = [], 0
-        for batch in batches:
-            if terms := len(batch["terms"].flatten()):
-                block.append(batch["terms"])
-                size += terms
-            if size >= self.terms_per_block:
-                yield pa.concat_arrays(block)
-                block, size = [], 0
-        if block:
-            yield pa.concat_arrays(block)
-
-    def _rotated_onto(self, anchor: pa.Table, terms: pa.Array, vectors: np.ndarray) -> np.ndarray:
-        """Solves the orthogonal Procrustes problem over the terms that both sides have."""
-        found = pc.index_in(anchor["term"], value_set=terms)
-        shared = anchor.filter(found.is_valid())
-        targets = np.array([shared[axis].to_numpy() for axis in self.axes])
-        own = vectors.take(found.drop_null().to_numpy(), axis=1)
-        left, _, right = np.linalg.svd((targets * shared["weight"].to_numpy()) @ own.T)
-        return left @ right @ vectors
+    def train(self, block: pa.Table) -> pa.Table:
+        """From a block's distinct sequences and their copies, its terms with weights and vectors."""
+        block = block.sort_by("hash")
+        sequences = block["terms"].combine_chunks()
+        sequences = sequences.take(np.repeat(np.arange(len(block)), block["copies"]))
+        encoded = sequences.flatten().dictionary_encode()
+        ids, terms, number = encoded.indices.to_numpy(), encoded.dictionary, block["block"][0]
+        random = np.random.default_rng([self.seed, number.as_py()])
+        pairs = self._context_pairs(ids, pc.list_parent_indices(sequences).to_numpy(), random)
+        start, weights = self._start_vectors(terms), np.bincount(ids)
+        vectors = _rotated(self._optimize(start, pairs), start, weights)
+        columns = {"block": pa.repeat(number, len(terms)), "term": terms, "weight": weights}
+        return pa.table(columns | dict(zip(self.axes, vectors)))
+
+    def align(self, block: pa.Table) -> pa.Table:
+        """Rotates a block's vectors onto their terms' ``mean`` over all blocks."""
+        own = np.array([block[axis].to_numpy() for axis in self.axes])
+        means = pc.list_flatten(block["mean"]).to_numpy().reshape(len(block), -1).T
+        vectors = _rotated(own, means, block["weight"].to_numpy())
+        kept = {name: block[name] for name in ("block", "term", "weight")}
+        return pa.table(kept | dict(zip(self.axes, vectors)))
+
+    def _start_vectors(self, terms: pa.Array) -> np.ndarray:
+        hashes = pd.util.hash_array(terms.to_numpy(zero_copy_only=False), categorize=False)
+        draws = [pd.util.hash_array(hashes + self.seed + axis) for axis in range(self.dimensions)]
+        return (np.array(draws) / 2.0**64 - 0.5) / self.dimensions
 
     def _context_pairs(
         self, ids: np.ndarray, owners: np.ndarray, random: np.random.Generator
@@ -130,12 +115,11 @@ class SkipGram:
         pairs = np.hstack(found)
         return pairs.take(random.permutation(pairs.shape[1]), axis=1)
 
-    def _optimize(self, terms: int, pairs: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _optimize(self, start: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """Learns to tell each pair's context from those of ``negatives`` other pairs.
 
         The pairs are in random order, so a pair's predecessors serve as its random others.
         """
-        start = random.uniform(-0.5, 0.5, (self.dimensions, terms)) / self.dimensions
         vectors = _AdaGradVectors(start, self.step_size)
         contexts = _AdaGradVectors(np.zeros_like(start), self.step_size)
         # Taking the prior odds out of the dot product keeps them from using up a dimension.
@@ -152,33 +136,46 @@ class SkipGram:
                 context_gradient += np.roll(error * centre, -shift, axis=1)
             vectors.ascend(centre_ids, centre_gradient)
             contexts.ascend(context_ids, context_gradient)
-        return vectors.of(np.arange(terms))
+        return vectors.of(np.arange(start.shape[1]))
+
+
+def _rotated(vectors: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Solves the weighted orthogonal Procrustes problem."""
+    left, _, right = np.linalg.svd((targets * weights) @ vectors.T)
+    return left @ right @ vectors
+
+
+def _dealt(distinct: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """Deals each sequence's copies out like cards, starting at the block that its hash names."""
+    turn = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(blocks)) - 1)).alias("turn")
+    turns = distinct.select("*", F.xxhash64("terms", F.lit(seed)).alias("hash"), turn)
+    block = (F.pmod("hash", F.lit(blocks)) + F.col("turn")) % blocks
+    copies = F.ceil((F.col("count") - F.col("turn")) / blocks)
+    return turns.select(block.cast("int").alias("block"), "hash", "terms", copies.alias("copies"))
 
 
-def learn_vectors(
-    messages: DataFrame, sequences_of: Callable[[DataFrame], DataFrame], model: SkipGram
-) -> DataFrame:
-    """One row per distinct ``term`` of the messages, with its ``occurrences`` and ``vector``.
+def learn_vectors(sequences: DataFrame, model: SkipGram) -> DataFrame:
+    """One row per distinct ``term`` of the arrays ``terms``, with ``occurrences`` and ``vector``.
 
-    ``sequences_of`` turns messages into arrays named ``terms``. It is applied after the shuffle,
-    since a text is smaller than its terms. Every message is trained on exactly once; the trial
-    only decides how the result is turned. The counts are exact, but the vectors depend on the order
-    in which rows reach the tasks, so store them rather than learning them twice.
+    Every sequence is trained on exactly once. Up to rounding, the result depends only on the
+    sequences and the model, and not on their order, their partitions or the session.
     """
-    schema = ", ".join(["term string", "weight long", *[f"{axis} double" for axis in model.axes]])
-
-    def train(rows: DataFrame, tasks: int, anchor: pa.Table | None = None) -> DataFrame:
-        dealt = rows.repartition(tasks).sortWithinPartitions(F.rand(model.seed))
-        return sequences_of(dealt).mapInArrow(partial(model.train_blocks, anchor), schema)
-
-    shares = messages.count() // model.min_sequences_per_task
-    if shares > 1:
-        trial = train(messages.sample(1 / shares, model.seed), 1)
-        anchor = trial.orderBy(F.desc("weight"), "term").limit(_ANCHOR_TERMS).toArrow()
-        blocks = train(messages, min(shares, shuffle_width(messages.sparkSession)), anchor)
-    else:
-        blocks = train(messages, 1)
-
-    weight = F.col("weight")
-    means = F.array([F.sum(F.col(axis) * weight) / F.sum(weight) for axis in model.axes])
-    return blocks.groupBy("term").agg(F.sum(weight).alias("occurrences"), means.alias("vector"))
+    distinct = materialize(sequences.groupBy("terms").count(), "sequences").where("size(terms) > 0")
+    total = distinct.agg(F.sum(F.size("terms") * F.col("count"))).first()[0] or 1
+    blocks = math.ceil(total / model.terms_per_block)
+    tasks = min(blocks, shuffle_width(sequences.sparkSession))
+    schema = ", ".join(["block int, term string, weight long", *[f"{a} double" for a in model.axes]])
+
+    def per_block(rows: DataFrame, step) -> DataFrame:
+        grouped = rows.repartitionById(tasks, "block").groupBy("block")
+        return grouped.applyInArrow(lambda block: step(block), schema)
+
+    weight, of_term = F.sum("weight"), Window.partitionBy("term")
+    sums = [F.sum(F.col(axis) * F.col("weight")) for axis in model.axes]
+    trained = per_block(_dealt(distinct, blocks, model.seed), model.train)
+    mean = F.array([total.over(of_term) / weight.over(of_term) for total in sums])
+    return (
+        per_block(trained.withColumn("mean", mean), model.align)
+        .groupBy("term")
+        .agg(weight.alias("occurrences"), F.array([total / weight for total in sums]).alias("vector"))
+    )
