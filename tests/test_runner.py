@@ -6,9 +6,10 @@ from datetime import timedelta
 
 import pytest
 
-from tests.helpers import Inbox, bag, column, table
+from tests.helpers import Inbox, bag, column, data_files, table
 from tonewire.sources import streams
 from tonewire.sources.tables import Tables
+from tonewire.streaming.replay import Replay
 from tonewire.streaming.runner import StopRule, StreamRun, archive
 
 
@@ -46,14 +47,28 @@ def test_table_is_streamed_whatever_its_layout(spark, tmp_path, small_dir, odd_d
         assert bag(stored) == bag(tables.read("failed_lines"))
 
 
+def replayed_batches(replay, checkpoint):
+    batches = []
+    for _ in range(2):
+        run = StreamRun(replay.stream, str(checkpoint))
+        run.run(lambda rows, _: batches.append(sorted(column(rows))), replay.until_done)
+    return batches
+
+
+def test_replay_cuts_a_table_into_batches_of_bounded_size(spark, tmp_path):
+    spark.range(7_000, numPartitions=1).write.parquet(path := str(tmp_path / "table"))
+    (file,) = data_files(path)
+    replay = Replay(spark.read.parquet(path), "id", batch_bytes=file.stat().st_size // 7 + 1)
+    sizes = list(map(len, replayed_batches(replay, tmp_path / "checkpoint")))
+    assert sum(sizes) == 7_000 and sizes == pytest.approx([1_000] * 7, rel=0.1)
+
+
 @pytest.mark.parametrize(
     ("keys", "arrivals"),
-    [([], 1), ([5] * 4, 1), ([9, 1, 1, 4, 4, 4, 4, 7, -3, 2**40], 2), (range(60), 3)],
+    [([], 0), ([5] * 4, 1), ([9, 1, 1, 4, 4, 4, 4, 7, -3, 2**40], 2), (range(60), 3)],
 )
 def test_replay_delivers_whole_keys_in_order(spark, tmp_path, keys, arrivals):
-    batches = []
-    for stream in streams.replay_in_order(table(spark, "key long", *zip(keys)), "key"):
-        StreamRun(stream, str(tmp_path)).run(lambda rows, _: batches.append(sorted(column(rows))))
+    batches = replayed_batches(Replay(table(spark, "key long", *zip(keys)), "key"), tmp_path)
     assert [key for batch in batches for key in batch] == sorted(keys)
     assert sum(len(set(batch)) for batch in batches) == len(set(keys))
     assert len(batches) == arrivals

@@ -13,12 +13,12 @@ from tonewire.plans import inputs, sql
 from tonewire.plans.vocabulary import WORD_FREQUENCY_SQL
 from tonewire.sources.output import OutputFolder
 from tonewire.sources.storage import scratch_folder
-from tonewire.sources.streams import replay_in_order
 from tonewire.sources.tables import Tables
 from tonewire.streaming import live
 from tonewire.streaming.fanout import FanOut
 from tonewire.streaming.recovery import retry_failed_batches
-from tonewire.streaming.runner import StopRule, archive
+from tonewire.streaming.replay import Replay
+from tonewire.streaming.runner import archive
 from tonewire.streaming.sinks import PredictionWriter, WordCounter
 
 DELIVERY = "batch_id"
@@ -28,8 +28,8 @@ REPLAY_MINUTES = 7 * 24 * 60
 
 
 def _replay_into(table: live.LiveTable, rows: DataFrame, key: str) -> DataFrame:
-    for stream in replay_in_order(rows, key):
-        table.consume(stream)
+    replay = Replay(rows, key)
+    table.consume(replay.stream, replay.until_done)
     return table.read()
 
 
@@ -125,8 +125,9 @@ FROM {sql.scored("feed_messages")} LEFT JOIN words USING (batch_id) GROUP BY bat
 def _count_words_strictly(tables: Tables) -> OutputFolder:
     output = inputs.new_output(tables.spark, [DELIVERY])
     counter = WordCounter(output, tables.stop_words(), require_text=True)
-    for stream in replay_in_order(tables.read("feed_messages"), DELIVERY):
-        FanOut(inputs.stamped(stream, DELIVERY), output, [counter], delivery=DELIVERY).run()
+    replay = Replay(tables.read("feed_messages"), DELIVERY)
+    feed = inputs.stamped(replay.stream, DELIVERY)
+    FanOut(feed, output, [counter], delivery=DELIVERY).run(replay.until_done)
     return output
 
 

@@ -92,14 +92,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def rename_parts(spark: SparkSession, folder: str, suffix: str) -> None:
     """Gives the text files that Spark has just written to ``folder`` the suffix of their format."""
     file_system, location = _locate(spark, folder)
     for status in file_system.listStatus(location):
         if (name := status.getPath().getName()).endswith(".txt"):
-            _, target = _locate(spark, f"{folder}/{name.removesuffix('.txt')}{suffix}")
-            if not file_system.rename(status.getPath(), target):
-                raise OSError(f"could not rename {name} in {folder}")
+            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
 
 
 class OwnedFolder:

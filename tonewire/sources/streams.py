@@ -1,9 +1,6 @@
-"""Streams of messages: live lines from files or a socket, and replays of captured tables."""
-
-from collections.abc import Iterator
+"""Streams of messages: live lines from files or a socket, and stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -59,24 +56,3 @@ def table_rows(tables: Tables, name: str) -> DataFrame:
         # A file stream accepts a single file only as a pattern, which the empty group makes it.
         path += "{}"
     return _file_reader(tables.spark).schema(SCHEMAS[name]).parquet(path)
-
-
-def replay_in_order(table: DataFrame, key: str, steps: int = 3) -> Iterator[DataFrame]:
-    """Plays a table back in the order of the numeric column ``key``, which is never null.
-
-    Each iteration lets the next range of keys arrive and yields the same stream, for the caller
-    to drain. The rows of one key always arrive together, yet they are never shuffled or gathered
-    in one file, so a key may hold any share of the table.
-    """
-    spark = table.sparkSession
-    inbox = storage.scratch_folder(spark, "replay")
-    stream = spark.readStream.schema(table.schema).parquet(inbox)
-    shares = [(step + 1) / steps for step in range(steps)]
-    quantiles, last = table.agg(F.percentile_approx(key, shares, 100), F.max(key)).first()
-    waiting = table
-    for cut in sorted({cut for cut in (quantiles or [])[:-1] if cut < last}):
-        waiting.where(F.col(key) <= cut).write.mode("append").parquet(inbox)
-        yield stream
-        waiting = table.where(F.col(key) > cut)
-    waiting.write.mode("append").parquet(inbox)
-    yield stream

@@ -33,11 +33,13 @@ class StopRule:
     A run that does not ``follow`` its source ends once it has processed what was there at the
     start. Any run ends at its ``time_limit``, after finishing the micro-batch under way. A backlog
     is left for the next run, unless this one is to ``catch_up`` on all that has arrived by then.
+    ``more`` is asked after each micro-batch, and ends the run by saying no.
     """
 
     time_limit: timedelta | None = None
     follow: bool = False
     catch_up: bool = False
+    more: Callable[[], bool] | None = None
 
     def __post_init__(self):
         if self.time_limit is not None and self.time_limit <= timedelta(0):
@@ -86,7 +88,7 @@ class StreamRun:
     def _run_query(self, handle: BatchHandler, stop: StopRule) -> None:
         writer = self._writer if stop.follow else self._writer.trigger(availableNow=True)
         with self._gate, default_settings(self._spark, self._defaults):
-            self._query = writer.foreachBatch(partial(self._on_batch, handle)).start()
+            self._query = writer.foreachBatch(partial(self._on_batch, handle, stop)).start()
         seconds = stop.time_limit.total_seconds() if stop.time_limit else math.inf
         deadline = time.monotonic() + seconds
         try:
@@ -109,7 +111,9 @@ class StreamRun:
         """Lets a handler tell its own failure from being cancelled."""
         return self._query is not None and not self._query.isActive
 
-    def _on_batch(self, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(
+        self, handle: BatchHandler, stop: StopRule, batch: DataFrame, batch_id: int
+    ) -> None:
         with self._gate:
             if self._closed:
                 raise InterruptedError(f"the run is over; micro-batch {batch_id} is left for later")
@@ -119,6 +123,8 @@ class StreamRun:
                 handle(batch, batch_id)
         finally:
             self._closed = self.is_stopping()
+        if stop.more and not stop.more():
+            self.finish()
         if self._finishing and not self._closed:
             self._close_after(batch)
 
