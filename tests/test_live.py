@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
-from tests.helpers import STOP_WORDS, Inbox, rows, table, word_counts
+from tests.helpers import STOP_WORDS, Inbox, data_files, rows, table, word_counts
 from tonewire.streaming import live
 
 SCHEMA = "received_at timestamp_ntz, sentences string"
@@ -43,6 +43,18 @@ def test_totals_are_upserted_and_last_seen_never_moves_back(spark, inbox, folder
     ]
 
 
+def test_small_batches_leave_most_totals_untouched(spark, folder):
+    totals = live.WordTotals(spark, folder, STOP_WORDS, buckets=16)
+    totals.kept_versions = 1
+    totals.start_from(table(spark, "word string, count int", *[(f"w{n:03}", 1) for n in range(500)]))
+    before = set(data_files(folder))
+    totals.merge(table(spark, SCHEMA, (LATE, "w007")), 0)
+    live.WordTotals(spark, folder, STOP_WORDS, buckets=5).merge(table(spark, SCHEMA, (LATE, "w007")), 1)
+    assert len(before) == 16 and len(before - set(data_files(folder))) == 1
+    assert totals.read().count() == 500
+    assert rows(totals.read().where("count > 1").drop("last_seen")) == [("w007", 3)]
+
+
 def test_merging_a_batch_again_changes_nothing(spark, folder):
     totals, batch = live.WordTotals(spark, folder, STOP_WORDS), table(spark, SCHEMA, (LATE, "sun"))
     for batch_id in (0, 0, 1, 0, 1):

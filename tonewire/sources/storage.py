@@ -54,10 +54,10 @@ def check_not_read_from(rows: DataFrame, target: str) -> None:
         check_apart(rows.sparkSession, target, source)
 
 
-def replace_table(rows: DataFrame, folder: str) -> None:
+def replace_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Writes Parquet with the mark that ``is_complete`` looks for, which clusters may turn off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.mode("overwrite").parquet(folder)
+    writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -116,8 +116,10 @@ class OwnedFolder:
         self._file_system.mkdirs(self._location)
         self.path = path
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+    def remove(self, child: str = "") -> None:
+        """Removes the folder, or only the subfolder ``child``."""
+        location = self._location.suffix(f"/{child}") if child else self._location
+        self._file_system.delete(location, True)
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)

@@ -7,12 +7,12 @@ from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewire.columns import CLASSES
-from tonewire.execution import spread_batch
+from tonewire.execution import cached, shuffle_width, spread_batch
 from tonewire.functions import scores
 from tonewire.functions.values import format_hour, format_time
 from tonewire.learning.classifiers import Models
@@ -104,13 +104,88 @@ def _added_up(stored: DataFrame, added: DataFrame, *keys: str) -> DataFrame:
     return stored.select(added.columns).union(added).groupBy(*keys).agg(*sums)
 
 
-class WordTotals(LiveTable):
-    """Each content word's ``count`` so far, and the time of the latest message that had it."""
+class BucketedTable(LiveTable):
+    """A live table with one row per ``key``, of which a micro-batch rewrites only what it touches.
 
-    schema = "word string, count long, last_seen timestamp_ntz"
+    Keys are hashed into buckets. A version holds just the buckets that changed, and the table is
+    each bucket's latest complete version. A table keeps the number of buckets that it began with.
+    """
+
+    key: str
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: Collection[str]):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
         super().__init__(spark, folder)
+        self.buckets = max(storage.child_numbers(spark, folder, "buckets"), default=buckets)
+        self._listed: dict[int, list[int]] = {}
+        self._own: dict[int, storage.OwnedFolder] = {}
+
+    @abstractmethod
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """What ``merged`` gets in place of the micro-batch: rows that each name a ``key``."""
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id + 1 <= self._latest_version():
+            return
+        with cached(self.changes(batch)) as changes:
+            (touched,) = changes.agg(F.collect_set(self._bucket())).first()
+            self._write_version(self.merged(self.stored(touched), changes), batch_id + 1)
+
+    def stored(self, buckets: Collection[int] | None = None) -> DataFrame:
+        paths = [
+            f"{self._path(version)}/bucket={bucket}"
+            for bucket, version in self._current(self._versions()).items()
+            if buckets is None or bucket in buckets
+        ]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
+
+    def _versions(self) -> list[int]:
+        return storage.complete_numbers(self.spark, self.folder, "version")
+
+    def _current(self, versions: list[int]) -> dict[int, int]:
+        """For each bucket, the last of the ``versions`` that holds it."""
+        for version in set(versions) - self._listed.keys():
+            self._listed[version] = storage.child_numbers(self.spark, self._path(version), "bucket")
+        return {bucket: version for version in versions for bucket in self._listed[version]}
+
+    def _write_version(self, rows: DataFrame, version: int) -> None:
+        storage.make_folder(self.spark, f"{self.folder}/buckets={self.buckets}")
+        if not storage.exists(self.spark, path := self._path(version)):
+            self._own[version] = storage.OwnedFolder(self.spark, path)
+        placed = rows.to(StructType.fromDDL(self.schema)).withColumn("bucket", self._bucket())
+        storage.replace_table(placed.repartition(shuffle_width(self.spark), "bucket"), path, "bucket")
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        """Removes the own buckets that not even the oldest of the kept versions still reads."""
+        versions = self._versions()
+        settled = versions[: max(0, len(versions) - self.kept_versions + 1)]
+        current = self._current(settled)
+        for version in self._own.keys() & set(settled[:-1]):
+            needed = [bucket for bucket in self._listed[version] if current[bucket] == version]
+            for bucket in set(self._listed.pop(version)) - set(needed):
+                self._own[version].remove(f"bucket={bucket}")
+            if needed:
+                self._listed[version] = needed
+            else:
+                self._own.pop(version).remove()
+
+
+class WordTotals(BucketedTable):
+    """Each content word's ``count`` so far, and the time of the latest message that had it.
+
+    One task writes a bucket, so give a large vocabulary about one bucket per million words.
+    """
+
+    schema = "word string, count long, last_seen timestamp_ntz"
+    key = "word"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, stop_words: Collection[str], buckets: int = 32
+    ):
+        super().__init__(spark, folder, buckets)
         self.stop_words = stop_words
 
     def start_from(self, counts: DataFrame) -> None:
@@ -118,13 +193,13 @@ class WordTotals(LiveTable):
         if self._latest_version() < 0:
             self._write_version(words.sum_counts(counts), 0)
 
-    def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame) -> DataFrame:
         seen = words.distinct_words(spread_batch(batch), self.stop_words, RECEIVED_AT)
-        return (
-            stored.union(seen.select("word", F.lit(1), F.col(RECEIVED_AT).cast("timestamp_ntz")))
-            .groupBy("word")
-            .agg(F.sum("count").alias("count"), F.max("last_seen").alias("last_seen"))
-        )
+        return seen.groupBy("word").agg(F.count("*"), F.max(RECEIVED_AT).cast("timestamp_ntz"))
+
+    def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        by_word = stored.union(batch).groupBy("word")
+        return by_word.agg(F.sum("count").alias("count"), F.max("last_seen").alias("last_seen"))
 
     def read(self) -> DataFrame:
         return self.stored().withColumn("last_seen", format_time("last_seen"))
