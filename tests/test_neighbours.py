@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.helpers import rows, table
-from tonewire.operators.neighbours import nearest_terms
+from tests.helpers import column, rows, table
+from tonewire.operators.neighbours import nearest_terms, pairs_by_cell
 
 RANDOM = np.random.default_rng(7)
 
@@ -19,6 +19,7 @@ SHAPES = {
         ]
     ),
     "lone outlier": np.vstack([[1, 1, 1] + RANDOM.normal(size=(40, 3)) * 1e-3, [[-1, -1, -1]]]),
+    "nearly equal": [1, 2, 3] + RANDOM.normal(size=(300, 3)) * 1e-9,
     "too few": RANDOM.normal(size=(3, 3)),
     "single": np.ones((1, 3)),
     "flat": RANDOM.normal(size=(60, 2)),
@@ -43,3 +44,11 @@ def test_neighbours_equal_those_of_comparing_all_pairs(spark, shape):
     given = table(spark, "term string, vector array<double>", *listed)
     result = nearest_terms(given, SHAPES[shape].shape[1])
     assert sorted(rows(result)) == list(compare_all_pairs(vectors))
+
+
+def test_pairs_of_one_crowded_cell_are_shared_among_all_tasks(spark):
+    probes = spark.range(8_000).selectExpr("array(0L) AS cell", "id AS term")
+    pairs = pairs_by_cell(probes, probes.limit(100).toDF("cell", "neighbour"))
+    by_task = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = column(by_task.select("count"))
+    assert sum(sizes) == 800_000 and len(sizes) >= 8 and max(sizes) < 250_000

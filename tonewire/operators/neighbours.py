@@ -4,7 +4,9 @@ Between vectors of length 1, the highest cosine is the shortest distance. Space
 grids whose cells halve from one level to the next. Each term takes the finest level at which its
 own cell still holds enough terms; these bound the distance to its last neighbour, and only the
 cells within that distance are searched. Few terms can choose the same cell, or they would have
-chosen a finer one, so the pairs compared grow with the vocabulary and not with its square.
+chosen a finer one, so the pairs compared usually grow with the vocabulary and not with its square.
+The exception is directions too close for even the finest grid to separate. All their pairs have to
+be compared, and that work is shared among all tasks.
 """
 
 from functools import reduce
@@ -13,7 +15,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.execution import shuffle_width
+from tonewire.operators.joins import lookup
 from tonewire.operators.ranking import top_per_group
+from tonewire.sources.storage import materialize
 
 # Cosines in double precision cannot tell distances below this apart.
 _RESOLUTION = 1e-7
@@ -33,72 +38,82 @@ def _grid_index(coordinate: Column) -> Column:
     return F.floor(F.greatest(F.lit(0.0), F.least((coordinate + 1) / 2 * cells, cells - 1)))
 
 
-def _in_own_cell(points: DataFrame, axes: list[str]) -> DataFrame:
-    return points.withColumns(
-        {name: _grid_index(F.get("unit", axis)) for axis, name in enumerate(axes)}
-    )
+def _in_own_cell(points: DataFrame, dimensions: int) -> DataFrame:
+    indices = [_grid_index(F.get("unit", axis)) for axis in range(dimensions)]
+    return points.withColumn("cell", F.array("level", *indices))
 
 
-def _finest_level(points: DataFrame, axes: list[str]) -> int:
+def _finest_level(points: DataFrame, dimensions: int) -> int:
     """Tries every third level, since each level that is left out saves a copy of the terms."""
     tried = F.explode(F.lit(list(range(0, _MAX_LEVEL, 3))))
-    sizes = _in_own_cell(points.withColumn("level", tried), axes).groupBy("level", *axes).count()
+    placed = _in_own_cell(points.withColumn("level", tried), dimensions)
+    sizes = placed.groupBy("level", "cell").count()
     (crowded,) = sizes.where(F.col("count") > _CELL_CAPACITY).agg(F.max("level")).first()
     return 0 if crowded is None else crowded + 3
 
 
 def _with_bounds(
-    points: DataFrame, placed: DataFrame, axes: list[str], finest: int, enough: int
+    points: DataFrame, placed: DataFrame, dimensions: int, finest: int, enough: int
 ) -> DataFrame:
     """Adds the ``level`` at which to search, and a ``least_cosine`` that ``enough`` terms reach."""
-    cell = ["level", *axes]
-    cells = (
-        top_per_group(placed, cell, ["term"], enough)
-        .groupBy(*cell)
-        .agg(F.collect_list("unit").alias("members"))
-    )
+    first = top_per_group(placed, ["level", "cell"], ["term"], enough).groupBy("level", "cell")
+    cells = materialize(first.agg(F.collect_list("unit").alias("members")), "cells")
     levels = (
         cells.where(F.size("members") < enough)
         .select("level", F.explode("members").alias("unit"))
         .groupBy("unit")
         .agg(F.greatest(F.min("level") - 1, F.lit(0)).alias("level"))
     )
-    levelled = points.join(levels, "unit", "left").fillna({"level": finest})
-    cosines = F.transform("members", lambda member: _dot("unit", member, len(axes)))
-    return (
-        _in_own_cell(levelled, axes)
-        .join(cells, cell, "left")
-        .select("term", "unit", "level", F.array_min(cosines).alias("least_cosine"))
+    levelled = lookup(points, materialize(levels, "levels"), "unit", "term")
+    located = _in_own_cell(levelled.fillna({"level": finest}), dimensions)
+    cosines = F.transform("members", lambda member: _dot("unit", member, dimensions))
+    return lookup(located, cells.drop("level"), "cell", "term").select(
+        "term", "unit", "level", F.array_min(cosines).alias("least_cosine")
     )
 
 
+def pairs_by_cell(probes: DataFrame, others: DataFrame) -> DataFrame:
+    """Joins on ``cell``. The probes of a crowded cell are shared among tasks by their ``term``."""
+    width = shuffle_width(probes.sparkSession)
+    shares = F.least(F.ceil(F.count("*") / _CELL_CAPACITY), F.lit(8 * width)).alias("shares")
+    crowded = materialize(probes.groupBy("cell").agg(shares).where("shares > 1"), "crowded")
+
+    def shared(side: DataFrame, spread_by: str, share: Column) -> DataFrame:
+        marked = lookup(side, crowded, "cell", spread_by).fillna({"shares": 1})
+        return marked.withColumn("share", share).drop("shares").repartition(width, "cell", "share")
+
+    dealt = shared(probes, "term", F.pmod(F.xxhash64("term"), "shares"))
+    copied = shared(others, "neighbour", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    return dealt.join(copied, ["cell", "share"])
+
+
 def nearest_terms(vectors: DataFrame, dimensions: int, size: int = 5) -> DataFrame:
     """For each ``term``, the ``size`` other terms whose ``vector`` has the highest ``cosine``.
 
     Ties go to the ``neighbour`` that is first by code point. No vector may be all zero.
     """
-    axes = [f"axis_{axis}" for axis in range(dimensions)]
     length = F.sqrt(_dot("vector", "vector", dimensions))
     unit = F.array([F.get("vector", axis) / length for axis in range(dimensions)])
     points = vectors.select("term", unit.alias("unit"))
 
     # Terms of one direction tie for everyone, so only the first few can ever be chosen.
     eligible = top_per_group(points, ["unit"], ["term"], size + 1).drop("rank")
-    finest = _finest_level(eligible, axes)
+    finest = _finest_level(eligible, dimensions)
     every_level = F.explode(F.sequence(F.lit(0), F.lit(finest)))
-    placed = _in_own_cell(eligible.withColumn("level", every_level), axes)
+    placed = _in_own_cell(eligible.withColumn("level", every_level), dimensions)
 
     distance = F.sqrt(F.greatest(2 - 2 * F.col("least_cosine"), F.lit(0.0)))
-    probes = _with_bounds(points, placed, axes, finest, size + 1)
-    probes = probes.withColumn("radius", distance + _RESOLUTION)
-    for axis, name in enumerate(axes):
+    probes = _with_bounds(points, placed, dimensions, finest, size + 1)
+    probes = probes.withColumns({"radius": distance + _RESOLUTION, "cell": F.array("level")})
+    for axis in range(dimensions):
         centre, radius = F.get("unit", axis), F.col("radius")
         reach = F.sequence(_grid_index(centre - radius), _grid_index(centre + radius))
-        probes = probes.withColumn(name, F.explode(reach))
+        probes = probes.withColumn("index", F.explode(reach))
+        probes = probes.withColumn("cell", F.array_append("cell", F.col("index")))
 
-    others = placed.withColumnsRenamed({"term": "neighbour", "unit": "other"})
+    others = placed.select("cell", "term", "unit").toDF("cell", "neighbour", "other")
     pairs = (
-        probes.join(others, ["level", *axes])
+        pairs_by_cell(probes, others)
         .withColumn("cosine", _dot("unit", "other", dimensions))
         .where((F.col("cosine") >= F.col("least_cosine")) & (F.col("term") != F.col("neighbour")))
         .select("term", "neighbour", "cosine")
