@@ -10,7 +10,7 @@ import pytest
 from pytest import approx
 
 from tests.compare import assert_matches_sql, run_sql
-from tests.helpers import bigrams_of, stored_rows, stored_stop_words, word_counts, words_of
+from tests.helpers import bigrams_of, stored_rows, stored_stop_words, table, word_counts, words_of
 from tonewire.columns import FEATURES
 from tonewire.plans import features, messages, sql, streams, training, vocabulary
 
@@ -147,3 +147,34 @@ def test_timed_run_consolidates_all_that_arrived(spark, odd_dir):
     result = streams.stream_timed_run(spark, odd_dir)
     assert_matches_sql(result, streams.SENTIMENT_APP_SAVED_RUN_SQL, odd_dir)
     assert not spark.streams.active
+
+
+def test_custom_models_keep_their_settings(spark, medium_dir):
+    scored = training.train_custom_models(spark, medium_dir).toArrow().to_pandas()
+    assert len(scored) == 4 * len(stored_rows(medium_dir, "classified_messages"))
+    assert ((scored.score > 0.5) == (scored.prediction == 1)).all()
+    different = scored.groupby("model").score.nunique()
+    assert different["tree"] <= 8 and different["stumps"] <= 32 < different["deep_forest"]
+    usable = scored[scored.label.isin([0, 1])]
+    accuracy = (usable.label == usable.prediction).groupby(usable.model).mean()
+    assert accuracy.pop("stumps") >= 0.7 and accuracy.min() >= 0.8
+
+
+def test_languages_are_told_apart(spark, medium_dir):
+    sizes = Counter(row["lang"] for row in stored_rows(medium_dir, "documents"))
+    report = training.train_multiclass(spark, medium_dir).collect()
+    for model in ("RF", "LR", "ANN"):
+        own = [row for row in report if row.model == model]
+        assert {row.lang: row.support for row in own} == sizes
+        assert sum(row.predicted for row in own) == sizes.total()
+        assert own[0].accuracy == approx(100 * sum(row.hits for row in own) / sizes.total())
+        assert own[0].accuracy >= 80
+
+
+@pytest.mark.parametrize("languages", [[None], ["en", None, "en"]])
+def test_fewer_than_two_classes(spark, tmp_path, languages):
+    given = [(lang, "some text") for lang in languages]
+    table(spark, "lang string, text string", *given).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    report = training.train_multiclass(spark, str(tmp_path)).select("lang", "hits").collect()
+    assert report == [("en", 2)] * (3 if "en" in languages else 0)

@@ -1,11 +1,14 @@
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 
 from tests.helpers import STOP_WORDS, bag, data_files, messages, table
 from tests.odd_rows import TEXTS
 from tonewire.learning.store import ModelStore, ModelTables
+from tonewire.learning.training import fit_forest
 from tonewire.sources.tables import Tables
 
 NAMES = ["LR", "NB"]
@@ -88,6 +91,27 @@ def test_unknown_model_is_refused(spark, tmp_path):
         ModelStore(spark, str(tmp_path)).fit_or_load(labelled(spark), STOP_WORDS, ["GBT"])
 
 
+def test_any_classifier_is_fitted_once_under_the_callers_name(spark, copy_of_store):
+    store = copy_of_store()
+    recipes = {
+        "my-tree": DecisionTreeClassifier(maxDepth=2),
+        "margins": LinearSVC(maxIter=2),
+        "RF": partial(fit_forest, trees=3),
+    }
+    models, fitted = store.fit_or_load(labelled(spark), STOP_WORDS, recipes)
+    assert fitted == list(recipes) and len(models.classifiers["RF"].rows) == 3
+    files = data_files(store.path)
+    again, fitted = store.fit_or_load(labelled(spark), STOP_WORDS, recipes)
+    assert (fitted, data_files(store.path)) == ([], files)
+    assert scores(spark, again) == scores(spark, models)
+
+
+@pytest.mark.parametrize("name", ["features", "", "..", "a/b"])
+def test_name_must_make_a_folder_of_its_own(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="cannot name a model"):
+        ModelStore(spark, str(tmp_path)).fit_or_load(None, (), {name: fit_forest})
+
+
 def test_models_survive_the_store_and_an_export(spark, tmp_path, saved_models):
     store = ModelStore(spark, str(tmp_path / "store"))
     exported = ModelTables(Tables(spark, str(tmp_path / "tables")))

@@ -1,12 +1,12 @@
-"""Fitted two-class models.
+"""Fitted classifiers.
 
-A model is a small table of trees or of weighted units, whether it was trained here or elsewhere.
-Its size depends on its settings and not on the data. Applying it is a column expression over the
-features, so scoring never shuffles.
+A standard model is a small table of trees or of weighted units, whether it was trained here or
+elsewhere; any other kind stays an MLlib model. A model's size depends on its settings and not on
+the data, and applying it never shuffles.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
@@ -14,12 +14,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.columns import FEATURES, PREDICTION, TEXT
+from tonewire.columns import CLASSES, FEATURES, PREDICTION, TEXT
 from tonewire.learning import kernels
-from tonewire.learning.features import TextFeatures
+from tonewire.learning.features import TextFeatures, feature_vector
 from tonewire.sources.tables import SCHEMAS
 
 FOREST = "RF"
@@ -44,7 +46,54 @@ def _apply_kernel(kernel: Callable[[np.ndarray, list], np.ndarray], parameters:
 
 
 class Classifier(ABC):
-    """``rows`` hold the model's parameters, as dictionaries that fit ``schema``."""
+    @abstractmethod
+    def with_value(self, featured: DataFrame, column: str) -> DataFrame:
+        """Adds what the model computes from the features, for the methods below to read."""
+
+    @abstractmethod
+    def margin(self, value: Column) -> Column:
+        """A number that is positive exactly where the model predicts class 1."""
+
+    @abstractmethod
+    def score(self, value: Column) -> Column:
+        """The model's confidence in class 1, from 0 to 1."""
+
+    def prediction(self, value: Column) -> Column:
+        return (self.margin(value) > 0).cast("double")
+
+
+class Estimated(Classifier):
+    """Any fitted MLlib classifier, with the ``classes`` that its outputs stand for.
+
+    With more than two classes, ``score`` and ``margin`` are those of the second against the rest.
+    """
+
+    def __init__(self, model: PipelineModel, classes: Sequence = CLASSES):
+        self.model = model
+        self.classes = list(classes)
+
+    def with_value(self, featured: DataFrame, column: str) -> DataFrame:
+        # The caller's columns are packed away, so that none can clash with one of MLlib's.
+        packed = featured.select(F.struct("*").alias("_row"), feature_vector().alias("features"))
+        scored = self.model.transform(packed)
+        if "probability" in scored.columns:
+            score = F.get(vector_to_array(F.col("probability")), 1)
+        else:
+            score = 1 / (1 + F.exp(-F.get(vector_to_array(F.col("rawPrediction")), 1)))
+        return scored.select("_row.*", F.struct(score.alias("score"), PREDICTION).alias(column))
+
+    def margin(self, value: Column) -> Column:
+        return value["score"] - 0.5
+
+    def score(self, value: Column) -> Column:
+        return value["score"]
+
+    def prediction(self, value: Column) -> Column:
+        return F.get(F.lit(self.classes), value[PREDICTION].cast("int"))
+
+
+class Tabulated(Classifier):
+    """A two-class model whose parameters are ``rows``: dictionaries that fit ``schema``."""
 
     schema: str
 
@@ -59,19 +108,11 @@ class Classifier(ABC):
     def value(self) -> Column:
         """What the model computes from the features."""
 
-    @abstractmethod
-    def margin(self, value: Column) -> Column:
-        """A number that is positive exactly where the model predicts class 1."""
-
-    @abstractmethod
-    def score(self, value: Column) -> Column:
-        """The model's confidence in class 1, from 0 to 1."""
+    def with_value(self, featured: DataFrame, column: str) -> DataFrame:
+        return featured.withColumn(column, self.value)
 
-    def prediction(self, value: Column) -> Column:
-        return (self.margin(value) > 0).cast("double")
 
-
-class Forest(Classifier):
+class Forest(Tabulated):
     """Decision trees, one per row. The score is the mean share of class 1 in the leaves."""
 
     schema = SCHEMAS["saved_trees"]
@@ -92,7 +133,7 @@ class Forest(Classifier):
         return value
 
 
-class Network(Classifier):
+class Network(Tabulated):
     """Layers of weighted units, one unit per row; a linear model has a single layer.
 
     The last layer has either one unit, which is the margin, or one unit per class.
@@ -150,7 +191,7 @@ def naive_bayes_inputs() -> list[Column]:
     return [F.greatest(name, F.lit(0.0)) for name in FEATURES]
 
 
-def classifier_type(name: str) -> type[Classifier]:
+def classifier_type(name: str) -> type[Tabulated]:
     return Forest if name == FOREST else Network
 
 
@@ -172,25 +213,32 @@ class Models:
     def only(self, *names: str) -> "Models":
         return Models(self.features, {name: self.classifiers[name] for name in names})
 
+    def _with_values(self, messages: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        columns = {name: f"_value{number}" for number, name in enumerate(self.classifiers)}
+        valued = self.features.transform(messages)
+        for name, model in self.classifiers.items():
+            valued = model.with_value(valued, columns[name])
+        return valued, columns
+
     def predict(self, messages: DataFrame) -> DataFrame:
-        """Adds each model's prediction, 0.0 or 1.0, under the model's name in lower case."""
+        """Adds each model's predicted class, under the model's name in lower case."""
+        valued, columns = self._with_values(messages)
         predictions = {
-            name.lower(): model.prediction(model.value) for name, model in self.classifiers.items()
+            name.lower(): model.prediction(F.col(columns[name]))
+            for name, model in self.classifiers.items()
         }
-        return self.features.transform(messages).withColumns(predictions).drop(*FEATURES)
+        return valued.withColumns(predictions).drop(*FEATURES, *columns.values())
 
     def score(self, messages: DataFrame, *keep: str) -> DataFrame:
         """One row per message and ``model``: ``keep``, ``margin``, ``score`` and ``prediction``."""
-        values = {f"_{name}": model.value for name, model in self.classifiers.items()}
+        valued, columns = self._with_values(messages.select(*dict.fromkeys([*keep, TEXT])))
         results = [
             F.struct(
-                F.lit(model.name).alias("model"),
+                F.lit(name).alias("model"),
                 model.margin(value).alias("margin"),
                 model.score(value).alias("score"),
                 model.prediction(value).alias(PREDICTION),
             )
-            for model, value in zip(self.classifiers.values(), map(F.col, values))
+            for (name, model), value in zip(self.classifiers.items(), map(F.col, columns.values()))
         ]
-        needed = messages.select(*dict.fromkeys([*keep, TEXT]))
-        valued = self.features.transform(needed).withColumns(values)
         return valued.select(*keep, F.inline(F.array(results)))

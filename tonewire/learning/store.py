@@ -1,21 +1,24 @@
 """Where fitted features and classifiers are kept between runs."""
 
+import json
 import logging
+import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.columns import FEATURES, LABEL, TEXT
+from tonewire.columns import CLASSES, FEATURES, LABEL, TEXT
 from tonewire.execution import fetch_small, map_together, run_together, spread
 from tonewire.learning import classifiers
-from tonewire.learning.classifiers import ALL_MODELS, DEFAULT_MODELS, Classifier, Models
+from tonewire.learning.classifiers import ALL_MODELS, DEFAULT_MODELS, Classifier, Estimated, Models
 from tonewire.learning.embedding import BLOCK_FEATURES, Embedding
 from tonewire.learning.features import Ranges, TextFeatures, fit_features
-from tonewire.learning.training import class_sizes, fit_classifiers
-from tonewire.operators.prepare import with_usable_label
+from tonewire.learning.training import Recipe, class_sizes, fit_classifiers, recipes_for
+from tonewire.operators.prepare import with_class_numbers
 from tonewire.sources import storage
 from tonewire.sources.tables import SCHEMAS, Tables, small_table
 
@@ -26,16 +29,19 @@ FEATURES_ARTEFACT = "features"
 _MANIFEST_SCHEMA = (
     "features_id string, stop_words array<string>, low array<double>, high array<double>"
 )
+_ESTIMATED_SCHEMA = "features_id string, classes string"
 
 
 def _parameter_rows(table: DataFrame, name: str) -> list[dict]:
     return fetch_small(table, classifiers.MAX_PARAMETER_ROWS, f"model {name}").to_pylist()
 
 
-def stored_examples(features: TextFeatures, labelled: DataFrame) -> DataFrame:
+def stored_examples(
+    features: TextFeatures, labelled: DataFrame, *keep: str, classes: Sequence = CLASSES
+) -> DataFrame:
     """The label and features of all usable rows, computed once for the passes of training."""
-    examples = features.transform(spread(with_usable_label(labelled).select(TEXT, LABEL)))
-    return storage.materialize(examples.select(LABEL, *FEATURES), "examples")
+    usable = spread(with_class_numbers(labelled, classes).select(TEXT, LABEL, *keep))
+    return storage.materialize(features.transform(usable).drop(TEXT), "examples")
 
 
 class ModelStore:
@@ -53,34 +59,40 @@ class ModelStore:
         self._manifest = f"{self.folder(FEATURES_ARTEFACT)}/manifest"
 
     def folder(self, artefact: str) -> str:
+        if not re.fullmatch(r"[^\W_][\w-]*", artefact):
+            raise ValueError(f"{artefact!r} cannot name a model: use letters, digits, _ and -")
         return f"{self.path}/{artefact}"
 
     def load(self, names: Sequence[str] = DEFAULT_MODELS) -> Models:
         """Loads the features and the named classifiers, all of which must be present."""
-        return self.fit_or_load(None, (), names)[0]
+        return self.fit_or_load(None, (), dict.fromkeys(names))[0]
 
     def save(self, models: Models) -> None:
         features_id = self._save_features(models.features)
-        self._save_classifiers(models.classifiers.values(), features_id)
+        self._save_classifiers(models.classifiers, features_id)
 
     def fit_or_load(
         self,
         labelled: DataFrame | None,
         stop_words: Collection[str],
-        names: Sequence[str] = DEFAULT_MODELS,
+        names: Sequence[str] | Mapping[str, Recipe] = DEFAULT_MODELS,
         refit: bool = False,
+        classes: Sequence = CLASSES,
     ) -> tuple[Models, list[str]]:
         """Loads what is present, and fits and saves the rest; also tells what was fitted.
 
-        ``labelled`` has ``sentences`` and a numeric ``label``, and is read only if something is
-        missing. ``refit`` learns new features in any case. With new features, every classifier in
-        the store is fitted again, named or not.
+        ``names`` are standard models, or map names of your choice to any MLlib classifiers. To
+        change a standard model's settings, map its name to, say, ``partial(fit_forest, trees=50)``.
+        ``labelled`` has ``sentences`` and a ``label``, and is read only if something is missing;
+        rows outside the ``classes`` are left out. ``refit`` learns new features in any case. With
+        new features, every standard two-class model in the store is fitted again, named or not.
         """
-        if unknown := set(names) - set(ALL_MODELS):
-            raise ValueError(f"unknown models {sorted(unknown)}; choose from {ALL_MODELS}")
+        recipes = recipes_for(names, classes)
+        if self.folder(FEATURES_ARTEFACT) in map(self.folder, recipes):
+            raise ValueError(f"{FEATURES_ARTEFACT!r} cannot name a model")
         features_id, features = (None, None) if refit else self._load_features()
-        present = self._load_classifiers(names, features_id) if features else {}
-        missing = [name for name in names if name not in present]
+        present = self._load_classifiers(list(names), features_id) if features else {}
+        missing = {name: recipe for name, recipe in recipes.items() if name not in present}
         if features and not missing:
             return Models(features, present), []
         if labelled is None:
@@ -88,20 +100,21 @@ class ModelStore:
             raise FileNotFoundError(f"the model store {self.path} lacks {lacking}")
 
         if features:
-            fitted, examples = missing, stored_examples(features, labelled)
+            fitted, examples = list(missing), stored_examples(features, labelled, classes=classes)
         else:
-            others = (name for name in ALL_MODELS if name not in names)
-            missing += [name for name in others if storage.exists(self.spark, self.folder(name))]
+            if tuple(classes) == CLASSES:
+                stored = [n for n in ALL_MODELS if storage.exists(self.spark, self.folder(n))]
+                missing |= recipes_for([name for name in stored if name not in names])
             fitted = [FEATURES_ARTEFACT, *missing]
-            usable = spread(with_usable_label(labelled))
+            usable = spread(with_class_numbers(labelled, classes))
             features, examples = fit_features(usable, stop_words, LABEL)
-        logger.info("Fitting %s; training rows by class: %s", missing, class_sizes(examples))
-        new = fit_classifiers(examples, missing)
+        logger.info("Fitting %s; rows by class: %s", list(missing), class_sizes(examples, classes))
+        new = fit_classifiers(examples, missing, classes)
 
         # Nothing in the store is replaced before all fits have succeeded.
         if features_id is None:
             features_id = self._save_features(features)
-        self._save_classifiers(new.values(), features_id)
+        self._save_classifiers(new, features_id)
         return Models(features, {name: (present | new)[name] for name in names}), fitted
 
     def _load_features(self) -> tuple[str, TextFeatures] | tuple[None, None]:
@@ -130,21 +143,37 @@ class ModelStore:
         return manifest["features_id"]
 
     def _load_classifiers(self, names: Sequence[str], features_id: str) -> dict[str, Classifier]:
+        def current_rows(path: str, schema: str) -> list[dict]:
+            if not storage.is_complete(self.spark, path):
+                return []
+            table = self.spark.read.schema(schema).parquet(path)
+            current = table.where(F.col("features_id") == features_id).drop("features_id")
+            return _parameter_rows(current, path)
+
         def load(name: str) -> Classifier | None:
             kind, folder = classifiers.classifier_type(name), self.folder(name)
-            if not storage.is_complete(self.spark, folder):
-                return None
-            table = self.spark.read.schema(f"{kind.schema}, features_id string").parquet(folder)
-            current = table.where(F.col("features_id") == features_id).drop("features_id")
-            rows = _parameter_rows(current, name)
+            if rows := current_rows(f"{folder}/manifest", _ESTIMATED_SCHEMA):
+                return Estimated(PipelineModel.load(f"{folder}/model"), json.loads(rows[0]["classes"]))
+            rows = current_rows(folder, f"{kind.schema}, features_id string")
             return kind(name, rows) if rows else None
 
-        return {model.name: model for model in map_together(self.spark, load, names) if model}
-
-    def _save_classifiers(self, models: Collection[Classifier], features_id: str) -> None:
-        def save(model: Classifier) -> None:
-            rows = [row | {"features_id": features_id} for row in model.rows]
-            self._write_rows(rows, f"{model.schema}, features_id string", self.folder(model.name))
+        loaded = zip(names, map_together(self.spark, load, names))
+        return {name: model for name, model in loaded if model}
+
+    def _save_classifiers(self, models: Mapping[str, Classifier], features_id: str) -> None:
+        def save(name: str) -> None:
+            model, folder = models[name], self.folder(name)
+            if isinstance(model, Estimated):
+                # An empty table replaces the earlier model, and the manifest is written last.
+                self._write_rows([], _ESTIMATED_SCHEMA, folder)
+                model.model.save(f"{folder}/model")
+                manifest = {"features_id": features_id, "classes": json.dumps(model.classes)}
+                self._write_rows([manifest], _ESTIMATED_SCHEMA, f"{folder}/manifest")
+            elif model.name == name:
+                rows = [row | {"features_id": features_id} for row in model.rows]
+                self._write_rows(rows, f"{model.schema}, features_id string", folder)
+            else:
+                raise ValueError(f"a standard {model.name} keeps that name; pass {name} as estimator")
 
         map_together(self.spark, save, models)
 

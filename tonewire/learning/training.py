@@ -1,20 +1,21 @@
-"""Fitting classifiers on *examples*: rows with the features and a ``label`` of 0 or 1.
+"""Fitting classifiers on *examples*: rows with the features and a class number as ``label``.
 
-MLlib does the distributed optimisation. Its results are then turned into the plain tables of
-``tonewire.learning.classifiers``, so that trained and imported models are stored and applied alike.
+MLlib does the distributed optimisation. The standard models are then turned into the plain tables
+of ``tonewire.learning.classifiers``, so that trained and imported ones are stored and applied alike.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from tonewire.columns import CLASSES, FEATURES, LABEL
 from tonewire.execution import map_together
 from tonewire.functions import scores
 from tonewire.learning import classifiers
-from tonewire.learning.classifiers import Classifier, Forest, Network
+from tonewire.learning.classifiers import Classifier, Estimated, Forest, Network
 from tonewire.learning.features import feature_vector
 from tonewire.learning.mllib import convert_classifier
 
@@ -45,36 +46,57 @@ _LINEAR_ROWS_PER_TASK = 100_000
 _CERTAIN_MARGIN = 50.0
 
 
-def _fit(estimator: Estimator, examples: DataFrame, min_rows_per_task: int) -> Classifier:
+# How to fit a classifier: an MLlib estimator, or a function of the examples.
+Recipe = Estimator | Callable[[DataFrame], Classifier]
+
+
+def _for_mllib(examples: DataFrame, classes: Sequence, min_rows_per_task: int) -> DataFrame:
     rows = examples.count()
     if rows == 0:
-        raise ValueError("there is no training row with the class 0 or 1")
-    # Declaring both classes saves MLlib a scan, and holds even if one of them has no rows.
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
+        raise ValueError(f"there is no training row with one of the classes {list(classes)}")
+    # Declaring the classes saves MLlib a scan, and holds even if one of them has no rows.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
     width = {"ml_attr": {"num_attrs": len(FEATURES)}}
     # Each iteration is a Spark job, so tasks too small to pay for their start are merged.
-    prepared = examples.coalesce(math.ceil(rows / min_rows_per_task)).select(
-        F.col(LABEL).alias(LABEL, metadata=two_classes),
+    return examples.coalesce(math.ceil(rows / min_rows_per_task)).select(
+        F.col(LABEL).alias(LABEL, metadata=nominal),
         feature_vector().alias("features", metadata=width),
     )
-    return convert_classifier(examples.sparkSession, estimator.fit(prepared))
 
 
-def class_sizes(examples: DataFrame) -> dict[float, int]:
-    return dict(zip(CLASSES, examples.agg(*map(scores.count_support, CLASSES)).first()))
+def _fit(estimator: Estimator, examples: DataFrame, min_rows_per_task: int) -> Classifier:
+    fitted = estimator.fit(_for_mllib(examples, CLASSES, min_rows_per_task))
+    return convert_classifier(examples.sparkSession, fitted)
 
 
-def fit_forest(examples: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Forest:
-    estimator = RandomForestClassifier(
+def fit_estimator(estimator: Estimator, examples: DataFrame, classes: Sequence = CLASSES) -> Estimated:
+    """Fits any MLlib classifier, or pipeline ending in one, that keeps the default column names."""
+    prepared = _for_mllib(examples, classes, _FOREST_ROWS_PER_TASK)
+    return Estimated(Pipeline(stages=[estimator]).fit(prepared), classes)
+
+
+def class_sizes(examples: DataFrame, classes: Sequence = CLASSES) -> dict:
+    return dict(zip(classes, examples.agg(*map(scores.count_support, range(len(classes)))).first()))
+
+
+def _forest_estimator(trees: int, depth: int) -> RandomForestClassifier:
+    return RandomForestClassifier(
         numTrees=trees, maxDepth=depth, maxBins=FOREST_BINS, impurity="gini", seed=SEED
     )
-    return _fit(estimator, examples, _FOREST_ROWS_PER_TASK)
+
+
+def fit_forest(examples: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Forest:
+    return _fit(_forest_estimator(trees, depth), examples, _FOREST_ROWS_PER_TASK)
 
 
 def fit_logistic(
-    examples: DataFrame, max_iterations: int = MAX_ITERATIONS, tolerance: float = 1e-6
+    examples: DataFrame,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = 1e-6,
+    regularization: float = 0.0,
 ) -> Network:
-    estimator = LogisticRegression(regParam=0.0, maxIter=max_iterations, tol=tolerance)
+    """``regularization`` penalises the squared weights of the standardised features."""
+    estimator = LogisticRegression(regParam=regularization, maxIter=max_iterations, tol=tolerance)
     model = _fit(estimator, examples, _LINEAR_ROWS_PER_TASK)
     ((biases, weights),) = model.layers
     if np.isfinite(biases).all():
@@ -136,10 +158,38 @@ TRAINERS = {
 }
 
 
-def fit_classifiers(examples: DataFrame, names: Sequence[str]) -> dict[str, Classifier]:
-    """Fits the named classifiers side by side. Each reads ``examples``, so store them first."""
-    fitted = map_together(examples.sparkSession, lambda name: TRAINERS[name](examples), names)
-    return dict(zip(names, fitted))
+def recipes_for(wanted: Sequence[str] | Mapping[str, Recipe], classes: Sequence = CLASSES) -> dict:
+    """The caller's own recipes by name, or else the standard ones for those names and classes."""
+    if isinstance(wanted, Mapping):
+        return dict(wanted)
+    standard = TRAINERS if tuple(classes) == CLASSES else _multiclass_estimators(len(classes))
+    if unknown := set(wanted) - set(standard):
+        raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(standard)}")
+    return {name: standard[name] for name in wanted}
+
+
+def _multiclass_estimators(outputs: int) -> dict[str, Estimator]:
+    layers = [len(FEATURES), *HIDDEN_LAYERS, max(2, outputs)]
+    perceptron = MultilayerPerceptronClassifier(layers=layers, maxIter=MAX_ITERATIONS, seed=SEED)
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="standardised")
+    return {
+        classifiers.FOREST: _forest_estimator(FOREST_TREES, FOREST_DEPTH),
+        classifiers.LOGISTIC: LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS),
+        classifiers.PERCEPTRON: Pipeline(stages=[scaler, perceptron.setFeaturesCol("standardised")]),
+    }
+
+
+def fit_classifiers(
+    examples: DataFrame, wanted: Sequence[str] | Mapping[str, Recipe], classes: Sequence = CLASSES
+) -> dict[str, Classifier]:
+    """Fits the classifiers side by side. Each reads ``examples``, so store them first."""
+
+    def fit(recipe: Recipe) -> Classifier:
+        is_estimator = isinstance(recipe, Estimator)
+        return fit_estimator(recipe, examples, classes) if is_estimator else recipe(examples)
+
+    recipes = recipes_for(wanted, classes)
+    return dict(zip(recipes, map_together(examples.sparkSession, fit, recipes.values())))
 
 
 def logistic_summary(examples: DataFrame, model: Network) -> DataFrame:

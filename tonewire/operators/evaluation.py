@@ -70,7 +70,7 @@ def _with_ratios(counts: DataFrame, fscore: str = "f1", beta: float | Column = 1
 
 
 def classification_report(
-    scored: DataFrame, classes: Sequence[float] = CLASSES, models: Sequence[str] = ()
+    scored: DataFrame, classes: Sequence = CLASSES, models: Sequence[str] = ()
 ) -> DataFrame:
     """Each model's accuracy, with counts, precision, recall and F1 for each of ``classes``.
 
@@ -79,7 +79,7 @@ def classification_report(
     correct = scores.sum_if(scores.is_correct(), "messages")
     return _with_ratios(
         including_models(confusion_counts(scored), models)
-        .withColumn("class_label", F.explode(F.lit([float(label) for label in classes])))
+        .withColumn("class_label", F.explode(F.lit(list(classes))))
         .groupBy("model", "class_label")
         .agg(
             *_class_counts(F.col("class_label")),

@@ -1,9 +1,11 @@
 """Bringing input tables into the form that the rest of the library expects."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.columns import DATETIME, LABEL, PREDICTION, TEXT
+from tonewire.columns import CLASSES, DATETIME, LABEL, PREDICTION, TEXT
 from tonewire.functions import ColumnOrName
 from tonewire.functions.text import text_or_empty
 from tonewire.functions.values import format_time, is_class, parse_number
@@ -39,6 +41,12 @@ def with_usable_label(messages: DataFrame) -> DataFrame:
     return messages.where(is_class(LABEL))
 
 
+def with_class_numbers(messages: DataFrame, classes: Sequence = CLASSES) -> DataFrame:
+    """The rows whose ``label`` is one of ``classes``, with its place among them as their label."""
+    number = F.array_position(F.lit(list(classes)), F.col(LABEL)) - 1
+    return messages.where(F.col(LABEL).isin(*classes)).withColumn(LABEL, number.cast("double"))
+
+
 def stamp_datetime(
     messages: DataFrame, clock: ColumnOrName | None = None, name: str = DATETIME
 ) -> DataFrame:
