@@ -117,6 +117,21 @@ def test_training_files_without_a_usable_row_give_an_empty_report(spark, tmp_pat
     assert source.training_fit(spark).collect() == [] and not (tmp_path / "models").exists()
 
 
+def test_logged_predictions_are_labelled_by_majority_and_then_evaluated(spark, tmp_path):
+    votes = ["1,1,yes", "2,1,yes", "3,0,yes", "4,0,no", "5,0,tie", "6,1,tie", "7,1,"]
+    (tmp_path / "classes.csv").write_text("\n".join(votes))
+    (log := tmp_path / "output/predictions/model=RF/log").mkdir(parents=True)
+    texts = ["yes", "yes", "yes", "no", "tie", "Yes", ""]
+    (log / "old.csv").write_text("".join(f"noon,{text},1.0\n" for text in texts))
+    for _ in range(2):
+        main(["label", f"{tmp_path}/classes.csv", f"{tmp_path}/to", f"--output={tmp_path}/output"])
+    main(["evaluate", f"{tmp_path}/to/labelled/model=RF", f"--to={tmp_path}/report"])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert set(rows(report.select("model", "accuracy"))) == {("RF", 75.0)}
+    _, *unlabelled = read_output(tmp_path / "to/unlabelled/model=RF")
+    assert sorted(row[1] for row in unlabelled) == ["", "Yes", "tie"]
+
+
 def test_logs_can_be_compacted_and_consolidated_on_their_own(spark, tmp_path):
     (tmp_path / "words/log").mkdir(parents=True)
     (tmp_path / "words/log/old.csv").write_text("word\tcount\nsun\t1\nsun\t1\n")

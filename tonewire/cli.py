@@ -13,10 +13,11 @@ from tonewire.learning import mllib
 from tonewire.learning.classifiers import ALL_MODELS, DEFAULT_MODELS
 from tonewire.learning.store import ModelStore, ModelTables
 from tonewire.operators import evaluation
+from tonewire.operators.labelling import attach_labels
 from tonewire.operators.prepare import with_numeric_classes
 from tonewire.plans.catalogue import all_jobs
 from tonewire.sources import storage, streams
-from tonewire.sources.labelled import read_labelled_predictions
+from tonewire.sources.labelled import LabelledFolder, read_labelled_predictions, read_training_files
 from tonewire.sources.output import OutputFolder
 from tonewire.sources.tables import Tables
 from tonewire.streaming import recovery
@@ -65,13 +66,21 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report accuracy, precision, recall and F1 from hand-labelled predictions."""
-    paths = {PurePosixPath(path).stem: path for path in options.files}
+    paths = {PurePosixPath(path).stem.removeprefix("model="): path for path in options.files}
     if len(paths) < len(options.files):
         raise ValueError("each file's name stands for its model, so the names must differ")
     scored = with_numeric_classes(read_labelled_predictions(spark, paths))
     _deliver(evaluation.model_comparison(scored).orderBy("model", "class_label"), options.to)
 
 
+def label(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the logged predictions the classes known for their texts, ready to be evaluated."""
+    logged = OutputFolder(spark, options.output).logged_predictions()
+    storage.check_apart(spark, options.target, options.classes)
+    labelled = attach_labels(logged, read_training_files(spark, options.classes))
+    LabelledFolder(spark, options.target).write(labelled)
+
+
 def consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the word report and the merged predictions from the logs."""
     _output(spark, options).consolidate()
@@ -182,6 +191,10 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(evaluate, _add_target_option)
     command.add_argument("files", nargs="+", help="one headed CSV per model, named after it")
 
+    command = add(label, _add_output_option)
+    command.add_argument("classes", help="CSV file or folder of true classes, as for training")
+    command.add_argument("target", help="folder for the labelled and the unlabelled predictions")
+
     add(consolidate, _add_output_option, _add_files_option)
     add(compact, _add_output_option).add_argument("target", help="folder to replace")
     add(retry, _add_model_options, _add_output_option, _add_files_option)

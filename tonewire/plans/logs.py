@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tonewire.learning.classifiers import DEFAULT_MODELS
 from tonewire.learning.store import ModelTables
 from tonewire.operators import monitoring, words
+from tonewire.operators.labelling import attach_labels
 from tonewire.plans import inputs, sql
 from tonewire.sources.delimited import HEADED_TSV
+from tonewire.sources.labelled import LabelledFolder
 from tonewire.sources.logs import WORD_COUNTS_SCHEMA
 from tonewire.sources.storage import scratch_folder
 from tonewire.sources.tables import Tables
@@ -102,3 +104,19 @@ SELECT run_id, model, count(*) AS messages, count(*) FILTER (previous = predicti
     count(*) FILTER (previous = 1 AND prediction = 0) AS to_zero,
     count(*) FILTER (previous IS NULL OR previous NOT IN (0, 1)) AS repaired
 FROM {sql.scored("logged")} WHERE model = logged_by GROUP BY run_id, model"""
+
+
+def label_prediction_logs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Labels the logged predictions from the training set, into files that can be evaluated."""
+    tables, folder = Tables(spark, table_dir), LabelledFolder(spark, scratch_folder(spark, "labels"))
+    folder.write(attach_labels(tables.read("prediction_log"), inputs.train_messages(tables)))
+    return folder.read()
+
+
+LABEL_PREDICTION_LOGS_SQL = f"""
+WITH majority AS (
+    SELECT sentences, (avg(label) > 0.5)::DOUBLE AS label FROM {sql.USABLE_TRAIN_MESSAGES}
+    WHERE sentences <> '' GROUP BY sentences HAVING 2 * sum(label) <> count(*))
+SELECT model, nullif(datetime, '') AS datetime, nullif(sentences, '') AS sentences,
+    nullif(prediction, '') AS prediction, label
+FROM prediction_log LEFT JOIN majority USING (sentences)"""

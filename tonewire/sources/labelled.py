@@ -1,18 +1,21 @@
 """Files that carry true classes: training sets, and predictions that were labelled by hand."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewire.columns import LABEL, PREDICTION
-from tonewire.execution import map_together
+from tonewire.columns import DATETIME, LABEL, PREDICTION, TEXT
+from tonewire.execution import cached, map_together
 from tonewire.functions.fields import field_value, split_fields
 from tonewire.functions.values import parse_number
 from tonewire.operators.prepare import normalize_input
+from tonewire.sources import storage
 from tonewire.sources.delimited import (
     FILE_PATH,
+    HEADED_CSV,
     files_with_open_records,
     parse_records,
     read_records,
@@ -96,3 +99,30 @@ def read_labelled_predictions(spark: SparkSession, paths: Mapping[str, str]) ->
     tables = map_together(spark, read, paths)
     nothing = empty_table(spark, f"model string, {LABEL} string, {PREDICTION} string")
     return reduce(DataFrame.union, tables, nothing)
+
+
+@dataclass(frozen=True)
+class LabelledFolder:
+    """Predictions as headed CSV, in ``labelled/model=<name>`` and ``unlabelled/model=<name>``."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, predictions: DataFrame) -> None:
+        """Replaces both outputs. A model's labelled folder is what the evaluation reads."""
+        storage.check_not_read_from(predictions, self.path)
+        rows = predictions.select("model", DATETIME, TEXT, PREDICTION, LABEL)
+        with cached(rows):
+            for part, wanted in (("labelled", F.isnotnull(LABEL)), ("unlabelled", F.isnull(LABEL))):
+                options = {"partition_by": ["model"], "partitionOverwriteMode": "static"}
+                HEADED_CSV.write(rows.where(wanted), f"{self.path}/{part}", **options)
+
+    def read(self) -> DataFrame:
+        """The rows of both outputs."""
+        schema = f"model string, {DATETIME} string, {TEXT} string, {PREDICTION} string, {LABEL} double"
+        parts = (
+            HEADED_CSV.read(self.spark, f"{self.path}/{part}", schema, recursiveFileLookup=False)
+            for part in ("labelled", "unlabelled")
+        )
+        both = reduce(DataFrame.unionByName, parts).fillna({"model": ""})
+        return both.select("model", DATETIME, TEXT, PREDICTION, LABEL)
