@@ -54,7 +54,7 @@ def converted(spark, stock, tmp_path_factory):
     for name, model in (models | {"stages": stages}).items():
         model.save(f"{folder}/saved/{name}")
     paths = [f"{folder}/saved/stages", f"{folder}/saved", f"{folder}/store"]
-    main(["convert", *paths, "--classifiers", *models])
+    main(["convert", *paths])
     return ModelStore(spark, f"{folder}/store").load(list(models))
 
 

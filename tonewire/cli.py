@@ -9,7 +9,6 @@ from pathlib import Path, PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewire import app
-from tonewire.learning import mllib
 from tonewire.learning.classifiers import ALL_MODELS, DEFAULT_MODELS
 from tonewire.learning.store import ModelStore, ModelTables
 from tonewire.operators import evaluation
@@ -117,9 +116,8 @@ def rescore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill the model store from feature stages and classifiers that were saved by MLlib."""
-    storage.check_apart(spark, options.models, options.folder)
-    models = mllib.load_saved(spark, options.stages, options.folder, options.classifiers)
-    ModelStore(spark, options.models).save(models)
+    store = ModelStore(spark, options.models)
+    store.import_saved(options.stages, options.folder, options.classifiers)
 
 
 def job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -210,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("stages", help="the saved PipelineModel that computes the features")
     command.add_argument("folder", help="folder with one saved classifier per name, such as RF")
     command.add_argument("models", help="model store to fill")
-    command.add_argument("--classifiers", nargs="+", choices=ALL_MODELS, default=DEFAULT_MODELS)
+    command.add_argument("--classifiers", nargs="+", choices=ALL_MODELS, help="default: all present")
 
     jobs = all_jobs()
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(jobs[name])}" for name in jobs)

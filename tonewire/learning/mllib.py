@@ -126,9 +126,13 @@ def convert_features(fitted: PipelineModel) -> TextFeatures:
 
 
 def load_saved(
-    spark: SparkSession, features_path: str, classifier_folder: str, names: Sequence[str]
+    spark: SparkSession, features_path: str, classifier_folder: str, names: Sequence[str] = ()
 ) -> Models:
-    """Reads models that MLlib saved, each classifier in a subfolder that bears its name."""
+    """Reads models that MLlib saved, each classifier in a subfolder that bears its name.
+
+    Without ``names``, all standard classifiers that the folder holds are read.
+    """
+    names = names or [n for n in MODEL_CLASSES if storage.exists(spark, f"{classifier_folder}/{n}")]
     saved = {name: MODEL_CLASSES[name].load(f"{classifier_folder}/{name}") for name in names}
     return Models(
         convert_features(PipelineModel.load(features_path)),

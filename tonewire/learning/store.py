@@ -17,6 +17,7 @@ from tonewire.learning import classifiers
 from tonewire.learning.classifiers import ALL_MODELS, DEFAULT_MODELS, Classifier, Estimated, Models
 from tonewire.learning.embedding import BLOCK_FEATURES, Embedding
 from tonewire.learning.features import Ranges, TextFeatures, fit_features
+from tonewire.learning.mllib import load_saved
 from tonewire.learning.training import Recipe, class_sizes, fit_classifiers, recipes_for
 from tonewire.operators.prepare import with_class_numbers
 from tonewire.sources import storage
@@ -71,6 +72,14 @@ class ModelStore:
         features_id = self._save_features(models.features)
         self._save_classifiers(models.classifiers, features_id)
 
+    def import_saved(self, features_path: str, folder: str, names: Sequence[str] = ()) -> list[str]:
+        """Fills the store from what MLlib saved, which is left as it is; tells what it has found."""
+        for source in (features_path, folder):
+            storage.check_apart(self.spark, self.path, source)
+        models = load_saved(self.spark, features_path, folder, names)
+        self.save(models)
+        return models.names
+
     def fit_or_load(
         self,
         labelled: DataFrame | None,
