@@ -20,7 +20,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops short and repetitive texts, null ones too, and outliers of their language and source."""
+    """Drops short, null and repetitive texts, and outliers of their language and source."""
     return quality.judge_quality(_documents(docs)).where("kept").select(*DOCUMENT_COLUMNS)
 
 

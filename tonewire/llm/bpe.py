@@ -175,8 +175,11 @@ class _Codec:
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
         split = regex.compile(self._vocabulary.pattern)
-        find = split.findall if not split.groups else lambda text: [m[0] for m in split.finditer(text)]
-        found = [find(phrase.decode(errors="replace")) for phrase in phrases.to_pylist()]
+        texts = (phrase.decode(errors="replace") for phrase in phrases.to_pylist())
+        if split.groups:
+            found = [[match[0] for match in split.finditer(text)] for text in texts]
+        else:
+            found = list(map(split.findall, texts))
         words = pa.array(found, pa.list_(pa.string()))
         codes, distinct = arrays.dense_codes(arrays.as_bytes(words.values))
         return _joined(self._encode_words(distinct).take(codes), words.offsets.to_numpy())

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.frames import lookup, store
+from tonewire.llm.frames import store
+from tonewire.operators.joins import lookup
 
 STARS_SCHEMA = "node long, root long"
 LINKS_PER_TASK = 1_000_000

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.llm import arrays
-from tonewire.llm.frames import lookup
+from tonewire.operators.joins import lookup
 
 MAX_ORDER = 6
 SYMBOLS = 256
@@ -43,9 +43,9 @@ def _contexts(order: int) -> Column:
 def build_trie(grams: DataFrame, order: int) -> DataFrame:
     """From each ``gram`` and its ``count``, the nodes of all orders.
 
-    A node has its ``counts`` by symbol and their ``total``. ``shadow`` is how much its symbols count
-    in the parent, which is what an escape from the node excludes there. No group here exceeds 256
-    rows once the counts are added up.
+    A node has its ``counts`` by symbol and their ``total``. ``shadow`` is how much its symbols
+    count in the parent, which is what an escape from the node excludes there. No group here exceeds
+    256 rows once the counts are added up.
     """
     edges = grams.select(_contexts(order), "count").groupBy("context", "symbol")
     siblings = Window.partitionBy(F.shiftright("context", 8), "symbol")
@@ -66,7 +66,7 @@ def log_probabilities(grams: DataFrame, trie: DataFrame, order: int) -> DataFram
 
     Coding starts at the longest known context and escapes towards the root until the symbol has a
     count. An escape weighs as much as the context has symbols (method C, Moffat 1990), and these
-    are excluded from all shorter contexts. Below the root, the remaining symbols are equally likely.
+    are excluded from all shorter contexts. Below the root, the symbols left are equally likely.
     """
     step = F.struct(
         "context",

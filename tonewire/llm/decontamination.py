@@ -20,9 +20,11 @@ from tonewire.llm.frames import with_computed
 # The automaton takes about 500 times the benchmark's size in every Python worker.
 MAX_BENCHMARK_BYTES = 2 * 1024**2
 
-_FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+_FOLDING = bytes(code if code > 0x7F or chr(code).isalnum() else 32 for code in range(256)).lower()
 
-_SCHEMA = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start int, stop int>>"
+_SCHEMA = (
+    "n_words long, n_hit long, item_ids array<string>, spans array<struct<start int, stop int>>"
+)
 
 
 def _spaced(words: Sequence[bytes]) -> str:
@@ -90,11 +92,13 @@ def find_contamination(
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > max_benchmark_bytes:
         raise ValueError(f"the benchmark has {size} bytes; the limit is {max_benchmark_bytes}")
-    shared = documents.sparkSession.sparkContext.broadcast(_build_automaton(items.toArrow(), window))
+    automaton = _build_automaton(items.toArrow(), window)
+    shared = documents.sparkSession.sparkContext.broadcast(automaton)
 
     def kernel(chunk: pa.Array) -> list:
-        return list(zip(*[_scan(shared.value, text) for text in arrays.as_bytes(chunk).to_pylist()]))
+        return list(zip(*[_scan(shared.value, raw) for raw in arrays.as_bytes(chunk).to_pylist()]))
 
     hit, words = F.col("n_hit"), F.col("n_words")
     contaminated = (hit > 0) & (hit * min_share.denominator >= words * min_share.numerator)
-    return with_computed(documents, "text", kernel, _SCHEMA).withColumn("contaminated", contaminated)
+    scanned = with_computed(documents, "text", kernel, _SCHEMA)
+    return scanned.withColumn("contaminated", contaminated)

@@ -55,7 +55,11 @@ class _Level:
     """
 
     def __init__(
-        self, folder: SpillFolder, symbols: np.ndarray, bounds: np.ndarray, offsets: np.ndarray | None
+        self,
+        folder: SpillFolder,
+        symbols: np.ndarray,
+        bounds: np.ndarray,
+        offsets: np.ndarray | None,
     ):
         self.symbols, self.size = symbols, len(symbols)
         self._bounds, self._offsets = bounds, offsets
@@ -67,7 +71,8 @@ class _Level:
         for first in range(0, self.size, _SCAN):
             steps = np.diff(symbols[first : first + _SCAN + 1].astype(np.int32))
             moved = np.flatnonzero(steps)
-            changes, falls = np.append(last_change, moved + first + 1), np.append(fell, steps[moved] < 0)
+            changes = np.append(last_change, moved + first + 1)
+            falls = np.append(fell, steps[moved] < 0)
             self._runs[changes[1:]] = np.diff(changes) * np.where(falls[1:], _UP, _DOWN)
             new = changes[:-1][falls[:-1] & ~falls[1:]]
             valleys[found : found + len(new)] = new

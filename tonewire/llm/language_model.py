@@ -89,7 +89,7 @@ def _add_up(order: int, bundle: pa.Table, answers: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context ``trie`` of the given ``order``, and the ``words`` of training with their counts."""
+    """A context ``trie`` of the given ``order``, and the training ``words`` with their counts."""
 
     order: int
     trie: DataFrame
@@ -99,7 +99,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 4) -> "LanguageModel":
-        """Counts every byte and token of every row's text; repeated rows count as often as given."""
+        """Counts every byte and token of every text; repeated rows count as often as given."""
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be from 0 to {MAX_ORDER}, got {order}")
         tallies = documents.select("text").mapInArrow(partial(_tally, order), _COUNTS_SCHEMA)
@@ -132,7 +132,8 @@ class LanguageModel:
                 lambda texts, answers: _add_up(order, texts, answers), _SCORES_SCHEMA
             )
             outcomes = math.log10(self.train_tokens + self.distinct_tokens + 1)
-            scores = scores.withColumn("base_score", F.col("log_counts") - F.col("n_tokens") * outcomes)
+            base_score = F.col("log_counts") - F.col("n_tokens") * outcomes
+            scores = scores.withColumn("base_score", base_score)
             return frames.attach(keyed, keep(scores.drop("log_counts")))
 
     def _answers(self, questions: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The built-in catalogue: the standard wording of short licences, and common licence notices."""
 
 from collections.abc import Iterator
+from itertools import product
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -65,8 +66,8 @@ is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/."""
 
 # Wordings by SPDX identifier.
@@ -91,7 +92,12 @@ _VERSIONED = [
     ("LGPL", "GNU Lesser General Public License", (3,)),
     ("MPL", "Mozilla Public License", (2,)),
 ]
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _COMMONS_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
 
 # A notice is a subject, a verb, "under" and a name.
@@ -115,7 +121,7 @@ def _names() -> Iterator[tuple[str, str]]:
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
-    """Pairs of a licence and a text that states it: wordings, with and without title, and notices."""
+    """Pairs of a licence and a text that states it: wordings, titled or not, and notices."""
     yield from TEXTS.items()
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for licence, name in _names():
@@ -123,5 +129,5 @@ def known_texts() -> Iterator[tuple[str, str]]:
             if licence in TEXTS:
                 yield licence, f"{article} {name}\n{TEXTS[licence]}"
                 yield licence, f"{article} {name} ({licence})\n{TEXTS[licence]}"
-            for subject in _SUBJECTS:
-                yield from ((licence, f"{subject} {verb} under {article} {name}") for verb in _VERBS)
+            for subject, verb in product(_SUBJECTS, _VERBS):
+                yield licence, f"{subject} {verb} under {article} {name}"

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewire.functions.text import lower_case
 from tonewire.llm import frames
 from tonewire.llm.frames import ROW_KEY
 from tonewire.llm.licence_texts import known_texts
@@ -44,9 +45,8 @@ EQUIVALENT_SPELLINGS = {
 
 def _squeezed(text: Column) -> Column:
     """Lower-case letters and digits in their lines, without copyright lines and list numbers."""
-    # Under a Turkish locale, I would not become i by itself.
-    lowered = F.lower(F.replace(text, F.lit("I"), F.lit("i")))
-    worded = F.replace(F.regexp_replace(lowered, _VARIABLE_PARTS, ""), F.lit("&"), F.lit("and"))
+    fixed_parts = F.regexp_replace(lower_case(text), _VARIABLE_PARTS, "")
+    worded = F.replace(fixed_parts, F.lit("&"), F.lit("and"))
     return F.regexp_replace(F.replace(worded, F.lit(" ")), r"[^\p{L}\p{N}\n]++", "")
 
 
@@ -91,7 +91,8 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     catalogue = builtin_catalogue(spark) if catalogue is None else catalogue
     keyed, squeezed, whole = frames.with_row_keys(documents), F.col("squeezed"), F.col("part") == 0
     with frames.workspace(spark, "licences") as keep:
-        known = catalogue.select("licence", frames.once(canonical_digest(F.col("text"))).alias("digest"))
+        digest = frames.once(canonical_digest(F.col("text")))
+        known = catalogue.select("licence", digest.alias("digest"))
         known = known.dropna().groupBy("digest").agg(F.collect_set("licence").alias("named"))
         known = frames.store(known, "known")
         if (size := known.count()) > MAX_KNOWN_DIGESTS:

@@ -21,6 +21,7 @@ from tonewire.execution import shuffle_width
 from tonewire.llm import arrays, frames
 from tonewire.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketches
 from tonewire.llm.frames import RANK, ROW_KEY, ROW_KEY_SCHEMA, store
+from tonewire.operators.joins import lookup
 
 # The lines under one index key are compared in tiles of this many; long ones count by the kB.
 TILE_LINES = 2_048
@@ -53,7 +54,7 @@ def _probes(max_edits: int) -> list[tuple[int, int, int]]:
 def _index_keys(line: Column, size: Column, max_edits: int) -> Column:
     def key(shorter: int, segment: int, move: int) -> Column:
         indexed = size.cast("long") - shorter
-        start, stop = ((indexed * at / (max_edits + 1)).cast("int") for at in (segment, segment + 1))
+        start, stop = ((indexed * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
         return F.xxhash64(indexed, F.lit(segment), line.substr(start + move + 1, stop - start))
 
     return F.array(*[key(*probe) for probe in _probes(max_edits)])
@@ -116,7 +117,8 @@ def _earliest_matches(places: tuple, lines: tuple, sketches: tuple, max_edits: i
 def _verify(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for chunk in arrays.chunks_of(batches, "line"):
-            lines = [raw.decode(errors="replace") for raw in arrays.as_bytes(chunk["line"]).to_pylist()]
+            encoded = arrays.as_bytes(chunk["line"]).to_pylist()
+            lines = [line.decode(errors="replace") for line in encoded]
             cells, *place = (chunk[name].to_numpy().tolist() for name in ("cell", *_PLACE))
             yield from zip(cells, zip(*place), lines, pair_sketches(lines))
 
@@ -138,7 +140,7 @@ def _near_copies(candidates: DataFrame, max_edits: int, tile_lines: int) -> Data
     """Verifies candidates cell by cell. A cell is two tiles of one key; most keys have one tile."""
     weight = F.sum(F.greatest(F.octet_length("line") / 1024, F.lit(1)))
     tiles = candidates.groupBy("key").agg(F.ceil(weight / tile_lines).alias("tiles"))
-    tiled = frames.lookup(candidates, store(tiles.where("tiles > 1"), "tiles"), "key", "line")
+    tiled = lookup(candidates, store(tiles.where("tiles > 1"), "tiles"), "key", "line")
     own, other = F.pmod(F.xxhash64(*_PLACE), "tiles"), F.col("other")
     matches = (
         tiled.fillna({"tiles": 1})

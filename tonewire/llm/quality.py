@@ -35,7 +35,8 @@ def _repeated_words(words: pa.Array, rows: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(rows[2:] == rows[:-2])
     windows = rows[starts]
     for step in range(3):
-        windows, _ = arrays.dense_codes(windows.astype(np.int64) * len(distinct) + codes[starts + step])
+        extended = windows.astype(np.int64) * len(distinct) + codes[starts + step]
+        windows, _ = arrays.dense_codes(extended)
         recurring = np.bincount(windows)[windows] > 1
         starts, windows = starts[recurring], windows[recurring]
     repeated = np.zeros(len(rows), bool)

@@ -49,7 +49,8 @@ def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     documents, held_out = _documents(spark, table_dir), _in_fold(5, 0)
     labels = read_table(spark, table_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = PositiveUnlabelledLearner().fit(documents.where(~held_out), labels.where("toxic = 1"), prior)
+    confirmed = labels.where(F.col("toxic") == 1)
+    model = PositiveUnlabelledLearner().fit(documents.where(~held_out), confirmed, prior)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
 

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.frames import ROW_KEY, lookup, store, with_computed
+from tonewire.llm.frames import ROW_KEY, store, with_computed
+from tonewire.operators.joins import lookup
 
 _MAX_CONCENTRATION_STEPS = 100
 _REWEIGHTING_QUANTILE = 0.99
@@ -85,7 +86,8 @@ class Estimator:
 
         deviations = np.abs(vectors - np.median(vectors, axis=0))
         scaled = deviations / np.hypot(np.median(deviations, axis=0), self.floors)
-        starts = (np.square(scaled).sum(axis=1), scaled.max(axis=1), distances_from(points.T @ points))
+        classical = distances_from(points.T @ points)
+        starts = (np.square(scaled).sum(axis=1), scaled.max(axis=1), classical)
         return max(map(concentrate, starts), key=lambda m: np.prod(np.diag(self._whitening(m), 1)))
 
     def whitenings(self, share: float, moments: pa.Array) -> list:
@@ -110,7 +112,8 @@ def _estimates(parts: DataFrame, estimator: Estimator, share: float) -> DataFram
     families = store(_summed(groups, side, "family").toDF("family", "prior"), "families")
     weight = estimator.prior_rows / F.col("prior")[0]
     steadied = F.zip_with("moments", "prior", lambda own, prior: own + weight * prior)
-    joined, kernel = lookup(groups, families, "family", "group"), partial(estimator.whitenings, share)
+    joined = lookup(groups, families, "family", "group")
+    kernel = partial(estimator.whitenings, share)
     estimates = with_computed(joined, steadied, kernel, "whitening array<double>")
     return store(estimates.select("group", "whitening"), "estimates")
 
@@ -138,7 +141,8 @@ def with_robust_distance(rows: DataFrame, estimator: Estimator, fit_on: Column)
         return block.select(["family", "group"])[:1].append_column("moments", [[moments.ravel()]])
 
     fitted, place, side = rows.where(fit_on), F.struct(*ROW_KEY), len(estimator.floors) + 1
-    blocks = fitted.groupBy("group").agg(F.ceil(F.count("*") / estimator.block_rows).alias("blocks"))
+    needed = F.ceil(F.count("*") / estimator.block_rows)
+    blocks = fitted.groupBy("group").agg(needed.alias("blocks"))
     subsets = (
         lookup(fitted, store(blocks, "blocks"), "group", place)
         .select("family", "group", "vector", F.pmod(F.xxhash64(place), "blocks").alias("block"))
@@ -149,5 +153,6 @@ def with_robust_distance(rows: DataFrame, estimator: Estimator, fit_on: Column)
     edge = math.sqrt(chi_square_quantile(_REWEIGHTING_QUANTILE, side - 1))
     products = F.array(*[_coordinate(i) * _coordinate(j) for i in range(side) for j in range(side)])
     regular = _with_distance(fitted, raw, side).where(F.col("distance") <= edge)
-    reweighted = _estimates(regular.withColumn("moments", products), estimator, _REWEIGHTING_QUANTILE)
+    moments = regular.withColumn("moments", products)
+    reweighted = _estimates(moments, estimator, _REWEIGHTING_QUANTILE)
     return _with_distance(rows, reweighted, side)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tonewire.execution import shuffle_width
 from tonewire.llm import arrays, frames
 from tonewire.llm.components import STARS_SCHEMA, connected_components, stars
-from tonewire.llm.frames import RANK, ROW_KEY, lookup, store
+from tonewire.llm.frames import RANK, ROW_KEY, store
+from tonewire.operators.joins import lookup
 
 HASH_SEED = 42
 TILE_SIZE = 2_048
@@ -61,10 +62,14 @@ def shard_masks(shard_bits: int, radius: int) -> list[int]:
     return sorted({sum(chosen) for chosen in combinations(fields, blocks - radius)})
 
 
-def _tile_pairs(distinct: DataFrame, radius: int, tile_size: int, shard_size: int) -> DataFrame:
+def tile_pairs(
+    distinct: DataFrame, radius: int, tile_size: int = TILE_SIZE, shard_size: int = SHARD_SIZE
+) -> DataFrame:
+    """The ``left`` and ``right`` tiles of distinct fingerprints that have to be compared."""
     shard_bits = math.ceil(math.log2(max(1, distinct.count() / shard_size)))
     value = F.col("fingerprint")
-    shards = [F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in shard_masks(shard_bits, radius)]
+    masks = shard_masks(shard_bits, radius)
+    shards = [F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in masks]
     members = distinct.select(value, F.explode(F.array(*shards)).alias("shard")).select(
         value, F.struct("shard", F.bit_count(value).alias("ones")).alias("stack")
     )
@@ -130,12 +135,14 @@ def link_fingerprints(
     work is divided, never the result.
     """
     distinct = store(fingerprints.select("fingerprint").distinct(), "distinct")
-    pairs = _tile_pairs(distinct, radius, tile_size, shard_size)
+    pairs = tile_pairs(distinct, radius, tile_size, shard_size)
     links = pairs.mapInArrow(partial(_compare, radius), STARS_SCHEMA)
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 
-def find_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+def find_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, radius: int = 3
+) -> DataFrame:
     """Adds ``fingerprint``, ``component_id`` and ``kept``.
 
     A component is what chains of links connect; its id is its smallest ``doc_id``. Exactly one of

@@ -30,6 +30,7 @@ from tonewire.execution import shuffle_width
 from tonewire.llm import arrays, frames, spill
 from tonewire.llm.frames import RANK, ROW_KEY, ROW_KEY_SCHEMA, TIE, store
 from tonewire.llm.induced_sort import Block, sort_suffixes
+from tonewire.operators.joins import lookup
 from tonewire.sources import storage
 
 _SPANS_SCHEMA = f"{ROW_KEY_SCHEMA}, start long, stop long"
@@ -73,7 +74,7 @@ def _anchor_positions(words: np.ndarray, window: int) -> np.ndarray:
     return chosen
 
 
-def _anchors(window: int, crowd: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(window: int, crowd: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     """One row per anchor. Its ``extent`` packs the start and size of its windows and its offset."""
     for chunk in arrays.chunks_of(batches):
         data, offsets = arrays.flatten_bytes(chunk["text"])
@@ -108,9 +109,8 @@ def _routed_anchors(texts: DataFrame, window: int, sharding: Sharding) -> DataFr
     anchors = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(kernel, schema)
     together, crowded = frames.meeting("anchor")
     place = F.xxhash64(*ROW_KEY, F.shiftright("extent", 32 + _PLACE_BITS))
-    counted = anchors.withColumns(
-        {"crowded": crowded, "uses": F.count("*").over(together), "home": F.min(place).over(together)}
-    )
+    uses, home = F.count("*").over(together), F.min(place).over(together)
+    counted = anchors.withColumns({"crowded": crowded, "uses": uses, "home": home})
     common = F.col("crowded") | (F.col("uses") > sharding.common_anchor)
     route = F.when(common, F.col("anchor")).otherwise(F.col("home"))
     routed = F.struct("extent", route.alias("route"), common.alias("common"))
@@ -154,7 +154,7 @@ def _halved(passages: DataFrame, window: int, core_bytes: int, growth: int) -> D
     start, stop, core = F.col("start"), F.col("stop"), F.col("core")
 
     def half(*bounds: Column) -> Column:
-        return F.struct(*[bound.alias(name) for bound, name in zip(bounds, ("first", "last", "at"))])
+        return F.struct(*[edge.alias(name) for edge, name in zip(bounds, ("first", "last", "at"))])
 
     def bytes_from(first: Column, size: Column) -> Column:
         return F.col("passage").substr((first - start + 1).cast("int"), size.cast("int"))
@@ -185,7 +185,7 @@ def _balanced(passages: DataFrame, window: int, crowded_route: int) -> Iterator[
         if core_bytes == window or crowded.isEmpty():
             yield passages
             return
-        passages = frames.lookup(passages, crowded, "route", place)
+        passages = lookup(passages, crowded, "route", place)
         divided = divisible & F.col("count").isNotNull()
         yield passages.where(~divided).select(columns)
         growth = (window - core_bytes + 1) // 2
@@ -316,7 +316,8 @@ def remove_repeated_substrings(
     return (
         frames.attach(keyed, found)
         .withColumn("kept_bytes", frames.once(F.coalesce("text", F.lit("")).cast("binary")))
-        .withColumns({"spans": F.coalesce(spans, F.array()), "n_bytes": F.length(data).cast("long")})
+        .withColumn("spans", F.coalesce(spans, F.array()))
+        .withColumn("n_bytes", F.length(data).cast("long"))
         .withColumn("kept_bytes", F.array_join(gaps.cast("array<string>"), "").cast("binary"))
         .withColumn("n_removed", size - F.length(data))
     )

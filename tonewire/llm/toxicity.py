@@ -45,7 +45,7 @@ def _forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
 
 
 class Features(NamedTuple):
-    """A sparse matrix: for each pair of a text and a cue in it, the root of the cue's rate there."""
+    """A sparse matrix: for each text and each cue in it, the root of the cue's rate there."""
 
     rows: np.ndarray
     cues: np.ndarray
@@ -72,10 +72,10 @@ def _features(texts: pa.Array, cues: pa.Array | None) -> tuple[Features, pa.Arra
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks_of(batches):
         found, cues = _features(chunk["text"], None)
-        counts = {
-            side: np.bincount(found.cues[chunk[side].to_numpy(False)[found.rows]], minlength=len(cues))
-            for side in _SIDES
-        }
+        counts = {}
+        for side in _SIDES:
+            on_side = chunk[side].to_numpy(zero_copy_only=False)[found.rows]
+            counts[side] = np.bincount(found.cues[on_side], minlength=len(cues))
         yield pa.record_batch({"cue": cues, **counts})
 
 
@@ -127,7 +127,7 @@ class PositiveUnlabelledLearner:
     learning_rate: float = 0.1
 
     def fit(self, documents: DataFrame, toxic_ids: DataFrame, class_prior: float) -> ToxicityModel:
-        """Learns from the documents whose ``doc_id`` is in ``toxic_ids``, and from all as unlabelled.
+        """Learns from the documents named in ``toxic_ids``, and from all of them as unlabelled.
 
         ``class_prior`` is the share of toxic texts among the documents. Null and unknown ids are
         ignored, and of rows that share an id the greatest text is used. Without toxic examples the
@@ -143,7 +143,8 @@ class PositiveUnlabelledLearner:
             listed = with_computed(sample, "text", partial(_feature_lists, cues), schema)
             examples = listed.drop("text").toArrow().sort_by("doc_id")
         rows, _ = arrays.expand(arrays.sizes_of(examples["cues"]))
-        features = Features(rows, *[pc.list_flatten(examples[c]).to_numpy() for c in ("cues", "values")])
+        entries = (pc.list_flatten(examples[name]).to_numpy() for name in ("cues", "values"))
+        features = Features(rows, *entries)
         sides = (examples[side].to_numpy() for side in _SIDES)
         weights, bias = self.minimise_risk(features, len(cues), *sides, prior)
         return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
@@ -171,13 +172,19 @@ class PositiveUnlabelledLearner:
         expected = F.greatest(F.sum("unlabelled") * toxic_texts / max(1, all_texts), seen * prior)
         evidence = F.when(seen > expected, seen * F.log(seen / expected) - seen + expected)
         ranked = counts.groupBy("cue").agg(evidence.alias("evidence"))
-        best = ranked.where(F.col("evidence") >= self.min_evidence).orderBy(F.desc("evidence"), "cue")
+        telling = ranked.where(F.col("evidence") >= self.min_evidence)
+        best = telling.orderBy(F.desc("evidence"), "cue")
         return best.limit(self.max_cues).toArrow()["cue"].combine_chunks()
 
     def minimise_risk(
-        self, features: Features, n_cues: int, toxic: np.ndarray, unlabelled: np.ndarray, prior: float
+        self,
+        features: Features,
+        n_cues: int,
+        toxic: np.ndarray,
+        unlabelled: np.ndarray,
+        prior: float,
     ) -> tuple[np.ndarray, float]:
-        """Weights of zero or more and a bias, by Adam on the non-negative risk with sigmoid loss."""
+        """Non-negative weights and a bias, by Adam on the non-negative risk with sigmoid loss."""
         model = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
         if not toxic.any() or not n_cues:
             return model[:-1], float(model[-1])

@@ -14,8 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tonewire.llm import arrays, frames
-from tonewire.llm.frames import TIE, lookup, store
+from tonewire.llm.frames import TIE, store
 from tonewire.llm.warc_format import BLANK_LINE, RECORD_SCHEMA, CaptureWriter, parse_archive
+from tonewire.operators.joins import lookup
 from tonewire.sources import storage
 
 # The record types that hold, or stand for, what was captured.
@@ -28,7 +29,7 @@ _RECORD_OVERHEAD_BYTES = 1_000
 
 def _write_captures(writer: CaptureWriter, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for chunk in arrays.chunks_of(batches, "payload"):
-        # Spark ends each row with a separator, so it supplies the zero in which a small member ends.
+        # A small gzip member ends in a zero byte, which Spark supplies as the row's separator.
         members = [writer.members(**page)[:-1] for page in chunk.to_pylist()]
         yield pa.record_batch({"members": pa.array(members, pa.binary())})
 
@@ -91,9 +92,9 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """One row per record of the ``.warc.gz`` and ``.warc`` files below ``folder``.
 
     ``fields`` are the HTTP headers or the metadata fields. The payload is what follows the HTTP
-    headers, as recorded; its size and SHA-1 are computed here, even without ``payloads``. Compressed
-    archives are streamed, whereas a plain one has to fit in a task's memory. Garbage and records
-    without a length are skipped, and a record that its file cuts off is marked ``truncated``.
+    headers, as recorded; its size and SHA-1 are computed here, even without ``payloads``.
+    Compressed archives are streamed, whereas a plain one has to fit in a task's memory. Garbage and
+    records without a length are skipped, and a record that is cut off is marked ``truncated``.
     """
     compressed = spark.read.text(
         folder, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True
@@ -145,7 +146,8 @@ def assemble_captures(records: DataFrame, max_hops: int = 2) -> DataFrame:
         return F.array_sort(F.collect_list(F.when(F.col("record_type") == kind, record)), by_id)
 
     with frames.workspace(records.sparkSession, "captures") as keep:
-        records = store(records.where(wanted).select(columns).dropDuplicates(["record_id"]), "records")
+        distinct = records.where(wanted).select(columns).dropDuplicates(["record_id"])
+        records = store(distinct, "records")
         placed = _nearest_content(records, max_hops)
         companions = records.where(~_is_content()).join(placed, "record_id", "left")
         return keep(

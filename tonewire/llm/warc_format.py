@@ -105,7 +105,7 @@ def _parse_fields(text: bytes) -> dict[str, str]:
     fields, name = {}, None
     for line in text.decode(errors="replace").split("\n"):
         if line.startswith((" ", "\t")) and name is not None:
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         elif ":" in line:
             name, _, value = line.partition(":")
             name, value = name.strip().lower(), value.strip()
@@ -114,7 +114,7 @@ def _parse_fields(text: bytes) -> dict[str, str]:
 
 
 def _raw_records(stream: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes, bool]]:
-    """Headers, blocks and whether they are cut off. Anything else is skipped up to a version line."""
+    """Headers, blocks and whether they are cut off. All else is skipped up to a version line."""
     for line in stream:
         if not line.startswith(b"WARC/"):
             continue
@@ -131,7 +131,7 @@ def _raw_records(stream: io.BufferedReader) -> Iterator[tuple[dict[str, str], by
 
 
 def parse_archive(name: str, pieces: Iterable[bytes], payloads: bool) -> Iterator[tuple]:
-    """The rows of ``RECORD_SCHEMA`` for one uncompressed archive, one record in memory at a time."""
+    """The rows of ``RECORD_SCHEMA`` for one uncompressed archive, read a record at a time."""
     records = _raw_records(io.BufferedReader(_Pieces(pieces)))
     for number, (header, payload, truncated) in zip(count(), records):
         content_type, start_line, fields = header.get("content-type", "").lower(), None, {}
