@@ -46,10 +46,10 @@ def test_totals_are_upserted_and_last_seen_never_moves_back(spark, inbox, folder
 def test_small_batches_leave_most_totals_untouched(spark, folder):
     totals = live.WordTotals(spark, folder, STOP_WORDS, buckets=16)
     totals.kept_versions = 1
-    totals.start_from(table(spark, "word string, count int", *[(f"w{n:03}", 1) for n in range(500)]))
+    totals.start_from(spark.range(500).selectExpr("format_string('w%03d', id) word", "1 count"))
     before = set(data_files(folder))
-    totals.merge(table(spark, SCHEMA, (LATE, "w007")), 0)
-    live.WordTotals(spark, folder, STOP_WORDS, buckets=5).merge(table(spark, SCHEMA, (LATE, "w007")), 1)
+    totals.merge(batch := table(spark, SCHEMA, (LATE, "w007")), 0)
+    live.WordTotals(spark, folder, STOP_WORDS, buckets=5).merge(batch, 1)
     assert len(before) == 16 and len(before - set(data_files(folder))) == 1
     assert totals.read().count() == 500
     assert rows(totals.read().where("count > 1").drop("last_seen")) == [("w007", 3)]

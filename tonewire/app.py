@@ -76,7 +76,7 @@ class ModelSource:
         return read_training_files(spark, self.training_files)
 
     def training_fit(self, spark: SparkSession) -> DataFrame:
-        """How the models fit each class of the training files. Without usable rows, none is made."""
+        """How the models fit each class of the training files. Without rows, none is trained."""
         train = spread(with_usable_label(self.read_training(spark)))
         if train.isEmpty():
             return empty_table(spark, "model string, label double, train_rows long, correct long")

@@ -208,7 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("stages", help="the saved PipelineModel that computes the features")
     command.add_argument("folder", help="folder with one saved classifier per name, such as RF")
     command.add_argument("models", help="model store to fill")
-    command.add_argument("--classifiers", nargs="+", choices=ALL_MODELS, help="default: all present")
+    command.add_argument("--classifiers", nargs="+", choices=ALL_MODELS, help="default: all there")
 
     jobs = all_jobs()
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(jobs[name])}" for name in jobs)

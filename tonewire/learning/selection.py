@@ -67,7 +67,8 @@ def select_model(
     """
     spark = labelled.sparkSession
     with storage.scratch_scope():
-        examples = stored_examples(features, labelled.withColumn("fold", fold_of(TEXT, folds)), "fold")
+        folded = labelled.withColumn("fold", fold_of(TEXT, folds))
+        examples = stored_examples(features, folded, "fold")
         sizes = Counter(dict(examples.groupBy("fold").count().collect()))
         trials = list(product(candidates, sorted(sizes)))
         results = map_together(

@@ -72,7 +72,7 @@ class SkipGram:
         return [f"axis_{axis}" for axis in range(self.dimensions)]
 
     def train(self, block: pa.Table) -> pa.Table:
-        """From a block's distinct sequences and their copies, its terms with weights and vectors."""
+        """From a block's sequences and their copies, its terms with weights and vectors."""
         block = block.sort_by("hash")
         sequences = block["terms"].combine_chunks()
         sequences = sequences.take(np.repeat(np.arange(len(block)), block["copies"]))
@@ -164,7 +164,7 @@ def learn_vectors(sequences: DataFrame, model: SkipGram) -> DataFrame:
     total = distinct.agg(F.sum(F.size("terms") * F.col("count"))).first()[0] or 1
     blocks = math.ceil(total / model.terms_per_block)
     tasks = min(blocks, shuffle_width(sequences.sparkSession))
-    schema = ", ".join(["block int, term string, weight long", *[f"{a} double" for a in model.axes]])
+    schema = "block int, term string, weight long" + "".join(f", {a} double" for a in model.axes)
 
     def per_block(rows: DataFrame, step) -> DataFrame:
         grouped = rows.repartitionById(tasks, "block").groupBy("block")
@@ -174,8 +174,6 @@ def learn_vectors(sequences: DataFrame, model: SkipGram) -> DataFrame:
     sums = [F.sum(F.col(axis) * F.col("weight")) for axis in model.axes]
     trained = per_block(_dealt(distinct, blocks, model.seed), model.train)
     mean = F.array([total.over(of_term) / weight.over(of_term) for total in sums])
-    return (
-        per_block(trained.withColumn("mean", mean), model.align)
-        .groupBy("term")
-        .agg(weight.alias("occurrences"), F.array([total / weight for total in sums]).alias("vector"))
-    )
+    vector = F.array([total / weight for total in sums])
+    aligned = per_block(trained.withColumn("mean", mean), model.align)
+    return aligned.groupBy("term").agg(weight.alias("occurrences"), vector.alias("vector"))

@@ -73,7 +73,7 @@ class ModelStore:
         self._save_classifiers(models.classifiers, features_id)
 
     def import_saved(self, features_path: str, folder: str, names: Sequence[str] = ()) -> list[str]:
-        """Fills the store from what MLlib saved, which is left as it is; tells what it has found."""
+        """Fills the store from what MLlib saved, which stays as it is; tells what it found."""
         for source in (features_path, folder):
             storage.check_apart(self.spark, self.path, source)
         models = load_saved(self.spark, features_path, folder, names)
@@ -162,7 +162,8 @@ class ModelStore:
         def load(name: str) -> Classifier | None:
             kind, folder = classifiers.classifier_type(name), self.folder(name)
             if rows := current_rows(f"{folder}/manifest", _ESTIMATED_SCHEMA):
-                return Estimated(PipelineModel.load(f"{folder}/model"), json.loads(rows[0]["classes"]))
+                classes = json.loads(rows[0]["classes"])
+                return Estimated(PipelineModel.load(f"{folder}/model"), classes)
             rows = current_rows(folder, f"{kind.schema}, features_id string")
             return kind(name, rows) if rows else None
 
@@ -182,7 +183,7 @@ class ModelStore:
                 rows = [row | {"features_id": features_id} for row in model.rows]
                 self._write_rows(rows, f"{model.schema}, features_id string", folder)
             else:
-                raise ValueError(f"a standard {model.name} keeps that name; pass {name} as estimator")
+                raise ValueError(f"{name} needs an estimator: a {model.name} keeps its name")
 
         map_together(self.spark, save, models)
 

@@ -1,7 +1,7 @@
 """Fitting classifiers on *examples*: rows with the features and a class number as ``label``.
 
 MLlib does the distributed optimisation. The standard models are then turned into the plain tables
-of ``tonewire.learning.classifiers``, so that trained and imported ones are stored and applied alike.
+of ``tonewire.learning.classifiers``, so that trained and imported ones are handled alike.
 """
 
 import math
@@ -69,7 +69,9 @@ def _fit(estimator: Estimator, examples: DataFrame, min_rows_per_task: int) -> C
     return convert_classifier(examples.sparkSession, fitted)
 
 
-def fit_estimator(estimator: Estimator, examples: DataFrame, classes: Sequence = CLASSES) -> Estimated:
+def fit_estimator(
+    estimator: Estimator, examples: DataFrame, classes: Sequence = CLASSES
+) -> Estimated:
     """Fits any MLlib classifier, or pipeline ending in one, that keeps the default column names."""
     prepared = _for_mllib(examples, classes, _FOREST_ROWS_PER_TASK)
     return Estimated(Pipeline(stages=[estimator]).fit(prepared), classes)
@@ -171,11 +173,11 @@ def recipes_for(wanted: Sequence[str] | Mapping[str, Recipe], classes: Sequence
 def _multiclass_estimators(outputs: int) -> dict[str, Estimator]:
     layers = [len(FEATURES), *HIDDEN_LAYERS, max(2, outputs)]
     perceptron = MultilayerPerceptronClassifier(layers=layers, maxIter=MAX_ITERATIONS, seed=SEED)
-    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="standardised")
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
     return {
         classifiers.FOREST: _forest_estimator(FOREST_TREES, FOREST_DEPTH),
         classifiers.LOGISTIC: LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS),
-        classifiers.PERCEPTRON: Pipeline(stages=[scaler, perceptron.setFeaturesCol("standardised")]),
+        classifiers.PERCEPTRON: Pipeline(stages=[scaler, perceptron.setFeaturesCol("scaled")]),
     }
 
 

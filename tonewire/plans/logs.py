@@ -108,7 +108,8 @@ FROM {sql.scored("logged")} WHERE model = logged_by GROUP BY run_id, model"""
 
 def label_prediction_logs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Labels the logged predictions from the training set, into files that can be evaluated."""
-    tables, folder = Tables(spark, table_dir), LabelledFolder(spark, scratch_folder(spark, "labels"))
+    tables = Tables(spark, table_dir)
+    folder = LabelledFolder(spark, scratch_folder(spark, "labels"))
     folder.write(attach_labels(tables.read("prediction_log"), inputs.train_messages(tables)))
     return folder.read()
 

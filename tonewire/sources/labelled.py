@@ -1,6 +1,6 @@
 """Files that carry true classes: training sets, and predictions that were labelled by hand."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +20,7 @@ from tonewire.sources.delimited import (
     parse_records,
     read_records,
 )
+from tonewire.sources.logs import text_schema
 from tonewire.sources.tables import empty_table
 
 # The header of a training file: the supplier's id, the class and the message.
@@ -119,7 +120,7 @@ class LabelledFolder:
 
     def read(self) -> DataFrame:
         """The rows of both outputs."""
-        schema = f"model string, {DATETIME} string, {TEXT} string, {PREDICTION} string, {LABEL} double"
+        schema = f"{text_schema('model', DATETIME, TEXT, PREDICTION)}, {LABEL} double"
         parts = (
             HEADED_CSV.read(self.spark, f"{self.path}/{part}", schema, recursiveFileLookup=False)
             for part in ("labelled", "unlabelled")

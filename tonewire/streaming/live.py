@@ -155,7 +155,8 @@ class BucketedTable(LiveTable):
         if not storage.exists(self.spark, path := self._path(version)):
             self._own[version] = storage.OwnedFolder(self.spark, path)
         placed = rows.to(StructType.fromDDL(self.schema)).withColumn("bucket", self._bucket())
-        storage.replace_table(placed.repartition(shuffle_width(self.spark), "bucket"), path, "bucket")
+        gathered = placed.repartition(shuffle_width(self.spark), "bucket")
+        storage.replace_table(gathered, path, "bucket")
         self._remove_superseded()
 
     def _remove_superseded(self) -> None:

@@ -17,9 +17,9 @@ MIN_BATCHES = 3
 class Replay:
     """A ``stream`` of a table's rows, in the order of the numeric column ``key``, never null.
 
-    Each micro-batch is the next range of keys, of about ``batch_bytes`` or less. The rows of one key
-    always arrive together, yet they are never shuffled or gathered in one file, so a key may hold
-    any share of the table. One query that runs ``until_done`` receives all of them.
+    Each micro-batch is the next range of keys, of about ``batch_bytes`` or less. The rows of one
+    key always arrive together, yet they are never shuffled or gathered in one file, so a key may
+    hold any share of the table. One query that runs ``until_done`` receives all of them.
     """
 
     def __init__(self, table: DataFrame, key: str, batch_bytes: int | None = None):
@@ -44,8 +44,8 @@ class Replay:
     def _deliver_next(self) -> bool:
         self._under_way = bool(self._waiting)
         if self._under_way:
-            part = self._waiting.pop(0)
-            storage.rename(self._spark, f"{self._waiting_room}/part={part}", f"{self._inbox}/{part}")
+            part = f"part={self._waiting.pop(0)}"
+            storage.rename(self._spark, f"{self._waiting_room}/{part}", f"{self._inbox}/{part}")
         return self._under_way
 
 
