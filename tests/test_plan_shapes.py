@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import STOP_WORDS, plan_of
-from tonewire.operators import words
+from tonewire.operators import terms, words
 from tonewire.plans import features, messages, quality, scoring, vocabulary
 from tonewire.sources.labelled import parse_training_lines
 from tonewire.sources.tables import Tables
@@ -48,7 +48,6 @@ def test_scoring_does_not_shuffle_and_runs_each_model_once(feed, saved_models):
         vocabulary.approx_vocabulary_size,
         features.vocabulary_coverage,
         features.feature_range_drift,
-        features.bigram_embedding,
         scoring.predict_linear,
         quality.threshold_sweep,
     ],
@@ -57,6 +56,11 @@ def test_text_is_tokenized_once(spark, small_dir, job):
     assert plan_of(job(spark, small_dir)).count("regexp_extract_all") == 1
 
 
+def test_sequences_to_learn_from_are_tokenized_once(feed):
+    for sequences in (terms.bigram_sequences(feed), terms.word_sequences(feed, STOP_WORDS)):
+        assert plan_of(sequences.groupBy("terms").count()).count("regexp_extract_all") == 1
+
+
 def test_training_lines_are_split_once(spark, small_dir):
     parsed = parse_training_lines(Tables(spark, small_dir).read("train_lines"))
     assert plan_of(parsed.where("label = 1")).count("regexp_extract_all") == 1
