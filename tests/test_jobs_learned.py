@@ -1,7 +1,7 @@
 """The jobs whose result cannot be stated exactly, against the properties that they promise."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise, product
 from zoneinfo import ZoneInfo
 
@@ -143,7 +143,10 @@ def test_stamps_come_from_the_clock_column_and_from_the_run(spark, odd_dir):
     assert all(started <= row.processed_at <= ended for row in result)
 
 
-def test_timed_run_consolidates_all_that_arrived(spark, odd_dir):
+def test_timed_run_consolidates_all_that_arrived(spark, odd_dir, monkeypatch):
+    # Each file is a micro-batch of its own, and the time is up during the first.
+    monkeypatch.setattr("tonewire.sources.streams.BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("tonewire.app.timedelta", lambda minutes: timedelta(milliseconds=minutes))
     result = streams.stream_timed_run(spark, odd_dir)
     assert_matches_sql(result, streams.SENTIMENT_APP_SAVED_RUN_SQL, odd_dir)
     assert not spark.streams.active
