@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import pairwise, product
 from zoneinfo import ZoneInfo
 
@@ -12,6 +13,7 @@ from pytest import approx
 from tests.compare import assert_matches_sql, run_sql
 from tests.helpers import bigrams_of, stored_rows, stored_stop_words, table, word_counts, words_of
 from tonewire.columns import FEATURES
+from tonewire.learning.skipgram import SkipGram
 from tonewire.plans import features, messages, sql, streams, training, vocabulary
 
 
@@ -20,6 +22,15 @@ def training_features(table_dir):
     return stated["label"].to_numpy(), np.array(stated["f"].to_pylist())
 
 
+@pytest.fixture(params=["few blocks", "over fifty blocks"])
+def block_size(request, monkeypatch):
+    """Small blocks, with steps to match, stand in for a training set of millions of messages."""
+    if request.param != "few blocks":
+        small = partial(SkipGram, terms_per_block=4_000, pairs_per_step=128)
+        monkeypatch.setattr("tonewire.learning.embedding.SkipGram", small)
+
+
+@pytest.mark.usefixtures("block_size")
 @pytest.mark.parametrize("block", ["word", "bigram"])
 def test_adjacent_terms_get_more_similar_vectors_than_others(spark, large_dir, block):
     stop_words = stored_stop_words(large_dir)
@@ -38,10 +49,11 @@ def test_adjacent_terms_get_more_similar_vectors_than_others(spark, large_dir, b
     assert adjacent - centre @ centre > 0.2
 
 
-def test_learned_features_span_their_range_and_separate_the_classes(spark, medium_dir):
-    result = features.fit_features(spark, medium_dir).toArrow().to_pandas()
+@pytest.mark.usefixtures("block_size")
+def test_learned_features_span_their_range_and_separate_the_classes(spark, large_dir):
+    result = features.fit_features(spark, large_dir).toArrow().to_pandas()
     values, labels = result[list(FEATURES)].to_numpy(), result["label"].to_numpy()
-    assert sorted(labels) == sorted(training_features(medium_dir)[0])
+    assert sorted(labels) == sorted(training_features(large_dir)[0])
     assert (list(values.min(axis=0)), list(values.max(axis=0))) == ([0] * 9, [1] * 9)
     assert (result.groupby("sentiment_text")[list(FEATURES)].nunique() == 1).all(axis=None)
     distances = [np.linalg.norm(values - values[labels == c].mean(axis=0), axis=1) for c in (0, 1)]
