@@ -9,8 +9,8 @@ Moments are the flattened sum of the outer products of ``(1, *vector)``, so they
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import add
+from functools import partial
+from itertools import product
 from statistics import NormalDist
 
 import numpy as np
@@ -96,13 +96,14 @@ class Estimator:
         return [[self._whitening(matrix, factor).ravel() for matrix in matrices]]
 
 
-def _coordinate(at: int) -> Column:
-    return F.col("vector")[at - 1] if at else F.lit(1.0)
+def _coordinates(side: int) -> list[str]:
+    """SQL for ``(1, *vector)``. The formulas here have too many terms to build call by call."""
+    return ["1D", *[f"vector[{at}]" for at in range(side - 1)]]
 
 
 def _summed(rows: DataFrame, side: int, *keys: str) -> DataFrame:
-    sums = [F.sum(F.col("moments")[at]) for at in range(side * side)]
-    return rows.groupBy(*keys).agg(F.array(*sums).alias("moments"))
+    sums = ", ".join(f"sum(moments[{at}])" for at in range(side * side))
+    return rows.groupBy(*keys).agg(F.expr(f"array({sums})").alias("moments"))
 
 
 def _estimates(parts: DataFrame, estimator: Estimator, share: float) -> DataFrame:
@@ -119,12 +120,12 @@ def _estimates(parts: DataFrame, estimator: Estimator, share: float) -> DataFram
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame, side: int) -> DataFrame:
-    whitening = F.col("whitening")
-    axes = [
-        reduce(add, [whitening[axis * side + at] * _coordinate(at) for at in range(axis + 2)])
+    point = _coordinates(side)
+    axes = (
+        " + ".join(f"whitening[{axis * side + at}] * {point[at]}" for at in range(axis + 2))
         for axis in range(side - 1)
-    ]
-    distance = F.sqrt(reduce(add, [axis**2 for axis in axes]))
+    )
+    distance = F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes)))
     joined = lookup(rows, estimates, "group", F.struct(*ROW_KEY))
     return joined.withColumn("distance", distance).drop("whitening")
 
@@ -151,8 +152,8 @@ def with_robust_distance(rows: DataFrame, estimator: Estimator, fit_on: Column)
     )
     raw = _estimates(subsets, estimator, estimator.support)
     edge = math.sqrt(chi_square_quantile(_REWEIGHTING_QUANTILE, side - 1))
-    products = F.array(*[_coordinate(i) * _coordinate(j) for i in range(side) for j in range(side)])
+    products = ", ".join(map(" * ".join, product(_coordinates(side), repeat=2)))
     regular = _with_distance(fitted, raw, side).where(F.col("distance") <= edge)
-    moments = regular.withColumn("moments", products)
+    moments = regular.withColumn("moments", F.expr(f"array({products})"))
     reweighted = _estimates(moments, estimator, _REWEIGHTING_QUANTILE)
     return _with_distance(rows, reweighted, side)
