@@ -193,3 +193,11 @@ def test_fewer_than_two_classes(spark, tmp_path, languages):
     table(spark, "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
     report = training.train_multiclass(spark, str(tmp_path)).select("lang", "hits").collect()
     assert report == [("en", 2)] * (3 if "en" in languages else 0)
+
+
+def test_cross_validation_chooses_one_candidate(spark, small_dir):
+    report = training.cross_validate_models(spark, small_dir).toArrow().to_pandas()
+    assert len(report) == 5 * 3 and report.brier.between(0, 0.25).all()
+    assert set(report.train_rows + report.test_rows) == {len(training_features(small_dir)[0])}
+    totals = report.groupby(["model", "setting"], sort=False)[["correct", "chosen"]].sum()
+    assert totals.chosen[totals.correct.idxmax()] == totals.chosen.sum() == 3
