@@ -5,6 +5,9 @@ All but the last return the ``DOCUMENT_COLUMNS``; any other input column is left
 table passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = frames.store(stage(spark, docs, sf_dir), name)
         return keep(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new Parquet folder for the token ids")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.tables).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()

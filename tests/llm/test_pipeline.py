@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, table_dir):
     docs.write.parquet(f"{table_dir}/documents.parquet")
     kept = map(tokenizer().encode_ordinary, [*clean, first_footer, prose(31)])
     expected = [(doc_id, ids, True) for doc_id, ids in enumerate(kept)]
-    assert_rows(corpus_pipeline.run(spark, table_dir), "doc_id token_ids lossless", expected)
+    corpus_pipeline.main([table_dir, f"{table_dir}/tokens"])
+    assert_rows(spark.read.parquet(f"{table_dir}/tokens"), "doc_id token_ids lossless", expected)
 
 
 @pytest.mark.parametrize(
