@@ -1,6 +1,7 @@
 """Byte-level BPE: each task encodes with a recursive DuckDB query and decodes by aggregation.
 
 Ids are those of the tiktoken library for the same ranks and split pattern, without special tokens.
+Only characters so new that the two libraries' Unicode tables disagree on them may split otherwise.
 """
 
 import base64
@@ -31,7 +32,7 @@ WINDOW_STEP, WINDOW_OVERLAP = 96, 32
 _QUERY_BYTES = 256 * 1024
 _CHUNK_BYTES = 4 * 1024**2
 _DECODED_AT_ONCE = 500_000
-_REMEMBERED_PHRASES = 1_000_000
+_REMEMBERED_BYTES = 16 * 1024**2
 
 # Every way of writing a token as two others. Bytes are hexadecimal text, which can be cut.
 MERGE_TABLE_SQL = """
@@ -165,7 +166,7 @@ class _Codec:
             phrases, offsets = _cut_before_spaces(texts)
         else:
             phrases, offsets = arrays.as_bytes(texts), np.arange(len(texts) + 1)
-        if self._phrases.nbytes > 16 * _REMEMBERED_PHRASES:
+        if self._phrases.nbytes > _REMEMBERED_BYTES:
             self._forget()
         known = len(self._phrases)
         codes, self._phrases = arrays.dense_codes(pa.concat_arrays([self._phrases, phrases]))
