@@ -92,7 +92,7 @@ def _features() -> list[tuple[Column, float]]:
 
 
 def judge_quality(
-    documents: DataFrame, confidence: float = 0.9999, block_rows: int = Estimator.block_rows
+    documents: DataFrame, confidence: float = 0.999999, block_rows: int = Estimator.block_rows
 ) -> DataFrame:
     """Adds the columns of ``with_statistics``, ``distance`` and ``kept``.
 
