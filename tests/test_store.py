@@ -104,6 +104,8 @@ def test_any_classifier_is_fitted_once_under_the_callers_name(spark, copy_of_sto
     again, fitted = store.fit_or_load(labelled(spark), STOP_WORDS, recipes)
     assert (fitted, data_files(store.path)) == ([], files)
     assert scores(spark, again) == scores(spark, models)
+    with pytest.raises(ValueError, match="standard"):
+        ModelTables(Tables(spark, f"{store.path}-exported")).save(models)
 
 
 @pytest.mark.parametrize("name", ["features", "", "..", "a/b"])

@@ -145,7 +145,12 @@ def _add_model_options(parser: argparse.ArgumentParser) -> None:
         default="dataset/train.csv",
         help="CSV file or folder for models that are missing (default: %(default)s)",
     )
-    parser.add_argument("--classifiers", nargs="+", choices=ALL_MODELS, default=DEFAULT_MODELS)
+    parser.add_argument(
+        "--classifiers",
+        nargs="+",
+        default=DEFAULT_MODELS,
+        help=f"any of {', '.join(ALL_MODELS)}, or other models that the store holds",
+    )
     parser.add_argument("--stop-words", type=Path, help="local file to replace the English list")
 
 

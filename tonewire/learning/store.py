@@ -232,6 +232,8 @@ class ModelTables:
         return Models(TextFeatures(embedding, ranges), dict(zip(names, models)))
 
     def save(self, models: Models) -> None:
+        if any(isinstance(model, Estimated) for model in models.classifiers.values()):
+            raise ValueError("only the standard two-class models can be exported as tables")
         ranges = models.features.ranges
         low, high = dict(zip(FEATURES, ranges.low)), dict(zip(FEATURES, ranges.high))
         rows = {
