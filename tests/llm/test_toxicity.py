@@ -4,7 +4,7 @@ from pytest import approx
 
 from tests.helpers import column, table
 from tests.llm.corpus import ODD_ROWS, numbered, odd_documents, prose
-from tonewire.llm.toxicity import Features, PositiveUnlabelledLearner
+from tonewire.llm.toxicity import Features, PositiveUnlabelledLearner, minimise_risk
 
 # Made up for the test: these words play the part of insults.
 INSULTS = ("zork", "Blargish,", "BLARGLY!")
@@ -17,7 +17,7 @@ def ids(spark, *values):
 def test_toxic_texts_that_nobody_confirmed_are_found(spark):
     texts = [prose(n, 40) + (f" {INSULTS[n % 3]} " * 2 if n % 5 == 0 else "") for n in range(1_000)]
     confirmed = ids(spark, *range(0, 1_000, 20))
-    learner = PositiveUnlabelledLearner(max_unlabelled=800)
+    learner = PositiveUnlabelledLearner(block_rows=400)
     model = learner.fit(numbered(spark, *texts), confirmed, class_prior=0.2)
     unseen = [f"{prose(-1, 20)} blargest blarged", prose(-2, 5_000) + " zork" * 200, None, ""]
     scores = column(model.score(numbered(spark, *texts, *unseen)).orderBy("doc_id").select("score"))
@@ -43,9 +43,9 @@ def test_risk_on_harmless_texts_is_kept_from_turning_negative():
     # Every confirmed text has a cue of its own, by which an unchecked learner would memorise it.
     toxic, own = np.arange(1_000) < 100, np.arange(100)
     features = Features(own, own, np.full(100, 3.0))
-    learner = PositiveUnlabelledLearner(penalty=0)
-    weights, bias = learner.minimise_risk(features, 100, toxic, ~toxic, prior=0.4)
-    scores = 1 / (1 + np.exp(-bias - features.times(weights, 1_000)))
+    settings = {"prior": 0.4, "penalty": 0, "steps": 300, "learning_rate": 0.1}
+    model = minimise_risk(features, toxic, ~toxic, len(own), **settings)
+    scores = 1 / (1 + np.exp(-model[-1] - features.times(model, 1_000)))
     assert scores[~toxic].mean() - 0.4 * scores[toxic].mean() > -0.05
 
 

@@ -6,10 +6,12 @@ texts less that share of the risk on toxic ones. Training keeps this estimate fr
 (Kiryo, Niu, du Plessis and Sugiyama 2017), which is how such learners otherwise overfit.
 
 The features are *cues*: words, and beginnings of words, that stand out among the toxic examples.
+All unlabelled texts take part: each block of them trains one classifier, and these are averaged.
 """
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.llm import arrays
@@ -26,7 +28,6 @@ from tonewire.sources import storage
 
 _STEM_LENGTHS = range(3, 9)
 _TRIMMED = string.punctuation + "¡¿«»‘’“”„…"
-_SIDES = ("toxic", "unlabelled")
 
 # Rates are per this many words. Texts count as a little longer, so that tiny ones are not extreme.
 _RATE_PER, _PADDING_WORDS = 300, 50
@@ -69,14 +70,22 @@ def _features(texts: pa.Array, cues: pa.Array | None) -> tuple[Features, pa.Arra
     return Features(pairs >> 32, pairs & 0xFFFFFFFF, np.sqrt(_RATE_PER * counts / lengths)), cues
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks_of(batches):
-        found, cues = _features(chunk["text"], None)
-        counts = {}
-        for side in _SIDES:
-            on_side = chunk[side].to_numpy(zero_copy_only=False)[found.rows]
-            counts[side] = np.bincount(found.cues[on_side], minlength=len(cues))
-        yield pa.record_batch({"cue": cues, **counts})
+        found, forms = _features(chunk["text"], None)
+        yield pa.record_batch({"cue": forms, "texts": np.bincount(found.cues)})
+
+
+def _count_cues(cues: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(len(cues), np.int64)
+    for chunk in arrays.chunks_of(batches):
+        counts += np.bincount(_features(chunk["text"], cues)[0].cues, minlength=len(cues))
+    yield pa.record_batch({"cue": cues, "texts": counts}).filter(counts > 0)
+
+
+def _texts_per_cue(texts: DataFrame, kernel: Callable, name: str) -> DataFrame:
+    counted = texts.select("text").mapInArrow(kernel, "cue string, texts long")
+    return counted.groupBy("cue").agg(F.sum("texts").alias(name))
 
 
 def _feature_lists(cues: pa.Array, texts: pa.Array) -> list[pa.Array]:
@@ -85,6 +94,13 @@ def _feature_lists(cues: pa.Array, texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets, column) for column in (found.cues, found.values)]
 
 
+def _distinct_features(texts: DataFrame, cues: pa.Array, *by: str) -> DataFrame:
+    """Each distinct pair of ``cues`` and ``values``, with the ``count`` of texts that have it."""
+    schema = "cues array<long>, values array<double>"
+    listed = with_computed(texts, "text", partial(_feature_lists, cues), schema)
+    return listed.groupBy(*by, "cues", "values").count()
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
@@ -111,17 +127,19 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class PositiveUnlabelledLearner:
-    """Fits a ``ToxicityModel`` on at most ``max_toxic`` and ``max_unlabelled`` texts.
+    """Fits a ``ToxicityModel`` on at most ``max_toxic`` examples, drawn by a hash of their id.
 
-    Both samples are drawn by a hash of ``doc_id``. At most ``max_cues`` cues are weighed, each with
-    a log-likelihood ratio of ``min_evidence`` or more. ``penalty`` is the strength of weight decay,
-    relative to the loss of one toxic example.
+    The examples' ``max_candidates`` commonest forms are counted in all texts. Of these, at most
+    ``max_cues`` become cues, each with a log-likelihood ratio of ``min_evidence`` or more. One
+    classifier learns from about ``block_rows`` unlabelled texts. ``penalty`` is the strength of
+    weight decay, relative to the loss of one toxic example.
     """
 
     max_toxic: int = 5_000
-    max_unlabelled: int = 20_000
+    max_candidates: int = 200_000
     max_cues: int = 1_000
     min_evidence: float = 5.0
+    block_rows: int = 50_000
     penalty: float = 0.03
     steps: int = 300
     learning_rate: float = 0.1
@@ -129,79 +147,98 @@ class PositiveUnlabelledLearner:
     def fit(self, documents: DataFrame, toxic_ids: DataFrame, class_prior: float) -> ToxicityModel:
         """Learns from the documents named in ``toxic_ids``, and from all of them as unlabelled.
 
-        ``class_prior`` is the share of toxic texts among the documents. Null and unknown ids are
-        ignored, and of rows that share an id the greatest text is used. Without toxic examples the
-        model gives every text the prior.
+        ``class_prior`` is the share of toxic texts among the documents. Null and unknown ids name
+        no example, and of rows that share an id the greatest text is the example. Without examples
+        or cues the model gives every text the prior.
         """
         if not 0 <= class_prior <= 1:
             raise ValueError(f"the class prior is a share from 0 to 1, got {class_prior}")
         prior = float(np.clip(class_prior, 1e-6, 1 - 1e-6))
+        texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
         with storage.scratch_scope():
-            sample = store(self._sample(documents, toxic_ids), "sample")
-            cues = self._select_cues(sample, prior)
-            schema = "cues array<long>, values array<double>"
-            listed = with_computed(sample, "text", partial(_feature_lists, cues), schema)
-            examples = listed.drop("text").toArrow().sort_by("doc_id")
-        rows, _ = arrays.expand(arrays.sizes_of(examples["cues"]))
-        entries = (pc.list_flatten(examples[name]).to_numpy() for name in ("cues", "values"))
-        features = Features(rows, *entries)
-        sides = (examples[side].to_numpy() for side in _SIDES)
-        weights, bias = self.minimise_risk(features, len(cues), *sides, prior)
-        return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
-
-    def _sample(self, documents: DataFrame, toxic_ids: DataFrame) -> DataFrame:
-        def drawn(ids: DataFrame, most: int, toxic: bool) -> DataFrame:
-            return ids.orderBy(F.xxhash64("doc_id")).limit(most).withColumn("side", F.lit(toxic))
-
-        ids = documents.select("doc_id").dropna().distinct()
-        confirmed = ids.join(toxic_ids.select("doc_id").distinct(), "doc_id")
-        both = drawn(confirmed, self.max_toxic, True).union(drawn(ids, self.max_unlabelled, False))
-        texts = documents.select("doc_id", "text").join(F.broadcast(store(both, "drawn")), "doc_id")
-        return texts.groupBy("doc_id").agg(
-            F.make_valid_utf8(F.max("text")).alias("text"),
-            F.bool_or("side").alias("toxic"),
-            F.bool_or(~F.col("side")).alias("unlabelled"),
-        )
-
-    def _select_cues(self, sample: DataFrame, prior: float) -> pa.Array:
-        """Ranks forms by how unlikely their count among toxic texts is at their general rate."""
-        toxic_texts, all_texts = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
-        counts = sample.mapInArrow(_count_cues, "cue string, toxic long, unlabelled long")
-        seen = F.sum("toxic")
-        # Even a form that only toxic texts hold must turn up in their share of the unlabelled ones.
-        expected = F.greatest(F.sum("unlabelled") * toxic_texts / max(1, all_texts), seen * prior)
-        evidence = F.when(seen > expected, seen * F.log(seen / expected) - seen + expected)
-        ranked = counts.groupBy("cue").agg(evidence.alias("evidence"))
-        telling = ranked.where(F.col("evidence") >= self.min_evidence)
-        best = telling.orderBy(F.desc("evidence"), "cue")
-        return best.limit(self.max_cues).toArrow()["cue"].combine_chunks()
-
-    def minimise_risk(
-        self,
-        features: Features,
-        n_cues: int,
-        toxic: np.ndarray,
-        unlabelled: np.ndarray,
-        prior: float,
-    ) -> tuple[np.ndarray, float]:
-        """Non-negative weights and a bias, by Adam on the non-negative risk with sigmoid loss."""
-        model = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
-        if not toxic.any() or not n_cues:
-            return model[:-1], float(model[-1])
-        as_toxic = prior * toxic / toxic.sum()
-        as_harmless = unlabelled / unlabelled.sum() - as_toxic
-        one_example = as_toxic.max()
-        mean, square = np.zeros_like(model), np.zeros_like(model)
-        for step in range(1, self.steps + 1):
-            scores = _sigmoid(model[-1] + features.times(model, len(toxic)))
-            # While the risk on harmless texts is estimated below zero, the step only undoes that.
-            shares = as_harmless - as_toxic if as_harmless @ scores >= 0 else -as_harmless
-            slopes = shares * scores * (1 - scores)
-            pulls = np.bincount(features.cues, features.values * slopes[features.rows], n_cues)
-            gradient = np.append(pulls + self.penalty * one_example * model[:-1], slopes.sum())
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            scale = np.sqrt(square / (1 - 0.99**step)) + one_example
-            model -= self.learning_rate * mean / (1 - 0.9**step) / scale
-            model[:-1] = np.maximum(model[:-1], 0)
-        return model[:-1], float(model[-1])
+            examples, size = store(self._examples(texts, toxic_ids), "examples"), texts.count()
+            cues = self._select_cues(examples, texts, examples.count() / max(1, size), prior)
+            if not len(cues):
+                return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
+            toxic = _distinct_features(examples, cues).toArrow()
+            block = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(size / self.block_rows)))
+            unlabelled = _distinct_features(texts.withColumn("block", block), cues, "block")
+            settings = (len(cues), prior, self.penalty, self.steps, self.learning_rate)
+            fitted = unlabelled.groupBy("block").applyInArrow(
+                lambda rows: _train(toxic, rows.drop_columns("block"), *settings),
+                "place long, weight double",
+            )
+            averaged = fitted.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()
+        weights, (bias,) = np.split(averaged.sort_by("place")["weight"].to_numpy(), [-1])
+        return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], float(bias))
+
+    def _examples(self, texts: DataFrame, toxic_ids: DataFrame) -> DataFrame:
+        confirmed = toxic_ids.select("doc_id").dropna().intersect(texts.select("doc_id"))
+        drawn = store(confirmed.orderBy(F.xxhash64("doc_id")).limit(self.max_toxic), "drawn")
+        by_id = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id")
+        return by_id.agg(F.max("text").alias("text"))
+
+    def _select_cues(
+        self, examples: DataFrame, texts: DataFrame, examples_per_text: float, prior: float
+    ) -> pa.Array:
+        """Ranks forms by how unlikely their count among the examples is at their general rate."""
+        seen = F.col("seen")
+
+        def best(counts: DataFrame, expected: Column, most: int) -> DataFrame:
+            evidence = F.when(seen > expected, seen * F.log(seen / expected) - seen + expected)
+            telling = counts.where(evidence >= self.min_evidence)
+            return telling.orderBy(evidence.desc(), "cue").limit(most)
+
+        def cues_of(rows: DataFrame) -> pa.Array:
+            return rows.toArrow()["cue"].combine_chunks()
+
+        # Even a form that only toxic texts hold turns up in their share of the unlabelled ones.
+        least = seen * prior
+        forms = _texts_per_cue(examples, _count_forms, "seen")
+        candidates = store(best(forms, least, self.max_candidates), "candidates")
+        overall = _texts_per_cue(texts, partial(_count_cues, cues_of(candidates)), "overall")
+        expected = F.greatest(F.col("overall") * examples_per_text, least)
+        return cues_of(best(candidates.join(overall, "cue"), expected, self.max_cues))
+
+
+def _train(toxic: pa.Table, unlabelled: pa.Table, *settings) -> pa.Table:
+    both = pa.concat_tables([toxic, unlabelled], promote_options="permissive")
+    rows, _ = arrays.expand(arrays.sizes_of(both["cues"]))
+    features = Features(rows, *[pc.list_flatten(both[c]).to_numpy() for c in ("cues", "values")])
+    counts, is_toxic = both["count"].to_numpy(), np.arange(len(both)) < len(toxic)
+    model = minimise_risk(features, counts * is_toxic, counts * ~is_toxic, *settings)
+    return pa.table({"place": np.arange(len(model)), "weight": model})
+
+
+def minimise_risk(
+    features: Features,
+    toxic: np.ndarray,
+    unlabelled: np.ndarray,
+    n_cues: int,
+    prior: float,
+    penalty: float,
+    steps: int,
+    learning_rate: float,
+) -> np.ndarray:
+    """Non-negative weights and then a bias, by Adam on the non-negative risk with sigmoid loss.
+
+    ``toxic`` and ``unlabelled`` tell how many texts of each kind every row of features stands for.
+    """
+    model = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
+    one_example = prior / toxic.sum()
+    as_toxic = toxic * one_example
+    as_harmless = unlabelled / unlabelled.sum() - as_toxic
+    mean, square = np.zeros_like(model), np.zeros_like(model)
+    for step in range(1, steps + 1):
+        scores = _sigmoid(model[-1] + features.times(model, len(toxic)))
+        # While the risk on harmless texts is estimated below zero, the step only undoes that.
+        shares = as_harmless - as_toxic if as_harmless @ scores >= 0 else -as_harmless
+        slopes = shares * scores * (1 - scores)
+        pulls = np.bincount(features.cues, features.values * slopes[features.rows], n_cues)
+        gradient = np.append(pulls + penalty * one_example * model[:-1], slopes.sum())
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient**2 - square)
+        scale = np.sqrt(square / (1 - 0.99**step)) + one_example
+        model -= learning_rate * mean / (1 - 0.9**step) / scale
+        model[:-1] = np.maximum(model[:-1], 0)
+    return model
