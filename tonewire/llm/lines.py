@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from tonewire.execution import shuffle_width
 from tonewire.llm import arrays, frames
 from tonewire.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketches
-from tonewire.llm.frames import RANK, ROW_KEY, ROW_KEY_SCHEMA, store
+from tonewire.llm.frames import RANK, ROW_KEY, store
 from tonewire.operators.joins import lookup
 
 # The lines under one index key are compared in tiles of this many; long ones count by the kB.
 TILE_LINES = 2_048
 
 _PLACE = (*ROW_KEY, "line_no")
-_PLACE_SCHEMA = f"{ROW_KEY_SCHEMA}, line_no long"
+_ENTRIES_SCHEMA = "line_id long, key long, lane int, indexed boolean"
 _MATCH_COLUMNS = (*_PLACE, "edits", *[f"first{name}" for name in _PLACE])
 
 
@@ -60,47 +60,51 @@ def _index_keys(line: Column, size: Column, max_edits: int) -> Column:
     return F.array(*[key(*probe) for probe in _probes(max_edits)])
 
 
-def _signed_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The place of each line that is not blank, with its digest and its index keys."""
-    line, size = F.col("line"), F.col("size")
-    return (
-        texts.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "line"))
-        .where(line.rlike(r"\S"))
-        .withColumn("size", frames.once(F.length(line)))
-        .select(
-            *ROW_KEY,
-            F.col("line_no").cast("long"),
-            F.unhex(F.sha2(line, 256).substr(1, 32)).alias("digest"),
-            F.when(size >= min_length, _index_keys(line, size, max_edits)).alias("keys"),
-        )
-    )
+def _filled_lines(texts: DataFrame) -> DataFrame:
+    """The place of each ``line`` that is not blank, and a ``line_id`` that its copies share."""
+    lines = texts.select(*ROW_KEY, F.posexplode(_split_lines()).alias("line_no", "line"))
+    ids = {"line_no": F.col("line_no").cast("long"), "line_id": F.xxhash64("line")}
+    return lines.where(F.col("line").rlike(r"\S")).withColumns(ids)
 
 
 def _index_entries(segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = pc.list_flatten(batch["keys"])
-        rows, probes = arrays.expand(arrays.sizes_of(batch["keys"]))
+        distinct = batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
+        keys = pc.list_flatten(distinct["keys"])
+        rows, probes = arrays.expand(arrays.sizes_of(distinct["keys"]))
         entries = {"key": keys, "lane": arrays.crowd_lanes(keys, 4), "indexed": probes < segments}
-        yield pa.record_batch({name: batch[name].take(rows) for name in _PLACE} | entries)
+        yield pa.record_batch({"line_id": distinct["line_id"].take(rows), **entries})
 
 
-def _candidates(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """The text of each line under each ``key`` at which a probe has met another line's segment."""
-    schema = f"{_PLACE_SCHEMA}, key long, lane int, indexed boolean"
-    probing = distinct.where(F.col("keys").isNotNull()).select(*_PLACE, "keys")
+def _hits(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """For each ``line_id``, the ``keys`` at which a probe has met another line's segment."""
+    line, size = F.col("line"), F.col("size")
     # Lanes depend on the order of the rows, which must thus be the same when a task is repeated.
-    entries = probing.sortWithinPartitions(*_PLACE).mapInArrow(
-        partial(_index_entries, max_edits + 1), schema
+    entries = (
+        _filled_lines(texts.sortWithinPartitions(*ROW_KEY))
+        .withColumn("size", frames.once(F.length(line)))
+        .where(size >= min_length)
+        .select("line_id", _index_keys(line, size, max_edits).alias("keys"))
+        .mapInArrow(partial(_index_entries, max_edits + 1), _ENTRIES_SCHEMA)
     )
     together, crowded = frames.meeting("key")
-    met = crowded | F.max("indexed").over(together) & (F.count("*").over(together) > 1)
-    wanted = entries.withColumn("met", met).where("met").groupBy(*ROW_KEY)
-    wanted = store(wanted.agg(F.collect_set(F.struct("line_no", "key")).alias("hits")), "hits")
+    several = F.min("line_id").over(together) != F.max("line_id").over(together)
+    met = entries.withColumn("met", crowded | several & F.max("indexed").over(together))
+    return met.where("met").groupBy("line_id").agg(F.collect_set("key").alias("keys"))
+
+
+def _candidates(texts: DataFrame, hit_lines: DataFrame) -> DataFrame:
+    """The text of each of the lines, once under each of its keys."""
+    hits = F.collect_list(F.struct("line_no", "keys")).alias("hits")
+    # The hits grow with the corpus, so they are never broadcast.
+    wanted = store(hit_lines.groupBy(*ROW_KEY).agg(hits), "hits").hint("merge")
+    line = F.get("lines", F.col("line_no").cast("int")).alias("line")
     return (
         texts.join(wanted, list(ROW_KEY))
         .select(*ROW_KEY, "hits", frames.once(_split_lines()).alias("lines"))
         .select("*", F.inline("hits"))
-        .select("key", *_PLACE, F.get("lines", F.col("line_no").cast("int")).alias("line"))
+        .select(*_PLACE, "keys", line)
+        .select(F.explode("keys").alias("key"), *_PLACE, "line")
     )
 
 
@@ -158,10 +162,13 @@ def _near_copies(candidates: DataFrame, max_edits: int, tile_lines: int) -> Data
 
 def _removed_lines(texts: DataFrame, max_edits: int, min_length: int, tile_lines: int) -> DataFrame:
     place = F.struct(*_PLACE)
-    signed = store(_signed_lines(texts, max_edits, min_length), "lines")
-    lines = frames.with_earliest(signed, "digest", place)
-    copies = lines.where(F.col("earliest") != place).select(*_PLACE, "earliest", F.lit(0))
-    candidates = _candidates(texts, lines.where(F.col("earliest") == place), max_edits)
+    digest = F.unhex(F.sha2("line", 256).substr(1, 32))
+    digests = store(_filled_lines(texts).withColumn("digest", digest).drop("line"), "digests")
+    lines = store(frames.with_earliest(digests, "digest", place).drop("digest"), "lines")
+    is_first = F.col("earliest") == place
+    copies = lines.where(~is_first).select(*_PLACE, "earliest", F.lit(0))
+    hit_lines = lines.where(is_first).join(_hits(texts, max_edits, min_length), "line_id")
+    candidates = _candidates(texts, hit_lines)
     near_copies = _near_copies(store(candidates, "candidates"), max_edits, tile_lines)
     removal = F.struct(
         F.col("line_no").cast("int").alias("line_no"),
