@@ -1,6 +1,9 @@
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from tests.helpers import column, rows
 from tests.llm.corpus import ODD_ROWS, in_corpus_order, odd_documents
-from tonewire.llm import frames
+from tonewire.llm import arrays, frames
 
 
 def test_row_keys_are_unique_and_in_corpus_order(spark):
@@ -10,6 +13,17 @@ def test_row_keys_are_unique_and_in_corpus_order(spark):
     assert [row[2:] for row in found] == in_corpus_order(ODD_ROWS)
 
 
+def test_all_rows_of_a_hot_key_learn_of_it_without_meeting(spark):
+    tasks = [[7] * 3_000 + [1, 2], [7, 2], []]
+    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in tasks]
+    laned = [part for batch in batches for part in arrays.with_lanes([batch], "key")]
+    together, crowded = frames.meeting("key")
+    given = spark.createDataFrame(pa.Table.from_batches(laned))
+    met = rows(given.select("key", crowded, F.count("*").over(together)))
+    assert {row for row in met if not row[1]} == {(1, False, 1), (2, False, 2)}
+    assert len(met) == 3_004 and max(size for _, _, size in met) <= arrays.CROWD
+
+
 def test_workspace_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(frames.storage, "_shared_folder", lambda _: str(tmp_path))
     with frames.workspace(spark, "result") as keep:

@@ -13,6 +13,9 @@ CHUNK_BYTES = 2 * 1024**2
 # An odd constant with well-mixed bits (2**64 over the golden ratio), for multiplicative hashing.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+CROWD = 8
+_ROWS_JUDGED = 1_000_000
+
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cuts rows into slices whose sizes add up to about ``limit``. No row is divided."""
@@ -97,16 +100,31 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), rows.filter(filled).to_numpy()
 
 
-def crowd_lanes(keys: np.ndarray, crowd: int) -> np.ndarray:
-    """Prepares a chunk's rows for ``frames.meeting``.
-
-    Rows get lane 0, unless more than ``crowd`` of them share their key. Such rows need not meet
-    to know that their key is common, so they are scattered over positive lanes. Only the first,
-    in lane -1, goes to the meeting to tell the rows of other chunks.
-    """
-    codes, _ = dense_codes(keys)
-    crowded = np.flatnonzero(np.bincount(codes)[codes] > crowd)
+def _crowd_lanes(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    common = np.unique(ordered[CROWD:][ordered[CROWD:] == ordered[:-CROWD]])
+    codes = pc.index_in(keys, pa.array(common)).fill_null(-1).to_numpy()
+    crowded = np.flatnonzero(codes >= 0)
     lanes = np.zeros(len(keys), np.int32)
-    lanes[crowded] = 1 + np.arange(len(crowded)) // crowd
+    lanes[crowded] = 1 + np.arange(len(crowded)) // CROWD
     lanes[crowded[np.unique(codes[crowded], return_index=True)[1]]] = -1
     return lanes
+
+
+def with_lanes(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Adds the ``lane`` that ``frames.meeting`` needs, judging about a million rows at a time.
+
+    Rows get lane 0, unless more than ``CROWD`` of them share their key. Such rows need not meet
+    to know that their key is common, so they are scattered over positive lanes. Only the first,
+    in lane -1, goes to the meeting to tell the other rows. No meeting thus gets more than a few
+    in every million rows. Lanes depend on the order of the rows, so fix that order first: a task
+    that is repeated must send each row the same way.
+    """
+    batches = iter(batches)
+    for first in batches:
+        gathered, size = [first], len(first)
+        while size < _ROWS_JUDGED and (batch := next(batches, None)) is not None:
+            gathered.append(batch)
+            size += len(batch)
+        rows = pa.Table.from_batches(gathered)
+        yield from rows.append_column("lane", [_crowd_lanes(rows[key].to_numpy())]).to_batches()

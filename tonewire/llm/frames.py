@@ -112,7 +112,7 @@ def with_earliest(rows: DataFrame, key: str, place: Column) -> DataFrame:
 
 
 def meeting(key: str) -> tuple[WindowSpec, Column]:
-    """A window in which the rows of a key meet, given their ``lane`` from ``arrays.crowd_lanes``.
+    """A window in which the rows of a key meet, given their ``lane`` from ``arrays.with_lanes``.
 
     The column tells whether the key is crowded, in which case the window holds only some rows.
     """

@@ -27,7 +27,7 @@ from tonewire.operators.joins import lookup
 TILE_LINES = 2_048
 
 _PLACE = (*ROW_KEY, "line_no")
-_ENTRIES_SCHEMA = "line_id long, key long, lane int, indexed boolean"
+_ENTRIES_SCHEMA = "line_id long, key long, indexed boolean, lane int"
 _MATCH_COLUMNS = (*_PLACE, "edits", *[f"first{name}" for name in _PLACE])
 
 
@@ -72,20 +72,23 @@ def _index_entries(segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         distinct = batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
         keys = pc.list_flatten(distinct["keys"])
         rows, probes = arrays.expand(arrays.sizes_of(distinct["keys"]))
-        entries = {"key": keys, "lane": arrays.crowd_lanes(keys, 4), "indexed": probes < segments}
-        yield pa.record_batch({"line_id": distinct["line_id"].take(rows), **entries})
+        ids = distinct["line_id"].take(rows)
+        yield pa.record_batch({"line_id": ids, "key": keys, "indexed": probes < segments})
 
 
 def _hits(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """For each ``line_id``, the ``keys`` at which a probe has met another line's segment."""
     line, size = F.col("line"), F.col("size")
-    # Lanes depend on the order of the rows, which must thus be the same when a task is repeated.
+
+    def laned_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return arrays.with_lanes(_index_entries(max_edits + 1, batches), "key")
+
     entries = (
         _filled_lines(texts.sortWithinPartitions(*ROW_KEY))
         .withColumn("size", frames.once(F.length(line)))
         .where(size >= min_length)
         .select("line_id", _index_keys(line, size, max_edits).alias("keys"))
-        .mapInArrow(partial(_index_entries, max_edits + 1), _ENTRIES_SCHEMA)
+        .mapInArrow(laned_entries, _ENTRIES_SCHEMA)
     )
     together, crowded = frames.meeting("key")
     several = F.min("line_id").over(together) != F.max("line_id").over(together)

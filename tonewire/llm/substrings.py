@@ -74,7 +74,7 @@ def _anchor_positions(words: np.ndarray, window: int) -> np.ndarray:
     return chosen
 
 
-def _anchors(window: int, crowd: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per anchor. Its ``extent`` packs the start and size of its windows and its offset."""
     for chunk in arrays.chunks_of(batches):
         data, offsets = arrays.flatten_bytes(chunk["text"])
@@ -95,7 +95,6 @@ def _anchors(window: int, crowd: int, batches: Iterator[pa.RecordBatch]) -> Iter
             {
                 **{name: chunk[name].take(rows) for name in ROW_KEY},
                 "anchor": anchors.view(np.int64),
-                "lane": arrays.crowd_lanes(anchors, crowd),
                 "extent": (starts - offsets[rows]) << 32 | sizes << 16 | cores - starts,
             }
         )
@@ -103,10 +102,10 @@ def _anchors(window: int, crowd: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _routed_anchors(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """Each document's repeated ``anchors`` with their routes, in text order."""
-    schema = f"{ROW_KEY_SCHEMA}, anchor long, lane int, extent long"
-    kernel = partial(_anchors, window, max(1, sharding.common_anchor // 4))
-    # Lanes depend on the order of the rows, which must thus be the same when a task is repeated.
-    anchors = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(kernel, schema)
+    schema = f"{ROW_KEY_SCHEMA}, anchor long, extent long, lane int"
+    anchors = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
+        lambda batches: arrays.with_lanes(_anchors(window, batches), "anchor"), schema
+    )
     together, crowded = frames.meeting("anchor")
     place = F.xxhash64(*ROW_KEY, F.shiftright("extent", 32 + _PLACE_BITS))
     uses, home = F.count("*").over(together), F.min(place).over(together)
