@@ -40,7 +40,7 @@ def test_edges_of_a_match_and_crowded_routes(spark):
     texts = [base[:24], base[24:48], base[12:36], f"<{base[:23]}>", f"<{base[:24]}>"]
     texts += [base[60:83] + "é", base[60:83] + "è", "q" * 24, "r" * 25, "st" * 40]
     texts += [f"{noise()}{base[100:120]}{noise()}" for _ in range(300)]
-    sharding = Sharding(common_anchor=8, crowded_route=40, shard_bytes=500, memory_bytes=1024)
+    sharding = Sharding(8, crowded_route=40, shard_bytes=500, queue_bytes=1024, array_bytes=1024)
     result = remove_repeated_substrings(numbered(spark, *texts), 24, sharding)
     assert_like_brute_force(result, enumerate(texts), 24)
 
@@ -58,7 +58,7 @@ def test_suffixes_and_common_prefixes_equal_those_of_plain_sorting(tmp_path, mon
     alphabet = draw.choice([b"a", b"ab", b"abc\0\xff"])
     unit = bytes(draw.choices(alphabet, k=draw.choice([3, 20, 900])))
     text = bytes(byte if draw.random() > 0.01 else 98 for byte in (unit * size)[:size])
-    with SpillFolder(tmp_path.as_uri(), memory_bytes=512) as folder:
+    with SpillFolder(tmp_path.as_uri(), queue_bytes=512, array_bytes=512) as folder:
         blocks = induced_sort.sort_suffixes([np.frombuffer(text, np.uint8)], folder, cap)
         found = [pair for positions, common in blocks for pair in zip(positions, common)]
     order = sorted(range(size), key=lambda at: text[at:], reverse=True)
@@ -70,7 +70,7 @@ def test_suffixes_and_common_prefixes_equal_those_of_plain_sorting(tmp_path, mon
 def test_a_shard_is_sorted_in_far_less_memory_than_its_suffix_tuples_take(tmp_path, monkeypatch):
     monkeypatch.setattr(induced_sort, "_SCAN", 2**10)
     text = np.frombuffer(prose(1, 20_000).encode(), np.uint8)
-    with SpillFolder(tmp_path.as_uri(), memory_bytes=2**16) as folder:
+    with SpillFolder(tmp_path.as_uri(), queue_bytes=2**16, array_bytes=2**16) as folder:
         tracemalloc.start()
         blocks = induced_sort.sort_suffixes(np.array_split(text, 100), folder, 100)
         suffixes = sum(len(positions) for positions, _ in blocks)
@@ -81,7 +81,7 @@ def test_a_shard_is_sorted_in_far_less_memory_than_its_suffix_tuples_take(tmp_pa
 
 def test_queue_pops_in_order_while_runs_lie_on_disk(tmp_path):
     keys, heap = np.random.default_rng(1).permutation(5_000), []
-    with SpillFolder(tmp_path.as_uri(), memory_bytes=2_048) as folder:
+    with SpillFolder(tmp_path.as_uri(), queue_bytes=2_048) as folder:
         queue = DiskQueue(folder)
         for pushed in np.split(keys, 50):
             queue.push(np.column_stack([pushed, -pushed]))

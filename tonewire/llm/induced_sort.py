@@ -25,12 +25,16 @@ _RANK_BITS, _COMMON_BITS = 31, 16
 MAX_TEXT_BYTES = 2**_RANK_BITS - 2
 MAX_COMMON = 2**_COMMON_BITS - 1
 
-_SCAN = 2**18
+_SCAN = 2**15
 
 # Comparing two suffixes' bytes is cheaper than taking a minimum over more values than this.
 _LONGEST_RANGE = 2_048
 
 
+def _scans(size: int) -> Iterator[slice]:
+    return (slice(first, min(first + _SCAN, size)) for first in range(0, size, _SCAN))
+
+
 def _tuples(slots: np.ndarray, ranks: np.ndarray, positions: np.ndarray, common) -> np.ndarray:
     tuples = np.empty((len(slots), 2), np.int64)
     tuples[:, 0] = slots << _RANK_BITS | ranks
@@ -63,9 +67,10 @@ class _Level:
     ):
         self.symbols, self.size = symbols, len(symbols)
         self._bounds, self._offsets = bounds, offsets
+        self.empty_suffix = _tuples(np.array([-1]), 0, np.array([self.size]), 0)
+        self.code_bits = len(bounds).bit_length()
         # The length of the run of equal symbols that ends before a position; negative if smaller.
         self._runs = folder.zeros(self.size + 1, np.int32)
-        self._valley_numbers = folder.zeros(self.size // 2 + 1, np.int32)
         valleys = folder.zeros(self.size // 2 + 1, np.int32)
         found, last_change, fell = 0, 0, False
         for first in range(0, self.size, _SCAN):
@@ -76,7 +81,6 @@ class _Level:
             self._runs[changes[1:]] = np.diff(changes) * np.where(falls[1:], _UP, _DOWN)
             new = changes[:-1][falls[:-1] & ~falls[1:]]
             valleys[found : found + len(new)] = new
-            self._valley_numbers[new >> 1] = np.arange(found, found + len(new))
             found, last_change, fell = found + len(new), changes[-1], falls[-1]
         self._runs[self.size] = self.size - last_change
         valleys[found] = self.size
@@ -85,35 +89,98 @@ class _Level:
     def byte_at(self, positions: np.ndarray) -> np.ndarray:
         return positions if self._offsets is None else self._offsets.take(positions)
 
-    def valley_numbers(self, positions: np.ndarray) -> np.ndarray:
-        """The numbers of those positions that are valleys."""
-        numbers = self._valley_numbers.take(positions >> 1)
-        return numbers[self.valleys.take(numbers) == positions]
-
     def bucket_edge(self, positions: np.ndarray, direction: int, far: bool) -> np.ndarray:
         """The rank at which a pass enters, or leaves, the suffixes with the same first symbol."""
         upper = (direction == _UP) == far
         edge = self._bounds[int(upper) :].take(self.symbols.take(positions)).astype(np.int64)
         return edge if direction == _UP else self.size - edge
 
-    def induced_by(self, positions: np.ndarray, first_rank: int, direction: int, cap: int) -> tuple:
-        """The tuples for the runs left of ``positions``, and the index of each one's inducer."""
-        inducers, repeats = expand(np.maximum(self._runs.take(positions) * direction, 0))
+    def induce_from(self, block: np.ndarray, first_rank: int, direction: int, cap: int) -> tuple:
+        """How many of the smallest queued tuples have their final rank, and what those induce.
+
+        A tuple is final if nothing that the block induces sorts ahead of it. It induces the whole
+        run of equal symbols to its left at once, if that run belongs to this pass.
+        """
+        positions = block[:, 1] >> _COMMON_BITS
+        runs = self._runs.take(positions) * direction
+        inducers = np.flatnonzero(runs > 0)
         stops = positions.take(inducers)
-        starts = stops - 1 - repeats
-        slots = 2 * (self.bucket_edge(starts, direction, far=False) + repeats)
-        common = np.minimum(self.byte_at(stops) - self.byte_at(starts), cap) if cap else 0
-        return _tuples(slots, inducers + first_rank, starts, common), inducers
-
-    def same_stretches(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether the symbols from two numbered valleys through their next ones are equal."""
-        here, there = self.valleys[left], self.valleys[right]
-        lengths = self.valleys[left + 1] - here
-        same = lengths == self.valleys[right + 1] - there
-        same &= np.maximum(left, right) < self.valley_count - 1
-        pairs, steps = expand((lengths + 1) * same)
-        same[pairs[self.symbols[here[pairs] + steps] != self.symbols[there[pairs] + steps]]] = False
-        return same
+        slots = 2 * self.bucket_edge(stops - 1, direction, far=False)
+        size = block[:, 0].searchsorted(slots.min(initial=2 * self.size) + 1 << _RANK_BITS)
+        final = slice(inducers.searchsorted(size))
+        inducers, stops, slots, repeats = inducers[final], stops[final], slots[final], 0
+        if runs[:size].max() > 1:
+            chosen, repeats = expand(runs.take(inducers))
+            inducers, stops, slots = inducers.take(chosen), stops.take(chosen), slots.take(chosen)
+        starts = stops - (repeats + 1)
+        common = np.minimum(self.byte_at(stops) - self.byte_at(starts), cap)
+        return size, _tuples(slots + 2 * repeats, inducers + first_rank, starts, common)
+
+    def stretch_codes(self, numbers: np.ndarray, depths: range) -> np.ndarray:
+        """Packs some symbols of the stretches from the numbered valleys through the next ones.
+
+        A stretch that has ended sorts after one that goes on, whereas the text's end sorts first.
+        """
+        starts, lasts = self.valleys.take(numbers), self.valleys.take(numbers + 1)
+        codes = np.zeros(len(numbers), np.int64)
+        for at in (starts + np.int64(depth) for depth in depths):
+            code = (self.symbols.take(at, mode="clip") + np.int64(1)) * (at < self.size)
+            codes = codes << self.code_bits | np.where(at > lasts, 2**self.code_bits - 1, code)
+        return codes
+
+
+def _group_firsts(keys: np.ndarray, first: int, before: tuple[int, int]) -> np.ndarray:
+    """For sorted keys numbered from ``first``, where each one's group of equal keys begins."""
+    last_key, its_first = before
+    opens = np.diff(keys, prepend=last_key) != 0
+    return np.maximum.accumulate(np.where(opens, np.arange(first, first + len(keys)), its_first))
+
+
+def _rank_stretches(level: _Level, folder: SpillFolder) -> np.ndarray:
+    """For each valley, how many stretches are smaller than its own.
+
+    A queue sorts the stretches by their rank so far and as many further symbols as fit a key.
+    """
+    ranks, queue = folder.zeros(level.valley_count, np.int32), DiskQueue(folder)
+    depths, ended = range(63 // level.code_bits), 2**level.code_bits - 1
+    step = (63 - len(ranks).bit_length()) // level.code_bits
+    for scan in _scans(len(ranks)):
+        numbers = np.arange(scan.start, scan.stop)
+        queue.push(np.column_stack([level.stretch_codes(numbers, depths), numbers]))
+    while len(queue.peek(1)):
+        known_bits, depths = len(depths) * level.code_bits, range(depths.stop, depths.stop + step)
+        later, popped, fine, coarse = DiskQueue(folder), 0, (-1, 0), (-1, 0)
+        while len(block := queue.peek(_SCAN)):
+            queue.pop(len(block))
+            (keys, numbers), old = block.T, block[:, 0] >> known_bits
+            firsts = _group_firsts(keys, popped, fine)
+            old_firsts = _group_firsts(old, popped, coarse)
+            ranks[numbers] = new = old + firsts - old_firsts
+            going_on = keys & ended != ended
+            codes = level.stretch_codes(numbers[going_on], depths)
+            refined = new[going_on] << step * level.code_bits | codes
+            later.push(np.column_stack([refined, numbers[going_on]]))
+            popped += len(block)
+            fine, coarse = (keys[-1], firsts[-1]), (old[-1], old_firsts[-1])
+        queue = later
+    return ranks
+
+
+def _reduced(level: _Level, folder: SpillFolder) -> _Level:
+    """The text that has one symbol for each stretch, with symbols ordered like the stretches."""
+    symbols, size = _rank_stretches(level, folder), level.valley_count
+    names, bounds, offsets = (folder.zeros(size + 1, np.int32) for _ in range(3))
+    for scan in _scans(size):
+        names[symbols[scan]] = 1
+    names[size], found = 1, 0
+    for scan in _scans(size + 1):
+        offsets[scan] = level.byte_at(level.valleys[scan])
+        used = np.flatnonzero(names[scan]) + scan.start
+        names[used] = np.arange(found, found + len(used))
+        bounds[names[used]], found = used, found + len(used)
+    for scan in _scans(size):
+        symbols[scan] = names[symbols[scan]]
+    return _Level(folder, symbols, bounds[:found], offsets)
 
 
 class _Sorter:
@@ -124,71 +191,51 @@ class _Sorter:
     def sort(self, level: _Level) -> Iterator[Block]:
         valleys: Iterable[Block] = ()
         if level.valley_count:
-            below = self.sort(self._reduced(level))
+            below = self.sort(_reduced(level, self._folder))
             valleys = ((level.valleys[at].astype(np.int64), common) for at, common in below)
-        return self._induce_twice(level, valleys, self._cap)
-
-    def _reduced(self, level: _Level) -> _Level:
-        """Names the stretches between valleys. Inducing from unsorted valleys sorts just those."""
-        size = level.valley_count
-        symbols, bounds, offsets = (self._folder.zeros(size + 1, np.int32) for _ in range(3))
-        scans = [slice(first, first + _SCAN) for first in range(0, size + 1, _SCAN)]
-        for scan in scans:
-            offsets[scan] = level.byte_at(level.valleys[scan])
-        unsorted = ((level.valleys[:size][scan].astype(np.int64), 0) for scan in scans)
-        name, left, previous = size, size, size - 1
-        for positions, _ in _gathered(self._induce_twice(level, unsorted, cap=0)):
-            if len(numbers := level.valley_numbers(positions)):
-                new = ~level.same_stretches(np.append(previous, numbers[:-1]), numbers)
-                symbols[numbers] = names = name - np.cumsum(new)
-                bounds[names[new] + 1] = left - np.flatnonzero(new)
-                name, left, previous = names[-1], left - len(numbers), numbers[-1]
-        return _Level(self._folder, symbols[:size], bounds, offsets)
-
-    def _induce_twice(self, level: _Level, valleys: Iterable[Block], cap: int) -> Iterator[Block]:
-        return self._induce(level, _gathered(self._induce(level, valleys, _UP, cap)), _DOWN, cap)
-
-    def _induce(
-        self, level: _Level, seeds: Iterable[Block], direction: int, cap: int
-    ) -> Iterator[Block]:
+        return self._induce(level, self._induce(level, valleys, _UP), _DOWN)
+
+    def _induce(self, level: _Level, seeds: Iterable[Block], direction: int) -> Iterator[Block]:
         """One pass, from ``seeds`` in the opposite order. The upward one leaves out its seeds."""
+        history = self._folder.zeros(level.size + 1, np.min_scalar_type(self._cap))
+        previous, rank = level.empty_suffix, 1
+        for block in _gathered(self._popped(level, seeds, direction)):
+            common = self._common(level, np.concatenate([previous, block]), history[: rank + 1])
+            history[rank : rank + len(block)] = common
+            previous, rank, positions = block[-1:], rank + len(block), block[:, 1] >> _COMMON_BITS
+            wanted = slice(None) if direction == _DOWN else block[:, 0] & 1 << _RANK_BITS == 0
+            yield positions[wanted], common[wanted]
+
+    def _popped(self, level: _Level, seeds: Iterable[Block], direction: int) -> Iterator:
+        """The tuples of the seeds and of all that they induce, in the order of the pass."""
         queue, rank = DiskQueue(self._folder), level.size
         for positions, common in seeds:
             slots = 2 * level.bucket_edge(positions, direction, far=True) - 1
             queue.push(_tuples(slots, rank - np.arange(len(positions)), positions, common))
             rank -= len(positions)
-        end = np.array([level.size])
-        queue.push(level.induced_by(end, 0, direction, cap)[0])
-        history = self._folder.zeros(level.size + 2 if cap else 0, np.min_scalar_type(cap))
-        previous, rank, reach = _tuples(np.array([-1]), 0, end, 0), 1, 64
+        queue.push(level.induce_from(level.empty_suffix, 0, direction, self._cap)[1])
+        rank, reach = 1, 64
         while len(block := queue.peek(reach)):
-            positions = block[:, 1] >> _COMMON_BITS
-            induced, inducers = level.induced_by(positions, rank, direction, cap)
-            # Only the tuples ahead of everything that the block induces have their final rank.
-            size = block[:, 0].searchsorted(induced[:, 0].min()) if len(induced) else len(block)
+            size, induced = level.induce_from(block, rank, direction, self._cap)
             queue.pop(size)
-            queue.push(induced[: inducers.searchsorted(size)])
+            queue.push(induced)
             if size < len(block) or size == reach:
                 reach = (reach + 3 * size) // 2 + 16
-            block, positions = block[:size], positions[:size]
-            common = np.zeros(size, np.int64)
-            if cap:
-                common = self._common(level, np.concatenate([previous, block]), history)
-                history[rank : rank + size] = common
-            previous, rank = block[-1:], rank + size
-            wanted = slice(None) if direction == _DOWN else block[:, 0] & 1 << _RANK_BITS == 0
-            yield positions[wanted], common[wanted]
+            rank += size
+            yield block[:size].copy()
 
     def _common(self, level: _Level, tuples: np.ndarray, history: np.ndarray) -> np.ndarray:
         """The common prefix of every two neighbours among sorted tuples.
 
         Seeds in one slot bring it along. Induced tuples in one slot share the run whose length
-        they carry, and then what their inducers share. Other neighbours are compared in the text.
+        they carry, and then what their inducers share, which is a minimum over the ``history`` of
+        this pass. Other neighbours are compared in the text.
         """
         slots, ranks = tuples[:, 0] >> _RANK_BITS, tuples[:, 0] & 2**_RANK_BITS - 1
         common = tuples[:-1, 1] & MAX_COMMON
         is_induced = slots[1:] & 1 == 0
         known = (slots[1:] == slots[:-1]) & (ranks[1:] - ranks[:-1] <= _LONGEST_RANGE)
+        known &= ~is_induced | (ranks[1:] + 1 < len(history))
         if len(at := np.flatnonzero(known & is_induced)):
             common[at] += _range_minima(history, ranks[at] + 1, ranks[at + 1] + 1)
         if len(at := np.flatnonzero(~known)):
@@ -200,16 +247,16 @@ class _Sorter:
         return np.minimum(common, self._cap)
 
 
-def _gathered(blocks: Iterable[Block]) -> Iterator[Block]:
-    """Joins small blocks, to spread the fixed cost of NumPy calls."""
+def _gathered(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Joins small blocks of tuples, to spread the fixed cost of NumPy calls."""
     pending, size = [], 0
     for block in blocks:
         pending.append(block)
-        if (size := size + len(block[0])) >= _SCAN // 8:
-            yield tuple(map(np.concatenate, zip(*pending)))
+        if (size := size + len(block)) >= _SCAN // 8:
+            yield np.concatenate(pending)
             pending, size = [], 0
     if pending:
-        yield tuple(map(np.concatenate, zip(*pending)))
+        yield np.concatenate(pending)
 
 
 def sort_suffixes(pieces: Iterable[np.ndarray], folder: SpillFolder, cap: int) -> Iterator[Block]:
@@ -228,4 +275,4 @@ def sort_suffixes(pieces: Iterable[np.ndarray], folder: SpillFolder, cap: int) -
         raise ValueError(f"need at most {MAX_TEXT_BYTES} bytes and a cap from 1 to {MAX_COMMON}")
     text = folder.mapped(name, np.uint8)
     top = _Level(folder, text[:-cap], offsets_of(counts), None)
-    return _gathered(_Sorter(folder, text, cap).sort(top))
+    return _Sorter(folder, text, cap).sort(top)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-MEMORY_BYTES = 16 * 1024**2
+QUEUE_BYTES = 24 * 1024**2
+ARRAY_BYTES = 96 * 1024**2
 
 _TUPLE_BYTES = 16
 _NO_TUPLES = np.empty((0, 2), np.int64)
@@ -17,12 +18,12 @@ _NO_TUPLES = np.empty((0, 2), np.int64)
 class SpillFolder:
     """A folder that one task attempt makes below the URI ``parent``, and removes when it is done.
 
-    No array or queue in it takes more than ``memory_bytes`` of memory. The exception is storage
-    that cannot be memory-mapped, such as an object store: there only the queues leave memory.
+    Each queue keeps about ``queue_bytes`` in memory, and all arrays together ``array_bytes``. On
+    storage that cannot be memory-mapped, such as an object store, only the queues leave memory.
     """
 
-    def __init__(self, parent: str, memory_bytes: int = MEMORY_BYTES):
-        self.memory_bytes = memory_bytes
+    def __init__(self, parent: str, queue_bytes: int = QUEUE_BYTES, array_bytes: int = ARRAY_BYTES):
+        self.queue_bytes, self._left_for_arrays = queue_bytes, array_bytes
         self._files, root = fs.FileSystem.from_uri(parent.replace("s3a://", "s3://", 1))
         self._mappable = isinstance(self._files, fs.LocalFileSystem)
         self._path = f"{root}/{uuid.uuid4().hex}"
@@ -36,8 +37,10 @@ class SpillFolder:
         self._files.delete_dir(self._path)
 
     def zeros(self, size: int, dtype: type) -> np.ndarray:
-        if self._mappable and size * np.dtype(dtype).itemsize > self.memory_bytes:
+        needed = size * np.dtype(dtype).itemsize
+        if self._mappable and needed > self._left_for_arrays:
             return np.asarray(np.memmap(next(self._names), dtype, "w+", shape=size))
+        self._left_for_arrays -= needed
         return np.zeros(size, dtype)
 
     def create(self) -> tuple[str, pa.NativeFile]:
@@ -86,8 +89,8 @@ class DiskQueue:
 
     def __init__(self, folder: SpillFolder):
         self._folder = folder
-        self._capacity = folder.memory_bytes // _TUPLE_BYTES
-        self._block = max(16, self._capacity // 128)
+        self._capacity = folder.queue_bytes // _TUPLE_BYTES
+        self._block = max(16, self._capacity // 192)
         self._head = _NO_TUPLES
         self._inbox: list[np.ndarray] = []
         self._waiting = 0

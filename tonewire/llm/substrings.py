@@ -45,15 +45,16 @@ _CACHED_WINDOWS = 2**15
 class Sharding:
     """How the work is divided. None of this changes the result.
 
-    An anchor is common beyond ``common_anchor`` occurrences, and its route is crowded beyond
-    ``crowded_route`` distinct passages. A shard ends with the route that fills ``shard_bytes``.
-    ``memory_bytes`` is what each of the sorter's queues and arrays may hold before it uses disk.
+    An anchor is common beyond ``common_anchor`` occurrences, or if one task meets it often. Its
+    route is crowded beyond ``crowded_route`` distinct passages. A shard ends with the route that
+    fills ``shard_bytes``. Beyond the last two sizes, the sorter's queues and arrays use disk.
     """
 
     common_anchor: int = 256
     crowded_route: int = 32_768
-    shard_bytes: int = 8 * 1024**2
-    memory_bytes: int = spill.MEMORY_BYTES
+    shard_bytes: int = 4 * 1024**2
+    queue_bytes: int = spill.QUEUE_BYTES
+    array_bytes: int = spill.ARRAY_BYTES
 
 
 def _anchor_bytes(window: int) -> int:
@@ -251,7 +252,7 @@ def _sort_shards(
     spill_uri: str, window: int, sharding: Sharding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for _, parts in groupby(_numbered_shards(batches, sharding.shard_bytes), itemgetter(0)):
-        with spill.SpillFolder(spill_uri, sharding.memory_bytes) as folder:
+        with spill.SpillFolder(spill_uri, sharding.queue_bytes, sharding.array_bytes) as folder:
             yield from _shard_repeats(map(itemgetter(1), parts), folder, window)
 
 
