@@ -51,7 +51,7 @@ class Sharding:
     """
 
     common_anchor: int = 256
-    crowded_route: int = 32_768
+    crowded_route: int = 1_024
     shard_bytes: int = 4 * 1024**2
     queue_bytes: int = spill.QUEUE_BYTES
     array_bytes: int = spill.ARRAY_BYTES
