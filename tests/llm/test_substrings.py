@@ -45,6 +45,13 @@ def test_edges_of_a_match_and_crowded_routes(spark):
     assert_like_brute_force(result, enumerate(texts), 24)
 
 
+def test_very_long_periodic_texts(spark):
+    texts = ["a" * 3_000_000, "a" * 100, "a" * 100, "wörd " * 300_000 + "end"]
+    result = remove_repeated_substrings(numbered(spark, *texts))
+    expected = [(0, b"a"), (1, b""), (2, b""), (3, "wörd end".encode())]
+    assert_rows(result, "doc_id kept_bytes", expected)
+
+
 def test_window_must_hold_an_anchor(spark):
     with pytest.raises(ValueError, match="at least 8"):
         remove_repeated_substrings(numbered(spark), 7)

@@ -40,6 +40,9 @@ _SPAN_COLUMNS = (*ROW_KEY, "start", "stop")
 _PLACE_BITS = 14
 _CACHED_WINDOWS = 2**15
 
+# In place of an anchor's offset, this marks windows that are already known to be repeats.
+_ECHO = 0xFFFF
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -75,8 +78,22 @@ def _anchor_positions(words: np.ndarray, window: int) -> np.ndarray:
     return chosen
 
 
+def _echoes(
+    words: np.ndarray, anchors: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Whether each anchor's text repeats that of the anchor before it, as in periodic text."""
+    suspects = np.flatnonzero((anchors[1:] == anchors[:-1]) & (sizes[1:] == sizes[:-1])) + 1
+    for step in range(0, sizes[suspects].max(initial=0), 8):
+        at = np.minimum(step, sizes[suspects] - 8)
+        suspects = suspects[words[starts[suspects] + at] == words[starts[suspects - 1] + at]]
+    return np.bincount(suspects, minlength=len(anchors)) > 0
+
+
 def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per anchor. Its ``extent`` packs the start and size of its windows and its offset."""
+    """One row per anchor. Its ``extent`` packs the start and size of its windows and its offset.
+
+    Periodic text has an anchor in every period, so runs of such echoes share a row.
+    """
     for chunk in arrays.chunks_of(batches):
         data, offsets = arrays.flatten_bytes(chunk["text"])
         words = arrays.eight_bytes_at(data)
@@ -92,13 +109,13 @@ def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         anchors = np.zeros(len(cores), np.uint64)
         for step in range(0, _anchor_bytes(window), 8):
             anchors = (anchors ^ anchors >> 29 ^ words[cores + step]) * arrays.MIXER
-        yield pa.record_batch(
-            {
-                **{name: chunk[name].take(rows) for name in ROW_KEY},
-                "anchor": anchors.view(np.int64),
-                "extent": (starts - offsets[rows]) << 32 | sizes << 16 | cores - starts,
-            }
-        )
+        echoes = _echoes(words, anchors, starts, sizes)
+        opens = ~(echoes & np.roll(echoes, 1)) | (rows != np.roll(rows, 1))
+        opens[:: _ECHO // (2 * window)] = True
+        sizes = (starts + sizes)[np.roll(opens, -1)] - starts[opens]
+        extents = (starts - offsets[rows]) << 32 | np.where(echoes, _ECHO, cores - starts)
+        columns = {"anchor": anchors[opens].view(np.int64), "extent": extents[opens] | sizes << 16}
+        yield pa.record_batch({name: chunk[name].take(rows[opens]) for name in ROW_KEY} | columns)
 
 
 def _routed_anchors(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
@@ -126,15 +143,16 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         extents, routes, common = (field.to_numpy(zero_copy_only=False) for field in fields)
         starts = extents >> 32
         stops = starts + (extents >> 16 & 0xFFFF)
-        opens = common.copy()
+        echoes = extents & 0xFFFF == _ECHO
+        opens = (alone := common | echoes) | np.roll(alone, 1)
         opens[0] = True
-        opens[1:] |= (rows[1:] != rows[:-1]) | (routes[1:] != routes[:-1]) | common[:-1]
+        opens[1:] |= (rows[1:] != rows[:-1]) | (routes[1:] != routes[:-1])
         opens[1:] |= starts[1:] != stops[:-1] - window + 1
         rows, starts, stops = rows[opens], starts[opens], stops[np.roll(opens, -1)]
         texts = arrays.as_bytes(chunk["text"]).to_pylist()
         seen, passages = set(), []
-        for row, start, stop in zip(rows.tolist(), starts.tolist(), stops.tolist()):
-            passage = texts[row][start:stop]
+        for row, start, stop, echo in np.stack([rows, starts, stops, echoes[opens]], 1).tolist():
+            passage = None if echo else texts[row][start:stop]
             passages.append(None if passage in seen else passage)
             seen.add(passage)
         yield pa.record_batch(
@@ -307,17 +325,21 @@ def remove_repeated_substrings(
     with frames.workspace(documents.sparkSession, "repeats") as keep:
         found = keep(_repeated_spans(keyed.select(*ROW_KEY, "text"), min_bytes, sharding))
 
-    data, spans, size = F.col("kept_bytes"), F.col("spans"), F.col("n_bytes")
-    gaps = F.zip_with(
-        F.array_prepend(spans["stop"], 0),
-        F.array_append(spans["start"], size),
-        lambda start, stop: data.substr((start + 1).cast("int"), (stop - start).cast("int")),
-    )
+    text, spans, size = F.coalesce("text", F.lit("")), F.col("spans"), F.col("n_bytes")
+
+    def between_spans(data: Column) -> Column:
+        gaps = F.zip_with(
+            F.array_prepend(spans["stop"], 0),
+            F.array_append(spans["start"], size),
+            lambda start, stop: data.substr((start + 1).cast("int"), (stop - start).cast("int")),
+        )
+        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
+
+    # As a lambda's argument the bytes are fetched once, and not again for every span.
     return (
         frames.attach(keyed, found)
-        .withColumn("kept_bytes", frames.once(F.coalesce("text", F.lit("")).cast("binary")))
         .withColumn("spans", F.coalesce(spans, F.array()))
-        .withColumn("n_bytes", F.length(data).cast("long"))
-        .withColumn("kept_bytes", F.array_join(gaps.cast("array<string>"), "").cast("binary"))
-        .withColumn("n_removed", size - F.length(data))
+        .withColumn("n_bytes", F.octet_length(text).cast("long"))
+        .withColumn("kept_bytes", F.transform(F.array(text.cast("binary")), between_spans)[0])
+        .withColumn("n_removed", size - F.length("kept_bytes"))
     )
