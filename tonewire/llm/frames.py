@@ -121,6 +121,9 @@ def meeting(key: str) -> tuple[WindowSpec, Column]:
 
 
 def attach(keyed: DataFrame, results: DataFrame) -> DataFrame:
-    """Adds to each row the ``results`` with its row key, if any, and drops the key."""
+    """Adds to each row the ``results`` with its row key, if any, and drops the key.
+
+    The results grow with the corpus, so they are never broadcast, however small a corpus is.
+    """
     added = [name for name in results.columns if name not in ROW_KEY]
-    return keyed.drop(*added).join(results, list(ROW_KEY), "left").drop(*ROW_KEY)
+    return keyed.drop(*added).join(results.hint("merge"), list(ROW_KEY), "left").drop(*ROW_KEY)

@@ -292,7 +292,7 @@ def _repeated_spans(texts: DataFrame, window: int, sharding: Sharding) -> DataFr
     spark = texts.sparkSession
     anchors = store(_routed_anchors(texts, window, sharding), "anchors")
     schema = f"{_SPANS_SCHEMA}, route long, core long, passage binary"
-    anchored = texts.join(anchors, list(ROW_KEY)).sortWithinPartitions(*ROW_KEY)
+    anchored = texts.join(anchors.hint("merge"), list(ROW_KEY)).sortWithinPartitions(*ROW_KEY)
     cut = anchored.mapInArrow(partial(_cut_passages, window), schema)
     passages = reduce(DataFrame.union, _balanced(cut, window, sharding.crowded_route))
     spill_uri = storage.uri_of(spark, storage.scratch_folder(spark, "spill"))
