@@ -55,7 +55,7 @@ class Estimator:
     floors: tuple[float, ...]
     support: float = 0.6
     prior_rows: float = 100.0
-    block_rows: int = 20_000
+    block_rows: int = 1_000
 
     def _whitening(self, moments: np.ndarray, factor: float = 1.0) -> np.ndarray:
         """The matrix that maps ``(1, *vector)`` to coordinates in which distance is Euclidean."""
