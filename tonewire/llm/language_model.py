@@ -6,21 +6,24 @@ commonest cause no skew, and then adds the answers up along its texts.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tonewire.execution import shuffle_width
 from tonewire.llm import arrays, frames
 from tonewire.llm.context_trie import MAX_ORDER, build_trie, grams_of, log_probabilities
 from tonewire.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, store
 
-BUNDLE_BYTES = 32 * 1024**2
+BUNDLE_BYTES = 16 * 1024**2
 
 _COUNTS_SCHEMA = "gram long, word binary, count long"
 _SCORES_SCHEMA = f"{ROW_KEY_SCHEMA}, n_tokens long, n_known long, log_counts double, score double"
@@ -28,39 +31,37 @@ _SCORES_SCHEMA = f"{ROW_KEY_SCHEMA}, n_tokens long, n_known long, log_counts dou
 # No word is empty, so the empty word can stand for the token that ends a text.
 _END = b""
 
-_TALLY_KEYS = 1_000_000
+_PENDING_COUNTS = 1_000_000
 
 
-def _keys(texts: pa.Array, order: int) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
-    """The grams, and then the tokens, of the lower-cased texts, with the row that each is from."""
-    lowered, rows = pc.ascii_lower(texts), np.arange(len(texts), dtype=np.int32)
-    grams, sizes = grams_of(lowered, order)
-    yield "gram", pa.array(grams), np.repeat(rows, sizes)
-    words, word_rows = arrays.split_words(lowered)
-    tokens = pa.concat_arrays([words.cast(pa.binary()), pa.repeat(_END, len(texts))])
-    yield "word", tokens, np.concatenate([word_rows, rows])
+def _tokens(lowered: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words and ends, with the row that each is from."""
+    words, rows = arrays.split_words(lowered)
+    tokens = pa.concat_arrays([words.cast(pa.binary()), pa.repeat(_END, len(lowered))])
+    return tokens, np.concatenate([rows, np.arange(len(lowered))], dtype=np.int32)
 
 
 def _tally(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts grams and words in memory, and passes the counts on whenever they become too many."""
+    """Counts the grams and words of each chunk, and adds up as many chunks as fit in memory."""
     types = {"gram": pa.int64(), "word": pa.binary()}
-    tallies: dict[str, tuple[pa.Array, np.ndarray]] = {}
+    pending: dict[str, list[pa.Table]] = defaultdict(list)
 
-    def flushed(kind: str) -> pa.RecordBatch:
-        keys, counts = tallies.pop(kind)
-        blanks = {name: pa.nulls(len(keys), of_type) for name, of_type in types.items()}
-        return pa.record_batch(blanks | {kind: keys, "count": counts})
+    def added_up(kind: str) -> list[pa.RecordBatch]:
+        grouped = pa.concat_tables(pending.pop(kind)).group_by("key", use_threads=False)
+        sums = grouped.aggregate([("count", "sum")])
+        blanks = {name: pa.nulls(len(sums), of_type) for name, of_type in types.items()}
+        return pa.table(blanks | {kind: sums["key"], "count": sums["count_sum"]}).to_batches()
 
     for chunk in arrays.chunks_of(batches):
-        for kind, keys, _ in _keys(chunk["text"], order):
-            known, known_counts = tallies.get(kind, (keys[:0], 0))
-            counted = pc.value_counts(pa.chunked_array([known, keys]))
-            counts = counted.field("counts").to_numpy().copy()
-            counts[: len(known)] += known_counts - 1
-            tallies[kind] = counted.field("values"), counts
-            if len(counts) > _TALLY_KEYS:
-                yield flushed(kind)
-    yield from map(flushed, list(tallies))
+        lowered = pc.ascii_lower(chunk["text"])
+        grams = np.unique(grams_of(lowered, order)[0], return_counts=True)
+        words = pc.value_counts(_tokens(lowered)[0]).flatten()
+        for kind, counted in zip(types, (grams, words)):
+            pending[kind].append(pa.table(list(counted), ["key", "count"]))
+            if sum(map(len, pending[kind])) > _PENDING_COUNTS:
+                yield from added_up(kind)
+    for kind in list(pending):
+        yield from added_up(kind)
 
 
 def _questions(order: int, bundle: pa.Table) -> pa.Table:
@@ -70,18 +71,23 @@ def _questions(order: int, bundle: pa.Table) -> pa.Table:
 
 def _add_up(order: int, bundle: pa.Table, answers: pa.Table) -> pa.Table:
     """A gram's ``value`` is its log probability, and a word's is its count in training."""
-    known = {kind: answers.select([kind, "value"]).drop_null() for kind in ("gram", "word")}
-    scored = []
-    for chunk in arrays.chunks_of(bundle.to_batches()):
-        (gram_rows, logs), (word_rows, counts) = (
-            (rows, known[kind]["value"].take(pc.index_in(keys, known[kind][kind])).fill_null(0))
-            for kind, keys, rows in _keys(chunk["text"], order)
-        )
+    grams, words = (answers.select([kind, "value"]).drop_null() for kind in ("gram", "word"))
+    distinct, firsts = np.unique(grams["gram"].to_numpy(), return_index=True)
+    gram_index, logs = pd.Index(distinct), grams["value"].to_numpy()[firsts]
+    chunks = list(arrays.chunks_of(bundle.to_batches()))
+    tokens, token_rows = zip(*[_tokens(pc.ascii_lower(chunk["text"])) for chunk in chunks])
+    # Looking all chunks' tokens up at once hashes the answers only once.
+    places, scored = pc.index_in(pa.chunked_array(tokens), words["word"]), []
+    for chunk, rows in zip(chunks, token_rows):
+        counts = words["value"].take(places[: len(rows)]).fill_null(0).to_numpy()
+        places = places[len(rows) :]
+        found, sizes = grams_of(pc.ascii_lower(chunk["text"]), order)
+        code = logs[gram_index.get_indexer(found)]
         sums = {
-            "n_tokens": np.bincount(word_rows),
-            "n_known": np.bincount(word_rows[counts.to_numpy() > 0], minlength=len(chunk)),
-            "log_counts": np.bincount(word_rows, np.log10(counts.to_numpy() + 1)),
-            "score": np.bincount(gram_rows, logs.to_numpy()),
+            "n_tokens": np.bincount(rows),
+            "n_known": np.bincount(rows[counts > 0], minlength=len(chunk)),
+            "log_counts": np.bincount(rows, np.log10(counts + 1)),
+            "score": np.add.reduceat(code, arrays.offsets_of(sizes)[:-1]),
         }
         scored.append(pa.record_batch({name: chunk[name] for name in ROW_KEY} | sums))
     return pa.Table.from_batches(scored)
@@ -122,13 +128,18 @@ class LanguageModel:
         spark, order, keyed = documents.sparkSession, self.order, frames.with_row_keys(documents)
         size = keyed.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
         count = max(spark.sparkContext.defaultParallelism, math.ceil(size / bundle_bytes))
-        bundle = F.pmod(F.xxhash64(*ROW_KEY), F.lit(count)).alias("bundle")
-        bundles = keyed.select(bundle, *ROW_KEY, "text").groupBy("bundle")
+        bundle = F.pmod(F.xxhash64(*ROW_KEY), F.lit(count)).cast("int").alias("bundle")
+
+        def by_bundle(rows: DataFrame) -> GroupedData:
+            tasks = min(count, shuffle_width(spark))
+            return rows.repartitionById(tasks, "bundle").groupBy("bundle")
+
+        bundles = by_bundle(keyed.select(bundle, *ROW_KEY, "text"))
         with frames.workspace(spark, "scores") as keep:
             questions = bundles.applyInArrow(
-                lambda texts: _questions(order, texts), "gram long, word binary, bundle long"
+                lambda texts: _questions(order, texts), "gram long, word binary, bundle int"
             )
-            scores = bundles.cogroup(self._answers(questions).groupBy("bundle")).applyInArrow(
+            scores = bundles.cogroup(by_bundle(self._answers(questions))).applyInArrow(
                 lambda texts, answers: _add_up(order, texts, answers), _SCORES_SCHEMA
             )
             outcomes = math.log10(self.train_tokens + self.distinct_tokens + 1)
