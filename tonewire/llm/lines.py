@@ -9,11 +9,11 @@ indexes of lines as long or a little shorter with the few substrings that could
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import getitem, itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +51,20 @@ def _probes(max_edits: int) -> list[tuple[int, int, int]]:
     return sorted(probes, key=lambda probe: (probe[0], abs(probe[2])))
 
 
-def _index_keys(line: Column, size: Column, max_edits: int) -> Column:
-    def key(shorter: int, segment: int, move: int) -> Column:
-        indexed = size.cast("long") - shorter
-        start, stop = ((indexed * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
-        return F.xxhash64(indexed, F.lit(segment), line.substr(start + move + 1, stop - start))
+def _index_keys(lines: list[str], max_edits: int) -> np.ndarray:
+    """One row per line and one column per probe: a hash of the length, the segment and its text."""
+    sizes, segments, keys = np.fromiter(map(len, lines), np.int64), max_edits + 1, []
+    for shorter, segment, move in _probes(max_edits):
+        indexed = sizes - shorter
+        edges = ((indexed * n // segments + move).tolist() for n in (segment, segment + 1))
+        pieces = map(str.encode, map(getitem, lines, map(slice, *edges)))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(lines))
+        keys.append(hashes + (indexed * segments + segment).astype(np.uint64) * arrays.MIXER)
+    return np.column_stack(keys).view(np.int64)
 
-    return F.array(*[key(*probe) for probe in _probes(max_edits)])
+
+def _decoded(lines: pa.Array) -> list[str]:
+    return [line.decode(errors="replace") for line in arrays.as_bytes(lines).to_numpy(False)]
 
 
 def _filled_lines(texts: DataFrame) -> DataFrame:
@@ -67,29 +74,25 @@ def _filled_lines(texts: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumns(ids)
 
 
-def _index_entries(segments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
-        keys = pc.list_flatten(distinct["keys"])
-        rows, probes = arrays.expand(arrays.sizes_of(distinct["keys"]))
-        ids = distinct["line_id"].take(rows)
-        yield pa.record_batch({"line_id": ids, "key": keys, "indexed": probes < segments})
+def _index_entries(max_edits: int, min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for chunk in arrays.chunks_of(batches, "line"):
+        ids = zip(_decoded(chunk["line"]), chunk["line_id"].to_numpy())
+        distinct = {line: line_id for line, line_id in ids if len(line) >= min_length}
+        keys = _index_keys(list(distinct), max_edits)
+        rows, probes = np.divmod(np.arange(keys.size), keys.shape[1])
+        owners = np.fromiter(distinct.values(), np.int64)[rows]
+        entries = {"line_id": owners, "key": keys.ravel(), "indexed": probes <= max_edits}
+        yield pa.record_batch(entries)
 
 
 def _hits(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """For each ``line_id``, the ``keys`` at which a probe has met another line's segment."""
-    line, size = F.col("line"), F.col("size")
 
     def laned_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return arrays.with_lanes(_index_entries(max_edits + 1, batches), "key")
-
-    entries = (
-        _filled_lines(texts.sortWithinPartitions(*ROW_KEY))
-        .withColumn("size", frames.once(F.length(line)))
-        .where(size >= min_length)
-        .select("line_id", _index_keys(line, size, max_edits).alias("keys"))
-        .mapInArrow(laned_entries, _ENTRIES_SCHEMA)
-    )
+        return arrays.with_lanes(_index_entries(max_edits, min_length, batches), "key")
+
+    lines = _filled_lines(texts.sortWithinPartitions(*ROW_KEY)).select("line_id", "line")
+    entries = lines.mapInArrow(laned_entries, _ENTRIES_SCHEMA)
     together, crowded = frames.meeting("key")
     several = F.min("line_id").over(together) != F.max("line_id").over(together)
     met = entries.withColumn("met", crowded | several & F.max("indexed").over(together))
