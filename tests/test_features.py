@@ -66,6 +66,20 @@ def test_large_vocabulary_is_never_broadcast(spark, small_dir, set_option):
         assert "Broadcast" not in plan_of(result) and "ArrowEvalPython" not in plan_of(result)
 
 
+def test_chunks_of_bounded_bytes_get_their_vectors_in_bulk(
+    spark, small_dir, set_option, monkeypatch, saved_models
+):
+    feed = spark.read.parquet(f"{small_dir}/feed_messages.parquet").repartition(2)
+    expected = rows(saved_models.features.embedding.transform(feed))
+    set_option(BROADCAST_LIMIT_SETTING, "1000")
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    monkeypatch.setattr("tonewire.learning.embedding._CHUNK_BYTES", 15_000)
+    vectors = spark.read.parquet(f"{small_dir}/saved_vectors.parquet")
+    result = Embedding(vectors, saved_models.stop_words).transform(feed)
+    assert "hashpartitioning" not in plan_of(result) and plan_of(result).count("Exchange") == 4
+    assert sorted(rows(result)) == sorted(expected)
+
+
 def test_small_batch_goes_to_a_large_vocabulary(spark, small_dir, set_option, saved_models):
     batch = messages(spark, "love it so much", "so very sad today", None)
     expected = rows(saved_models.features.embedding.transform(batch))

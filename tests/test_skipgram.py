@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from tests.helpers import table
-from tonewire.learning import kernels
+from tests.helpers import plan_of, table
+from tonewire.learning import delivery, kernels
 from tonewire.learning.skipgram import SkipGram, learn_vectors
 
 
@@ -62,8 +62,25 @@ def test_terms_of_one_topic_end_up_together_despite_a_viral_sequence(spark, bloc
     assert np.mean(cosines[False]) < 0.3
 
 
+def test_blocks_are_trained_once_and_their_vectors_shuffled_once(spark):
+    given = table(spark, "terms array<string>", *zip(topic_sequences(300)))
+    learned = learn_vectors(given, SkipGram(3, terms_per_block=600))
+    assert len(learned.collect()) == 36
+    steps = plan_of(learned).partition("\n+- == Initial Plan")[0].splitlines()
+    assert sum("ReusedExchange" in step and "vectors#" in step for step in steps) == 1
+    assert not any("hashpartitioning(term#" in step for step in steps)
+
+
+def test_any_text_is_a_term(spark):
+    sequences = [[""], ["", "a b", "\0", "\n", "\xff", ""], ["a", "b"], ["a b"]]
+    vectors = fitted(spark, sequences, terms_per_block=3)
+    occurrences = Counter(term for terms in sequences for term in terms)
+    assert {term: row.occurrences for term, row in vectors.items()} == occurrences
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     code = [SkipGram(3), kernels.Vocabulary, kernels.forest_score, kernels.network_margin]
+    code += [delivery.ask, delivery.shelve, delivery.answer, delivery.received]
     script = "import pickle, sys; sys.modules['tonewire'] = None; pickle.load(sys.stdin.buffer)"
     command = [sys.executable, "-c", script]
     subprocess.run(command, input=cloudpickle.dumps(code), cwd=tmp_path, check=True)
