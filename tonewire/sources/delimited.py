@@ -159,6 +159,11 @@ def read_unsplit_lines(spark: SparkSession, folder: str, partitions: int) -> Dat
         listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
         largest, total = listing.agg(F.max("length"), F.sum("length")).first()
         partition_bytes = max(largest or 1, (total or 0) // partitions)
+    return read_lines(spark, folder, partition_bytes)
+
+
+def read_lines(spark: SparkSession, folder: str, partition_bytes: int) -> DataFrame:
+    """The raw lines of all files below ``folder``. Small files are joined and large ones split."""
     settings = {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.files.minPartitionNum": "1",

@@ -19,6 +19,7 @@ from tonewire.sources.delimited import (
     PLAIN_CSV,
     Dialect,
     files_with_open_records,
+    read_lines,
     read_unsplit_lines,
 )
 from tonewire.sources.tables import empty_table
@@ -27,6 +28,7 @@ WORD_COUNTS_SCHEMA = "word string, count long"
 
 MAX_ROWS_PER_FILE = 1_000_000
 SMALL_LOG_BYTES = 16 * 1024**2
+MERGED_PART_BYTES = 128 * 1024**2
 
 
 def text_schema(*columns: str) -> str:
@@ -130,13 +132,26 @@ class PredictionLog(DelimitedLog):
         """
         storage.check_apart(self.spark, path, self.path)
         storage.make_folder(self.spark, self.path)
-        lines = read_unsplit_lines(self.spark, self.path, files)
-        if open_files := files_with_open_records(self.spark, self.path):
-            is_open = F.col(FILE_PATH).isin(open_files)
-            parsed = self.dialect.read(lines.sparkSession, self.path, self.schema).where(is_open)
-            lines = lines.where(~is_open).union(parsed.select(self.dialect.record(*self.columns)))
+        lines = self._whole_records(read_unsplit_lines(self.spark, self.path, files))
         if files == 1 or files <= lines.rdd.getNumPartitions():
             lines.coalesce(files).write.mode("overwrite").text(path, lineSep="\n")
         else:
             self.dialect.write(self.read().repartition(files), path)
         return PredictionLog(self.spark, path, self.tags)
+
+    def merge_in_parts(self, path: str) -> "PredictionLog":
+        """Like ``merge_into``, but with a file and a task for about every ``MERGED_PART_BYTES``."""
+        if storage.size_in_bytes(self.spark, self.path) <= MERGED_PART_BYTES:
+            return self.merge_into(path)
+        storage.check_apart(self.spark, path, self.path)
+        lines = self._whole_records(read_lines(self.spark, self.path, MERGED_PART_BYTES))
+        lines.write.mode("overwrite").text(path, lineSep="\n")
+        return PredictionLog(self.spark, path, self.tags)
+
+    def _whole_records(self, lines: DataFrame) -> DataFrame:
+        """The log's ``lines``, with parsed records in place of those of files with open quotes."""
+        if not (open_files := files_with_open_records(self.spark, self.path)):
+            return lines
+        is_open = F.col(FILE_PATH).isin(open_files)
+        parsed = self.dialect.read(lines.sparkSession, self.path, self.schema).where(is_open)
+        return lines.where(~is_open).union(parsed.select(self.dialect.record(*self.columns)))

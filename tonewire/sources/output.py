@@ -3,7 +3,7 @@
     words/log                         partial word counts, one slot per micro-batch
     words/report                      the vocabulary, descending by count
     predictions/model=<name>/log      time, text and predicted class, one slot per micro-batch
-    predictions/model=<name>/merged   the same rows in one file, or as many as were asked for
+    predictions/model=<name>/merged   the same rows in one file, or in a few large ones
     errors/messages                   the messages of batches that failed
     errors/traces                     why they failed
     errors/rejected                   lines of error files that hold no whole message
@@ -69,11 +69,13 @@ class OutputFolder:
     """The logs and final files below ``path``.
 
     ``tags`` name columns of the messages that all logs carry along, such as a delivery id.
-    ``files`` is the number of files in each final output. One file has one writer, so ask for more
-    where the outputs are large.
+    ``files`` fixes the number of files in each final output. Without it there is one, unless the
+    predictions are merged ``in_parts``, which spares a single task from copying a whole log.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tags: Sequence[str] = (), files: int = 1):
+    def __init__(
+        self, spark: SparkSession, path: str, tags: Sequence[str] = (), files: int | None = None
+    ):
         self.spark = spark
         self.path = path
         self.tags = tuple(tags)
@@ -108,19 +110,24 @@ class OutputFolder:
         return resumable[-1] if resumable else self.new_run()
 
     def write_word_report(self) -> None:
-        self.word_log.export_report(self.word_report_path, self.files)
+        self.word_log.export_report(self.word_report_path, self.files or 1)
 
-    def merge_predictions(self, models: Sequence[str] = ()) -> None:
+    def merge_predictions(self, models: Sequence[str] = (), in_parts: bool = False) -> None:
         """Rebuilds every model's merged output; the ``models`` named get one even without a log."""
 
         def merge(model: str) -> None:
-            self.prediction_log(model).merge_into(self.merged_output(model).path, self.files)
+            log, target = self.prediction_log(model), self.merged_output(model).path
+            if in_parts and self.files is None:
+                log.merge_in_parts(target)
+            else:
+                log.merge_into(target, self.files or 1)
 
         map_together(self.spark, merge, {*models, *self.model_names()})
 
-    def consolidate(self, models: Sequence[str] = ()) -> None:
+    def consolidate(self, models: Sequence[str] = (), in_parts: bool = False) -> None:
         """Rebuilds the word report and the merged outputs from the logs, which are kept."""
-        run_together(self.spark, self.write_word_report, partial(self.merge_predictions, models))
+        merge = partial(self.merge_predictions, models, in_parts)
+        run_together(self.spark, self.write_word_report, merge)
 
     def word_report(self) -> DataFrame:
         return read_word_report(self.spark, self.word_report_path)
