@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import assert_matches_sql
 from tests.helpers import bag, data_files
-from tonewire.plans import inputs
+from tonewire.plans import inputs, streams
 from tonewire.sources import logs
 from tonewire.sources.output import OutputFolder
 
@@ -40,3 +41,10 @@ def test_parts_hold_every_row_unless_a_number_of_files_is_fixed(spark, output):
     assert merged == bag(log.read()) and merged.total() == 6_000
     OutputFolder(spark, output.path, files=1).merge_predictions(in_parts=True)
     assert len(data_files(output.merged_output("LR").path)) == 1
+
+
+def test_run_with_saved_models(spark, small_dir, output):
+    result = streams.sentiment_app_saved_run(spark, small_dir)
+    assert_matches_sql(result, streams.SENTIMENT_APP_SAVED_RUN_SQL, small_dir)
+    assert_in_parts(output, "RF", "LR", "ANN")
+    assert len(data_files(output.word_report_path)) == 1

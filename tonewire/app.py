@@ -105,7 +105,7 @@ def process_feed(
     checkpoint = storage.scratch_folder(output.spark, "progress") if start is Start.ONCE else None
     logger.info("Consuming the feed as run %d of %s", run, output.path)
     FanOut(feed, output, standard_sinks(output, models), run, checkpoint=checkpoint).run(stop)
-    output.consolidate(models.names)
+    output.consolidate(models.names, in_parts=True)
 
 
 def run_application(

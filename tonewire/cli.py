@@ -159,7 +159,7 @@ def _add_output_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_files_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--files", type=_positive_whole, default=1, help="files in each output")
+    parser.add_argument("--files", type=_positive_whole, help="exact number of files per output")
 
 
 def _add_target_option(parser: argparse.ArgumentParser) -> None:
