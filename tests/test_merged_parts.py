@@ -48,3 +48,9 @@ def test_run_with_saved_models(spark, small_dir, output):
     assert_matches_sql(result, streams.SENTIMENT_APP_SAVED_RUN_SQL, small_dir)
     assert_in_parts(output, "RF", "LR", "ANN")
     assert len(data_files(output.word_report_path)) == 1
+
+
+def test_classified_stream(spark, small_dir, output):
+    result = streams.stream_classify(spark, small_dir)
+    assert_matches_sql(result, streams.STREAM_CLASSIFY_SQL, small_dir)
+    assert_in_parts(output, "RF", "LR", "ANN")

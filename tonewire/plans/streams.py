@@ -92,7 +92,7 @@ def stream_classify(spark: SparkSession, table_dir: str) -> DataFrame:
     tables, output = Tables(spark, table_dir), inputs.new_output(spark)
     models = ModelTables(tables).load()
     inputs.stream_feed_into(output, tables, PredictionWriter(output, models))
-    output.merge_predictions(models.names)
+    output.merge_predictions(models.names, in_parts=True)
     return output.merged_predictions().withColumns(
         {TEXT: text_or_empty(TEXT), PREDICTION: F.col(PREDICTION).cast("double")}
     )
