@@ -1,11 +1,13 @@
 """A run's merged predictions come in parts of bounded size, so no task reads a whole log."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.helpers import bag, data_files
+from tonewire import app
 from tonewire.plans import inputs, streams
 from tonewire.sources import logs
 from tonewire.sources.output import OutputFolder
@@ -54,3 +56,10 @@ def test_classified_stream(spark, small_dir, output):
     result = streams.stream_classify(spark, small_dir)
     assert_matches_sql(result, streams.STREAM_CLASSIFY_SQL, small_dir)
     assert_in_parts(output, "RF", "LR", "ANN")
+
+
+def test_timed_run(spark, small_dir, output, monkeypatch):
+    monkeypatch.setattr(app, "timedelta", lambda minutes: timedelta(milliseconds=minutes))
+    result = streams.stream_timed_run(spark, small_dir)
+    assert_matches_sql(result, streams.SENTIMENT_APP_SAVED_RUN_SQL, small_dir)
+    assert_in_parts(output, "RF", "LR", "ANN")
