@@ -11,6 +11,7 @@ from tonewire import app
 from tonewire.plans import inputs, streams
 from tonewire.sources import logs
 from tonewire.sources.output import OutputFolder
+from tonewire.sources.tables import Tables
 
 PART_BYTES = 20_000
 
@@ -63,3 +64,12 @@ def test_timed_run(spark, small_dir, output, monkeypatch):
     result = streams.stream_timed_run(spark, small_dir)
     assert_matches_sql(result, streams.SENTIMENT_APP_SAVED_RUN_SQL, small_dir)
     assert_in_parts(output, "RF", "LR", "ANN")
+
+
+def test_run_that_trains_first(spark, small_dir, tmp_path, output):
+    tables, files = Tables(spark, small_dir), str(tmp_path / "training")
+    tables.read("train_lines").select("line").write.text(files)
+    models = app.ModelSource(str(tmp_path / "models"), ["NB"], files)
+    app.run_application(inputs.feed_stream(tables), 5, models, output, follow=False)
+    assert output.merged_predictions().count() == tables.read("feed_messages").count()
+    assert_in_parts(output, "NB")
