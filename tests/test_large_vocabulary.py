@@ -29,3 +29,11 @@ def test_refitted_store_scores_in_bulk_as_it_would_in_place(spark, store, set_op
     scores = scores_in_bulk(store.load(["NB"]), grown)
     set_option(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     assert scores == bag(store.load(["NB"]).score(grown, "sentences"))
+
+
+def test_loaded_models_score_in_bulk_like_the_fitted_ones(spark, store):
+    labelled, unknown = table(spark, SCHEMA, *ROWS), table(spark, SCHEMA, ("never seen", 1.0))
+    (fitted, _), (loaded, _) = (store.fit_or_load(labelled, STOP_WORDS, ["NB"]) for _ in range(2))
+    assert scores_in_bulk(loaded, labelled) == scores_in_bulk(fitted, labelled)
+    assert scores_in_bulk(loaded, unknown).total() == 1
+    assert not scores_in_bulk(loaded, table(spark, SCHEMA))
