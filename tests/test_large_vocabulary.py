@@ -37,3 +37,10 @@ def test_loaded_models_score_in_bulk_like_the_fitted_ones(spark, store):
     assert scores_in_bulk(loaded, labelled) == scores_in_bulk(fitted, labelled)
     assert scores_in_bulk(loaded, unknown).total() == 1
     assert not scores_in_bulk(loaded, table(spark, SCHEMA))
+
+
+def test_fitting_features_leaves_no_sequences_or_chunks_behind(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr("tonewire.sources.storage._shared_folder", lambda spark: str(tmp_path))
+    store.fit_or_load(table(spark, SCHEMA, *ROWS), STOP_WORDS, [])
+    left = {folder.name.partition("-")[0] for folder in tmp_path.iterdir()}
+    assert left == {"store", "training", "vectors", "embedded"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewire.columns import FEATURES, TEXT
 from tonewire.learning.embedding import Embedding
-from tonewire.sources.storage import materialize
+from tonewire.sources.storage import TEXT_CODEC, keeping_only, materialize
 from tonewire.streaming.runner import WHEN_DRAINED, StopRule, archive
 
 
@@ -67,8 +67,9 @@ def fit_features(
     their ``keep`` columns.
     """
     # Learning reads the messages several times, and parsing them may be costly.
-    messages = materialize(messages.select(TEXT, *keep), "training")
+    messages = materialize(messages.select(TEXT, *keep), "training", TEXT_CODEC)
     embedding = Embedding.learn(messages, stop_words)
-    embedded = materialize(embedding.transform(messages).select(*keep, *FEATURES), "embedded")
+    with keeping_only(messages.sparkSession, "embedded") as store:
+        embedded = store(embedding.transform(messages).select(*keep, *FEATURES))
     ranges = Ranges.fit(embedded)
     return TextFeatures(embedding, ranges), ranges.transform(embedded)
