@@ -5,11 +5,13 @@ from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import ODD_ROWS, assert_rows, in_corpus_order, numbered, odd_documents, prose
-from tonewire.llm import induced_sort
+from tonewire.llm import induced_sort, substrings
+from tonewire.llm.frames import ROW_KEY
 from tonewire.llm.spill import DiskQueue, SpillFolder
 from tonewire.llm.substrings import Sharding, remove_repeated_substrings
 
@@ -52,6 +54,30 @@ def test_very_long_periodic_texts(spark):
     assert_rows(result, "doc_id kept_bytes", expected)
 
 
+def test_passages_that_can_match_nothing_are_not_sorted(tmp_path, monkeypatch):
+    draw, sorted_text = random.Random(2), bytearray()
+    edge, lone, shared, across, other = (draw.randbytes(150) for _ in range(5))
+    routed = [edge], [lone], [shared, b"<" + shared], [b"ab" * 70], [across, across + b">"], [other]
+    passages = [(route, passage) for route, own in enumerate(routed) for passage in own]
+    given = pa.RecordBatch.from_pylist(
+        [
+            dict.fromkeys(ROW_KEY, number) | {"start": 0, "route": route, "passage": passage}
+            for number, (route, passage) in enumerate(passages)
+        ]
+    )
+
+    def sort_suffixes(pieces, *settings):
+        pieces = list(pieces)
+        sorted_text.extend(b"".join(pieces))
+        return induced_sort.sort_suffixes(pieces, *settings)
+
+    monkeypatch.setattr(substrings, "sort_suffixes", sort_suffixes)
+    found = substrings._sort_shards(tmp_path.as_uri(), 100, Sharding(), [given[:6], given[6:]])
+    spans = [tuple(span.values())[1:] for batch in found for span in batch.to_pylist()]
+    assert spans == [(3, 1, 151), (4, 2, 140), (6, 0, 150)]
+    assert shared in sorted_text and lone not in sorted_text
+
+
 def test_window_must_hold_an_anchor(spark):
     with pytest.raises(ValueError, match="at least 8"):
         remove_repeated_substrings(numbered(spark), 7)

@@ -7,7 +7,8 @@ A *window* is any string of the minimum length. All equal windows must meet in o
 2. The other windows are routed to one of the places where their anchor occurs. Neighbouring
    windows of a copied text mostly share that route, and travel as one *passage*.
 3. Of identical passages only the first travels on. Common anchors are routes of their own, and are
-   divided by ever more of the surrounding text until none is crowded.
+   divided by ever more of the surrounding text until none is crowded. With the copies gone, text
+   that is alone in its route cannot be a repeat either, and is trimmed away.
 4. Tasks gather whole routes into shards, sort each shard's suffixes by external induction, and
    keep the earliest window of every run of suffixes that share a whole window.
 
@@ -211,6 +212,48 @@ def _balanced(passages: DataFrame, window: int, crowded_route: int) -> Iterator[
         core_bytes += growth
 
 
+def _recurring(data: np.ndarray, routes: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` bytes, a power of two from 8, start whose hash occurs twice in their route."""
+    hashes, covered = arrays.eight_bytes_at(data) * arrays.MIXER, 8
+    while covered < size:
+        hashes ^= hashes >> 29
+        hashes, covered = hashes[:-covered] * arrays.MIXER + hashes[covered:], 2 * covered
+    place_mask = np.uint64(2 ** len(data).bit_length() - 1)
+    hashes = (hashes ^ routes[: len(hashes)].view(np.uint64)) * arrays.MIXER & ~place_mask
+    hashes |= np.arange(len(hashes), dtype=np.uint64)
+    hashes.sort()
+    alike, found = hashes[1:] ^ hashes[:-1] <= place_mask, np.zeros(len(data), bool)
+    found[hashes[np.append(alike, False) | np.append(False, alike)] & place_mask] = True
+    return found
+
+
+def _trimmed(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Cuts passages, ordered by route, down to the stretches that may still hold a repeat.
+
+    A window recurs only if all its parts do. The first and last route of a chunk may go on in
+    another, so they are kept whole.
+    """
+    part = 2 ** (window.bit_length() - 1)
+    for chunk in arrays.chunks_of(batches, "passage"):
+        data, offsets = arrays.flatten_bytes(chunk["passage"])
+        routes = np.repeat(chunk["route"].to_numpy(), np.diff(offsets))
+        wanted = _recurring(data, routes, part) | (routes == routes[0]) | (routes == routes[-1])
+        wanted[offsets[1:, None] - np.arange(1, part)] = False
+        starts, stops = arrays.true_runs(wanted)
+        sizes = stops - starts + part - 1
+        starts, sizes = starts[sizes >= window], sizes[sizes >= window]
+        rows = offsets.searchsorted(starts, "right") - 1
+        stretch, within = arrays.expand(sizes)
+        kept = arrays.cut_bytes(data[starts[stretch] + within], arrays.offsets_of(sizes))
+        yield pa.record_batch(
+            {
+                **{name: chunk[name].take(rows) for name in (*ROW_KEY, "route")},
+                "start": chunk["start"].to_numpy()[rows] + starts - offsets[rows],
+                "passage": kept,
+            }
+        )
+
+
 def _numbered_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple]:
     shard, filled, route = 0, 0, None
     for batch in arrays.chunks_of(batches, "passage"):
@@ -269,7 +312,8 @@ def _shard_repeats(
 def _sort_shards(
     spill_uri: str, window: int, sharding: Sharding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for _, parts in groupby(_numbered_shards(batches, sharding.shard_bytes), itemgetter(0)):
+    shards = _numbered_shards(_trimmed(batches, window), sharding.shard_bytes)
+    for _, parts in groupby(shards, itemgetter(0)):
         with spill.SpillFolder(spill_uri, sharding.queue_bytes, sharding.array_bytes) as folder:
             yield from _shard_repeats(map(itemgetter(1), parts), folder, window)
 
