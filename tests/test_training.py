@@ -65,6 +65,19 @@ def test_perceptron_learns_from_crowded_features(examples, held_out):
     assert accuracy_of(network, held_out) > 0.85
 
 
+def test_stalled_perceptron_starts_again_with_the_iterations_left(examples, held_out, monkeypatch):
+    kind, allowed = mllib.MultilayerPerceptronClassifier, []
+    fit = kind.fit
+
+    def stall_at_first(estimator, rows):
+        allowed.append(estimator.getMaxIter())
+        return fit(estimator, rows, {estimator.maxIter: 1} if len(allowed) == 1 else None)
+
+    monkeypatch.setattr(kind, "fit", stall_at_first)
+    network = training.fit_perceptron(examples, max_iterations=30)
+    assert allowed[:2] == [30, 29] and accuracy_of(network, held_out) > 0.85
+
+
 def test_logistic_loss_is_the_least_possible(examples):
     labels, inputs = noisy_examples(1)[:, 0], noisy_examples(1)[:, 1:]
     weights = np.zeros(len(FEATURES))

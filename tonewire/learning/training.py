@@ -19,7 +19,7 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.columns import CLASSES, FEATURES, LABEL
+from tonewire.columns import CLASSES, FEATURES, LABEL, PREDICTION
 from tonewire.execution import map_together
 from tonewire.functions import scores
 from tonewire.learning import classifiers
@@ -42,6 +42,9 @@ _FOREST_ROWS_PER_TASK = 4_000
 _PERCEPTRON_ROWS_PER_TASK = 6_000
 _LINEAR_ROWS_PER_TASK = 100_000
 
+# How often a network may be started, should its optimiser give up before it has learned anything.
+_PERCEPTRON_STARTS = 3
+
 # Stands in for the infinite intercept of a training set that has only one class.
 _CERTAIN_MARGIN = 50.0
 
@@ -107,6 +110,10 @@ def fit_logistic(
     return Network.from_layers(model.name, [([bias], weights)])
 
 
+def _misses_a_class(predicted: DataFrame) -> bool:
+    return predicted.agg(F.count_distinct(PREDICTION) < F.count_distinct(LABEL)).first()[0]
+
+
 def fit_perceptron(
     examples: DataFrame,
     hidden_layers: Sequence[int] = HIDDEN_LAYERS,
@@ -116,6 +123,7 @@ def fit_perceptron(
 
     Features crowd around the middle of their range, where such a network is slow to start learning.
     It is fitted on standardised features, and the standardisation is folded into its first layer.
+    A fit that stalls on one class starts again from other weights, with the iterations left.
     """
     moments = [F.array([moment(name) for name in FEATURES]) for moment in (F.avg, F.stddev_pop)]
     means, deviations = np.nan_to_num(np.array(examples.agg(*moments).first(), float))
@@ -126,10 +134,15 @@ def fit_perceptron(
             for name, mean, deviation in zip(FEATURES, means.tolist(), deviations.tolist())
         }
     )
-    estimator = MultilayerPerceptronClassifier(
-        layers=[len(FEATURES), *hidden_layers, len(CLASSES)], maxIter=max_iterations, seed=SEED
-    )
-    model = _fit(estimator, standardised, _PERCEPTRON_ROWS_PER_TASK)
+    prepared = _for_mllib(standardised, CLASSES, _PERCEPTRON_ROWS_PER_TASK)
+    estimator = MultilayerPerceptronClassifier(layers=[len(FEATURES), *hidden_layers, len(CLASSES)])
+    left = max_iterations
+    for seed in range(SEED, SEED + _PERCEPTRON_STARTS):
+        fitted = estimator.setMaxIter(left).setSeed(seed).fit(prepared)
+        left -= fitted.summary().totalIterations
+        if left <= 0 or not _misses_a_class(fitted.transform(prepared)):
+            break
+    model = convert_classifier(examples.sparkSession, fitted)
     (biases, weights), *later = model.layers
     weights = weights / deviations
     return Network.from_layers(model.name, [(biases - weights @ means, weights), *later])
