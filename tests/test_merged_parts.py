@@ -66,6 +66,17 @@ def test_timed_run(spark, small_dir, output, monkeypatch):
     assert_in_parts(output, "RF", "LR", "ANN")
 
 
+def test_timed_run_shares_a_large_word_report_among_tasks(spark, small_dir, output, monkeypatch):
+    monkeypatch.setattr(app, "timedelta", lambda minutes: timedelta(milliseconds=minutes))
+    monkeypatch.setattr(logs, "SMALL_LOG_BYTES", 8_000)
+    result = streams.stream_timed_run(spark, small_dir)
+    assert_matches_sql(result, streams.SENTIMENT_APP_SAVED_RUN_SQL, small_dir)
+    files = data_files(output.word_report_path)
+    assert len(files) > 2 and max(file.stat().st_size for file in files) < 12_000
+    lines = [line.split("\t") for file in files for line in file.read_text().splitlines()[1:]]
+    assert lines == sorted(lines, key=lambda line: (-int(line[1]), line[0]))
+
+
 def test_run_that_trains_first(spark, small_dir, tmp_path, output):
     tables, files = Tables(spark, small_dir), str(tmp_path / "training")
     tables.read("train_lines").select("line").write.text(files)

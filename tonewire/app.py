@@ -94,6 +94,7 @@ def process_feed(
     output: OutputFolder,
     stop: StopRule,
     start: Start = Start.RESUME,
+    report_in_parts: bool = False,
 ) -> None:
     """Logs the words and classes of a stream of ``sentences``, then consolidates all logs.
 
@@ -105,7 +106,7 @@ def process_feed(
     checkpoint = storage.scratch_folder(output.spark, "progress") if start is Start.ONCE else None
     logger.info("Consuming the feed as run %d of %s", run, output.path)
     FanOut(feed, output, standard_sinks(output, models), run, checkpoint=checkpoint).run(stop)
-    output.consolidate(models.names, in_parts=True)
+    output.consolidate(models.names, in_parts=True, report_in_parts=report_in_parts)
 
 
 def run_application(
@@ -116,13 +117,15 @@ def run_application(
     follow: bool = True,
     start: Start = Start.RESUME,
     catch_up: bool = False,
+    report_in_parts: bool = False,
 ) -> None:
     """Trains or loads the models, then processes ``feed`` for ``minutes``.
 
     The time counts from the start of the stream. Without ``follow`` the run also ends as soon as
-    the feed is drained. With ``catch_up`` it first works off all that has arrived in time.
+    the feed is drained. With ``catch_up`` it first works off all that has arrived in time. With
+    ``report_in_parts`` a large word report is several files, in order, rather than one.
     """
     if isinstance(minutes, bool) or not isinstance(minutes, int) or minutes <= 0:
         raise ValueError(f"the time limit must be a positive whole number of minutes: {minutes!r}")
     stop = StopRule(timedelta(minutes=minutes), follow, catch_up)
-    process_feed(feed, models.open(feed.sparkSession), output, stop, start)
+    process_feed(feed, models.open(feed.sparkSession), output, stop, start, report_in_parts)

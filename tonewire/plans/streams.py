@@ -54,7 +54,8 @@ SENTIMENT_APP_SAVED_RUN_SQL = sql.run_summary(["RF", "LR", "ANN"])
 def stream_timed_run(spark: SparkSession, table_dir: str, minutes: int = 1) -> DataFrame:
     """Follows the feed for some minutes, works off all that has arrived and consolidates it."""
     feed, output = inputs.feed_stream(Tables(spark, table_dir)), inputs.new_output(spark)
-    app.run_application(feed, minutes, app.ModelSource(table_dir), output, catch_up=True)
+    models = app.ModelSource(table_dir)
+    app.run_application(feed, minutes, models, output, catch_up=True, report_in_parts=True)
     return output.summary()
 
 

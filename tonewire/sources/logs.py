@@ -5,6 +5,7 @@ slot. A micro-batch that is repeated after a crash therefore leaves no duplicate
 all files below the log, so a flat folder of part files is a valid log too.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,11 @@ class WordLog(DelimitedLog):
         small = storage.size_in_bytes(self.spark, self.path) <= SMALL_LOG_BYTES
         self.dialect.export_sorted(self.totals(), path, words.report_order(), files, small)
 
+    def export_report_in_parts(self, path: str) -> None:
+        """Like ``export_report``, with a file and a task for every ``SMALL_LOG_BYTES`` of log."""
+        parts = math.ceil(storage.size_in_bytes(self.spark, self.path) / SMALL_LOG_BYTES)
+        self.export_report(path, max(1, parts))
+
     def compact_into(self, path: str) -> "WordLog":
         """Replaces ``path`` by a log with the same totals in the fewest rows per run and word."""
         storage.check_apart(self.spark, path, self.path)

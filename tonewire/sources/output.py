@@ -70,7 +70,7 @@ class OutputFolder:
 
     ``tags`` name columns of the messages that all logs carry along, such as a delivery id.
     ``files`` fixes the number of files in each final output. Without it there is one, unless the
-    predictions are merged ``in_parts``, which spares a single task from copying a whole log.
+    output is written ``in_parts``, which spares a single task from copying a whole log.
     """
 
     def __init__(
@@ -109,8 +109,11 @@ class OutputFolder:
         resumable = storage.child_numbers(self.spark, f"{self.path}/checkpoints", "run")
         return resumable[-1] if resumable else self.new_run()
 
-    def write_word_report(self) -> None:
-        self.word_log.export_report(self.word_report_path, self.files or 1)
+    def write_word_report(self, in_parts: bool = False) -> None:
+        if in_parts and self.files is None:
+            self.word_log.export_report_in_parts(self.word_report_path)
+        else:
+            self.word_log.export_report(self.word_report_path, self.files or 1)
 
     def merge_predictions(self, models: Sequence[str] = (), in_parts: bool = False) -> None:
         """Rebuilds every model's merged output; the ``models`` named get one even without a log."""
@@ -124,10 +127,12 @@ class OutputFolder:
 
         map_together(self.spark, merge, {*models, *self.model_names()})
 
-    def consolidate(self, models: Sequence[str] = (), in_parts: bool = False) -> None:
+    def consolidate(
+        self, models: Sequence[str] = (), in_parts: bool = False, report_in_parts: bool = False
+    ) -> None:
         """Rebuilds the word report and the merged outputs from the logs, which are kept."""
         merge = partial(self.merge_predictions, models, in_parts)
-        run_together(self.spark, self.write_word_report, merge)
+        run_together(self.spark, partial(self.write_word_report, report_in_parts), merge)
 
     def word_report(self) -> DataFrame:
         return read_word_report(self.spark, self.word_report_path)
