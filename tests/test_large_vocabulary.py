@@ -1,10 +1,13 @@
 """Fitting, storing and scoring with a vocabulary that is too large to broadcast."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import STOP_WORDS, bag, plan_of, table
+from tests.helpers import STOP_WORDS, bag, plan_of, rows, table
 from tonewire.learning.embedding import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
-from tonewire.learning.store import ModelStore
+from tonewire.learning.store import ModelStore, ModelTables
+from tonewire.sources.tables import Tables
 
 SCHEMA = "sentences string, label double"
 ROWS = [("so good", 1.0), ("not good at all", 0.0), ("so good", 1.0), (None, 0.0)]
@@ -39,6 +42,21 @@ def test_loaded_models_score_in_bulk_like_the_fitted_ones(spark, store):
     assert not scores_in_bulk(loaded, table(spark, SCHEMA))
 
 
+def test_vectors_of_a_long_text_are_stored_in_single_precision(spark, tmp_path, store, monkeypatch):
+    labelled, exported = table(spark, SCHEMA, *ROWS), Tables(spark, str(tmp_path / "tables"))
+    exact = dict(rows(store.fit_or_load(labelled, STOP_WORDS, [])[0].features.embedding.vectors))
+    monkeypatch.setattr("tonewire.learning.embedding.SINGLE_PRECISION_TERMS", 1)
+    fitted, _ = store.fit_or_load(labelled, STOP_WORDS, ["NB"], refit=True)
+    loaded = store.load(["NB"])
+    rounded = dict(rows(loaded.features.embedding.vectors))
+    assert rounded == {term: pytest.approx(vector, rel=1e-7) for term, vector in exact.items()}
+    assert scores_in_bulk(loaded, labelled) == scores_in_bulk(fitted, labelled)
+    ModelTables(exported).save(fitted)
+    paths = (f"{store.folder('features')}/vectors", exported.path("saved_vectors"))
+    types = [pq.read_table(path)["vector"].type.value_type for path in paths]
+    assert types == [pa.float32(), pa.float64()]
+
+
 def test_fitting_features_leaves_no_sequences_or_chunks_behind(spark, tmp_path, store, monkeypatch):
     monkeypatch.setattr("tonewire.sources.storage._shared_folder", lambda spark: str(tmp_path))
     store.fit_or_load(table(spark, SCHEMA, *ROWS), STOP_WORDS, [])

@@ -71,6 +71,17 @@ def test_blocks_are_trained_once_and_their_vectors_shuffled_once(spark):
     assert not any("hashpartitioning(term#" in step for step in steps)
 
 
+def test_sequences_are_shuffled_once_and_never_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tonewire.sources.storage._shared_folder", lambda spark: str(tmp_path))
+    sequences = topic_sequences(300) + [["thrice"]] * 3 + [["viral", "text"]] * 101
+    given = table(spark, "terms array<string>", *zip(sequences))
+    learned = learn_vectors(given, SkipGram(3, terms_per_block=100))
+    occurrences = Counter(term for terms in sequences for term in terms)
+    assert {row.term: row.occurrences for row in learned.collect()} == occurrences
+    steps = plan_of(learned).partition("\n+- == Initial Plan")[0]
+    assert steps.count("send_home") == 1 and not list(tmp_path.iterdir())
+
+
 def test_any_text_is_a_term(spark):
     sequences = [[""], ["", "a b", "\0", "\n", "\xff", ""], ["a", "b"], ["a b"]]
     vectors = fitted(spark, sequences, terms_per_block=3)

@@ -6,7 +6,8 @@ a *parcel*. The hash only decides where terms meet; there they are compared as t
 """
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,19 @@ def hashes_of(terms: pa.Array) -> np.ndarray:
     return pd.util.hash_array(terms.to_numpy(zero_copy_only=False), categorize=False)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches in order, joined until they have ``size`` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.Table.from_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _compressed(data: pa.Buffer) -> bytes:
     return len(data).to_bytes(_SIZE_BYTES) + pa.compress(data, "zstd", asbytes=True)
 
@@ -47,20 +61,25 @@ def _decompressed(data: bytes) -> bytes:
     return pa.decompress(data[_SIZE_BYTES:], size, "zstd", asbytes=True)
 
 
+def _by_target(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct targets, the order that brings each one's rows together, and their edges."""
+    order = np.argsort(targets, kind="stable")
+    distinct, firsts = np.unique(targets[order], return_index=True)
+    return distinct.astype(np.int32), order, np.append(firsts, len(order))
+
+
 def pack(address: str, targets: np.ndarray, terms: pa.Array, **numbers: np.ndarray) -> pa.Table:
     """One parcel per distinct target, which goes into the column ``address``.
 
     ``targets`` and all ``numbers`` have one row per term. The other columns are binary.
     """
-    order = np.argsort(targets, kind="stable")
-    distinct, firsts = np.unique(targets[order], return_index=True)
-    edges = np.append(firsts, len(order))
+    distinct, order, edges = _by_target(targets)
     grouped = pa.ListArray.from_arrays(edges, terms.cast(pa.binary()).take(order))
     packed = {"terms": [_compressed(v.as_buffer()) for v in pc.binary_join(grouped, _SEPARATOR)]}
     for name, rows in numbers.items():
-        packed[name] = [rows[order[first:stop]].tobytes() for first, stop in zip(firsts, edges[1:])]
+        packed[name] = [rows[order[first:stop]].tobytes() for first, stop in pairwise(edges)]
     columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
-    return pa.table({address: distinct.astype(np.int32)} | columns)
+    return pa.table({address: distinct} | columns)
 
 
 def terms_in(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
@@ -71,4 +90,22 @@ def terms_in(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
 
 def numbers_in(column: Iterable[pa.BinaryScalar], dtype: type, width: int) -> np.ndarray:
     """The parcels' numbers, with one row for each of their ``terms_in``."""
-    return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype).reshape(-1, width)
+    data = b"".join(value.as_buffer() for value in column)
+    return np.frombuffer(data, dtype).reshape(-1, width)
+
+
+def pack_rows(address: str, targets: np.ndarray, rows: pa.Table) -> pa.Table:
+    """Like ``pack``, for any table. Each target's part of it goes into the column ``rows``."""
+    distinct, order, edges = _by_target(targets)
+    rows, packed = rows.combine_chunks(), []
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for first, stop in pairwise(edges):
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, rows.schema, options=options) as writer:
+            writer.write_table(rows.take(order[first:stop]))
+        packed.append(stream.getvalue().to_pybytes())
+    return pa.table({address: distinct, "rows": pa.array(packed, pa.binary())})
+
+
+def rows_in(parcels: pa.Table) -> list[pa.Table]:
+    return [pa.ipc.open_stream(value.as_buffer()).read_all() for value in parcels["rows"]]

@@ -19,6 +19,7 @@ single precision in which they were trained. Steps 3 and 4 both read that shuffl
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +32,6 @@ from pyspark.sql import functions as F
 
 from tonewire.execution import task_count
 from tonewire.learning import parcels
-from tonewire.sources.storage import TEXT_CODEC, materialize
 
 # The classes here travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most blocks that a task trains, and the most blocks' worth of vectors that it averages.
 _BLOCKS_PER_TASK = 20
 
+_SEQUENCE_BYTES_AT_ONCE = 32 * 1024**2
+
 _TRAINED_SCHEMA = (
     "bucket int, terms binary, weights binary, vectors binary, block int, rotation array<double>"
 )
@@ -189,34 +191,80 @@ def _rotation_onto_means(compared: pa.Table) -> pa.Table:
     return pa.table({"block": compared["block"][:1], "rotation": [rotation.ravel()]})
 
 
-def _dealt(distinct: DataFrame, blocks: int) -> DataFrame:
-    """Deals each sequence's copies out like cards, starting at the block that its hash names."""
-    turn = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(blocks)) - 1)).alias("turn")
-    turns = distinct.select("*", turn)
-    block = (F.pmod("hash", F.lit(blocks)) + F.col("turn")) % blocks
-    copies = F.ceil((F.col("count") - F.col("turn")) / blocks)
-    return turns.select(block.cast("int").alias("block"), "hash", "terms", copies.alias("copies"))
+def _counted(parts: list[pa.Table]) -> pa.Table:
+    grouped = pa.concat_tables(parts).group_by(["hash", "terms"], use_threads=False)
+    summed = grouped.aggregate([("count", "sum")])
+    return summed.select(["hash", "terms"]).append_column("count", summed["count_sum"])
+
 
+@dataclass(frozen=True)
+class _Dealer:
+    """Deals each sequence's copies out like cards, starting at the block that its hash names.
+
+    Copies are counted in the task that trains that block, their *home*. Only the later turns of
+    repeated sequences have to travel on from there.
+    """
 
-def learn_vectors(sequences: DataFrame, model: SkipGram) -> DataFrame:
+    blocks: int
+    tasks: int
+
+    def send_home(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sequences in parcels.gathered(batches, _SEQUENCE_BYTES_AT_ONCE):
+            counted = _counted([sequences.filter(pc.greater(sequences["count"], 0))])
+            homes = counted["hash"].to_numpy() % self.blocks % self.tasks
+            yield from parcels.pack_rows("home", homes, counted).to_batches()
+
+    def pass_on(self, at_home: pa.Table) -> pa.Table:
+        counted = _counted(parcels.rows_in(at_home))
+        later = np.minimum(counted["count"].to_numpy(), self.blocks) - 1
+        rows = np.repeat(np.arange(len(counted)), later)
+        dealt = self._dealt(counted.take(rows), np.cumsum(later)[rows] - np.arange(len(rows)))
+        return parcels.pack_rows("task", dealt["block"].to_numpy() % self.tasks, dealt)
+
+    def blocks_in(self, at_home: pa.Table, passed_on: pa.Table) -> Iterator[pa.Table]:
+        parts = parcels.rows_in(passed_on)
+        if len(at_home):
+            parts.append(self._dealt(_counted(parcels.rows_in(at_home)), 0))
+        dealt = pa.concat_tables(parts)
+        for number in dealt["block"].unique().sort():
+            yield dealt.filter(pc.equal(dealt["block"], number))
+
+    def _dealt(self, counted: pa.Table, turns: np.ndarray | int) -> pa.Table:
+        block = (counted["hash"].to_numpy() % self.blocks + turns) % self.blocks
+        copies = -((turns - counted["count"].to_numpy()) // self.blocks)
+        sequences = {name: counted[name] for name in ("hash", "terms")}
+        return pa.table(sequences | {"block": block.astype(np.int32), "copies": copies})
+
+
+def learn_vectors(sequences: DataFrame, model: SkipGram, total: int | None = None) -> DataFrame:
     """One row per distinct ``term`` of the arrays ``terms``, with ``occurrences`` and ``vector``.
 
     Every sequence is trained on exactly once. Up to rounding, the result depends only on the
-    sequences and the model, and not on their order, their partitions or the session.
+    sequences and the model, and not on their order, their partitions or the session. A caller who
+    knows the ``total`` of their lengths saves a pass over them.
     """
+    size = F.greatest(F.size("terms"), F.lit(0))
+    if total is None:
+        total = sequences.agg(F.sum(size)).first()[0]
+    blocks = math.ceil((total or 1) / model.terms_per_block)
+    tasks = min(blocks, task_count(sequences.sparkSession, blocks, _BLOCKS_PER_TASK))
+    dealer = _Dealer(blocks, tasks)
+
+    def train(at_home: pa.Table, passed_on: pa.Table) -> pa.Table:
+        own = dealer.blocks_in(at_home, passed_on)
+        return pa.concat_tables(model.train(block, tasks) for block in own)
+
+    # A filter for empty sequences would compute the arrays a second time, so they count as 0.
     packed = sequences.select(
         F.xxhash64("terms", F.lit(model.seed)).alias("hash"),
-        F.size("terms").alias("size"),
         parcels.joined("terms").alias("terms"),
+        (size > 0).cast("long").alias("count"),
     )
-    counted = packed.groupBy(*packed.columns).count()
-    distinct = materialize(counted, "sequences", TEXT_CODEC).where("size > 0")
-    total = distinct.agg(F.sum(F.col("size") * F.col("count"))).first()[0] or 1
-    blocks = math.ceil(total / model.terms_per_block)
-    tasks = min(blocks, task_count(sequences.sparkSession, blocks, _BLOCKS_PER_TASK))
-
-    dealt = _dealt(distinct, blocks).repartitionById(tasks, "block").groupBy("block")
-    trained = dealt.applyInArrow(lambda block: model.train(block, tasks), _TRAINED_SCHEMA)
+    sent = packed.mapInArrow(dealer.send_home, "home int, rows binary")
+    homes = sent.repartitionById(tasks, "home").groupBy("home")
+    later = homes.applyInArrow(lambda at_home: dealer.pass_on(at_home), "task int, rows binary")
+    dealt = homes.cogroup(later.repartitionById(tasks, "task").groupBy("task"))
+    trained = dealt.applyInArrow(train, _TRAINED_SCHEMA)
     bucketed = trained.repartitionById(tasks, "bucket")
     rotations = (
         bucketed.groupBy("bucket")

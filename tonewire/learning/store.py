@@ -141,7 +141,7 @@ class ModelStore:
         storage.check_not_read_from(features.embedding.vectors, self._vectors)
         if storage.exists(self.spark, self._manifest):
             self._write_rows([], _MANIFEST_SCHEMA, self._manifest)
-        storage.replace_table(features.embedding.vectors, self._vectors)
+        storage.replace_table(features.embedding.vectors, self._vectors, codec=storage.TEXT_CODEC)
         manifest = {
             "features_id": uuid.uuid4().hex,
             "stop_words": features.embedding.stop_words,
@@ -250,7 +250,8 @@ class ModelTables:
 
         vectors, vectors_path = models.features.embedding.vectors, self.tables.path("saved_vectors")
         storage.check_not_read_from(vectors, vectors_path)
-        storage.replace_table(vectors, vectors_path)
+        widened = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
+        storage.replace_table(widened, vectors_path)
         for name, listed in rows.items():
             table = small_table(self.tables.spark, listed, SCHEMAS[name])
             storage.replace_table(table, self.tables.path(name))

@@ -30,6 +30,13 @@ def bigram_sequences(messages: DataFrame) -> DataFrame:
     return tokenized.select(text.ngrams("tokens").alias("terms"))
 
 
+def term_totals(messages: DataFrame, stop_words: Collection[str]) -> tuple[int, int]:
+    """How many words and how many bigrams the messages hold, repeats included."""
+    tokens = messages.select(F.posexplode_outer(text.tokenize(TEXT)).alias("position", "token"))
+    is_word = F.isnotnull("token") & ~text.is_stop_word("token", stop_words)
+    return tuple(tokens.agg(F.count_if(is_word), F.count_if(F.col("position") > 0)).first())
+
+
 def term_slots(
     messages: DataFrame, tokens: Column, stop_words: Collection[str], *keep: str
 ) -> DataFrame:

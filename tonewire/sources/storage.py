@@ -63,10 +63,13 @@ def check_not_read_from(rows: DataFrame, target: str) -> None:
         check_apart(rows.sparkSession, target, source)
 
 
-def replace_table(rows: DataFrame, folder: str, *partition_by: str) -> None:
+def replace_table(
+    rows: DataFrame, folder: str, *partition_by: str, codec: str | None = None
+) -> None:
     """Writes Parquet with the mark that ``is_complete`` looks for, which clusters may turn off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, "overwrite", partition_by, codec)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -182,7 +185,7 @@ def materialize(rows: DataFrame, purpose: str, codec: str | None = None) -> Data
 
 
 @contextmanager
-def keeping_only(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def keeping_only(spark: SparkSession, purpose: str) -> Iterator[Callable[..., DataFrame]]:
     """Yields a function that materializes one table. The block's other files do not outlast it.
 
     Shuffle files are freed after each action, and scratch folders at the end.
