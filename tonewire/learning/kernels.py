@@ -78,7 +78,7 @@ class Vocabulary(NamedTuple):
             yield terms, messages, places[coded.indices.to_numpy()]
 
 
-def _leaf_reached(features: np.ndarray, nodes: Sequence[tuple]) -> np.ndarray:
+def leaf_reached(features: np.ndarray, nodes: Sequence[tuple]) -> np.ndarray:
     # The narrower the integers, the more rows each vector instruction handles.
     position = np.min_scalar_type(-len(nodes)).type
 
@@ -99,7 +99,7 @@ def forest_score(features: np.ndarray, trees: Sequence[tuple]) -> np.ndarray:
     """
     total = np.zeros(features.shape[1])
     for nodes, shares in trees:
-        total += shares.take(_leaf_reached(features, nodes))
+        total += shares.take(leaf_reached(features, nodes))
     return total / len(trees)
 
 

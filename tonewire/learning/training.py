@@ -25,6 +25,8 @@ from tonewire.functions import scores
 from tonewire.learning import classifiers
 from tonewire.learning.classifiers import Classifier, Estimated, Forest, Network
 from tonewire.learning.features import feature_vector
+from tonewire.learning.forest import grow_forest
+from tonewire.learning.matrices import cached_matrices
 from tonewire.learning.mllib import convert_classifier
 
 # The classifiers' default settings.
@@ -42,6 +44,12 @@ _FOREST_ROWS_PER_TASK = 4_000
 _PERCEPTRON_ROWS_PER_TASK = 6_000
 _LINEAR_ROWS_PER_TASK = 100_000
 
+# From this many rows on, working on whole matrices makes up for starting Python in every task.
+MATRIX_ROWS = 100_000
+
+# ``grow_forest`` counts for all leaves at once. MLlib takes those of a larger forest in turns.
+_MATRIX_FOREST_LEAVES = 2**17
+
 # How often a network may be started, should its optimiser give up before it has learned anything.
 _PERCEPTRON_STARTS = 3
 
@@ -91,6 +99,8 @@ def _forest_estimator(trees: int, depth: int) -> RandomForestClassifier:
 
 
 def fit_forest(examples: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Forest:
+    if 0 < trees < trees * 2**depth <= _MATRIX_FOREST_LEAVES and examples.count() >= MATRIX_ROWS:
+        return grow_forest(examples, trees, depth, FOREST_BINS, SEED)
     return _fit(_forest_estimator(trees, depth), examples, _FOREST_ROWS_PER_TASK)
 
 
