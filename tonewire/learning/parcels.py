@@ -61,6 +61,25 @@ def _decompressed(data: bytes) -> bytes:
     return pa.decompress(data[_SIZE_BYTES:], size, "zstd", asbytes=True)
 
 
+def _in_planes(numbers: np.ndarray) -> bytes:
+    """Compresses the numbers' first bytes together, then their second bytes, and so on.
+
+    Exponents then shrink, and bytes that the values do not need take next to no room.
+    """
+    planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.copy()
+    parts = [_compressed(pa.py_buffer(plane)) for plane in planes]
+    return b"".join(len(part).to_bytes(_SIZE_BYTES) + part for part in parts)
+
+
+def _from_planes(data: bytes) -> bytes:
+    planes, stop = [], 0
+    while stop < len(data):
+        first = stop + _SIZE_BYTES
+        stop = first + int.from_bytes(data[stop:first])
+        planes.append(np.frombuffer(_decompressed(data[first:stop]), np.uint8))
+    return np.column_stack(planes).tobytes()
+
+
 def _by_target(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct targets, the order that brings each one's rows together, and their edges."""
     order = np.argsort(targets, kind="stable")
@@ -77,7 +96,7 @@ def pack(address: str, targets: np.ndarray, terms: pa.Array, **numbers: np.ndarr
     grouped = pa.ListArray.from_arrays(edges, terms.cast(pa.binary()).take(order))
     packed = {"terms": [_compressed(v.as_buffer()) for v in pc.binary_join(grouped, _SEPARATOR)]}
     for name, rows in numbers.items():
-        packed[name] = [rows[order[first:stop]].tobytes() for first, stop in pairwise(edges)]
+        packed[name] = [_in_planes(rows[order[first:stop]]) for first, stop in pairwise(edges)]
     columns = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
     return pa.table({address: distinct} | columns)
 
@@ -90,7 +109,7 @@ def terms_in(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
 
 def numbers_in(column: Iterable[pa.BinaryScalar], dtype: type, width: int) -> np.ndarray:
     """The parcels' numbers, with one row for each of their ``terms_in``."""
-    data = b"".join(value.as_buffer() for value in column)
+    data = b"".join(_from_planes(value.as_py()) for value in column)
     return np.frombuffer(data, dtype).reshape(-1, width)
 
 
