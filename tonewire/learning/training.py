@@ -1,7 +1,9 @@
 """Fitting classifiers on *examples*: rows with the features and a class number as ``label``.
 
-MLlib does the distributed optimisation. The standard models are then turned into the plain tables
-of ``tonewire.learning.classifiers``, so that trained and imported ones are handled alike.
+MLlib does the distributed optimisation, except for forests and perceptrons on many rows: ``forest``
+and ``perceptron`` fit those by the same methods, at a fraction of the cost per row. The standard
+models end up as the plain tables of ``tonewire.learning.classifiers``, so that trained and imported
+ones are handled alike.
 """
 
 import math
@@ -28,6 +30,7 @@ from tonewire.learning.features import feature_vector
 from tonewire.learning.forest import grow_forest
 from tonewire.learning.matrices import cached_matrices
 from tonewire.learning.mllib import convert_classifier
+from tonewire.learning.perceptron import stacked, train_network
 
 # The classifiers' default settings.
 FOREST_TREES = 200
@@ -124,6 +127,22 @@ def _misses_a_class(predicted: DataFrame) -> bool:
     return predicted.agg(F.count_distinct(PREDICTION) < F.count_distinct(LABEL)).first()[0]
 
 
+def _start_in_mllib(
+    examples: DataFrame, sizes: list[int], iterations: int, seed: int
+) -> tuple[Network, int]:
+    estimator = MultilayerPerceptronClassifier(layers=sizes, maxIter=iterations, seed=seed)
+    fitted = estimator.fit(_for_mllib(examples, CLASSES, _PERCEPTRON_ROWS_PER_TASK))
+    return convert_classifier(examples.sparkSession, fitted), fitted.summary().totalIterations
+
+
+def _start_on_matrices(
+    examples: DataFrame, sizes: list[int], iterations: int, seed: int
+) -> tuple[Network, int]:
+    with cached_matrices(examples, stacked) as matrices:
+        layers, taken = train_network(matrices, sizes, iterations, seed)
+    return Network.from_layers(classifiers.PERCEPTRON, layers), taken
+
+
 def fit_perceptron(
     examples: DataFrame,
     hidden_layers: Sequence[int] = HIDDEN_LAYERS,
@@ -144,15 +163,14 @@ def fit_perceptron(
             for name, mean, deviation in zip(FEATURES, means.tolist(), deviations.tolist())
         }
     )
-    prepared = _for_mllib(standardised, CLASSES, _PERCEPTRON_ROWS_PER_TASK)
-    estimator = MultilayerPerceptronClassifier(layers=[len(FEATURES), *hidden_layers, len(CLASSES)])
-    left = max_iterations
+    start = _start_on_matrices if examples.count() >= MATRIX_ROWS else _start_in_mllib
+    sizes, left = [len(FEATURES), *hidden_layers, len(CLASSES)], max_iterations
     for seed in range(SEED, SEED + _PERCEPTRON_STARTS):
-        fitted = estimator.setMaxIter(left).setSeed(seed).fit(prepared)
-        left -= fitted.summary().totalIterations
-        if left <= 0 or not _misses_a_class(fitted.transform(prepared)):
+        model, taken = start(standardised, sizes, left, seed)
+        left -= taken
+        predicted = standardised.withColumn(PREDICTION, model.prediction(model.value))
+        if left <= 0 or not _misses_a_class(predicted):
             break
-    model = convert_classifier(examples.sparkSession, fitted)
     (biases, weights), *later = model.layers
     weights = weights / deviations
     return Network.from_layers(model.name, [(biases - weights @ means, weights), *later])
