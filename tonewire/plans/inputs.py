@@ -43,6 +43,11 @@ def train_messages(tables: Tables) -> DataFrame:
     return prepare.normalize_input(tables.read("train_messages"), "sentiment_text", "sentiment")
 
 
+def divided_train_messages(tables: Tables) -> DataFrame:
+    messages = tables.read_divided("train_messages")
+    return prepare.normalize_input(messages, "sentiment_text", "sentiment")
+
+
 def usable_train_messages(tables: Tables) -> DataFrame:
     return spread(prepare.with_usable_label(train_messages(tables)))
 
